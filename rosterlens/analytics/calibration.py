@@ -6,6 +6,8 @@ squared bin width, 2e-9. All departments are then solved together, by Newton ste
 shrinking bracket.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,13 @@ from rosterlens.operators.lookup import join_lookup, lookup_size
 from rosterlens.session import checkpointed
 
 BINS_PER_UNIT = 8192
-TOLERANCE = 1e-9
 MOST_STEPS = 100
 
+# A Newton step leaves an error of about its square, so one this short is the last that is needed.
+LAST_MOVE = 1e-5
+
+_SEARCH = ("department", "employees", "leavers", "low", "high", "shift")
+
 
 class ConvergenceError(RuntimeError):
     """A department's shift could not be found to the required precision."""
@@ -28,35 +34,36 @@ def calibrate_departments(risks: DataFrame, most_steps: int = MOST_STEPS) -> Dat
 
     The last two are null where nobody or everybody left, since no finite shift exists there.
     """
+    bins = checkpointed(_binned(risks))
+    steps = [checkpointed(_starting_points(bins))]
+    size = steps[0].agg(lookup_size("department")).first()[0]
+    while stuck := (unsolved := steps[-1].where(~F.col("solved")).select(*_SEARCH)).first():
+        if len(steps) > most_steps:
+            raise ConvergenceError(f"no shift found for {stuck.department!r} in {most_steps} steps")
+        trials = join_lookup(bins, unsolved, "department", spread_by="bin", lookup_bytes=size)
+        steps.append(checkpointed(_step(_measure(trials))))
+    share = (F.col("leavers") / F.col("employees")).alias("leaver_share")
+    solved = reduce(DataFrame.unionByName, steps).where("solved")
+    return solved.select("department", "employees", share, "shift", "mean_probability")
+
+
+def _binned(risks: DataFrame) -> DataFrame:
     logit = F.col("logit")
-    bins = checkpointed(
+    return (
         risks.where(F.col("department").isNotNull())
         .groupBy("department", F.rint(logit * BINS_PER_UNIT).alias("bin"))
         .agg(
             F.count(logit).alias("people"),
-            F.count_if(is_leaver()).alias("leavers"),
+            F.count_if(is_leaver()).alias("left"),
             F.avg(logit).alias("logit"),
         )
         .where(F.col("people") > 0)
     )
-    search = checkpointed(_starting_points(bins))
-    for steps_taken in range(most_steps + 1):
-        unsolved = search.where(~F.col("solved"))
-        example, size = unsolved.agg(F.min("department"), lookup_size("department")).first()
-        if example is None:
-            break
-        if steps_taken == most_steps:
-            raise ConvergenceError(f"no shift found for {example!r} within {most_steps} steps")
-        trials = unsolved.select("department", "shift")
-        shifted = join_lookup(bins, trials, "department", spread_by="bin", lookup_bytes=size)
-        search = checkpointed(_step(search.join(_measure(shifted), "department", "left")))
-    share = (F.col("leavers") / F.col("employees")).alias("leaver_share")
-    return search.select("department", "employees", share, "shift", "mean_probability")
 
 
 def _starting_points(bins: DataFrame) -> DataFrame:
     """A first shift, between those that suit the department's highest and lowest logit."""
-    employees, leavers = F.sum("people"), F.sum("leavers")
+    employees, leavers = F.sum("people"), F.sum("left")
     target = log_odds(leavers / employees)
     return bins.groupBy("department").agg(
         employees.alias("employees"),
@@ -69,7 +76,7 @@ def _starting_points(bins: DataFrame) -> DataFrame:
     )
 
 
-def _measure(bins: DataFrame) -> DataFrame:
+def _measure(trials: DataFrame) -> DataFrame:
     """Expected leavers at the trial shift, as ``likely + gain - loss``, and how fast they move.
 
     ``likely`` counts people above even odds, ``loss`` sums their chances of staying and ``gain``
@@ -77,48 +84,43 @@ def _measure(bins: DataFrame) -> DataFrame:
     """
     shifted, people, chance = F.col("logit") + F.col("shift"), F.col("people"), F.col("chance")
     above, below = (F.when(side, people).otherwise(0) for side in (shifted >= 0, shifted < 0))
+    slope = chance * (1 - chance)
     return (
-        bins.where(F.col("shift").isNotNull())
+        trials.where(F.col("shift").isNotNull())
         .withColumn("chance", sigmoid(-F.abs(shifted)))
-        .groupBy("department")
+        .groupBy(*_SEARCH)
         .agg(
             F.sum(above).alias("likely"),
             F.sum(below * chance).alias("gain"),
             F.sum(above * chance).alias("loss"),
-            F.sum(below * chance * (1 - chance)).alias("gain_slope"),
-            F.sum(above * chance * (1 - chance)).alias("loss_slope"),
+            F.sum(below * slope).alias("gain_slope"),
+            F.sum(above * slope).alias("loss_slope"),
         )
     )
 
 
-def _step(search: DataFrame) -> DataFrame:
+def _step(measured: DataFrame) -> DataFrame:
     """One Newton step on the logarithm of surplus over shortfall, which is close to linear.
 
     A step that would leave the bracket bisects it instead, on a scale that copes with huge logits.
     """
-    shift, low, high, solved = map(F.col, ("shift", "low", "high", "solved"))
-    excess = F.col("likely") - F.col("leavers")
-    surplus = F.col("gain") + F.greatest(excess, F.lit(0))
-    shortfall = F.col("loss") + F.greatest(-excess, F.lit(0))
+    likely, gain, loss, leavers = map(F.col, ("likely", "gain", "loss", "leavers"))
+    shift, low, high, move = map(F.col, ("shift", "low", "high", "move"))
+    surplus = gain + F.greatest(likely - leavers, F.lit(0))
+    shortfall = loss + F.greatest(leavers - likely, F.lit(0))
     slope = F.try_divide("gain_slope", surplus) + F.try_divide("loss_slope", shortfall)
-    move = F.try_divide(F.log(shortfall) - F.log(surplus), slope)
-    converged = (surplus == shortfall) | (F.abs(move) < TOLERANCE) | (high - low < TOLERANCE)
-    mean = (F.col("likely") + F.col("gain") - F.col("loss")) / F.col("employees")
-    narrowed = search.select(
-        "department",
-        "employees",
-        "leavers",
-        F.when(surplus < shortfall, shift).otherwise(low).alias("low"),
-        F.when(surplus > shortfall, shift).otherwise(high).alias("high"),
-        shift,
-        F.coalesce(mean, "mean_probability").alias("mean_probability"),
-        (solved | converged.eqNullSafe(True)).alias("solved"),
-        (shift + move).alias("proposal"),
+    newton = F.try_divide(F.log(shortfall) - F.log(surplus), slope)
+    narrowed = measured.withColumns(
+        {
+            "low": F.when(surplus < shortfall, shift).otherwise(low),
+            "high": F.when(surplus > shortfall, shift).otherwise(high),
+            "move": F.when(surplus == shortfall, 0.0).otherwise(newton),
+        }
     )
-    proposal = F.col("proposal")
-    next_shift = (
-        F.when(solved, shift)
-        .when((proposal > low) & (proposal < high), proposal)
-        .otherwise(F.sinh((F.asinh(low) + F.asinh(high)) / 2))
+    proposal, solved = shift + move, (F.abs(move) < LAST_MOVE).eqNullSafe(True)
+    is_safe = solved | ((proposal > low) & (proposal < high))
+    middle = F.sinh((F.asinh(low) + F.asinh(high)) / 2)
+    expected = likely + gain - loss + move * (F.col("gain_slope") + F.col("loss_slope"))
+    return narrowed.withColumn("shift", F.when(is_safe, proposal).otherwise(middle)).select(
+        *_SEARCH, (expected / F.col("employees")).alias("mean_probability"), solved.alias("solved")
     )
-    return narrowed.withColumn("shift", next_shift).drop("proposal")

@@ -59,7 +59,7 @@ def attrition_timeline(employees: DataFrame, as_of: str) -> DataFrame:
 
 
 def attrition_forecast(employees: DataFrame, as_of: str, by: Sequence[str] = ()) -> DataFrame:
-    """The months after ``as_of`` for each non-null group that has staff; headcount is held fixed."""
+    """The months after ``as_of`` for each non-null group that has staff, at a fixed headcount."""
     month = month_number(as_of)
     staffed = _year_so_far(employees, month, by).where(F.col("headcount") > 0)
     forecast = _with_forecast(_with_remaining_months(_with_statistics(staffed))).withColumns(

@@ -36,7 +36,7 @@ def with_scores(employees: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def with_verdicts(scored: DataFrame) -> DataFrame:
-    """Add the Yes/No ``predicted_attrition``, the ``risk_level``, and whether it was ``correct``."""
+    """Add the Yes/No ``predicted_attrition``, whether it is ``correct``, and ``risk_level``."""
     predicted = predicted_attrition(F.col("probability"))
     return scored.withColumns(
         {

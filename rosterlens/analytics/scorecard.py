@@ -1,9 +1,11 @@
 """A fixed logistic scorecard for the risk of leaving, which needs no training."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.arithmetic import finite, log_odds, sigmoid
+from rosterlens.functions.draws import DEFAULT_SEED, integer_below, uniform
+from rosterlens.functions.months import format_month, month_number, parse_month
 from rosterlens.operators.lookup import join_lookup
 from rosterlens.operators.totals import with_totals
 
@@ -31,19 +33,19 @@ FLAG_WEIGHTS = {"overtime_done": ("Yes", 0.15), "contract_type": ("Contract", 0.
 SCORECARD_COLUMNS = (*NUMBER_WEIGHTS, *FLAG_WEIGHTS, "manager_id")
 
 
-def scorecard_terms() -> dict[str, Column]:
-    """What each attribute and the ``manager_offset`` add to the log-odds; null for a bad number."""
+def with_logit(employees: DataFrame) -> DataFrame:
+    """Add ``logit`` and ``probability`` to rows that carry a ``manager_offset``.
+
+    Both are null if any number in the scorecard is unusable; missing text adds nothing.
+    """
     numbers = {name: finite(name) for name in NUMBER_WEIGHTS}
     numbers["base_pay"] = F.log(1 + numbers["base_pay"])
-    terms = {name: numbers[name] * weight for name, weight in NUMBER_WEIGHTS.items()}
+    logit = F.lit(INTERCEPT)
+    for name, weight in NUMBER_WEIGHTS.items():
+        logit += numbers[name] * weight
     for name, (value, weight) in FLAG_WEIGHTS.items():
-        terms[name] = F.when(F.col(name) == value, weight).otherwise(0.0)
-    return {**terms, "manager_id": F.col("manager_offset")}
-
-
-def with_logit(employees: DataFrame) -> DataFrame:
-    """Add ``logit`` and ``probability`` to rows that already carry a ``manager_offset``."""
-    scored = employees.withColumn("logit", sum(scorecard_terms().values(), F.lit(INTERCEPT)))
+        logit += F.when(F.col(name) == value, weight).otherwise(0.0)
+    scored = employees.withColumn("logit", logit + F.col("manager_offset"))
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
@@ -66,3 +68,22 @@ def calibrate_base_rate(risks: DataFrame, target: float = TARGET_RATE) -> DataFr
         .withColumnRenamed("probability", "raw_probability")
         .withColumn("probability", sigmoid(F.col("logit") + F.col("shift")))
     )
+
+
+def draw_exits(risks: DataFrame, as_of: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Replace ``attrition`` and the exit month by outcomes drawn from each ``probability``.
+
+    A leaver exits in a random month after joining, up to ``as_of``, or in the joining month if that
+    is not earlier. People without a probability get no outcome, and those without a joining month
+    no exit month.
+    """
+    person, joined = F.col("employee_id"), parse_month(F.col("joining_month_year"))
+    leaves = uniform(person, seed, "attrition") < F.col("probability")
+    months_left = month_number(as_of) - joined
+    stay = F.when(months_left > 0, 1 + integer_below(months_left, person, seed, "exit month"))
+    return risks.withColumns(
+        {
+            "attrition": F.when(leaves, "Yes").when(~leaves, "No"),
+            "termination_month_year": F.when(leaves, format_month(joined + stay.otherwise(0))),
+        }
+    )

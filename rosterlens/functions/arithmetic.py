@@ -1,10 +1,10 @@
 """Arithmetic with the reports' conventions for rounding, zero denominators and bad numbers."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlens.schema import EMPLOYEE_TYPES, INT
+
 
 def rounded(value: Column, decimals: int = 2) -> Column:
     """Scale, round half to even and scale back, all in doubles. Never gives negative zero."""
@@ -12,11 +12,12 @@ def rounded(value: Column, decimals: int = 2) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def finite(value: Column | str) -> Column:
-    """The value as a double, or null if it is null, NaN or infinite."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+def finite(name: str) -> Column:
+    """The named column as a double, or null where it is NaN or infinite."""
+    if EMPLOYEE_TYPES.get(name) == INT:
+        return F.expr(f"double(`{name}`)")
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(number) < math.inf, number)
+    return F.expr(f"if(abs(`{name}`) < double('inf'), double(`{name}`), null)")
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -12,6 +12,9 @@ _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# A number format with room for the decimals of the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 339
+
 INTEGER_PATTERN = r"\A-?[0-9]++\z"
 DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -41,14 +44,8 @@ def could_end_record(line: Column) -> Column:
 def plain_decimal(number: Column) -> Column:
     """A finite double as text with no exponent, which reads back as the same double."""
     text = number.cast("string")
-    exponent = F.substring_index(text, "E", -1).try_cast("int")
-    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
-    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
-    large = F.overlay(padded, F.lit("."), exponent + 2, F.lit(0))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    sign = F.when(number < 0, "-").otherwise("")
-    expanded = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    spelled_out = F.call_function("format_number", number, F.lit(_ALL_DECIMALS))
+    return F.when(text.contains("E"), spelled_out).otherwise(text)
 
 
 def _unquote(token: Column) -> Column:

@@ -5,13 +5,15 @@ after an executor is lost draws the same values. Different purposes give indepen
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlens.functions.bands import first_match
+from rosterlens.functions.literals import constant
+
+DEFAULT_SEED = 42
 
 _DOUBLE_BITS = 53
 
@@ -37,8 +39,15 @@ def standard_normal(key: Column, seed: int, purpose: str) -> Column:
     return radius * F.cos(math.tau * uniform(key, seed, f"{purpose} angle"))
 
 
-def weighted_choice(weights: Mapping, key: Column, seed: int, purpose: str) -> Column:
-    """One of the mapping's keys, with a chance proportional to its weight."""
-    *edges, total = accumulate(weights.values())
+def weighted_index(weights: Sequence[float], key: Column, seed: int, purpose: str) -> Column:
+    """A position in ``weights``, from 0, with a chance proportional to its weight."""
+    *edges, total = accumulate(weights)
     point = uniform(key, seed, purpose) * total
-    return first_match((point < edge for edge in edges), list(weights))
+    return F.size(F.filter(constant(edges, "array<double>"), lambda edge: edge <= point))
+
+
+def poisson(mean: float, key: Column, seed: int, purpose: str) -> Column:
+    """A Poisson count, by inverting its distribution up to where the tail is negligible."""
+    counts = range(math.ceil(mean + 10 * math.sqrt(mean) + 10))
+    chances = [math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in counts]
+    return weighted_index(chances, key, seed, purpose)

@@ -130,12 +130,11 @@ def attrition_rows(documents: DataFrame) -> DataFrame:
         return _item(figures["type"], figures["month"], figures, _TIMELINE_FIGURES)
 
     def risk_list(listing: Column) -> Column:
-        return F.transform(
-            listing["topRiskEmployees"],
-            lambda person, index: _item(
-                "risk", listing["department"], person, _RISK_FIGURES, index + 1, person["employeeId"]
-            ),
-        )
+        def person(figures: Column, index: Column) -> Column:
+            name, employee_id = listing["department"], figures["employeeId"]
+            return _item("risk", name, figures, _RISK_FIGURES, index + 1, employee_id)
+
+        return F.transform(listing["topRiskEmployees"], person)
 
     items = F.concat(
         F.array(_item("overall", F.col("reportDate"), F.col("overallMetrics"), _OVERALL)),

@@ -59,8 +59,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
     text, fields = F.col("line_text"), F.col("fields")
     is_skipped = text.isNull() | (text == "") | text.startswith(_HEADER_START)
     raw = {name: F.get(fields, position) for position, name in enumerate(EMPLOYEE_COLUMNS)}
-    first_bad_number = F.coalesce(
-        *(F.when(F.col(name).isNull() & (raw[name] != ""), name) for name in _NUMBERS)
+    typed = {name: _typed(name, field) for name, field in raw.items()}
+    # Filtering an array keeps this wide projection out of whole-stage code generation, where it
+    # would become one method too long for the JVM to compile.
+    bad_numbers = F.array_compact(
+        F.array(*(F.when(typed[name].isNull() & (raw[name] != ""), name) for name in _NUMBERS))
     )
     reason = (
         F.when(F.col("skipped"), None)
@@ -70,8 +73,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.withColumns({"skipped": is_skipped, "fields": split_fields(text)})
-        .withColumns({name: _typed(name, field) for name, field in raw.items()})
-        .withColumn("bad_column", first_bad_number)
+        .withColumns({**typed, "bad_column": F.get(bad_numbers, 0)})
         .withColumn("reason", reason)
         .withColumn("bad_column", F.when(F.col("reason") == "bad_number", F.col("bad_column")))
         .drop("fields")

@@ -65,7 +65,7 @@ class MonthlyRun:
         return [name for name in (LOAD, *REPORTS) if self._store(name).was_written_by(self.run_id)]
 
     def run(self, reports: Sequence[str] = REPORTS) -> list[str]:
-        """Load the delivery, then build ``reports`` side by side; returns the stages it had to do."""
+        """Load the delivery, then build ``reports`` side by side; returns the stages it ran."""
         unknown = sorted(set(reports) - set(REPORTS))
         if unknown:
             raise ValueError(f"unknown report(s) {unknown}; choose from {list(REPORTS)}")

@@ -1,0 +1,188 @@
+"""An invented workforce of any size, for load tests and demonstrations.
+
+Every attribute is a column expression of the seed and the employee's number, so rows are made where
+they are needed and come out the same under any partitioning. Who leaves follows the risk scorecard,
+which gives models a known signal to find.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterlens.analytics.scorecard import calibrate_base_rate, draw_exits, with_logit
+from rosterlens.analytics.spells import tenure_years
+from rosterlens.functions import draws
+from rosterlens.functions.arithmetic import clamp, rounded
+from rosterlens.functions.bands import first_match
+from rosterlens.functions.literals import constant
+from rosterlens.functions.months import format_month, month_number
+from rosterlens.schema import EMPLOYEE_TYPES
+
+LAST_MONTH = "2025-10"
+PEOPLE_PER_MANAGER = 250
+
+# Each department's share of the staff, its base pay, and its equally common roles.
+DEPARTMENTS = {
+    "Engineering": (
+        0.25,
+        900,
+        ("Software Engineer", "SWE-Sr", "Data Engineer", "Platform Engineer"),
+    ),
+    "HR": (0.06, 500, ("HR Manager", "Talent Specialist")),
+    "Sales": (0.12, 700, ("Sales Rep", "Sales Manager", "Account Executive")),
+    "Finance": (0.08, 700, ("Accountant", "Finance Manager", "Controller")),
+    "Operations": (0.12, 600, ("Ops Specialist", "Ops Manager")),
+    "Product": (0.10, 850, ("Product Manager", "Product Designer")),
+    "Support": (0.15, 450, ("Support Engineer", "Customer Success")),
+    "Marketing": (0.12, 650, ("Marketing Specialist", "Growth Manager")),
+}
+
+# The share of each value of the independent text attributes.
+CATEGORY_SHARES = {
+    "gender": {"Male": 0.60, "Female": 0.38, "Other": 0.02},
+    "marital_status": {"Single": 0.45, "Married": 0.50, "Divorced": 0.04, "Widowed": 0.01},
+    "contract_type": {"Permanent": 0.85, "Contract": 0.15},
+    "highest_education_level": {
+        "10th": 0.01,
+        "12th": 0.05,
+        "Bachelors": 0.65,
+        "Masters": 0.25,
+        "PhD": 0.04,
+    },
+    "education_field": {
+        "CS/IT": 0.35,
+        "Business": 0.18,
+        "Engineering": 0.20,
+        "Arts": 0.12,
+        "Science": 0.10,
+        "Other": 0.05,
+    },
+    "overtime_done": {"Yes": 0.22, "No": 0.78},
+}
+
+# The independent bell-shaped attributes: mean, deviation, lowest and highest value, decimals.
+BELL_SHAPES = {
+    "age": (33, 8, 18, 60, 0),
+    "percent_salary_hike": (8, 4, -5, 40, 2),
+    "bonus_percent": (8, 5, 0, 50, 2),
+    "engagement_score": (3.4, 0.9, 1, 5, 1),
+    "performance_rating": (3.2, 0.8, 1, 5, 1),
+}
+
+# The relative number of hires in each month of a year.
+HIRING_WEIGHTS = {2020: 0.05, 2021: 0.15, 2022: 0.25, 2023: 0.25, 2024: 0.20, 2025: 0.10}
+
+# Invented names.
+GIVEN_NAMES = ("Arvo", "Belis", "Corin", "Dessa", "Eluan", "Faris", "Gwyn", "Halka", "Ilo", "Juno")
+FAMILY_NAMES = ("Ashgrove", "Brenholt", "Calloway", "Dunmere", "Elstad", "Fenwold", "Garrowby")
+
+
+@dataclass(frozen=True)
+class _Dice:
+    """Independent draws per employee, each named by its purpose."""
+
+    seed: int
+
+    def normal(self, purpose: str, mean: Column | float, deviation: Column | float) -> Column:
+        return draws.standard_normal(*self._stream(purpose)) * deviation + mean
+
+    def bell(self, purpose: str, mean: Column | float, deviation: float, *limits: int) -> Column:
+        lowest, highest, decimals = limits
+        return rounded(clamp(self.normal(purpose, mean, deviation), lowest, highest), decimals)
+
+    def exponential(self, purpose: str, mean: float) -> Column:
+        return -mean * F.log1p(-draws.uniform(*self._stream(purpose)))
+
+    def count(self, purpose: str, mean: float) -> Column:
+        return draws.poisson(mean, *self._stream(purpose))
+
+    def below(self, purpose: str, bound: int) -> Column:
+        return draws.integer_below(bound, *self._stream(purpose))
+
+    def pick(self, purpose: str, values: Sequence, weights: Sequence[float], kind: str) -> Column:
+        choices = constant(list(values), f"array<{kind}>")
+        return choices[draws.weighted_index(weights, *self._stream(purpose))]
+
+    def text(self, purpose: str, shares: Mapping[str, float]) -> Column:
+        return self.pick(purpose, list(shares), list(shares.values()), "string")
+
+    def _stream(self, purpose: str) -> tuple[Column, int, str]:
+        return F.col("employee_id"), self.seed, purpose
+
+
+def synthetic_employees(
+    spark: SparkSession, size: int, seed: int = draws.DEFAULT_SEED
+) -> DataFrame:
+    """``size`` invented employees with the columns of the employee table."""
+    dice = _Dice(seed)
+    people = spark.range(1, size + 1).toDF("employee_id")
+    people = _with_background(people, dice, managers=max(1, size // PEOPLE_PER_MANAGER))
+    people = _with_career(_with_working_life(people, dice), dice)
+    offset = 0.2 * draws.standard_normal(F.col("manager_id"), seed, "manager")
+    risks = calibrate_base_rate(with_logit(people.withColumn("manager_offset", offset)))
+    return draw_exits(risks, LAST_MONTH, seed).select(
+        *(F.col(name).cast(kind) for name, kind in EMPLOYEE_TYPES.items())
+    )
+
+
+def _with_background(people: DataFrame, dice: _Dice, managers: int) -> DataFrame:
+    posts = [
+        {"department": name, "job_role": role, "pay_scale": pay, "share": share / len(roles)}
+        for name, (share, pay, roles) in DEPARTMENTS.items()
+        for role in roles
+    ]
+    post_type = "struct<department:string, job_role:string, pay_scale:double>"
+    months = range(min(HIRING_WEIGHTS) * 12, month_number(LAST_MONTH) + 1)
+    hiring = [HIRING_WEIGHTS[month // 12] for month in months]
+    given = dice.text("given name", dict.fromkeys(GIVEN_NAMES, 1))
+    family = dice.text("family name", dict.fromkeys(FAMILY_NAMES, 1))
+    attributes = {
+        **{name: dice.text(name, shares) for name, shares in CATEGORY_SHARES.items()},
+        **{name: dice.bell(name, *shape) for name, shape in BELL_SHAPES.items()},
+        "full_name": F.concat_ws(" ", given, family),
+        "post": dice.pick("post", posts, [post["share"] for post in posts], post_type),
+        "joined": dice.pick("joined", months, hiring, "int"),
+        "manager_id": F.format_string("M%04d", dice.below("manager", managers) + 1),
+        "distance_from_home_km": clamp(F.rint(dice.exponential("commute", 8)), 0, 80),
+        "no_of_companies_worked": dice.count("companies", 1.8),
+        "count_courses_done_last_year": dice.count("courses", 1.2),
+    }
+    joining_month = format_month(F.col("joined")).alias("joining_month_year")
+    return people.withColumns(attributes).select("*", "post.*", joining_month)
+
+
+def _with_working_life(people: DataFrame, dice: _Dice) -> DataFrame:
+    role, overtime = F.col("job_role"), F.col("overtime_done") == "Yes"
+    working_years = F.col("age") - 22
+    scale = F.col("pay_scale") * F.when(role.rlike("Sr|Manager|Lead"), 1.4).otherwise(1.0)
+    usual_pay = scale * (1 + 0.6 * F.greatest(working_years / 40, F.lit(0)))
+    usual_hours = F.when(overtime, 190).otherwise(170)
+    experience = clamp(working_years - dice.count("years off", 1), 0, 40)
+    leaves = F.when(overtime, dice.count("leave", 7.5)).otherwise(dice.count("leave", 8))
+    team = dice.count("team", 6) + F.when(role.contains("Manager"), 5).otherwise(0)
+    return people.withColumns(
+        {
+            "base_pay": rounded(dice.normal("pay", usual_pay, 0.08 * scale)),
+            "team_size": F.greatest(team, F.lit(1)),
+            "work_experience_years": F.greatest(experience, "no_of_companies_worked"),
+            "leaves_taken_last_year": leaves,
+            "avg_hours_worked_per_month": dice.bell("hours", usual_hours, 20, 60, 320, 1),
+        }
+    )
+
+
+def _with_career(people: DataFrame, dice: _Dice) -> DataFrame:
+    tenure, possible = F.col("years_at_company"), range(len(HIRING_WEIGHTS))
+    in_role = first_match(
+        (tenure == years for years in possible[:-1]),
+        [dice.count("role", max(1, years / 2)) for years in possible],
+    )
+    since_promotion = F.least(dice.count("promotion", 2), "years_in_current_role")
+    return (
+        people.withColumn("years_at_company", tenure_years(month_number(LAST_MONTH)))
+        .withColumn("years_in_current_role", F.least(in_role, tenure))
+        .withColumn("years_since_last_promotion", since_promotion)
+        .withColumn("years_with_current_manager", F.least(dice.count("manager years", 2), tenure))
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions.draws import DEFAULT_SEED
 from rosterlens.learning.auc import roc_auc
 from rosterlens.learning.evaluation import (
     THRESHOLD_STEPS,
@@ -20,8 +21,8 @@ from rosterlens.learning.evaluation import (
 from rosterlens.learning.families import BAGS, BOOSTED, FAMILIES, Family, Settings
 from rosterlens.learning.features import with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
-from rosterlens.learning.sampling import DEFAULT_FOLDS, DEFAULT_SEED, with_split
-from rosterlens.learning.training import TrainingSet, fit_model
+from rosterlens.learning.sampling import DEFAULT_FOLDS, with_split
+from rosterlens.learning.training import TrainingSet
 from rosterlens.learning.tuning import Budget, SearchResult, tune
 from rosterlens.learning.validation import CrossValidation
 from rosterlens.schema import RAW_FEATURES
@@ -64,9 +65,9 @@ def train_model(
     Tree models are saved with the table top_features, boosted ones also with loss_curve.
     """
     rows = load_split(spark, source, seed)
-    with TrainingSet(_part(rows, "train"), seed) as training:
-        model = training.fit(settings)
-        model.save(spark, model_path, **_fit_reports(training, model))
+    training = TrainingSet(_part(rows, "train"), seed)
+    model = training.fit(settings)
+    model.save(spark, model_path, **_fit_reports(training, model))
     return model.score(rows)
 
 
@@ -84,22 +85,20 @@ def train_with_threshold(
     ``threshold``, and the 0/1 ``prediction`` at that threshold.
     """
     rows = load_split(spark, source, seed)
-
-    def validate() -> DataFrame:
-        with CrossValidation(_part(rows, "train"), folds, seed) as validation:
-            return checkpointed(validation.out_of_fold(settings))
-
+    training_rows = _part(rows, "train")
     validated, model = side_by_side(
-        spark, validate, lambda: fit_model(_part(rows, "train"), settings, seed)
+        spark,
+        lambda: checkpointed(CrossValidation(training_rows, folds, seed).out_of_fold(settings)),
+        lambda: TrainingSet(training_rows, seed).fit(settings),
     )
     sweep = checkpointed(threshold_sweep(validated))
     threshold = sweep.where("chosen").first().threshold_pct / THRESHOLD_STEPS
     dataclasses.replace(model, threshold=threshold).save(spark, model_path, threshold_sweep=sweep)
 
     tested = model.score(_part(rows, "test")).select("employee_id", "label", "split", "probability")
-    return tested.unionByName(validated.withColumn("split", F.lit("train"))).withColumns(
-        {"threshold": F.lit(threshold), "prediction": (F.col("probability") >= threshold).cast("int")}
-    )
+    everyone = tested.unionByName(validated.withColumn("split", F.lit("train")))
+    prediction = (F.col("probability") >= threshold).cast("int")
+    return everyone.withColumns({"threshold": F.lit(threshold), "prediction": prediction})
 
 
 def compare_baselines(
@@ -113,9 +112,9 @@ def compare_baselines(
     """Rank the families at their defaults by cross-validated F1; stored with the settings used."""
     training_rows = _part(load_split(spark, source, seed), "train")
     defaults = [family.settings() for family in families]
-    with CrossValidation(training_rows, folds, seed) as validation:
-        scores = concurrently(spark, validation.mean_f1, defaults)
-        by_fold = [[result.f1 for result in validation.results(each)] for each in defaults]
+    validation = CrossValidation(training_rows, folds, seed)
+    scores = concurrently(spark, validation.mean_f1, defaults)
+    by_fold = [[result.f1 for result in validation.results(each)] for each in defaults]
     best_first = sorted(range(len(families)), key=lambda at: -scores[at])
     entries = [
         (families[at].name, at + 1, by_fold[at], scores[at], rank, defaults[at].as_json())
@@ -136,8 +135,8 @@ def tune_families(
 ) -> list[SearchResult]:
     """Search each family's settings on shared folds. Run it again to resume after a stop."""
     training_rows = _part(load_split(spark, source, seed), "train")
-    with CrossValidation(training_rows, budget.folds, seed) as validation:
-        return _tune_all(validation, families, budget, trials_path)
+    validation = CrossValidation(training_rows, budget.folds, seed)
+    return _tune_all(validation, families, budget, trials_path)
 
 
 def select_best_model(
@@ -155,17 +154,16 @@ def select_best_model(
     ``model_path``, so a stopped run resumes its searches.
     """
     rows = load_split(spark, source, seed)
-    with CrossValidation(_part(rows, "train"), budget.folds, seed) as validation:
-        baselines, searches = side_by_side(
-            spark,
-            lambda: concurrently(spark, validation.mean_f1, map(Family.settings, families)),
-            lambda: _tune_all(validation, families, budget, f"{model_path}/trials"),
-        )
+    validation = CrossValidation(_part(rows, "train"), budget.folds, seed)
+    baselines, searches = side_by_side(
+        spark,
+        lambda: concurrently(spark, validation.mean_f1, map(Family.settings, families)),
+        lambda: _tune_all(validation, families, budget, f"{model_path}/trials"),
+    )
     winner = max(searches, key=lambda search: search.best.cv_f1)
-    with TrainingSet(_part(rows, "train"), seed) as training:
-        model = training.fit(winner.best_settings)
-        reports = _fit_reports(training, model)
-    reports |= _holdout_reports(model, _part(rows, "test"))
+    training = TrainingSet(_part(rows, "train"), seed)
+    model = training.fit(winner.best_settings)
+    reports = _fit_reports(training, model) | _holdout_reports(model, _part(rows, "test"))
 
     holdout = reports["holdout_metrics"].select("auc", "f1", "accuracy").first()
     entries = []

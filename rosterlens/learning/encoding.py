@@ -25,13 +25,13 @@ _FREQUENCIES = "feature string, category string, frequency double"
 
 
 def category_counts(employees: DataFrame) -> DataFrame:
-    """The ``count`` of each ``category``, null included, of each text ``feature``, from one pass."""
+    """The ``count`` of each ``category``, null included, of each text ``feature``."""
     values = employees.unpivot([], list(TEXT_FEATURES), "feature", "category")
     return values.groupBy("feature", "category").count()
 
 
 def column_roles(employees: DataFrame) -> DataFrame:
-    """How each raw feature is encoded, with the exact number of distinct values of text features."""
+    """How each raw feature is encoded, with the exact number of values of each text feature."""
     features = literal_rows(
         employees.sparkSession, [(name,) for name in RAW_FEATURES], "feature string"
     )
@@ -106,7 +106,8 @@ class OneHotEncoder:
         for feature in self.categories:
             indicators = self.indicators(feature, "int")
             slot_name = F.concat(F.lit(f"{feature}_"), _category(feature))
-            cells += [F.lit(feature), F.when(F.array_contains(indicators, 1), slot_name), indicators]
+            is_known = F.array_contains(indicators, 1)
+            cells += [F.lit(feature), F.when(is_known, slot_name), indicators]
         return _stacked(rows, cells, "feature string, slot_name string, indicators array<int>")
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -133,10 +134,10 @@ class FrequencyEncoder:
         chosen = {
             name: census.summaries[name] for name in TEXT_FEATURES if census.has_many_values(name)
         }
-        filled = constant({name: int(row.filled) for name, row in chosen.items()}, "map<string,long>")
+        filled = {name: int(summary.filled) for name, summary in chosen.items()}
         feature = F.col("feature")
         frequencies = census.counts.where(feature.isin(*chosen) & F.col("category").isNotNull())
-        share = (F.col("count") / filled[feature]).alias("frequency")
+        share = (F.col("count") / constant(filled, "map<string,long>")[feature]).alias("frequency")
         return cls(
             frequencies.select(feature, "category", share),
             {name: _frequency_scale(summary) for name, summary in chosen.items()},
@@ -194,7 +195,7 @@ def _category(feature: str) -> Column:
 
 
 def _frequency_scale(summary: Row) -> Scale:
-    """A category with ``c`` rows gives each of them ``c / filled``; whole numbers keep this exact."""
+    """A category with ``c`` rows gives each of them ``c / filled``; integers keep this exact."""
     rows, filled = summary.rows, int(summary.filled)
     squares, cubes = int(summary.squares), int(summary.cubes)
     spread = math.sqrt(rows * cubes - squares * squares)
@@ -207,4 +208,5 @@ def _stacked(rows: DataFrame, cells: list[Column], ddl: str) -> DataFrame:
     if not cells:
         return nothing
     names = nothing.columns[1:]
-    return rows.select("employee_id", F.stack(F.lit(len(cells) // len(names)), *cells).alias(*names))
+    stacked = F.stack(F.lit(len(cells) // len(names)), *cells)
+    return rows.select("employee_id", stacked.alias(*names))

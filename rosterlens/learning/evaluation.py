@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.arithmetic import grid_step, percent, ratio, rounded
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
-from rosterlens.operators.ordered import exact_medians, sliced_counts
+from rosterlens.operators.selection import Distributions
 from rosterlens.operators.totals import named
+from rosterlens.session import checkpointed, literal_rows
 
 THRESHOLD_STEPS = 100
 HISTOGRAM_BINS = 10
@@ -125,13 +126,16 @@ def probability_histogram(scored: DataFrame) -> DataFrame:
 
 def probability_summary(scored: DataFrame) -> DataFrame:
     """One row: how many were scored, and their mean, exact median, lowest and highest risk."""
-    counts = sliced_counts(scored.select(F.col("probability").alias("value")))
-    return counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("scored"),
-        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_probability"),
-        exact_medians(counts).scalar().alias("median_probability"),
-        F.min("value").alias("min_probability"),
-        F.max("value").alias("max_probability"),
+    risks = Distributions(checkpointed(scored.select("probability")), [F.col("probability")])
+    figures = (0, None, None, None, None)
+    if risks.counts[0]:
+        summary = risks.summary(0)
+        figures = (summary.size, summary.mean, risks.medians()[0], summary.low, summary.high)
+    return literal_rows(
+        scored.sparkSession,
+        [figures],
+        "scored bigint, mean_probability double, median_probability double, "
+        "min_probability double, max_probability double",
     )
 
 

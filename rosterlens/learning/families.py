@@ -6,8 +6,12 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier,
+    LogisticRegression,
+    ProbabilisticClassifier,
+    RandomForestClassifier,
+)
 
 from rosterlens.learning.sampling import DEFAULT_BAGS
 
@@ -16,6 +20,10 @@ LOGISTIC, FOREST, BOOSTED = "logistic", "forest", "boosted"
 # Ways to make up for the rarity of leavers: synthetic rows, class weights, or under-sampled bags.
 OVERSAMPLE, WEIGHTS, BAGS = "oversample", "weights", "bags"
 
+# The columns that a fitted classifier adds: its class probabilities, and two that nothing reads.
+VOTE = "_vote"
+UNUSED_OUTPUTS = ("_margin", "_class")
+
 _WHOLE_NUMBERS = ("trees", "depth", "leaves")
 
 
@@ -59,31 +67,34 @@ class Settings:
         }
         return replace(self, **decoded)
 
-    def estimator(self, total_weight: float, seed: int) -> Estimator:
+    def estimator(self, total_weight: float, seed: int) -> ProbabilisticClassifier:
         """The MLlib learner, for rows with ``label``, ``weight`` and a vector of ``features``."""
+        learner = self._learner(total_weight, seed).setWeightCol("weight").setProbabilityCol(VOTE)
+        return learner.setRawPredictionCol(UNUSED_OUTPUTS[0]).setPredictionCol(UNUSED_OUTPUTS[1])
+
+    def _learner(self, total_weight: float, seed: int) -> ProbabilisticClassifier:
         if self.learner == LOGISTIC:
             # MLlib averages the loss over the rows, so the penalty is divided by their weight.
             return LogisticRegression(
-                weightCol="weight",
                 regParam=1 / (self.inverse_penalty * total_weight),
                 standardization=False,
                 maxIter=self.most_iterations,
                 tol=1e-4,
             )
         depth = min(self.depth, math.ceil(math.log2(self.leaves))) if self.leaves else self.depth
-        trees = {"weightCol": "weight", "maxDepth": depth, "subsamplingRate": self.row_sample}
+        trees = {"maxDepth": depth, "subsamplingRate": self.row_sample, "seed": seed}
         if self.learner == FOREST:
             # A bag is already a random sample, and resampling it would upset its exact balance.
             resample = self.balancing != BAGS
             return RandomForestClassifier(
                 numTrees=self.trees, featureSubsetStrategy="sqrt", bootstrap=resample, **trees
-            ).setSeed(seed)
+            )
         return GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
             featureSubsetStrategy=str(float(self.column_sample)),
             **trees,
-        ).setSeed(seed)
+        )
 
 
 @dataclass(frozen=True)

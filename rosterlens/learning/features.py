@@ -1,7 +1,7 @@
 """The label and the engineered ratios, which need nothing fitted.
 
-There are two sets of formulas for the same three ratios. A fitted preparation remembers which set it
-was given and uses it for training and scoring alike, so the two can never be mixed by accident.
+There are two sets of formulas for the same three ratios. A fitted preparation remembers which set
+it was given and uses it for training and scoring alike, so the two are never mixed by accident.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
-from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, Settings
+from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, UNUSED_OUTPUTS, VOTE, Settings
 from rosterlens.learning.preparation import FeaturePreparation
 from rosterlens.session import concurrently, literal_rows
 from rosterlens.sources import files
@@ -35,8 +35,8 @@ _MODEL_TYPES = {
 class AttritionModel:
     """The mean of one or more ``classifiers``, fed by the preparation they were fitted with.
 
-    ``threshold`` is the probability from which the model's owner wants people flagged, and ``notes``
-    holds whatever else is worth keeping, such as the family and its validation scores.
+    ``threshold`` is the probability from which people should be flagged, and ``notes`` holds
+    whatever else is worth keeping, such as the family and its validation scores.
     """
 
     preparation: FeaturePreparation
@@ -55,14 +55,11 @@ class AttritionModel:
         scored = vectors.withColumn("features", array_to_vector(F.col("features")))
         votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
         for classifier, vote in zip(self.classifiers, votes, strict=True):
-            only_probability = {
-                classifier.probabilityCol: vote,
-                classifier.rawPredictionCol: "",
-                classifier.predictionCol: "",
-            }
-            scored = classifier.transform(scored, only_probability)
+            voted = classifier.transform(scored)
+            scored = voted.withColumnRenamed(VOTE, vote).drop(*UNUSED_OUTPUTS)
         mean = sum(vector_to_array(F.col(vote))[1] for vote in votes) / len(votes)
-        return scored.withColumn("probability", mean).drop("features", *votes)
+        # Numbers so large that they overflow in opposite directions leave the odds even.
+        return scored.withColumn("probability", F.nanvl(mean, F.lit(0.5))).drop("features", *votes)
 
     def has_trees(self) -> bool:
         """Whether the model has feature importances."""

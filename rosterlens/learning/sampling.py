@@ -1,33 +1,29 @@
 """Seeded, stratified samples of exact size: splits, folds and balanced bags; and class weights.
 
 Every employee holds a lottery ticket, a hash of the seed and the id. A sample of ``n`` from a class
-is its ``n`` lowest tickets, so only the cut-off ticket has to be found. That takes a few counting
-passes, each fixing more of its leading bits. Membership is then a plain comparison: no row is sorted
-or shuffled, and the result does not depend on how rows are ordered or partitioned.
+is its ``n`` lowest tickets, so only the cut-off ticket has to be found, by a few counting passes.
+Membership is then a plain comparison: no row is sorted or shuffled, and the result does not depend
+on how rows are ordered or partitioned.
 
 All functions take rows with a unique ``employee_id`` and a 0/1 ``label``.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from functools import reduce
+from itertools import chain
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.draws import ticket
-from rosterlens.operators.totals import with_totals
+from rosterlens.functions.draws import DEFAULT_SEED, ticket
+from rosterlens.operators.selection import HASHES, Distributions
 
-DEFAULT_SEED = 42
 DEFAULT_TEST_SHARE = 0.2
 DEFAULT_FOLDS = 5
 DEFAULT_BAGS = 5
 
-# How many trailing bits of the tickets each counting pass still ignores.
-_IGNORED_BITS = (56, 40, 24, 8, 0)
-
 
 class ClassSizes(NamedTuple):
     """A number of people for each class, indexed by label."""
@@ -35,16 +31,19 @@ class ClassSizes(NamedTuple):
     stayers: int
     leavers: int
 
+    def balanced_weights(self) -> tuple[float, ...]:
+        """The weights of a stayer and a leaver with which each class makes up half of the total."""
+        return tuple(sum(self) / (2 * max(size, 1)) for size in self)
 
-class _Quota(NamedTuple):
-    draw: int
-    label: int
-    size: int
+    def leaver_boost(self) -> float:
+        """The number of stayers per leaver, but at least 1."""
+        return max(1.0, self.stayers / max(1, self.leavers))
 
 
 def class_sizes(rows: DataFrame) -> ClassSizes:
     """How many stayers and leavers there are."""
-    return ClassSizes(*rows.agg(*_class_counts().values()).first())
+    counts = [F.count_if(F.col("label") == label) for label in (0, 1)]
+    return ClassSizes(*rows.agg(*counts).first())
 
 
 def with_split(
@@ -79,28 +78,15 @@ def with_bags(rows: DataFrame, bags: int = DEFAULT_BAGS, seed: int = DEFAULT_SEE
 
 def with_class_weights(rows: DataFrame) -> DataFrame:
     """Add ``balanced_weight`` and ``boost_weight``, computed from the classes of ``rows``."""
-    stayers, leavers = F.col("stayers"), F.col("leavers")
-    weights = {
-        "balanced_weight": balanced_weight(stayers, leavers),
-        "boost_weight": boost_weight(stayers, leavers),
-    }
-    return with_totals(rows, rows, **_class_counts()).withColumns(weights).drop(stayers, leavers)
-
-
-def balanced_weight(stayers: Column, leavers: Column) -> Column:
-    """The weight with which each class makes up half of the total."""
-    own_class = F.when(F.col("label") == 1, leavers).otherwise(stayers)
-    return (stayers.cast("double") + leavers) / (2.0 * own_class)
-
-
-def boost_weight(stayers: Column, leavers: Column) -> Column:
-    """Stayers weigh 1, and leavers the number of stayers per leaver but at least 1."""
-    stayers_per_leaver = stayers / F.greatest(leavers, F.lit(1))
-    return F.when(F.col("label") == 1, F.greatest(stayers_per_leaver, F.lit(1.0))).otherwise(1.0)
-
-
-def _class_counts() -> dict[str, Column]:
-    return {name: F.count_if(F.col("label") == at) for at, name in enumerate(ClassSizes._fields)}
+    sizes = class_sizes(rows)
+    stayer, leaver = sizes.balanced_weights()
+    left = F.col("label") == 1
+    return rows.withColumns(
+        {
+            "balanced_weight": F.when(left, leaver).otherwise(stayer),
+            "boost_weight": F.when(left, sizes.leaver_boost()).otherwise(1.0),
+        }
+    )
 
 
 class _Lottery:
@@ -108,71 +94,22 @@ class _Lottery:
 
     def __init__(self, rows: DataFrame, purposes: Sequence[str], seed: int):
         self._draws = [ticket(F.col("employee_id"), seed, purpose) for purpose in purposes]
-        each_draw = F.posexplode(F.array(*self._draws)).alias("draw", "ticket")
-        self._tickets = rows.select("label", each_draw)
-        self._first_counts = _count_by_prefix(self._tickets, _IGNORED_BITS[0])
-        self.sizes = ClassSizes(*(sum(self._first_counts[0, label].values()) for label in (0, 1)))
+        self._classes = [F.col("label") == label for label in (0, 1)]
+        held = [F.when(in_class, draw) for draw in self._draws for in_class in self._classes]
+        self._tickets = Distributions(rows, held, HASHES)
+        self.sizes = ClassSizes(*self._tickets.counts[:2])
 
     def samples(self, sizes: Sequence[ClassSizes]) -> list[Column]:
         """For each draw and each of ``sizes``: whether a row is among that many of its class."""
-        samples = [
-            [_Quota(draw, label, size) for label, size in enumerate(sample)]
+        quotas = [
+            [(2 * draw + label, size) for label, size in enumerate(sample) if size]
             for draw in range(len(self._draws))
             for sample in sizes
         ]
-        cutoffs = self._cutoffs({quota for sample in samples for quota in sample if quota.size})
+        cutoffs = self._tickets.values_at(chain.from_iterable(quotas))
 
-        def is_within(quota: _Quota) -> Column:
-            return self._draws[quota.draw] <= cutoffs[quota] if quota.size else F.lit(False)
+        def fills(quota: tuple[int, int]) -> Column:
+            draw, label = divmod(quota[0], 2)
+            return self._classes[label] & (self._draws[draw] <= cutoffs[quota])
 
-        return [
-            F.when(F.col("label") == 1, is_within(leavers)).otherwise(is_within(stayers))
-            for stayers, leavers in samples
-        ]
-
-    def _cutoffs(self, quotas: set[_Quota]) -> dict[_Quota, int]:
-        """The highest ticket value that each quota admits."""
-        searching = {
-            quota: (self._first_counts[quota.draw, quota.label], quota.size) for quota in quotas
-        }
-        cutoffs = {}
-        for ignored, ignored_next in pairwise((*_IGNORED_BITS, None)):
-            straddled = {}
-            for quota, (counts, wanted) in searching.items():
-                prefix, wanted = _locate(counts, wanted)
-                if wanted == counts[prefix] or ignored_next is None:
-                    cutoffs[quota] = ((prefix + 1) << ignored) - 1
-                else:
-                    straddled[quota] = (prefix, wanted)
-            if not straddled:
-                break
-            searching = self._look_closer(straddled, ignored, ignored_next)
-        return cutoffs
-
-    def _look_closer(self, straddled: dict, ignored: int, ignored_next: int) -> dict:
-        prefixes = {prefix for prefix, _ in straddled.values()}
-        nearby = self._tickets.where(F.shiftright("ticket", ignored).isin(prefixes))
-        counts = _count_by_prefix(nearby, ignored_next)
-        searching = {}
-        for quota, (prefix, wanted) in straddled.items():
-            finer = counts[quota.draw, quota.label].items()
-            inside = {part: n for part, n in finer if part >> (ignored - ignored_next) == prefix}
-            searching[quota] = (inside, wanted)
-        return searching
-
-
-def _count_by_prefix(tickets: DataFrame, ignored: int) -> dict[tuple[int, int], dict[int, int]]:
-    """Tickets per draw, label and prefix: at most 65,536 counts for each cut-off being sought."""
-    counts = defaultdict(dict)
-    grouped = tickets.groupBy("draw", "label", F.shiftright("ticket", ignored))
-    for draw, label, prefix, count in grouped.count().collect():
-        counts[draw, label][prefix] = count
-    return counts
-
-
-def _locate(counts: dict[int, int], wanted: int) -> tuple[int, int]:
-    """The prefix that holds the ``wanted``-th lowest ticket, and that ticket's place within it."""
-    prefixes = sorted(counts)
-    below = [0, *accumulate(counts[prefix] for prefix in prefixes)]
-    index = bisect_left(below, wanted) - 1
-    return prefixes[index], wanted - below[index]
+        return [reduce(or_, map(fills, sample), F.lit(False)) for sample in quotas]

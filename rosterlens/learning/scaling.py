@@ -1,10 +1,9 @@
 """Filling missing numbers with the exact median, and standardising by the population deviation.
 
 MLlib's ``Imputer`` estimates the median and its ``StandardScaler`` uses the sample deviation, so
-both statistics are computed here, for all columns from one pass.
+both statistics are computed here, for all columns together.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -12,8 +11,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.arithmetic import finite
-from rosterlens.operators.ordered import exact_medians, sliced_counts
+from rosterlens.functions.arithmetic import finite, ratio
+from rosterlens.functions.literals import constant
+from rosterlens.operators.selection import Distributions
 from rosterlens.sources import files
 
 
@@ -24,9 +24,9 @@ class Scale(NamedTuple):
     mean: float = 0.0
     deviation: float = 0.0
 
-    def fill(self, value: Column | str) -> Column:
-        """The value, or the median if it is null, NaN or infinite."""
-        return F.coalesce(finite(value), F.lit(self.median))
+    def fill(self, name: str) -> Column:
+        """The named column, with the median where it is null, NaN or infinite."""
+        return F.coalesce(finite(name), F.lit(self.median))
 
     def standardise(self, value: Column) -> Column:
         """Deviations from the mean; 0 if the fitted column was constant."""
@@ -42,21 +42,13 @@ class NumericScaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Learn from ``rows``. A column without any usable value is constant at 0."""
-        values = rows.unpivot([], list(columns), "feature", "value")
-        counts = sliced_counts(values.withColumn("value", finite("value")), ["feature"])
-        one_median_per_column = F.broadcast(exact_medians(counts, ["feature"]))
-        # Measuring from the median avoids cancellation, and makes every filled value a zero.
-        gap, count = F.col("value") - F.col("median"), F.col("count")
-        moments = (
-            counts.join(one_median_per_column, "feature")
-            .groupBy("feature", "median")
-            .agg(F.sum(count * gap) / F.sum(count), F.sum(count * gap * gap) / F.sum(count))
-        )
-        scales = {
-            name: Scale(median, median + drift, math.sqrt(max(square - drift * drift, 0.0)))
-            for name, median, drift, square in moments.collect()
-        }
-        return cls({name: scales.get(name, Scale()) for name in columns})
+        distributions = Distributions(rows, [finite(name) for name in columns])
+        scales = dict.fromkeys(columns, Scale())
+        for at, median in enumerate(distributions.medians()):
+            if median is not None:
+                filled = distributions.summary(at, fill=median)
+                scales[columns[at]] = Scale(median, filled.mean, filled.deviation)
+        return cls(scales)
 
     def columns(self) -> list[Column]:
         """Every column, filled and standardised."""
@@ -64,13 +56,17 @@ class NumericScaler:
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """One row per employee and column, showing the value after each step."""
-        cells = []
-        for name, scale in self.scales.items():
-            filled = scale.fill(name)
-            cells += [F.lit(name), finite(name).isNull(), filled, scale.standardise(filled)]
-        steps = F.stack(F.lit(len(self.scales)), *cells)
-        return rows.select(
-            "employee_id", steps.alias("feature", "was_missing", "filled_value", "scaled_value")
+        fitted = [{"feature": name, **scale._asdict()} for name, scale in self.scales.items()]
+        ddl = "array<struct<feature:string, median:double, mean:double, deviation:double>>"
+        scale, value = constant(fitted, ddl)[F.col("position")], F.col("value")
+        filled = F.coalesce(value, scale["median"])
+        values = F.posexplode(F.array(*map(finite, self.scales))).alias("position", "value")
+        return rows.select("employee_id", values).select(
+            "employee_id",
+            scale["feature"].alias("feature"),
+            value.isNull().alias("was_missing"),
+            filled.alias("filled_value"),
+            ratio(filled - scale["mean"], scale["deviation"]).alias("scaled_value"),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

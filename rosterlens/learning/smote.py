@@ -1,14 +1,14 @@
 """Synthetic minority oversampling (Chawla et al. 2002).
 
-``vectors`` has an ``employee_id``, a 0/1 ``label`` and an array of ``features``. Oversample only the
-rows that a model is fitted on, never those it is judged on.
+``vectors`` has an ``employee_id``, a 0/1 ``label`` and an array of ``features``. Oversample only
+the rows that a model is fitted on, never those it is judged on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.draws import integer_below, uniform
-from rosterlens.learning.sampling import DEFAULT_SEED, ClassSizes, class_sizes
+from rosterlens.functions.draws import DEFAULT_SEED, integer_below, uniform
+from rosterlens.learning.sampling import ClassSizes, class_sizes
 from rosterlens.operators.neighbours import nearest_neighbours
 from rosterlens.operators.ordered import numbered
 from rosterlens.session import checkpointed, literal_rows

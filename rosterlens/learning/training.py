@@ -5,30 +5,24 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from threading import Lock
-from typing import Self
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.learning.families import BAGS, BOOSTED, LOGISTIC, OVERSAMPLE, WEIGHTS, Settings
+from rosterlens.functions.draws import DEFAULT_SEED
+from rosterlens.learning.families import BAGS, BOOSTED, OVERSAMPLE, WEIGHTS, Settings
 from rosterlens.learning.model import AttritionModel
 from rosterlens.learning.preparation import FeaturePreparation
-from rosterlens.learning.sampling import (
-    DEFAULT_SEED,
-    balanced_weight,
-    boost_weight,
-    class_sizes,
-    with_bags,
-)
-from rosterlens.learning.smote import oversample
-from rosterlens.session import concurrently, literal_rows
+from rosterlens.learning.sampling import ClassSizes, class_sizes, with_bags
+from rosterlens.learning.smote import synthetic_rows
+from rosterlens.session import checkpointed, concurrently, literal_rows, side_by_side
 
 SMALLEST_CLASS = 2
 
 # Learners make many short passes, so a task should be neither tiny nor larger than memory allows.
-_FEWEST_ROWS_PER_TASK = 20_000
+_FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 250_000
 
 
@@ -39,31 +33,28 @@ class ClassTooSmallError(ValueError):
 class TrainingSet:
     """Labelled employees, prepared and balanced once for any number of fits.
 
-    Nothing but these rows influences the preparation, the resampling or the models. Use it as a
-    context manager, which releases the cached vectors. Fits may be started from several threads.
+    Nothing but these rows influences the preparation, the resampling or the models. Vectors are
+    checkpointed when first needed, so a learner's many passes see the same rows in the same order
+    even if executors are lost. Fits may be started from several threads.
     """
 
     def __init__(self, labelled: DataFrame, seed: int = DEFAULT_SEED, formulas: str = "training"):
         self.spark = labelled.sparkSession
         self.seed = seed
-        self.sizes = class_sizes(labelled)
+        self.sizes, self.preparation = side_by_side(
+            self.spark,
+            lambda: class_sizes(labelled),
+            lambda: FeaturePreparation.fit(labelled, formulas),
+        )
         if min(self.sizes) < SMALLEST_CLASS:
             raise ClassTooSmallError(
                 f"training needs at least {SMALLEST_CLASS} people in each class, but has "
                 f"{self.sizes.leavers} leaver(s) and {self.sizes.stayers} stayer(s)"
             )
-        self.preparation = FeaturePreparation.fit(labelled, formulas)
         self._labelled = labelled
         self._shared: dict[str, DataFrame] = {}
         self._locks = defaultdict(Lock)
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        for rows in reversed(self._shared.values()):
-            rows.unpersist()
-
     def fit(self, settings: Settings) -> AttritionModel:
         """Fit one model. With bags, its trees are dealt evenly over one classifier per bag."""
         if settings.balancing == BAGS:
@@ -75,7 +66,7 @@ class TrainingSet:
 
     def loss_curve(self, model: AttritionModel) -> DataFrame:
         """The mean ``log_loss`` on the balanced rows after each ``iteration`` of a boosted fit."""
-        if model.settings.learner != BOOSTED or len(model.classifiers) != 1:
+        if model.settings.learner != BOOSTED or model.settings.balancing == BAGS:
             raise ValueError("only a single boosted classifier has a loss curve")
         examples = self._examples(self._rows_for(model.settings), model.settings)
         # MLlib reports the deviance, which is twice the log loss.
@@ -86,61 +77,60 @@ class TrainingSet:
         bagged = self._once(
             f"{settings.bags} bags", lambda: with_bags(self._vectors(), settings.bags, self.seed)
         )
+        rows = bagged.where(F.col("in_bag")[bag]).coalesce(self._tasks(2 * min(self.sizes)))
         share = replace(settings, trees=len(range(bag, settings.trees, settings.bags)))
-        return self._fit_on(bagged.where(F.col("in_bag")[bag]), share, self.seed + bag)
+        return self._fit_on(rows, share, self.seed + bag)
 
     def _fit_on(self, rows: DataFrame, settings: Settings, seed: int) -> Model:
-        examples = self._examples(rows, settings)
-        is_penalised = settings.learner == LOGISTIC
-        total_weight = examples.agg(F.sum("weight")).first()[0] if is_penalised else 1.0
-        return settings.estimator(total_weight, seed).fit(examples)
+        resampled = {OVERSAMPLE: max(self.sizes), BAGS: min(self.sizes)}.get(settings.balancing)
+        sizes = ClassSizes(resampled, resampled) if resampled else self.sizes
+        total_weight = math.sumprod(sizes, self._class_weights(settings))
+        return settings.estimator(total_weight, seed).fit(self._examples(rows, settings))
+
+    def _class_weights(self, settings: Settings) -> tuple[float, float]:
+        stayer, leaver = self.sizes.balanced_weights() if settings.balancing == WEIGHTS else (1, 1)
+        boost = self.sizes.leaver_boost() if settings.boost_leavers else 1
+        return float(stayer), float(leaver * boost * settings.leaver_weight)
 
     def _examples(self, rows: DataFrame, settings: Settings) -> DataFrame:
-        sizes = [F.lit(size) for size in self.sizes]
-        weight = F.when(F.col("label") == 1, float(settings.leaver_weight)).otherwise(1.0)
-        if settings.balancing == WEIGHTS:
-            weight *= balanced_weight(*sizes)
-        if settings.boost_leavers:
-            weight *= boost_weight(*sizes)
-        vector = array_to_vector(F.col("features"))
-        return rows.select("label", weight.alias("weight"), vector.alias("features"))
+        stayer, leaver = self._class_weights(settings)
+        weight = F.when(F.col("label") == 1, leaver).otherwise(stayer)
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        return rows.select(
+            F.col("label").cast("double").alias("label", metadata=two_classes),
+            weight.alias("weight"),
+            array_to_vector(F.col("features")).alias("features"),
+        )
 
     def _rows_for(self, settings: Settings) -> DataFrame:
-        return self._oversampled() if settings.balancing == OVERSAMPLE else self._vectors()
+        if settings.balancing != OVERSAMPLE:
+            return self._vectors()
+        return self._vectors().drop("employee_id").unionByName(self._synthetic())
 
     def _vectors(self) -> DataFrame:
         def prepare() -> DataFrame:
-            prepared = self.preparation.transform(self._labelled)
-            vectors = prepared.select("employee_id", "label", "features")
-            return self._cached(vectors, sum(self.sizes), "employee_id")
+            dealt = self._labelled.repartition(self._tasks(sum(self.sizes)), "employee_id")
+            prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
+            return checkpointed(prepared.select("employee_id", "label", "features"))
 
         return self._once("vectors", prepare)
 
-    def _oversampled(self) -> DataFrame:
-        def balance() -> DataFrame:
-            balanced = oversample(self._vectors(), self.seed, self.sizes)
-            return self._cached(balanced, 2 * max(self.sizes), "employee_id", "synthetic_no")
+    def _synthetic(self) -> DataFrame:
+        def draw() -> DataFrame:
+            tasks = self._tasks(max(self.sizes) - min(self.sizes))
+            rows = synthetic_rows(self._vectors(), self.seed, self.sizes)
+            dealt = rows.repartition(tasks, "synthetic_no").sortWithinPartitions("synthetic_no")
+            return checkpointed(dealt.select("label", "features"))
 
-        return self._once("oversampled", balance)
+        return self._once("synthetic", draw)
 
-    def _cached(self, rows: DataFrame, size: int, *key: str) -> DataFrame:
-        """Cache rows in a layout fixed by their key, so a lost partition comes back identical."""
-        to_fill_cluster = min(
-            math.ceil(size / _FEWEST_ROWS_PER_TASK), self.spark.sparkContext.defaultParallelism
-        )
-        tasks = max(to_fill_cluster, math.ceil(size / _MOST_ROWS_PER_TASK))
-        laid_out = rows.repartition(tasks, *key).sortWithinPartitions(*key).persist()
-        laid_out.count()
-        return laid_out
+    def _tasks(self, rows: int) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        to_fill_cluster = min(rows // _FEWEST_ROWS_PER_TASK, cores)
+        return max(1, to_fill_cluster, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._shared:
                 self._shared[name] = build()
             return self._shared[name]
-
-
-def fit_model(labelled: DataFrame, settings: Settings, seed: int = DEFAULT_SEED) -> AttritionModel:
-    """Prepare, balance and fit in one go."""
-    with TrainingSet(labelled, seed) as training:
-        return training.fit(settings)

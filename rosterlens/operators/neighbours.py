@@ -2,8 +2,8 @@
 
 In each pass, points are sorted by the sides of some random hyperplanes on which they lie (Charikar
 2002), which puts similar points close together. The order is cut into blocks of equal size and each
-block is searched exactly. Because blocks are cut by position, no cluster or crowd of copies can make
-one large. Independent passes make up for neighbours that a cut separates.
+block is searched exactly. Because blocks are cut by position, no cluster or crowd of copies can
+make one large. Independent passes make up for neighbours that a cut separates.
 """
 
 import math
@@ -49,7 +49,7 @@ def nearest_neighbours(
 def _blocks_of_points(
     points: DataFrame, key: str, size: int, blocks: int, overlap: int, seed: int
 ) -> DataFrame:
-    """Each point's blocks. A block also takes the ``overlap`` points before it, for split copies."""
+    """Each point's blocks. They overlap a little, so that a cut cannot keep copies apart."""
     passes = max(2, math.ceil(PASSES_PER_DOUBLING * math.log2(blocks)))
     signed = points.select(
         key,

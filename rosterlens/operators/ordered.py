@@ -1,4 +1,4 @@
-"""Row numbers and exact medians over a sort order, without a single-task window.
+"""Row numbers and running totals over a sort order, without a single-task window.
 
 Rows are cut into slices of the order, one per shuffle partition. The cuts follow the data, so a
 crowded group or value range simply spans more slices. Work that needs the order happens inside each
@@ -42,34 +42,3 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
         next_number += size
     shift = constant(shifts, "array<bigint>")[F.col(SLICE)]
     return sliced.withColumn(name, F.col(name) + shift).drop(SLICE)
-
-
-def sliced_counts(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` of each distinct ``value`` per group, checkpointed in slices of value order."""
-    return checkpointed(in_slices(values.groupBy(*by, "value").count(), *by, "value"))
-
-
-def exact_medians(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's ``median`` of non-null values, from the result of ``sliced_counts``.
-
-    Slice totals tell which slices hold the middle ranks, and only those are sorted.
-    """
-    counts = counts.where(F.col("value").isNotNull())
-    group = Window.partitionBy(*by)
-    slices = (
-        counts.groupBy(*by, SLICE)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("before", sum_before("count", group.orderBy(SLICE)))
-        .withColumn("total", F.sum("count").over(group))
-    )
-    before, total = F.col("before"), F.col("total")
-    holds_middle = (2 * before <= total) & (2 * (before + F.col("count")) >= total)
-    within_slice = Window.partitionBy(*by, SLICE).orderBy("value")
-    middle = (
-        counts.join(slices.where(holds_middle).drop("count"), [*by, SLICE])
-        .withColumn("before", before + sum_before("count", within_slice))
-        .where(holds_middle)
-    )
-    low, high = F.min("value"), F.max("value")
-    median = F.when(low == high, low).otherwise(low / 2 + high / 2)
-    return middle.groupBy(*by).agg(median.alias("median"))

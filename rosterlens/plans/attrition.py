@@ -38,7 +38,9 @@ def _forecast_sql(team: str, first: str, last: str) -> str:
         SELECT *, list_reduce(so_far, lambda a, b: a + b) / len(so_far) AS mean_rate,
             list_aggregate(so_far, 'stddev_pop') AS std_rate,
             (rate - so_far[-least(month(m), 3)]) / least(month(m), 3) AS trend
-        FROM (SELECT *, list(rate) OVER (PARTITION BY team, year(m) ORDER BY m) AS so_far FROM rates)
+        FROM (
+            SELECT *, list(rate) OVER (PARTITION BY team, year(m) ORDER BY m) AS so_far FROM rates
+        )
     ), forecasts AS (
         SELECT *, (m + to_months(k::INT))::DATE AS target,
             greatest(0, least(mean_rate + trend * k * 5e-1, 2 * mean_rate)) AS x,
@@ -57,7 +59,8 @@ def timeline_sql(as_of: str) -> str:
         NULL::DOUBLE AS lower_bound, NULL::DOUBLE AS upper_bound
     FROM rates
     UNION ALL
-    SELECT {sql.label("target")}, 'predicted', headcount, round_even(x / 100 * headcount, 0)::BIGINT,
+    SELECT {sql.label("target")}, 'predicted', headcount,
+        round_even(x / 100 * headcount, 0)::BIGINT,
         {sql.half_even("x")}, {sql.half_even("low")}, {sql.half_even("high")}
     FROM forecasts WHERE m = {month}"""
 

@@ -78,7 +78,8 @@ COLUMN_ROLES_SQL = f"""
 SELECT feature, if(distinct_values > 20, 'frequency', 'one_hot') AS encoding, distinct_values
 FROM (
     SELECT unnest({list(TEXT_FEATURES)}) AS feature,
-        unnest([{", ".join(f"count(DISTINCT {name})" for name in TEXT_FEATURES)}]) AS distinct_values
+        unnest([{", ".join(f"count(DISTINCT {name})" for name in TEXT_FEATURES)}])
+            AS distinct_values
     FROM employees
 )
 UNION ALL SELECT unnest({list(NUMERIC_FEATURES)}), 'numeric', NULL
@@ -133,7 +134,8 @@ WITH known AS (
     SELECT feature, list_sort(list(DISTINCT coalesce(category, '__MISSING__'))) AS slots
     FROM ({_texts_sql("employees")}) GROUP BY feature
 )
-SELECT employee_id, feature, if(list_contains(slots, own), feature || '_' || own, NULL) AS slot_name,
+SELECT employee_id, feature,
+    if(list_contains(slots, own), feature || '_' || own, NULL) AS slot_name,
     list_transform(coalesce(slots, []), lambda slot: (slot = own)::INT) AS indicators
 FROM (SELECT *, coalesce(category, '__MISSING__') AS own FROM ({_texts_sql("new_joiners")}))
 LEFT JOIN known USING (feature)

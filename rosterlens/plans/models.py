@@ -4,7 +4,6 @@ They learn from all the rows but with compact models and short searches, so that
 promptly. The command line runs the same jobs at full size.
 """
 
-from collections.abc import Iterable
 from dataclasses import replace
 from statistics import fmean
 
@@ -17,7 +16,7 @@ from rosterlens.jobs.attrition import publish_attrition_from_model, risk_list_ro
 from rosterlens.learning.families import BOOSTED, FAMILIES, WEIGHTED_LOGISTIC, Family, Settings
 from rosterlens.learning.model import read_model_report
 from rosterlens.learning.sampling import with_split
-from rosterlens.learning.training import fit_model
+from rosterlens.learning.training import TrainingSet
 from rosterlens.learning.tuning import Budget
 from rosterlens.learning.validation import CrossValidation
 from rosterlens.plans.periods import REPORT_MONTH
@@ -29,19 +28,21 @@ BALANCED_FOREST = replace(FAMILIES["balanced_forest"].defaults, trees=50, depth=
 BOOSTED_TREES = Settings(BOOSTED, trees=20, depth=4, learning_rate=0.1, column_sample=0.5)
 SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)
 
-FOREST_SCALE = 0.25
+FOREST_SCALE = 0.2
+BAGS_WHILE_SEARCHING = 3
 BOOSTED_TREE_SCALE = 0.02
 FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 
 
-def _compact(families: Iterable[Family]) -> list[Family]:
-    return [
-        family.scaled(BOOSTED_TREE_SCALE)
-        if family.defaults.learner == BOOSTED
-        else family.scaled(FOREST_SCALE, FOREST_SCALE)
-        for family in families
-    ]
+def _compact(family: Family) -> Family:
+    if family.defaults.learner == BOOSTED:
+        return family.scaled(BOOSTED_TREE_SCALE)
+    fewer_bags = replace(family.defaults, bags=BAGS_WHILE_SEARCHING)
+    return replace(family, defaults=fewer_bags).scaled(FOREST_SCALE, FOREST_SCALE)
+
+
+COMPACT_FAMILIES = tuple(map(_compact, FAMILIES.values()))
 
 
 def _train(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[str, DataFrame]:
@@ -60,7 +61,7 @@ def save_model_of_all_employees(spark: SparkSession, data_dir: str) -> str:
     """Fit a class-weighted logistic model with nobody held out, and return where it is saved."""
     path = new_work_folder(spark, "model")
     labelled = training.load_labelled(spark, read_table(spark, data_dir, "employees"))
-    fit_model(labelled, WEIGHTED_LOGISTIC).save(spark, path)
+    TrainingSet(labelled).fit(WEIGHTED_LOGISTIC).save(spark, path)
     return path
 
 
@@ -105,7 +106,7 @@ def score_new_joiners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee's verdict from a saved model, whose predictions and diagnostics are written."""
+    """Write a saved model's predictions and diagnostics, and return every employee's verdict."""
     path, _ = _train(spark, data_dir, WEIGHTED_LOGISTIC)
     employees = read_table(spark, data_dir, "employees")
     verdicts = scoring.diagnose_model(spark, employees, path, new_work_folder(spark, "diagnostics"))
@@ -148,8 +149,7 @@ def validated_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oversampled logistic model's confusion counts and leaver F1 on each of five folds."""
     labelled = training.load_labelled(spark, read_table(spark, data_dir, "employees"))
-    with CrossValidation(labelled) as validation:
-        folds = validation.results(FAMILIES["logistic"].defaults)
+    folds = CrossValidation(labelled).results(FAMILIES["logistic"].defaults)
     overall = (
         fmean(fold.f1 for fold in folds),
         sum(fold.tp + fold.fn for fold in folds),
@@ -166,15 +166,15 @@ def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six families at their default settings, ranked by cross-validated leaver F1."""
     employees = read_table(spark, data_dir, "employees")
-    path, families = new_work_folder(spark, "leaderboard"), _compact(FAMILIES.values())
-    ranked = training.compare_baselines(spark, employees, path, families, folds=SHORT_SEARCH.folds)
+    path, folds = new_work_folder(spark, "leaderboard"), SHORT_SEARCH.folds
+    ranked = training.compare_baselines(spark, employees, path, COMPACT_FAMILIES, folds=folds)
     return ranked.drop("settings")
 
 
 def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial of a swarm search for the balanced forest's size and depth."""
     employees = read_table(spark, data_dir, "employees")
-    path, families = new_work_folder(spark, "trials"), _compact([FAMILIES["balanced_forest"]])
+    path, families = new_work_folder(spark, "trials"), [_compact(FAMILIES["balanced_forest"])]
     [search] = training.tune_families(spark, employees, path, families, budget=FOREST_SEARCH)
     history = search.history()
     trials = [
@@ -201,7 +201,7 @@ def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def swarm_tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best settings that a swarm search finds for each boosted family, and its progress."""
     employees = read_table(spark, data_dir, "employees")
-    families = _compact(each for each in FAMILIES.values() if each.defaults.learner == BOOSTED)
+    families = [family for family in COMPACT_FAMILIES if family.defaults.learner == BOOSTED]
     path = new_work_folder(spark, "trials")
     outcomes = []
     for search in training.tune_families(spark, employees, path, families, budget=SHORT_SEARCH):
@@ -220,5 +220,5 @@ def swarm_tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def attrition_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six families compared and tuned, with the best one refitted, saved and tested."""
     employees = read_table(spark, data_dir, "employees")
-    path, families = new_work_folder(spark, "model"), _compact(FAMILIES.values())
-    return training.select_best_model(spark, employees, path, families, budget=SHORT_SEARCH)
+    path = new_work_folder(spark, "model")
+    return training.select_best_model(spark, employees, path, COMPACT_FAMILIES, budget=SHORT_SEARCH)

@@ -18,12 +18,15 @@ def _range_points_sql(column: str) -> str:
 
 def _scores_sql(first: str, last: str, table: str = "employees") -> str:
     overall = """3e-1 * rating_points + 2e-1 * engagement_points + 1e-1 * courses_points
-        + 15e-2 * tenure_points + 1e-1 * hike_points + 1e-1 * bonus_points + 5e-2 * overtime_points"""
+        + 15e-2 * tenure_points + 1e-1 * hike_points + 1e-1 * bonus_points
+        + 5e-2 * overtime_points"""
     return f"""
     SELECT *, {sql.label("m")} AS period, {sql.half_even(overall)} AS overall_score,
-        CASE WHEN overall_score >= 85 THEN 'Exceptional' WHEN overall_score >= 70 THEN 'High Performer'
+        CASE WHEN overall_score >= 85 THEN 'Exceptional'
+            WHEN overall_score >= 70 THEN 'High Performer'
             WHEN overall_score >= 55 THEN 'Solid Performer'
-            WHEN overall_score >= 40 THEN 'Needs Improvement' ELSE 'Critical' END AS performance_tier
+            WHEN overall_score >= 40 THEN 'Needs Improvement'
+            ELSE 'Critical' END AS performance_tier
     FROM (
         SELECT *, years_at_company::DOUBLE AS y, {sql.usable("avg_hours_worked_per_month")} AS h,
             {sql.usable("performance_rating")} / 5 * 100 AS rating_points,

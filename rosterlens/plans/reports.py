@@ -118,7 +118,8 @@ WITH items AS (
     SELECT 'risk' AS section, department AS item, rank, employee_id, attrition_probability
     FROM ({TOP_RISK_BY_DEPARTMENT_SQL})
     UNION ALL BY NAME
-    SELECT kind AS section, month AS item, * EXCLUDE (kind, month) FROM ({timeline_sql(REPORT_MONTH)})
+    SELECT kind AS section, month AS item, * EXCLUDE (kind, month)
+    FROM ({timeline_sql(REPORT_MONTH)})
 )
 SELECT '{REPORT_MONTH}' AS report_date, section, item, coalesce(rank, 0) AS rank, employee_id,
     metric, figure::DOUBLE AS value

@@ -59,3 +59,8 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows that balance the classes, each with the two people it lies between."""
     return smote.synthetic_rows(_read_vectors(spark, data_dir))
+
+
+def balanced_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every employee's vector unchanged, plus the synthetic rows that make the classes equal."""
+    return smote.oversample(_read_vectors(spark, data_dir))

@@ -80,5 +80,5 @@ CORRECTED = """
     UNION ALL BY NAME
     SELECT * EXCLUDE (update_id, changed_at, received_at, is_deleted), update_id AS last_update_id
     FROM employee_updates
-    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, update_id DESC) = 1
-        AND NOT is_deleted"""
+    QUALIFY NOT is_deleted AND
+        row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, update_id DESC) = 1"""

@@ -94,4 +94,5 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
         .where(F.size(split_fields(F.rtrim(text, F.lit("\r")))) == len(EMPLOYEE_COLUMNS))
     )
     already_used = whole.select(last_id.alias("first_id"))
-    return whole.join(already_used, "first_id", "left_anti").withColumnRenamed("first_id", "line_id")
+    records = whole.join(already_used, "first_id", "left_anti")
+    return records.withColumnRenamed("first_id", "line_id")

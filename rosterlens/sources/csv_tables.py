@@ -44,16 +44,21 @@ def read_csv(
     Empty fields are null, and a value of the wrong type fails the read. Fields may hold line
     breaks, so each file is read by one task; ``read_csv_records`` divides large files.
     """
-    options = {**_DIALECT, "multiLine": True}
-    names = {title: name for name, title in titles.items()}
-    types = {field.name: field.dataType for field in schema}
+    # Left to detect CRLF line ends, Spark would also rewrite those inside quoted fields.
+    options = {**_DIALECT, "multiLine": True, "lineSep": "\n"}
     header = spark.read.csv(path, **options).columns
-    columns = [names.get(title, title) for title in header]
-    declared = StructType(
-        [StructField(title, types.get(name, TEXT)) for title, name in zip(header, columns)]
-    )
+    names = {title: name for name, title in titles.items()}
+    columns = [names.get(title.rstrip(), title.rstrip()) for title in header]
+    types = [schema[name].dataType if name in schema.names else TEXT for name in columns]
+    has_crlf = any(title.endswith("\r") for title in header)
+    as_written = [*types[:-1], TEXT] if has_crlf else types
+    declared = StructType(list(map(StructField, header, as_written)))
     rows = spark.read.csv(path, declared, mode="FAILFAST", enforceSchema=False, **options)
-    return rows.toDF(*columns)
+    rows = rows.toDF(*columns)
+    if has_crlf:
+        last = F.nullif(F.regexp_replace(rows[-1], r"\r\z", ""), F.lit(""))
+        rows = rows.withColumn(columns[-1], last.cast(types[-1]))
+    return rows
 
 
 def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:

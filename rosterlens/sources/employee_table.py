@@ -7,7 +7,7 @@ from rosterlens.operators.lookup import without_ids
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.schema import UPDATE_ORDER
 from rosterlens.session import checkpointed
-from rosterlens.sources.store import MOST_PARTS, Table
+from rosterlens.sources.store import Table
 
 _KEPT_ON_ERASURE = ("employee_id", "is_deleted", *UPDATE_ORDER)
 
@@ -61,10 +61,10 @@ class EmployeeTable:
 
     def append_changes(self, changes: DataFrame, label: str | None = None) -> None:
         """Apply ``effective_changes`` by writing only them; the table is rewritten now and then."""
-        if len(self.store.versions()) < MOST_PARTS:
-            self.store.append(changes, label)
-        else:
+        if self.store.needs_compaction():
             self._rewrite(changes, label)
+        else:
+            self.store.append(changes, label)
 
     def _records(self) -> DataFrame:
         versions = self.store.versions()

@@ -130,6 +130,10 @@ class Table(Store):
         reader = self.spark.read.schema(StructType.fromJson(versions[-1].schema))
         return reader.parquet(*(version.data for version in versions))
 
+    def needs_compaction(self) -> bool:
+        """Whether so many parts have been appended that the table should be rewritten as one."""
+        return len(self.versions()) >= MOST_PARTS
+
     def _write(self, rows: DataFrame, label: str | None, appended: bool) -> None:
         with self.publish(label=label, appended=appended, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
@@ -140,11 +144,10 @@ class CompactingTable(Table):
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows``, or none if the write is stopped."""
-        versions = self.versions()
-        if len(versions) < MOST_PARTS:
-            self.append(rows, label)
+        if self.needs_compaction():
+            self.replace(self._fold(super().read().unionByName(rows)), label)
         else:
-            self.replace(self._fold(self.read_versions(versions).unionByName(rows)), label)
+            self.append(rows, label)
 
     def read(self) -> DataFrame:
         """The table with all additions applied."""

@@ -11,9 +11,9 @@ from rosterlens.streaming.runner import start_stream
 
 
 class LineIngest:
-    """Appends valid records to ``landing`` and bad lines to ``quarantine``, with a ``tally`` per file.
+    """Appends valid records to ``landing`` and bad lines to ``quarantine``.
 
-    Every valid line is accepted, even if it repeats a line or an employee.
+    ``tally`` counts both per file. Every valid line is accepted, even if it is a repeat.
     """
 
     def __init__(self, spark: SparkSession, output: str):

@@ -12,7 +12,7 @@ from rosterlens.streaming.runner import start_stream
 
 
 class JoinerScoring:
-    """Appends each joiner's risk to ``predictions``. The model is loaded once and never refitted."""
+    """Appends each joiner's risk to ``predictions``. The model is loaded once, never refitted."""
 
     def __init__(self, spark: SparkSession, output: str, model_path: str):
         self.output = output

@@ -17,6 +17,7 @@ from rosterlens.streaming.runner import start_stream
 
 _CANDIDATE = ("employee_id", "department", "logit")
 _CHANGE = (*UPDATE_ORDER, "is_deleted")
+_NEEDED = (*_CHANGE, "employee_id", "department", "attrition", *SCORECARD_COLUMNS)
 
 
 class RiskWatchlist:
@@ -26,7 +27,9 @@ class RiskWatchlist:
     department's other scores are read again only when someone on its list has changed.
     """
 
-    def __init__(self, spark: SparkSession, output: str, manager_offsets: DataFrame, limit: int = 10):
+    def __init__(
+        self, spark: SparkSession, output: str, manager_offsets: DataFrame, limit: int = 10
+    ):
         self.output = output
         self.limit = limit
         self.watchlist = Table(spark, f"{output}/watchlist")
@@ -41,8 +44,7 @@ class RiskWatchlist:
             self._scores.load(self._scored(employees))
         if not self.watchlist.exists():
             self._publish(self._scores.read())
-        needed = updates.select(*_CHANGE, "employee_id", "department", "attrition", *SCORECARD_COLUMNS)
-        return start_stream(needed, self.apply, self.output, interval)
+        return start_stream(updates.select(*_NEEDED), self.apply, self.output, interval)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Bring the watchlist up to date with one batch."""
@@ -62,9 +64,8 @@ class RiskWatchlist:
 
     def _contenders(self, changed: DataFrame) -> DataFrame:
         standing = self.watchlist.read().select(*_CANDIDATE)
-        vacated = checkpointed(
-            only_ids(standing, changed).select("department", F.lit(True).alias("vacated")).distinct()
-        )
+        shaken = only_ids(standing, changed).select("department").distinct()
+        vacated = checkpointed(shaken.withColumn("vacated", F.lit(True)))
         if not vacated.isEmpty():
             intact = join_lookup(standing, vacated, "department").where(F.col("vacated").isNull())
             reserves = join_lookup(self._scores.read(), vacated, "department").where("vacated")

@@ -1,0 +1,46 @@
+import pytest
+
+from rosterlens.jobs import synthetic
+from rosterlens.plans.risk import simulated_exits
+from rosterlens.schema import EMPLOYEE_TYPES
+
+
+def test_the_invented_workforce_has_the_intended_make_up(spark):
+    generated = synthetic.synthetic_employees(spark, 30_000)
+    assert {field.name: field.dataType for field in generated.schema} == EMPLOYEE_TYPES
+    people = generated.toPandas()
+    assert people.employee_id.is_unique and people.manager_id.nunique() == 120
+    assert people.drop(columns="termination_month_year").notna().all(axis=None)
+
+    departments = {name: share for name, (share, *_) in synthetic.DEPARTMENTS.items()}
+    for name, shares in {**synthetic.CATEGORY_SHARES, "department": departments}.items():
+        assert dict(people[name].value_counts(normalize=True)) == pytest.approx(shares, abs=0.01)
+    for name, (mean, deviation, lowest, highest, _) in synthetic.BELL_SHAPES.items():
+        assert people[name].between(lowest, highest).all()
+        assert people[name].median() == pytest.approx(mean, abs=deviation / 20)
+    assert (people.years_since_last_promotion <= people.years_in_current_role).all()
+    assert (people.years_in_current_role <= people.years_at_company).all()
+    assert (people.years_at_company <= people.work_experience_years).all()
+
+    left = people.attrition == "Yes"
+    leavers = people[left]
+    assert left.mean() == pytest.approx(0.131, abs=0.01)
+    assert (people.termination_month_year.notna() == left).all()
+    assert leavers.termination_month_year.between(leavers.joining_month_year, "2025-10").all()
+    assert leavers.engagement_score.mean() < people.engagement_score.mean() - 0.4
+
+
+def test_the_seed_alone_decides_who_is_invented(spark, configure):
+    first = synthetic.synthetic_employees(spark, 200, seed=1).toArrow()
+    configure("spark.sql.leafNodeDefaultParallelism", "3")
+    assert synthetic.synthetic_employees(spark, 200, seed=1).toArrow() == first
+    assert synthetic.synthetic_employees(spark, 200, seed=2).toArrow() != first
+
+
+def test_simulated_exits_follow_the_probabilities(spark, medium_dir):
+    outcomes = simulated_exits(spark, medium_dir).toPandas()
+    assert (outcomes.attrition.isna() == outcomes.probability.isna()).all()
+    for _, group in outcomes.dropna(subset="probability").groupby(outcomes.probability > 0.2):
+        assert abs((group.attrition == "Yes").mean() - group.probability.mean()) < 0.03
+    exits = outcomes.dropna(subset="termination_month_year")
+    assert set(exits.attrition) == {"Yes"} and exits.termination_month_year.max() == "2025-11"
