@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.analytics.series import company_series
-from rosterlens.analytics.spells import active_at_open, active_during, with_spell
+from rosterlens.analytics.spells import active_at_open, active_during, count_people, with_spell
 from rosterlens.functions.arithmetic import finite, percent, percent_change, rounded
 from rosterlens.functions.bands import HIGH_RISK, age_band, is_retained
 from rosterlens.functions.months import format_month, january_of, month_number, month_range
@@ -92,9 +92,9 @@ def manager_team_summary(employees: DataFrame, scores: DataFrame, as_of: str) ->
 def _year_counts(as_of: str) -> dict[str, Column]:
     month = month_number(as_of)
     return {
-        "opening_employees": F.count_if(active_at_open(january_of(month))),
-        "total_employees": F.count_if(active_during(month)),
-        "exits_ytd": F.count_if(F.col("exited").between(january_of(month), month)),
+        "opening_employees": count_people(active_at_open(january_of(month))),
+        "total_employees": count_people(active_during(month)),
+        "exits_ytd": count_people(F.col("exited").between(january_of(month), month)),
     }
 
 

@@ -8,7 +8,7 @@ shrinking bracket.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.arithmetic import log_odds, sigmoid
@@ -119,8 +119,13 @@ def _step(measured: DataFrame) -> DataFrame:
     )
     proposal, solved = shift + move, (F.abs(move) < LAST_MOVE).eqNullSafe(True)
     is_safe = solved | ((proposal > low) & (proposal < high))
-    middle = F.sinh((F.asinh(low) + F.asinh(high)) / 2)
+    next_shift = F.when(is_safe, proposal).otherwise(_middle_by_magnitude(low, high))
     expected = likely + gain - loss + move * (F.col("gain_slope") + F.col("loss_slope"))
-    return narrowed.withColumn("shift", F.when(is_safe, proposal).otherwise(middle)).select(
+    return narrowed.withColumn("shift", next_shift).select(
         *_SEARCH, (expected / F.col("employees")).alias("mean_probability"), solved.alias("solved")
     )
+
+
+def _middle_by_magnitude(low: Column, high: Column) -> Column:
+    middle = sum(F.signum(end) * F.log1p(F.abs(end)) for end in (low, high)) / 2
+    return F.signum(middle) * F.expm1(F.abs(middle))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.analytics.series import company_series
-from rosterlens.analytics.spells import active_at_open, active_during, with_spell
+from rosterlens.analytics.spells import active_at_open, active_during, count_people, with_spell
 from rosterlens.functions.arithmetic import clamp, percent, rounded
 from rosterlens.functions.months import (
     format_month,
@@ -114,9 +114,9 @@ def _year_so_far(employees: DataFrame, as_of: int, by: Sequence[str] = ()) -> Da
     months = range(january_of(as_of), as_of + 1)
     grouped = with_spell(employees.dropna(subset=list(by))).groupBy(*by)
     counts = grouped.agg(
-        F.array(*(F.count_if(active_at_open(month)) for month in months)).alias("opening"),
-        F.array(*(F.count_if(F.col("exited") == month) for month in months)).alias("exits"),
-        F.count_if(active_during(as_of)).alias("headcount"),
+        F.array(*(count_people(active_at_open(month)) for month in months)).alias("opening"),
+        F.array(*(count_people(F.col("exited") == month) for month in months)).alias("exits"),
+        count_people(active_during(as_of)).alias("headcount"),
     )
     return counts.withColumn("rates", F.zip_with("exits", "opening", _monthly_rate))
 

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.analytics.series import company_history, monthly_changes, monthly_series
+from rosterlens.analytics.series import (
+    company_history,
+    monthly_changes,
+    monthly_series,
+    sum_changes,
+)
 from rosterlens.analytics.spells import is_valid_spell, with_spell
-from rosterlens.analytics.updates import apply_updates
+from rosterlens.analytics.updates import before_and_after
 from rosterlens.functions.arithmetic import percent, ratio, rounded
 from rosterlens.functions.months import BEFORE_ALL_MONTHS, format_month, month_number
 from rosterlens.schema import MONTH_COLUMNS
@@ -101,11 +106,11 @@ def cohort_retention(employees: DataFrame, as_of: str) -> DataFrame:
 
 def headcount_restatement(employees: DataFrame, updates: DataFrame, last: str) -> DataFrame:
     """The months up to ``last`` whose headcount, hires or exits change once updates are applied."""
-    before = employees.select("employee_id", *MONTH_COLUMNS)
-    both = before.withColumn("state", F.lit("before")).unionByName(
-        apply_updates(before, updates).withColumn("state", F.lit("after"))
-    )
-    changes = monthly_changes(with_spell(both), ["state"]).where(F.col("month") > BEFORE_ALL_MONTHS)
+    states = ("before", "after")
+    records = before_and_after(employees.select("employee_id", *MONTH_COLUMNS), updates)
+    shared = monthly_changes(with_spell(records), states).where(F.col("month") > BEFORE_ALL_MONTHS)
+    by_state = shared.unpivot(shared.drop(*states).columns, list(states), "state", "_applies")
+    changes = sum_changes(by_state.where("_applies"), ["state"])
     dated = changes.withColumn("_first", F.min("month").over(Window.partitionBy("state")))
     series = monthly_series(dated, F.col("_first"), F.lit(month_number(last)), ["state"])
 
@@ -116,8 +121,8 @@ def headcount_restatement(employees: DataFrame, updates: DataFrame, last: str) -
                 f"{figure}_{state}"
             )
             for figure, source in figures.items()
-            for state in ("before", "after")
+            for state in states
         )
     )
-    old, new = (F.array(*(f"{name}_{state}" for name in figures)) for state in ("before", "after"))
+    old, new = (F.array(*(f"{name}_{state}" for name in figures)) for state in states)
     return side_by_side.where(old != new)

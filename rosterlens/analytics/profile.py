@@ -1,5 +1,7 @@
 """What is in the employee table: its size, its faults, and sketches of its columns."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,13 +9,15 @@ from rosterlens.analytics.spells import with_spell
 from rosterlens.functions.arithmetic import finite
 from rosterlens.functions.bands import is_leaver, is_retained
 from rosterlens.functions.months import format_month, parse_month
+from rosterlens.operators.selection import Distributions
 from rosterlens.operators.totals import with_totals
 from rosterlens.schema import NUMERIC_FEATURES, TEXT_COLUMNS
+from rosterlens.session import checkpointed, literal_rows, shuffle_partitions
 
 QUARTILES = (25, 50, 75)
 
-# The quantile sketch misses the true rank by about one part in this many.
-QUANTILE_ACCURACY = 4000
+# How far an estimated quantile's rank may be from the true one, as a share of the values.
+RANK_ERROR = 0.001
 
 # Two to this power is the size of the distinct-count sketch: a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -21,10 +25,9 @@ DISTINCT_SKETCH_BITS = 15
 
 def workforce_profile(employees: DataFrame) -> DataFrame:
     """Count and share of each ``attrition`` value, with the table's size and first hire."""
-    classes = employees.groupBy("attrition").agg(
-        F.count("*").alias("employees"),
-        F.min(parse_month(F.col("joining_month_year"))).alias("first_hire"),
-    )
+    first_hire = F.min(parse_month(F.col("joining_month_year"))).alias("first_hire")
+    by_class = employees.groupBy("attrition")
+    classes = checkpointed(by_class.agg(F.count("*").alias("employees"), first_hire))
     is_labelled, count = F.col("attrition").isNotNull(), F.col("employees")
     profile = with_totals(
         classes.where(is_labelled),
@@ -66,36 +69,47 @@ def quality_audit(employees: DataFrame) -> DataFrame:
 
 
 def approximate_quantiles(employees: DataFrame) -> DataFrame:
-    """Estimated ``QUARTILES`` of the finite values of every numeric feature, from one pass."""
-    fractions = [percentile / 100 for percentile in QUARTILES]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for name in NUMERIC_FEATURES
-    ]
-    estimate = F.get("estimates", F.col("position")).alias("estimate")
-    return (
-        employees.select(*(finite(name).alias(name) for name in NUMERIC_FEATURES))
-        .agg(F.inline(F.array(*sketches)))
-        .select("*", F.posexplode(F.lit(list(QUARTILES))).alias("position", "percentile"))
-        .select("feature", "percentile", "value_count", estimate)
+    """``QUARTILES`` of the finite values of every numeric feature, to within ``RANK_ERROR``."""
+    features = Distributions(employees, [finite(name) for name in NUMERIC_FEATURES])
+    wanted = {
+        (name, percentile, count): (at, math.ceil(count * percentile / 100))
+        for at, (name, count) in enumerate(zip(NUMERIC_FEATURES, features.counts, strict=True))
+        for percentile in QUARTILES
+    }
+    found = features.values_at([(at, rank) for at, rank in wanted.values() if rank], RANK_ERROR)
+    return literal_rows(
+        employees.sparkSession,
+        [(*quantile, found.get(place)) for quantile, place in wanted.items()],
+        "feature string, percentile int, value_count bigint, estimate double",
     )
 
 
 def approximate_cardinality(employees: DataFrame) -> DataFrame:
-    """Filled count and estimated number of distinct values of every text column, from one pass."""
-
-    def figures(name: str) -> Column:
-        # The sketch ignores empty text, which is a value here, so it is fed hashes instead.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS))
-        return F.struct(
+    """Filled count and estimated number of distinct values of every text column, from one pass.
+
+    Sketches are merged in two steps, so that no task receives those of all input partitions.
+    """
+    # A sketch ignores empty text, which is a value here, so it is fed hashes instead.
+    hashes = employees.select(
+        (F.spark_partition_id() % shuffle_partitions(employees.sparkSession)).alias("part"),
+        *(F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in TEXT_COLUMNS),
+    )
+    sketches = [
+        F.struct(
             F.lit(name).alias("column_name"),
             F.count(name).alias("filled"),
-            distinct.alias("distinct_estimate"),
+            F.hll_sketch_agg(name, DISTINCT_SKETCH_BITS).alias("sketch"),
         )
-
-    return employees.agg(F.inline(F.array(*map(figures, TEXT_COLUMNS))))
+        for name in TEXT_COLUMNS
+    ]
+    one_row_per_column = (
+        hashes.groupBy("part")
+        .agg(F.inline(F.array(*sketches)))
+        .groupBy("column_name")
+        .agg(
+            F.sum("filled").alias("filled"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )
+    columns = literal_rows(employees.sparkSession, zip(TEXT_COLUMNS), "column_name string")
+    return columns.join(F.broadcast(one_row_per_column), "column_name", "left").fillna(0)

@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.analytics.spells import is_valid_spell
+from rosterlens.analytics.spells import PEOPLE, count_people, is_valid_spell
 from rosterlens.functions.months import BEFORE_ALL_MONTHS, months_from
 from rosterlens.operators.totals import named, with_totals
+from rosterlens.session import checkpointed
 
 # Counts that belong to their month alone. Arrivals are the hires with a valid spell.
 FLOWS = ("new_hires", "departures", "arrivals")
@@ -32,17 +33,18 @@ def monthly_changes(
         F.coalesce("joined", F.lit(BEFORE_ALL_MONTHS))
     )
     amounts = {"total_employees": F.lit(1), **(levels or {})}
+    moved = F.when(valid, sign * F.col(PEOPLE))
     changes = {
-        name: F.coalesce(F.sum(F.when(valid, sign * amount.cast("bigint"))), F.lit(0))
+        name: F.coalesce(F.sum(moved * amount.cast("bigint")), F.lit(0))
         for name, amount in amounts.items()
     }
     return (
         spells.withColumn("_sign", F.explode(events))
         .groupBy(*by, month.alias("month"))
         .agg(
-            F.count_if((sign > 0) & F.col("joined").isNotNull()).alias("new_hires"),
-            F.count_if(sign < 0).alias("departures"),
-            F.count_if((sign > 0) & valid).alias("arrivals"),
+            count_people((sign > 0) & F.col("joined").isNotNull()).alias("new_hires"),
+            count_people(sign < 0).alias("departures"),
+            count_people((sign > 0) & valid).alias("arrivals"),
             *named(**changes),
         )
     )
@@ -108,6 +110,7 @@ def company_history(changes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "_last": F.max(F.when(hires + F.col("departures") > 0, month)),
     }
     if by:
+        changes = checkpointed(changes)
         dated = with_totals(changes, changes, **calendar)
     else:
         all_months = Window.partitionBy()

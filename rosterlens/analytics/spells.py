@@ -12,27 +12,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import age_band, is_retained, tenure_band
+from rosterlens.functions.literals import constant
 from rosterlens.functions.months import (
     AFTER_ALL_MONTHS,
     first_day,
     format_month,
     month_number,
     month_range,
-    months_from,
+    month_text,
     parse_month,
 )
+from rosterlens.schema import MONTH_COLUMNS
+
+# The column that says how many people a row stands for.
+PEOPLE = "_people"
+
+
+def condensed(employees: DataFrame, *keep: str) -> DataFrame:
+    """The month columns and ``keep``, with everyone who agrees in them merged into one row.
+
+    Every headcount, rate and forecast accepts the result in place of the employees, so several of
+    them can share a single pass over a large table.
+    """
+    return employees.groupBy(*keep, *MONTH_COLUMNS).agg(F.count("*").alias(PEOPLE))
 
 
 def with_spell(employees: DataFrame) -> DataFrame:
-    """Add the month numbers ``joined`` and ``exited``, on which the predicates below rely."""
+    """Add the month numbers ``joined`` and ``exited``, on which the expressions below rely."""
     return employees.withColumns(
         {
             "joined": parse_month(F.col("joining_month_year")),
             "exited": parse_month(F.col("termination_month_year")),
+            PEOPLE: F.col(PEOPLE) if PEOPLE in employees.columns else F.lit(1),
         }
     )
 
 
+def count_people(condition: Column) -> Column:
+    """An aggregate: the number of people whose spell meets the condition."""
+    return F.coalesce(F.sum(F.when(condition, F.col(PEOPLE))), F.lit(0))
+
+
 def last_active_month() -> Column:
     """The exit month, or a month beyond every calendar for someone who has not left."""
     return F.coalesce("exited", F.lit(AFTER_ALL_MONTHS))
@@ -115,20 +135,23 @@ def hires_and_exits(employees: DataFrame, first: str, last: str) -> DataFrame:
 
 def employee_months(employees: DataFrame, first: str, last: str) -> DataFrame:
     """One row per employee and active month, with today's bands. Needs no join or shuffle."""
+    start, end = month_range(first, last)
+    since, until = active_span(start, end)
+    calendar = constant([month_text(month) for month in range(start, end + 1)], "array<string>")
+    own_months = F.slice(calendar, since - start + 1, until - since + 1)
     spells = with_spell(employees).select(
         "employee_id",
         "department",
-        "exited",
         age_band(F.col("age")).alias("age_band"),
         tenure_band(F.col("years_at_company")).alias("tenure_band"),
-        "joined",
+        (last_active_month() - since).alias("months_completed"),
+        F.when(is_valid_spell() & (since <= until), own_months).alias("months"),
     )
-    months = F.when(is_valid_spell(), months_from(*active_span(*month_range(first, last))))
-    return spells.withColumn("month", F.explode(months)).select(
+    return spells.select("*", F.posexplode("months").alias("position", "month")).select(
         "employee_id",
-        format_month(F.col("month")).alias("month"),
+        "month",
         "department",
         "age_band",
         "tenure_band",
-        (F.col("month") < last_active_month()).alias("at_close"),
+        (F.col("position") < F.col("months_completed")).alias("at_close"),
     )

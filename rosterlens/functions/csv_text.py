@@ -5,25 +5,37 @@ to report those to the sender instead, so it splits and checks records with thes
 repetitions are possessive, which keeps matching linear on fields of any length.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 # A number format with room for the decimals of the smallest double.
 _ALL_DECIMALS = "0.0" + "#" * 339
 
-INTEGER_PATTERN = r"\A-?[0-9]++\z"
-DECIMAL_PATTERN = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+INTEGER = "-?[0-9]++"
+DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?+"
+
+
+def is_written_as(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches a pattern."""
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def record_pattern(fields: Iterable[str | None]) -> str:
+    """A pattern for records whose fields are empty or match their own; None allows any text."""
+    return ",".join(f"(?:{field})?+" if field else _FIELD for field in fields)
 
 
 def split_fields(record: Column) -> Column:
     """The record's fields with their quoting removed; null if the quoting is malformed."""
     tokens = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     without_quotes = F.when(~record.contains('"'), F.split(record, ","))
-    return without_quotes.when(record.rlike(_RECORD), F.transform(tokens, _unquote))
+    return without_quotes.when(is_written_as(record, _RECORD), F.transform(tokens, _unquote))
 
 
 def has_unpaired_quote(line: Column) -> Column:

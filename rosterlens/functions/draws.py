@@ -42,8 +42,12 @@ def standard_normal(key: Column, seed: int, purpose: str) -> Column:
 def weighted_index(weights: Sequence[float], key: Column, seed: int, purpose: str) -> Column:
     """A position in ``weights``, from 0, with a chance proportional to its weight."""
     *edges, total = accumulate(weights)
-    point = uniform(key, seed, purpose) * total
-    return F.size(F.filter(constant(edges, "array<double>"), lambda edge: edge <= point))
+
+    def edges_passed(point: Column) -> Column:
+        return F.size(F.filter(constant(edges, "array<double>"), lambda edge: edge <= point))
+
+    # Passed as an argument, the draw is computed once and not once per edge.
+    return F.transform(F.array(uniform(key, seed, purpose) * total), edges_passed)[0]
 
 
 def poisson(mean: float, key: Column, seed: int, purpose: str) -> Column:

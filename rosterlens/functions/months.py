@@ -23,6 +23,11 @@ def month_number(text: str) -> int:
     return int(year) * 12 + int(month) - 1
 
 
+def month_text(month: int) -> str:
+    """The inverse of ``month_number``."""
+    return f"{month // 12:04d}-{month % 12 + 1:02d}"
+
+
 def month_range(first: str, last: str) -> tuple[int, int]:
     """The numbers of both ends of an inclusive range of months."""
     start, end = month_number(first), month_number(last)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from rosterlens.analytics.attrition import attrition_by_department, attrition_kpis
 from rosterlens.analytics.forecast import attrition_timeline
 from rosterlens.analytics.risk_lists import top_risk_by_department, with_scores
-from rosterlens.functions.months import format_month, month_number
+from rosterlens.analytics.spells import condensed
+from rosterlens.functions.months import month_number, month_text
 from rosterlens.jobs.documents import entry, entry_columns, ordered_list
 from rosterlens.learning.model import AttritionModel
 from rosterlens.schema import MONTH_COLUMNS, RAW_FEATURES
+from rosterlens.session import checkpointed
 from rosterlens.sources.store import KeyedTable
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
@@ -64,21 +66,22 @@ def attrition_document(employees: DataFrame, scored: DataFrame, as_of: str) -> D
         .groupBy("department")
         .agg(ordered_list("rank", entry(_PERSON | _RISK_FIGURES)).alias("topRiskEmployees"))
     )
+    spells = checkpointed(condensed(employees, "department"))
     parts = {
-        "overallMetrics": attrition_kpis(employees, as_of, as_of).select(entry(_OVERALL)),
-        "departmentMetrics": attrition_by_department(employees, as_of).agg(
+        "overallMetrics": attrition_kpis(spells, as_of, as_of).select(entry(_OVERALL)),
+        "departmentMetrics": attrition_by_department(spells, as_of).agg(
             ordered_list("department", entry({"department": "department"} | _DEPARTMENT_FIGURES))
         ),
         "topRiskEmployeesByDepartment": risk_lists.agg(
             ordered_list("department", F.struct("department", "topRiskEmployees"))
         ),
-        "attritionTimeline": attrition_timeline(employees, as_of).agg(
+        "attritionTimeline": attrition_timeline(spells, as_of).agg(
             ordered_list("month", entry({"month": "month", "type": "kind"} | _TIMELINE_FIGURES))
         ),
     }
     month = month_number(as_of)
     return employees.sparkSession.range(1, numPartitions=1).select(
-        format_month(F.lit(month)).alias("reportDate"),
+        F.lit(month_text(month)).alias("reportDate"),
         F.lit(month // 12).alias("reportYear"),
         F.current_timestamp().alias("timestamp"),
         *(part.scalar().alias(field) for field, part in parts.items()),

@@ -5,6 +5,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rosterlens.analytics.risk_lists import with_verdicts
 from rosterlens.schema import DOUBLE, EMPLOYEE_TITLES, EMPLOYEES, TEXT
+from rosterlens.session import on_all_cores
 from rosterlens.sources.csv_tables import publish_csv, read_csv
 from rosterlens.sources.store import Store
 from rosterlens.sources.tables import EmployeeSource, load_employees
@@ -29,7 +30,7 @@ PREDICTION_TITLES = {name: EMPLOYEE_TITLES[name] for name in _PERSON} | {
 
 def export_employees(spark: SparkSession, source: EmployeeSource, path: str) -> str:
     """Replace the employee export at ``path``; returns the folder of the new CSV files."""
-    return publish_csv(load_employees(spark, source), path, EMPLOYEE_TITLES)
+    return publish_csv(on_all_cores(load_employees(spark, source)), path, EMPLOYEE_TITLES)
 
 
 def export_predictions(scored: DataFrame, path: str) -> str:

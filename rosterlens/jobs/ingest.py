@@ -6,18 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, split_fields
+from rosterlens.functions import csv_text
+from rosterlens.functions.literals import constant
 from rosterlens.operators.lookup import join_lookup
 from rosterlens.schema import (
+    BIGINT,
     DOUBLE,
     EMPLOYEE_COLUMNS,
     EMPLOYEE_LINES,
     EMPLOYEE_TITLES,
     EMPLOYEE_TYPES,
-    TEXT_COLUMNS,
+    INT,
+    TEXT,
     require_columns,
 )
-from rosterlens.session import checkpointed
+from rosterlens.session import checkpointed, on_all_cores, side_by_side
 from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import is_csv
@@ -28,7 +31,10 @@ LOADED_COLUMNS = (*EMPLOYEE_COLUMNS, "line_id")
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "bad_column", "line_text")
 
 _HEADER_START = EMPLOYEE_TITLES["employee_id"] + ","
-_NUMBERS = tuple(name for name in EMPLOYEE_COLUMNS if name not in TEXT_COLUMNS)
+
+# Numbers that are too short to overflow their type.
+_SAFE_NUMBERS = {INT: "-?[0-9]{1,9}+", BIGINT: "-?[0-9]{1,18}+", DOUBLE: csv_text.DECIMAL}
+_PLAINLY_VALID = csv_text.record_pattern(map(_SAFE_NUMBERS.get, EMPLOYEE_TYPES.values()))
 
 
 @dataclass(frozen=True)
@@ -51,31 +57,28 @@ def load_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Judge each line by itself and add its typed employee columns. Also works on a stream.
+    """Judge each line by itself and add the typed employee columns of the valid ones.
 
     ``skipped`` marks headers and blank lines. Any other line is valid if it has no ``reason``:
     bad_shape, missing_id or bad_number, the last with the first ``bad_column``.
     """
-    text, fields = F.col("line_text"), F.col("fields")
+    text, id_field = F.col("line_text"), F.get("fields", 0)
     is_skipped = text.isNull() | (text == "") | text.startswith(_HEADER_START)
-    raw = {name: F.get(fields, position) for position, name in enumerate(EMPLOYEE_COLUMNS)}
-    typed = {name: _typed(name, field) for name, field in raw.items()}
-    # Filtering an array keeps this wide projection out of whole-stage code generation, where it
-    # would become one method too long for the JVM to compile.
-    bad_numbers = F.array_compact(
-        F.array(*(F.when(typed[name].isNull() & (raw[name] != ""), name) for name in _NUMBERS))
-    )
+    is_record = F.size("fields").eqNullSafe(len(EMPLOYEE_COLUMNS))
+    # One match clears almost every line; only the others have their numbers checked one by one.
+    is_suspect = is_record & (id_field != "") & ~csv_text.is_written_as(text, _PLAINLY_VALID)
     reason = (
         F.when(F.col("skipped"), None)
-        .when(~F.size(fields).eqNullSafe(len(EMPLOYEE_COLUMNS)), "bad_shape")
-        .when(raw["employee_id"] == "", "missing_id")
+        .when(~is_record, "bad_shape")
+        .when(id_field == "", "missing_id")
         .when(F.col("bad_column").isNotNull(), "bad_number")
     )
     return (
-        lines.withColumns({"skipped": is_skipped, "fields": split_fields(text)})
-        .withColumns({**typed, "bad_column": F.get(bad_numbers, 0)})
+        on_all_cores(lines)
+        .withColumn("skipped", is_skipped)
+        .withColumn("fields", F.when(~F.col("skipped"), csv_text.split_fields(text)))
+        .withColumns({**_typed_fields(), "bad_column": F.when(is_suspect, _first_bad_number())})
         .withColumn("reason", reason)
-        .withColumn("bad_column", F.when(F.col("reason") == "bad_number", F.col("bad_column")))
         .drop("fields")
     )
 
@@ -132,18 +135,37 @@ def ingest_employees(
 ) -> IngestCounts:
     """Replace the quarantine and then the employee table with the content of a delivery."""
     checked = check_delivery(load_lines(spark, source))
-    Table(spark, quarantine_path).replace(rejected_lines(checked), label)
-    Table(spark, table_path).replace(accepted_records(checked), label)
     reason = F.col("reason")
     outcomes = (F.col("skipped"), reason != "superseded", reason == "superseded", is_accepted())
-    counts = IngestCounts(*checked.agg(*map(F.count_if, outcomes)).first())
+    counts, _ = side_by_side(
+        spark,
+        lambda: IngestCounts(*checked.agg(*map(F.count_if, outcomes)).first()),
+        lambda: Table(spark, quarantine_path).replace(rejected_lines(checked), label),
+    )
+    Table(spark, table_path).replace(accepted_records(checked), label)
     log.info("loaded %s: %s", table_path, counts)
     return counts
 
 
-def _typed(name: str, field: Column) -> Column:
-    """The field as its column's type; null if it is empty or not a number of that type."""
-    if name in TEXT_COLUMNS:
-        return F.when(field != "", field)
-    pattern = DECIMAL_PATTERN if EMPLOYEE_TYPES[name] == DOUBLE else INTEGER_PATTERN
-    return F.when(field.rlike(pattern), field.try_cast(EMPLOYEE_TYPES[name].simpleString()))
+def _typed_fields() -> dict[str, Column]:
+    return {
+        name: F.expr(f"try_cast(nullif(get(fields, {position}), '') AS {kind.simpleString()})")
+        for position, (name, kind) in enumerate(EMPLOYEE_TYPES.items())
+    }
+
+
+def _first_bad_number() -> Column:
+    def is_bad(column: Column) -> Column:
+        field, kind = F.get("fields", column["position"]), column["kind"]
+        in_range = F.when(kind == "int", field.try_cast("int")).otherwise(field.try_cast("bigint"))
+        is_integer = csv_text.is_written_as(field, csv_text.INTEGER) & in_range.isNotNull()
+        is_decimal = csv_text.is_written_as(field, csv_text.DECIMAL)
+        return (field != "") & ~F.when(kind == "double", is_decimal).otherwise(is_integer)
+
+    numbers = [
+        {"name": name, "position": position, "kind": kind.simpleString()}
+        for position, (name, kind) in enumerate(EMPLOYEE_TYPES.items())
+        if kind != TEXT
+    ]
+    columns = constant(numbers, "array<struct<name:string, position:int, kind:string>>")
+    return F.get(F.filter(columns, is_bad), 0)["name"]

@@ -35,14 +35,15 @@ def column_roles(employees: DataFrame) -> DataFrame:
     features = literal_rows(
         employees.sparkSession, [(name,) for name in RAW_FEATURES], "feature string"
     )
-    counted = category_counts(employees).groupBy("feature").agg(F.count("category").alias("values"))
+    by_feature = category_counts(employees).groupBy("feature")
+    one_row_per_feature = by_feature.agg(F.count("category").alias("values"))
     is_text, distinct = F.col("feature").isin(*TEXT_FEATURES), F.coalesce("values", F.lit(0))
     encoding = (
         F.when(~is_text, "numeric")
         .when(distinct > MOST_INDICATOR_VALUES, "frequency")
         .otherwise("one_hot")
     )
-    return features.join(F.broadcast(counted), "feature", "left").select(
+    return features.join(F.broadcast(one_row_per_feature), "feature", "left").select(
         "feature", encoding.alias("encoding"), F.when(is_text, distinct).alias("distinct_values")
     )
 

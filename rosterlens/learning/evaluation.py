@@ -143,9 +143,6 @@ def _counts_on_grid(scored: DataFrame, steps: int, **conditions: Column) -> Data
     """Rows meeting each condition per ``step`` of an even grid, with zeros for empty steps."""
     counts = {name: F.count_if(condition) for name, condition in conditions.items()}
     step = grid_step(F.col("probability"), steps).alias("step")
-    grid = scored.sparkSession.range(steps, numPartitions=1)
-    return (
-        grid.select(F.col("id").cast("int").alias("step"))
-        .join(F.broadcast(scored.groupBy(step).agg(*named(**counts))), "step", "left")
-        .fillna(0)
-    )
+    one_row_per_step = scored.groupBy(step).agg(*named(**counts))
+    grid = literal_rows(scored.sparkSession, zip(range(steps)), "step int").coalesce(1)
+    return grid.join(F.broadcast(one_row_per_step), "step", "left").fillna(0)

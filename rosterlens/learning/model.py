@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
 from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, UNUSED_OUTPUTS, VOTE, Settings
 from rosterlens.learning.preparation import FeaturePreparation
-from rosterlens.session import concurrently, literal_rows
+from rosterlens.session import concurrently, literal_rows, on_all_cores
 from rosterlens.sources import files
 from rosterlens.sources.store import Store
 
@@ -48,7 +48,7 @@ class AttritionModel:
 
     def score(self, employees: DataFrame) -> DataFrame:
         """Add the engineered features and the ``probability`` of leaving. Nothing is refitted."""
-        return self.score_vectors(self.preparation.transform(employees))
+        return self.score_vectors(self.preparation.transform(on_all_cores(employees)))
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Replace the prepared ``features`` by the ``probability`` of leaving."""

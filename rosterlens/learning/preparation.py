@@ -70,4 +70,8 @@ class FeaturePreparation:
     @cached_property
     def _vector(self) -> Column:
         numbers = F.array(*self.scaler.columns(), *self.frequencies.columns())
-        return F.concat(numbers, *map(self.one_hot.indicators, self.one_hot.categories))
+        indicators = map(self.one_hot.indicators, self.one_hot.categories)
+        # The lambda adds nothing, but makes Spark compile this projection in pieces. Fused with the
+        # scan and the model it is one method too long for the JVM to optimise, and half as fast.
+        nothing = F.transform(F.array(), lambda value: value)
+        return F.concat(numbers, *indicators, nothing)

@@ -7,8 +7,8 @@ from dataclasses import replace
 from threading import Lock
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.draws import DEFAULT_SEED
@@ -99,7 +99,7 @@ class TrainingSet:
         return rows.select(
             F.col("label").cast("double").alias("label", metadata=two_classes),
             weight.alias("weight"),
-            array_to_vector(F.col("features")).alias("features"),
+            "features",
         )
 
     def _rows_for(self, settings: Settings) -> DataFrame:
@@ -111,16 +111,17 @@ class TrainingSet:
         def prepare() -> DataFrame:
             dealt = self._labelled.repartition(self._tasks(sum(self.sizes)), "employee_id")
             prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
-            return checkpointed(prepared.select("employee_id", "label", "features"))
+            return checkpointed(prepared.select("employee_id", "label", _as_vector()))
 
         return self._once("vectors", prepare)
 
     def _synthetic(self) -> DataFrame:
         def draw() -> DataFrame:
             tasks = self._tasks(max(self.sizes) - min(self.sizes))
-            rows = synthetic_rows(self._vectors(), self.seed, self.sizes)
+            arrays = self._vectors().withColumn("features", vector_to_array(F.col("features")))
+            rows = synthetic_rows(arrays, self.seed, self.sizes)
             dealt = rows.repartition(tasks, "synthetic_no").sortWithinPartitions("synthetic_no")
-            return checkpointed(dealt.select("label", "features"))
+            return checkpointed(dealt.select("label", _as_vector()))
 
         return self._once("synthetic", draw)
 
@@ -134,3 +135,7 @@ class TrainingSet:
             if name not in self._shared:
                 self._shared[name] = build()
             return self._shared[name]
+
+
+def _as_vector() -> Column:
+    return array_to_vector(F.col("features")).alias("features")

@@ -36,7 +36,15 @@ def join_lookup(
         lookup_bytes = lookup.agg(lookup_size(key)).first()[0]
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
-    return _salted_join(rows, lookup, key, spread_by)
+    return _salted_join(rows, lookup, key, spread_by, "left")
+
+
+def only_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The employee rows whose ``key`` is among the distinct ``groups``, joined as a lookup is."""
+    keys = groups.select(key)
+    if keys.agg(lookup_size(key)).first()[0] <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return _salted_join(rows, keys, key, "employee_id", "left_semi")
 
 
 def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -54,7 +62,9 @@ def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES else ids
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str
+) -> DataFrame:
     crowded = F.broadcast(_crowded_keys(rows, key))
 
     def with_parts(side: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -
     every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     dealt = with_parts(rows).withColumn("_salt", one_part).drop("_parts")
     copied = with_parts(lookup).withColumn("_salt", every_part).drop("_parts")
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def _crowded_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from rosterlens.functions.literals import constant
-from rosterlens.session import checkpointed, shuffle_partitions
+from rosterlens.session import checkpointed
 
 SLICE = "_slice"
 
@@ -36,9 +36,9 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     ordered = in_slices(rows, *order).sortWithinPartitions(*order)
     sliced = checkpointed(ordered.withColumn(name, F.monotonically_increasing_id()))
     one_row_per_slice = sliced.groupBy(SLICE).agg(F.count("*"), F.min(name)).collect()
-    shifts, next_number = [0] * shuffle_partitions(rows.sparkSession), 1
+    shifts, next_number = [], 1
     for index, size, first_id in sorted(one_row_per_slice):
-        shifts[index] = next_number - first_id
+        shifts += [next_number - first_id] * (index + 1 - len(shifts))
         next_number += size
     shift = constant(shifts, "array<bigint>")[F.col(SLICE)]
     return sliced.withColumn(name, F.col(name) + shift).drop(SLICE)

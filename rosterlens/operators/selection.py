@@ -71,29 +71,38 @@ class Distributions:
             medians[at] = lower if lower == upper else lower / 2 + upper / 2
         return medians
 
-    def values_at(self, wanted: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
-        """For each pair of a column and a rank from 1, the value with that rank."""
+    def values_at(
+        self, wanted: Iterable[tuple[int, int]], rank_error: float = 0.0
+    ) -> dict[tuple[int, int], float]:
+        """For each pair of a column and a rank from 1, the value with that rank.
+
+        With a ``rank_error``, as a share of the column's values, fewer passes are needed.
+        """
         searches = {(at, rank): _locate(self._buckets[at], rank) for at, rank in wanted}
+        fineness = min(PARTS_PER_BUCKET, 2 / rank_error) if rank_error else PARTS_PER_BUCKET
         found = {}
         while True:
             for key, (bucket, rank) in searches.items():
-                if bucket.low == bucket.high or rank in (1, bucket.size):
-                    found[key] = bucket.low if rank == 1 else bucket.high
+                miss, value = min((rank - 1, bucket.low), (bucket.size - rank, bucket.high))
+                if bucket.low == bucket.high or miss <= rank_error * self.counts[key[0]]:
+                    found[key] = value
             searches = {key: search for key, search in searches.items() if key not in found}
             if not searches:
                 return found
             open_buckets = {(key[0], bucket) for key, (bucket, _) in searches.items()}
-            parts = self._divide(sorted(open_buckets))
+            parts = self._divide(sorted(open_buckets), fineness)
             for key, (bucket, rank) in searches.items():
                 searches[key] = _locate(parts[key[0], bucket], rank)
 
-    def _divide(self, buckets: list[tuple[int, Bucket]]) -> dict[tuple[int, Bucket], list[Bucket]]:
+    def _divide(
+        self, buckets: list[tuple[int, Bucket]], fineness: float
+    ) -> dict[tuple[int, Bucket], list[Bucket]]:
         columns = F.array(*(self._columns[at] for at, _ in buckets))
         values = self._rows.select(F.posexplode(columns).alias("position", "value"))
         value, position = F.col("value"), F.col("position")
         low = F.lit([bucket.low for _, bucket in buckets])[position]
         high = F.lit([bucket.high for _, bucket in buckets])[position]
-        part = F.floor((value - low) / (high - low) * PARTS_PER_BUCKET)
+        part = F.floor((value - low) / (high - low) * fineness)
         parts, _ = _summarise(values.where(value.between(low, high)), part, len(buckets))
         return dict(zip(buckets, parts, strict=True))
 
@@ -102,12 +111,14 @@ def _summarise(values: DataFrame, bucket: Column, columns: int) -> tuple[list[li
     """For each ``position``, its buckets in ascending order and its number of nulls."""
     figures = (F.min("value"), F.max("value"), F.count("*"), F.avg("value"), F.stddev_pop("value"))
     buckets, nulls = [[] for _ in range(columns)], [0] * columns
-    for position, _, *summary in values.groupBy("position", bucket).agg(*figures).collect():
-        found = Bucket(*summary)
-        if found.low is None:
-            nulls[position] = found.size
-        else:
-            buckets[position].append(found)
+    summaries = values.groupBy("position", bucket).agg(*figures)
+    for position, _, low, high, size, mean, deviation in summaries.collect():
+        if low is None:
+            nulls[position] = size
+            continue
+        # The bucket's ends bound both moments, which keeps them finite even if their sums overflow.
+        moments = (min(high, max(low, mean)), min(high / 2 - low / 2, deviation))
+        buckets[position].append(Bucket(low, high, size, *moments))
     return [sorted(column) for column in buckets], nulls
 
 

@@ -30,14 +30,15 @@ SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)
 
 FOREST_SCALE = 0.2
 BAGS_WHILE_SEARCHING = 3
-BOOSTED_TREE_SCALE = 0.02
+BOOSTED_SCALES = {"trees": 0.03, "depth": 0.5}
+FULL_DEPTH_TREE_SCALE = 0.02
 FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 
 
 def _compact(family: Family) -> Family:
     if family.defaults.learner == BOOSTED:
-        return family.scaled(BOOSTED_TREE_SCALE)
+        return family.scaled(**BOOSTED_SCALES)
     fewer_bags = replace(family.defaults, bags=BAGS_WHILE_SEARCHING)
     return replace(family, defaults=fewer_bags).scaled(FOREST_SCALE, FOREST_SCALE)
 
@@ -201,7 +202,8 @@ def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def swarm_tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best settings that a swarm search finds for each boosted family, and its progress."""
     employees = read_table(spark, data_dir, "employees")
-    families = [family for family in COMPACT_FAMILIES if family.defaults.learner == BOOSTED]
+    boosted = (family for family in FAMILIES.values() if family.defaults.learner == BOOSTED)
+    families = [family.scaled(FULL_DEPTH_TREE_SCALE) for family in boosted]
     path = new_work_folder(spark, "trials")
     outcomes = []
     for search in training.tune_families(spark, employees, path, families, budget=SHORT_SEARCH):

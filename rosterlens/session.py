@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+_MODEST_BYTES_PER_CORE = (128 * 1024, 16 * 1024 * 1024)
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +64,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a modest input over all cores ahead of costly work on each row.
+
+    Such an input is often one Parquet row group, which only one task can read. Tiny inputs are not
+    worth dealing out and large ones are divided already, so neither is shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    least, most = _MODEST_BYTES_PER_CORE
+    return rows.repartition(cores) if least <= estimate // cores <= most else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

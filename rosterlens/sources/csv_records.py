@@ -39,6 +39,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Number the lines where they were read: only one count per block is sorted and summed."""
     file_name, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = checkpointed(
         spark.read.text(path, lineSep="\n").select(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlens.analytics.scorecard import SCORECARD_COLUMNS, with_risk
 from rosterlens.functions.arithmetic import sigmoid
 from rosterlens.functions.bands import is_retained
-from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
+from rosterlens.operators.lookup import only_groups, only_ids, without_ids
 from rosterlens.operators.ranking import last_per_key, top_per_group
 from rosterlens.schema import UPDATE_ORDER
 from rosterlens.session import checkpointed
@@ -63,16 +63,13 @@ class RiskWatchlist:
         return scored.select(*_CANDIDATE, *carried)
 
     def _contenders(self, changed: DataFrame) -> DataFrame:
-        standing = self.watchlist.read().select(*_CANDIDATE)
-        shaken = only_ids(standing, changed).select("department").distinct()
-        vacated = checkpointed(shaken.withColumn("vacated", F.lit(True)))
+        listed = self.watchlist.read().select(*_CANDIDATE)
+        vacated = checkpointed(only_ids(listed, changed).select("department").distinct())
         if not vacated.isEmpty():
-            intact = join_lookup(standing, vacated, "department").where(F.col("vacated").isNull())
-            reserves = join_lookup(self._scores.read(), vacated, "department").where("vacated")
-            standing = intact.select(*_CANDIDATE).union(
-                without_ids(reserves, changed).select(*_CANDIDATE)
-            )
-        return standing.union(changed.select(*_CANDIDATE))
+            colleagues = only_groups(self._scores.read(), vacated, "department")
+            intact = listed.join(vacated, "department", "left_anti")
+            listed = intact.unionByName(without_ids(colleagues, changed).select(*_CANDIDATE))
+        return listed.unionByName(changed.select(*_CANDIDATE))
 
     def _publish(self, contenders: DataFrame, label: str | None = None) -> None:
         logit = F.col("logit")

@@ -1,4 +1,5 @@
 import math
+import re
 import statistics
 
 import numpy as np
@@ -85,7 +86,7 @@ def test_doubles_are_written_without_exponent_and_read_back_unchanged(evaluate):
     values = [0.0, 12.5, 1e7, -1.2345678912345e13, 3e-4, 1 / 3e9, 5e-324, 1.7976931348623157e308]
     texts = evaluate(csv_text.plain_decimal, values, "double")
     assert [float(text) for text in texts] == values
-    assert all(evaluate(lambda text: text.rlike(csv_text.DECIMAL_PATTERN), texts, "string"))
+    assert all(re.fullmatch(csv_text.DECIMAL, text) for text in texts)
 
 
 def test_draws_follow_their_distributions_and_are_independent(spark):
