@@ -84,9 +84,10 @@ def _signatures(points: DataFrame, passes: int, seed: int) -> Column:
 
 def _search_blocks(placed: DataFrame, count: int) -> DataFrame:
     def search(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        ids = block["id"].to_numpy()
-        vectors = block["features"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        # Where the end of one pass overlaps the start of the next, a point can occur twice.
+        ids, rows = np.unique(block["id"].to_numpy(), return_index=True)
+        features = block["features"].take(rows).combine_chunks()
+        vectors = features.flatten().to_numpy().reshape(len(ids), -1)
         # Squared distance less the point's own squared length, which does not change its ranking.
         remoteness = np.square(vectors).sum(axis=1) - 2 * vectors @ vectors.T
         np.fill_diagonal(remoteness, np.inf)

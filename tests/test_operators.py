@@ -131,3 +131,8 @@ def test_neighbours_are_nearly_the_nearest_and_copies_are_always_found(spark):
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_handful_of_points_are_all_neighbours_of_each_other(spark, size):
     assert len(find_neighbours(spark, np.eye(size))) == size * (size - 1)
+
+
+def test_a_point_that_two_passes_put_in_one_block_is_not_its_own_neighbour(spark):
+    found = find_neighbours(spark, np.random.default_rng(1).normal(size=(14, 3)), block_rows=6)
+    assert len({(own, other) for own, _, other, _ in found if own != other}) == len(found) == 14 * 5
