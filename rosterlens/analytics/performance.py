@@ -4,6 +4,9 @@ Courses, raises and bonuses are scaled against the extremes of everyone who qual
 company-wide. People who have since left are not ranked, even for months in which they worked.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,7 +156,7 @@ def _with_score(staff: DataFrame) -> DataFrame:
         "bonus_points": _range_points("bonus_percent", "lowest_bonus", "highest_bonus"),
         "overtime_points": _overtime_points(finite("avg_hours_worked_per_month")),
     }
-    overall = sum(F.col(component) * weight for component, weight in WEIGHTS.items())
+    overall = reduce(add, (F.col(component) * weight for component, weight in WEIGHTS.items()))
     return (
         staff.withColumns(points)
         .withColumn("overall_score", rounded(overall))

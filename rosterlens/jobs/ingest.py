@@ -49,11 +49,14 @@ class IngestCounts:
 
 def load_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Raw lines from a DataFrame, from CSV files or their folder, or from a Parquet table."""
-    if not isinstance(source, DataFrame):
-        path = str(source)
-        source = read_csv_records(spark, path) if is_csv(spark, path) else spark.read.parquet(path)
-    require_columns(source, EMPLOYEE_LINES.names, "loading CSV lines")
-    return source
+    if isinstance(source, DataFrame):
+        lines = source
+    elif is_csv(spark, source):
+        lines = read_csv_records(spark, source, len(EMPLOYEE_COLUMNS))
+    else:
+        lines = spark.read.parquet(source)
+    require_columns(lines, EMPLOYEE_LINES.names, "loading CSV lines")
+    return lines
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from rosterlens.jobs.diversity import diversity_store, publish_diversity
 from rosterlens.jobs.ingest import ingest_employees
 from rosterlens.jobs.performance import performance_store, publish_performance
 from rosterlens.session import concurrently, literal_rows
+from rosterlens.sources import files
 from rosterlens.sources.store import Table
 
 log = logging.getLogger(__name__)
@@ -54,9 +55,8 @@ class MonthlyRun:
     @cached_property
     def run_id(self) -> str:
         """Stays the same until the periods or the name, size or time of an input file change."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        delivery = listing.load(self.source).agg(digest).first()[0]
+        delivery = files.listing(self.spark, self.source).agg(digest).first()[0]
         identity = (delivery, self.first_period, self.last_period, self.performance_period)
         return hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
 
@@ -71,6 +71,7 @@ class MonthlyRun:
             raise ValueError(f"unknown report(s) {unknown}; choose from {list(REPORTS)}")
         finished = self.finished_stages()
         pending = [name for name in dict.fromkeys((LOAD, *reports)) if name not in finished]
+        log.info("run %s has finished %s and still needs %s", self.run_id, finished, pending)
         if LOAD in pending:
             self._run_stage(LOAD)
         concurrently(self.spark, self._run_stage, [name for name in pending if name != LOAD])

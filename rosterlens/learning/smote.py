@@ -54,6 +54,8 @@ def synthetic_rows(
         uniform(number, seed, "gap").alias("gap"),
     )
     between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
+    # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast these.
+    members = members.hint("merge")
     return (
         draws.join(links.withColumnRenamed("neighbour_id", "neighbour"), ["member", "rank"])
         .join(members.toDF("source_id", "start", "member"), "member")

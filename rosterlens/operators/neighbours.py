@@ -33,7 +33,8 @@ def nearest_neighbours(
     if blocks == 1:
         placed = points.withColumn("block", F.lit(0))
     else:
-        placed = points.join(_blocks_of_points(points, key, size, blocks, count, seed), key)
+        memberships = _blocks_of_points(points, key, size, blocks, count, seed)
+        placed = points.hint("merge").join(memberships, key)
     found = _search_blocks(placed.select("block", F.col(key).alias("id"), "features"), count)
     nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour_id")
     return (

@@ -64,6 +64,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from file sizes and without running a job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a modest input over all cores ahead of costly work on each row.
 
@@ -71,9 +76,8 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     worth dealing out and large ones are divided already, so neither is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     least, most = _MODEST_BYTES_PER_CORE
-    return rows.repartition(cores) if least <= estimate // cores <= most else rows
+    return rows.repartition(cores) if least <= estimated_bytes(rows) // cores <= most else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,4 +1,4 @@
-"""Turning untrusted CSV files of any size into a table of numbered raw records."""
+"""Turning CSV files of any size into a table of numbered raw records."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,23 +11,22 @@ from rosterlens.functions.csv_text import (
 )
 from rosterlens.operators.lookup import join_lookup
 from rosterlens.operators.ordered import numbered, sum_before
-from rosterlens.schema import EMPLOYEE_COLUMNS
 from rosterlens.session import checkpointed
 
 # A quote that stays open for more lines than this is a fault, not a very long field.
 MOST_LINES_PER_RECORD = 10_000
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """One row per record: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     Files are read in blocks, so a huge one is no slower than many small ones. ``line_id`` follows
     the file names and then ``line_no``, the line on which the record starts. Lines are joined only
-    where together they form a well-formed employee record; a line that was cut off inside quotes
-    therefore stays a single bad line and does not swallow the rest of its file.
+    where together they form a well-formed record of ``width`` fields; a line that was cut off
+    inside quotes therefore stays a single bad line and does not swallow the rest of its file.
     """
     lines = _numbered_lines(spark, path)
-    records = checkpointed(_multi_line_records(lines))
+    records = checkpointed(_multi_line_records(lines, width))
     joined_lines = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
     return (
         join_lookup(lines, joined_lines.withColumn("joined", F.lit(True)), "line_id", "line_id")
@@ -67,7 +66,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _multi_line_records(lines: DataFrame) -> DataFrame:
+def _multi_line_records(lines: DataFrame, width: int) -> DataFrame:
     """A record with quoted line breaks runs from one line with an unpaired quote to the next."""
     text, first_id, last_id = F.col("line_text"), F.col("first_id"), F.col("last_id")
     unpaired = numbered(lines.where(has_unpaired_quote(text)), ["line_id"], "turn")
@@ -92,7 +91,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
             F.min("line_no").alias("line_no"),
             F.array_join(in_order, "\n").alias("line_text"),
         )
-        .where(F.size(split_fields(F.rtrim(text, F.lit("\r")))) == len(EMPLOYEE_COLUMNS))
+        .where(F.size(split_fields(F.rtrim(text, F.lit("\r")))) == width)
     )
     already_used = whole.select(last_id.alias("first_id"))
     records = whole.join(already_used, "first_id", "left_anti")

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rosterlens.functions.arithmetic import finite
-from rosterlens.functions.csv_text import plain_decimal
+from rosterlens.functions.csv_text import plain_decimal, split_fields
 from rosterlens.schema import DOUBLE, EMPLOYEE_TITLES, EMPLOYEES, TEXT
+from rosterlens.session import estimated_bytes
+from rosterlens.sources import files
+from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.store import Store
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Spark's reader cannot divide a file whose fields may hold line breaks. Larger files than this are
+# cut into records by ``read_csv_records`` instead.
+LARGEST_FILE_PER_TASK = 1024**3
+
+_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Left to detect CRLF line ends, Spark would also rewrite those inside quoted fields.
+_WHOLE_FILES = {**_QUOTING, "header": True, "encoding": "UTF-8", "multiLine": True, "lineSep": "\n"}
 
 
 def publish_csv(rows: DataFrame, path: str, titles: Mapping[str, str]) -> str:
@@ -32,7 +36,8 @@ def publish_csv(rows: DataFrame, path: str, titles: Mapping[str, str]) -> str:
         return (plain_decimal(finite(name)) if is_double else F.col(name)).alias(titles[name])
 
     with Store(rows.sparkSession, path).publish() as folder:
-        rows.select(*map(as_field, titles)).write.csv(folder, emptyValue="", **_DIALECT)
+        fields = rows.select(*map(as_field, titles))
+        fields.write.options(**_WHOLE_FILES).csv(folder, emptyValue="")
     return folder
 
 
@@ -41,26 +46,51 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with declared types, matching columns by their title or their own name.
 
-    Empty fields are null, and a value of the wrong type fails the read. Fields may hold line
-    breaks, so each file is read by one task; ``read_csv_records`` divides large files.
+    Empty fields are null, and a value of the wrong type fails the read.
     """
-    # Left to detect CRLF line ends, Spark would also rewrite those inside quoted fields.
-    options = {**_DIALECT, "multiLine": True, "lineSep": "\n"}
-    header = spark.read.csv(path, **options).columns
+    untyped = spark.read.csv(path, **_WHOLE_FILES)
     names = {title: name for name, title in titles.items()}
-    columns = [names.get(title.rstrip(), title.rstrip()) for title in header]
-    types = [schema[name].dataType if name in schema.names else TEXT for name in columns]
-    has_crlf = any(title.endswith("\r") for title in header)
-    as_written = [*types[:-1], TEXT] if has_crlf else types
-    declared = StructType(list(map(StructField, header, as_written)))
-    rows = spark.read.csv(path, declared, mode="FAILFAST", enforceSchema=False, **options)
-    rows = rows.toDF(*columns)
-    if has_crlf:
-        last = F.nullif(F.regexp_replace(rows[-1], r"\r\z", ""), F.lit(""))
-        rows = rows.withColumn(columns[-1], last.cast(types[-1]))
-    return rows
+    columns = [names.get(title.rstrip(), title.rstrip()) for title in untyped.columns]
+    declared = StructType(
+        [schema[name] if name in schema.names else StructField(name, TEXT) for name in columns]
+    )
+    has_large_file = (
+        estimated_bytes(untyped) > LARGEST_FILE_PER_TASK
+        and not files.listing(spark, path).where(F.col("length") > LARGEST_FILE_PER_TASK).isEmpty()
+    )
+    read = _read_in_blocks if has_large_file else _read_whole_files
+    return read(spark, path, untyped.columns, declared)
 
 
 def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read trusted employee CSV files with the declared schema."""
     return read_csv(spark, path, EMPLOYEES, EMPLOYEE_TITLES)
+
+
+def _read_whole_files(
+    spark: SparkSession, path: str, header: list[str], schema: StructType
+) -> DataFrame:
+    types = [field.dataType for field in schema]
+    has_crlf = any(title.endswith("\r") for title in header)
+    as_written = map(StructField, header, [*types[:-1], TEXT] if has_crlf else types)
+    reader = spark.read.schema(StructType(list(as_written))).options(**_WHOLE_FILES)
+    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False).toDF(*schema.names)
+    if not has_crlf:
+        return rows
+    last = F.nullif(F.regexp_replace(rows[-1], r"\r\z", ""), F.lit(""))
+    return rows.withColumn(schema.names[-1], last.cast(types[-1]))
+
+
+def _read_in_blocks(
+    spark: SparkSession, path: str, header: list[str], schema: StructType
+) -> DataFrame:
+    text = F.col("line_text")
+    is_other_header = split_fields(text) != F.lit([title.removesuffix("\r") for title in header])
+    is_data = (
+        F.when(F.col("line_no") > 1, text != "")
+        .when(is_other_header, F.raise_error(F.concat("file_name", F.lit(" has another header"))))
+        .otherwise(False)
+    )
+    record = F.from_csv(text, schema.toDDL(), {**_QUOTING, "mode": "FAILFAST"})
+    records = read_csv_records(spark, path, len(header)).where(is_data)
+    return records.select(record.alias("record")).select("record.*")

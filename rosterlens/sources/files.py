@@ -3,7 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +28,12 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all data files, which stay unopened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(path).drop("content")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file. An existing file is an error and is left alone."""
     payload = json.dumps(content, indent=2).encode()

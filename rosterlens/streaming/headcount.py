@@ -15,6 +15,7 @@ from rosterlens.analytics.spells import with_spell
 from rosterlens.functions.months import format_month
 from rosterlens.operators.lookup import only_ids
 from rosterlens.schema import MONTH_COLUMNS, UPDATE_ORDER
+from rosterlens.session import side_by_side
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import CountsTable, Table
 from rosterlens.streaming.runner import start_stream
@@ -39,10 +40,13 @@ class LiveHeadcount:
         self, employees: DataFrame, updates: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start from the snapshot ``employees``, or resume, and follow the stream ``updates``."""
-        if not self._workforce.store.exists():
-            self._changes.replace(monthly_changes(with_spell(employees)))
+        if not self.chart.exists():
+            side_by_side(
+                employees.sparkSession,
+                lambda: self._changes.replace(monthly_changes(with_spell(employees))),
+                lambda: self._workforce.load(employees.select(*_TRACKED)),
+            )
             self._draw_chart()
-            self._workforce.load(employees.select(*_TRACKED))
         needed = updates.select(*UPDATE_ORDER, "is_deleted", *_TRACKED)
         return start_stream(needed, self.apply, self.output, interval)
 

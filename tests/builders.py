@@ -38,6 +38,10 @@ ODD_TEXTS = (
     "dos\r\nbreak",
     "mac\rbreak",
     "#hash",
+    "tab\t",
+    "\x00nul",
+    "\ufeffmark",
+    '""',
     "null",
     "NaN",
     "__MISSING__",

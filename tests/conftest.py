@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,23 @@ def staff(spark, small_dir):
     return read_table(spark, small_dir, "employees")
 
 
+@pytest.fixture(scope="module")
+def start_early(request):
+    """Starts the work of a module's selected tests, a few at a time: each barely uses one core.
+
+    ``work`` takes the values of the named test parameters; the futures are keyed by those values.
+    """
+    pool = ThreadPoolExecutor(4)
+
+    def start(work, *parameters):
+        selected = [item for item in request.session.items if item.module is request.module]
+        cases = [tuple(item.callspec.params[name] for name in parameters) for item in selected]
+        return {case: pool.submit(work, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

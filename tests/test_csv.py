@@ -7,13 +7,20 @@ import pytest
 
 from rosterlens.jobs.exports import export_employees
 from rosterlens.jobs.ingest import IngestCounts, ingest_employees
+from rosterlens.plans.loading import EMPLOYEE_CSV_EXPORT_SQL, employee_csv_export
 from rosterlens.schema import MissingColumnsError
+from rosterlens.sources import csv_tables
 from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import load_employees, read_table
 from tests.builders import HEADER, ODD_TEXTS, csv_line, employee, frame, numbered_lines, update
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
+
+
+@pytest.fixture(params=[csv_tables.LARGEST_FILE_PER_TASK, 0], ids=["whole files", "in blocks"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr(csv_tables, "LARGEST_FILE_PER_TASK", request.param)
 
 
 def ingest(spark, source, folder):
@@ -59,7 +66,7 @@ def test_files_are_cut_into_records_across_blocks_and_despite_open_quotes(
     (tmp_path / "b.csv").write_bytes(("\r\n".join(records) + "\r\n").encode("utf-8-sig"))
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\n".join(records).encode()))
 
-    found = read_csv_records(spark, str(tmp_path)).orderBy("line_id").collect()
+    found = read_csv_records(spark, str(tmp_path), width=31).orderBy("line_id").collect()
     starts = [1 + sum(text.count("\n") + 1 for text in records[:at]) for at in range(len(records))]
     assert [(Path(row.file_name).name, row.line_no, row.line_text) for row in found] == [
         (name, start, text)
@@ -84,12 +91,24 @@ def test_an_export_replaces_the_earlier_one_and_has_a_header_in_each_file(spark,
     assert_same_rows(load_employees(spark, tmp_path, ["employee_id"]), staff.select("employee_id"))
 
 
-def test_csv_columns_are_matched_by_header(spark, tmp_path):
+def test_an_export_reads_back_without_loss(spark, awkward_dir, either_reader):
+    exported = employee_csv_export(spark, awkward_dir)
+    assert_matches_sql(exported, awkward_dir, EMPLOYEE_CSV_EXPORT_SQL)
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
+    (tmp_path / "a.csv").write_text("EmployeeID,Age\n7,41\n")
+    (tmp_path / "b.csv").write_text("Age,EmployeeID\n42,8\n")
+    with pytest.raises(Exception, match="[ab].csv"):
+        load_employees(spark, tmp_path, ["age"]).collect()
+
+
+def test_csv_columns_are_matched_by_header(spark, tmp_path, either_reader):
     path = tmp_path / "staff.csv"
     header = b"Age,Shoe,employee_id,FullName\r\n"
     path.write_bytes(header + b'41,9,7,"Two\r\nLines"\r\n,,8,\r\n,,9,Al\r\n')
     columns = ["employee_id", "age", "full_name"]
-    assert load_employees(spark, path, columns).collect() == [
+    assert sorted(load_employees(spark, path, columns).collect()) == [
         (7, 41, "Two\r\nLines"),
         (8, None, None),
         (9, None, "Al"),
@@ -98,9 +117,9 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
         load_employees(spark, path, ["age", "gender", "department"])
 
 
-def test_a_bad_value_in_trusted_csv_fails_the_read(spark, tmp_path):
+def test_a_bad_value_in_trusted_csv_fails_the_read(spark, tmp_path, either_reader):
     (tmp_path / "staff.csv").write_text("EmployeeID,Age\n7,forty\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
         load_employees(spark, tmp_path, ["age"]).collect()
 
 

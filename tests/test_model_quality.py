@@ -13,9 +13,10 @@ LOWEST_AUC = 0.70
 LOWEST_F1 = 0.33
 
 
-@pytest.fixture
-def run(spark, medium_dir):
-    return lambda query: query(spark, medium_dir).toPandas()
+@pytest.fixture(scope="module")
+def run(spark, medium_dir, start_early):
+    results = start_early(lambda query: query(spark, medium_dir).toPandas(), "query")
+    return lambda query: results[query,].result()
 
 
 @pytest.fixture(scope="module")
@@ -52,14 +53,16 @@ def test_each_learner(run, employees, query):
     assert_good_on_held_out_rows(scored, employees, scored.prediction)
 
 
-def test_saved_model_diagnostics(run, employees):
-    scored = run(models.saved_model_diagnostics)
+@pytest.mark.parametrize("query", [models.saved_model_diagnostics])
+def test_saved_model_diagnostics(run, employees, query):
+    scored = run(query)
     assert (scored.correct == (scored.attrition == scored.predicted_attrition)).all()
     assert_good_on_held_out_rows(scored, employees, scored.predicted_attrition == "Yes")
 
 
-def test_the_threshold_is_the_best_on_the_validation_folds(run, employees):
-    scored = run(models.validated_threshold)
+@pytest.mark.parametrize("query", [models.validated_threshold])
+def test_the_threshold_is_the_best_on_the_validation_folds(run, employees, query):
+    scored = run(query)
     train = scored[scored.split == "train"]
     best = max(range(1, 100), key=lambda step: f1(train.label, train.probability >= step / 100))
     assert set(scored.threshold) == {best / 100}
@@ -67,14 +70,16 @@ def test_the_threshold_is_the_best_on_the_validation_folds(run, employees):
     assert_good_on_held_out_rows(scored, employees, scored.prediction)
 
 
-def test_engagement_matters_most(run):
-    ranked = run(models.feature_importance).sort_values("rank")
+@pytest.mark.parametrize("query", [models.feature_importance])
+def test_engagement_matters_most(run, query):
+    ranked = run(query).sort_values("rank")
     assert list(ranked["rank"]) == list(range(1, 31)) and ranked.importance.is_monotonic_decreasing
     assert ranked.feature.iloc[0] == "engagement_score"
 
 
-def test_the_training_loss_falls(run):
-    curve = run(models.training_loss_curve).sort_values("iteration")
+@pytest.mark.parametrize("query", [models.training_loss_curve])
+def test_the_training_loss_falls(run, query):
+    curve = run(query).sort_values("iteration")
     assert list(curve.iteration) == list(range(75)) and curve.log_loss.diff().max() <= 0.001
     assert curve.log_loss.iloc[-1] < min(curve.log_loss.iloc[0], 0.65)
 
@@ -93,8 +98,9 @@ def test_disengaged_joiners_are_at_higher_risk(run, query, column):
     assert risk[engagement.between(1, 2.5)].mean() >= risk[engagement >= 4].mean() + 0.05
 
 
-def test_the_report_lists_disengaged_stayers(run, employees):
-    listed = run(models.attrition_report_from_model).sort_values("rank")
+@pytest.mark.parametrize("query", [models.attrition_report_from_model])
+def test_the_report_lists_disengaged_stayers(run, employees, query):
+    listed = run(query).sort_values("rank")
     stayers = employees[employees.attrition == "No"]
     assert listed.employee_id.is_unique and listed.employee_id.isin(stayers.index).all()
     for department, size in stayers.department.value_counts().items():
@@ -104,8 +110,9 @@ def test_the_report_lists_disengaged_stayers(run, employees):
     assert listed.engagement_score.mean() <= employees.engagement_score.mean() - 0.3
 
 
-def test_cross_validation_judges_everyone_once(run, employees):
-    folds = run(models.cross_validate_f1)
+@pytest.mark.parametrize("query", [models.cross_validate_f1])
+def test_cross_validation_judges_everyone_once(run, employees, query):
+    folds = run(query)
     leavers = (employees.attrition == "Yes").sum()
     assert set(folds.total_leavers) == {leavers}
     assert set(folds.total_stayers) == {len(employees) - leavers}
@@ -113,15 +120,17 @@ def test_cross_validation_judges_everyone_once(run, employees):
     assert folds.mean_f1[0] == pytest.approx(folds.f1.mean()) and folds.mean_f1[0] >= LOWEST_F1
 
 
-def test_the_leaderboard_ranks_all_families(run):
-    board = run(models.baseline_leaderboard).sort_values("rank")
+@pytest.mark.parametrize("query", [models.baseline_leaderboard])
+def test_the_leaderboard_ranks_all_families(run, query):
+    board = run(query).sort_values("rank")
     assert list(board.sort_values("family_no").family) == list(FAMILIES)
     np.testing.assert_allclose(board.cv_f1, board.fold_f1.map(np.mean))
     assert board.cv_f1.is_monotonic_decreasing and board.cv_f1.max() >= LOWEST_F1
 
 
-def test_the_forest_search_keeps_every_trial(run):
-    trials = run(models.swarm_tune_forest)
+@pytest.mark.parametrize("query", [models.swarm_tune_forest])
+def test_the_forest_search_keeps_every_trial(run, query):
+    trials = run(query)
     assert list(zip(trials.round_no, trials.candidate)) == [divmod(n, 3) for n in range(9)]
     assert trials.trees.between(50, 300).all() and trials.depth.between(2, 30).all()
     assert list(trials.best_f1) == list(trials.groupby("round_no").cv_f1.max().cummax().repeat(3))
@@ -129,8 +138,9 @@ def test_the_forest_search_keeps_every_trial(run):
     assert trials.cv_f1.max() >= LOWEST_F1
 
 
-def test_the_boosted_searches_report_their_best(run):
-    searches = run(models.swarm_tune_boosted_trees)
+@pytest.mark.parametrize("query", [models.swarm_tune_boosted_trees])
+def test_the_boosted_searches_report_their_best(run, query):
+    searches = run(query)
     assert list(searches.family) == ["boosted_fast", "boosted_medium", "boosted_slow"]
     for search in searches.itertuples():
         fewest, most = FAMILIES[search.family].bounds["trees"]
@@ -139,8 +149,9 @@ def test_the_boosted_searches_report_their_best(run):
     assert searches.cv_f1.max() >= LOWEST_F1
 
 
-def test_the_best_tuned_family_is_chosen_and_tested(run):
-    families = run(models.attrition_model_training).sort_values("family_no")
+@pytest.mark.parametrize("query", [models.attrition_model_training])
+def test_the_best_tuned_family_is_chosen_and_tested(run, query):
+    families = run(query).sort_values("family_no")
     assert list(families.family) == list(FAMILIES)
     np.testing.assert_allclose(families.gain, families.tuned_f1 - families.baseline_f1)
     [winner] = families[families.chosen].itertuples()

@@ -2,15 +2,12 @@
 
 import importlib
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rosterlens import plans
 from tests.comparison import assert_matches_sql
 
-DATA_DIRS = ("small_dir", "awkward_dir", "empty_dir")
-
 
 def defined_queries():
     found = {}
@@ -26,27 +23,17 @@ DEFINED = defined_queries()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, started a few at a time because each barely uses one core."""
+def comparisons(spark, start_early, small_dir, awkward_dir, empty_dir):
+    data_dirs = {"ordinary": small_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def compare(name, data_dir):
+    def compare(name, tables):
         query, sql = DEFINED[name]
-        assert_matches_sql(query(spark, data_dir), data_dir, sql)
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.function is test_query_matches_its_definition
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
-        for name, tables in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", DATA_DIRS)
+        assert_matches_sql(query(spark, data_dirs[tables]), data_dirs[tables], sql)
+
+    return start_early(compare, "name", "tables")
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(comparisons, name, tables):
     comparisons[name, tables].result()
