@@ -14,7 +14,7 @@ from rosterlens.analytics.series import (
     sum_changes,
     with_empty_groups,
 )
-from rosterlens.analytics.spells import with_spell
+from rosterlens.analytics.spells import spells_within
 from rosterlens.functions.arithmetic import percent, rounded
 from rosterlens.functions.bands import AGE_BANDS, TENURE_BANDS, age_band, tenure_band
 from rosterlens.functions.months import format_month, month_range
@@ -51,8 +51,10 @@ def diversity_counts(
         "department_gender": named(department=F.col("_department"), category=F.col("_gender")),
     }
     wanted = [F.struct(F.lit(name).alias("section"), *cells[name]) for name in ("total", *sections)]
+    start, end = month_range(first, last)
+    spells = spells_within(employees, start, end).withColumns(attributes)
     changes = (
-        monthly_changes(with_spell(employees).withColumns(attributes), list(attributes))
+        monthly_changes(spells, list(attributes))
         .select("*", F.inline(F.array(*wanted)))
         .drop(*attributes)
         .dropna(subset=["department", "category"])
@@ -62,15 +64,12 @@ def diversity_counts(
         [(name, "", band) for name in sections for band in _BANDS.get(name, ())],
         "section string, department string, category string",
     )
-    start, end = map(F.lit, month_range(first, last))
-    series = monthly_series(
-        sum_changes(with_empty_groups(changes, every_band), _CELL), start, end, _CELL
-    )
+    per_cell = sum_changes(with_empty_groups(changes, every_band), _CELL)
 
     section, count = F.col("section"), F.col("employees")
     total = F.sum(F.when(section == "total", count)).over(Window.partitionBy("period"))
     return (
-        _active_per_period(series, _CELL)
+        _active_per_period(per_cell, start, end, _CELL)
         .where((count > 0) | section.isin(*_BANDS))
         .withColumn("period_total", total)
         .where((F.col("period_total") > 0) & (section != "total"))
@@ -91,18 +90,19 @@ def diversity_shares(employees: DataFrame, first: str, last: str) -> DataFrame:
 def department_gender_shares(employees: DataFrame, first: str, last: str) -> DataFrame:
     """Each gender's share of a department per month, among people whose gender is known."""
     keys = ["department", "gender"]
-    changes = monthly_changes(with_spell(employees.dropna(subset=keys)), keys)
-    start, end = map(F.lit, month_range(first, last))
+    start, end = month_range(first, last)
+    changes = monthly_changes(spells_within(employees.dropna(subset=keys), start, end), keys)
     count = F.col("employees")
     department_total = F.sum(count).over(Window.partitionBy("period", "department"))
     return (
-        _active_per_period(monthly_series(changes, start, end, keys), keys)
+        _active_per_period(changes, start, end, keys)
         .where(count > 0)
         .withColumn("department_total", department_total)
         .withColumn("share_pct", rounded(percent(count, F.col("department_total")), 1))
     )
 
 
-def _active_per_period(series: DataFrame, by: Sequence[str]) -> DataFrame:
+def _active_per_period(changes: DataFrame, start: int, end: int, by: Sequence[str]) -> DataFrame:
+    series = monthly_series(changes, F.lit(start), F.lit(end), by)
     period = format_month(F.col("month")).alias("period")
     return series.select(period, *by, F.col("active_employees").alias("employees"))

@@ -4,6 +4,7 @@ Courses, raises and bonuses are scaled against the extremes of everyone who qual
 company-wide. People who have since left are not ranked, even for months in which they worked.
 """
 
+import math
 from functools import reduce
 from operator import add
 
@@ -154,7 +155,7 @@ def _with_score(staff: DataFrame) -> DataFrame:
         "tenure_points": _tenure_points(F.col("years_at_company").cast("double")),
         "hike_points": _range_points("percent_salary_hike", "lowest_hike", "highest_hike"),
         "bonus_points": _range_points("bonus_percent", "lowest_bonus", "highest_bonus"),
-        "overtime_points": _overtime_points(finite("avg_hours_worked_per_month")),
+        "overtime_points": _overtime_points(F.col("avg_hours_worked_per_month")),
     }
     overall = reduce(add, (F.col(component) * weight for component, weight in WEIGHTS.items()))
     return (
@@ -183,5 +184,10 @@ def _tenure_points(years: Column) -> Column:
 
 
 def _overtime_points(hours: Column) -> Column:
-    with_overtime = first_match((hours <= most for most in _OVERTIME_HOURS), _OVERTIME_POINTS)
-    return F.when(F.col("overtime_done") == "No", 100.0).otherwise(with_overtime)
+    """Unusable hours score lowest: null, NaN and infinity are within no limit."""
+    by_hours = first_match((hours <= most for most in _OVERTIME_HOURS), _OVERTIME_POINTS)
+    return (
+        F.when(F.col("overtime_done") == "No", 100.0)
+        .when(hours == -math.inf, _OVERTIME_POINTS[-1])
+        .otherwise(by_hours)
+    )

@@ -83,6 +83,17 @@ def active_span(first: int, last: int) -> tuple[Column, Column]:
     return F.greatest("joined", F.lit(first)), F.least(last_active_month(), F.lit(last))
 
 
+def spells_within(employees: DataFrame, first: int, last: int) -> DataFrame:
+    """``with_spell``, with every spell cut down to a range of months; enough for who is active.
+
+    A spell that misses the range comes out invalid, and one that outlasts it has no exit.
+    """
+    since, until = active_span(first, last)
+    overlaps = F.col("joined").isNotNull() & (since <= until)
+    exited = F.when(overlaps & (F.col("exited") <= last), F.col("exited"))
+    return with_spell(employees).withColumns({"joined": F.when(overlaps, since), "exited": exited})
+
+
 def tenure_years(as_of: int) -> Column:
     """Whole years since joining, at least 0 and at most the person's work experience."""
     years, experience = F.floor((as_of - F.col("joined")) / 12), F.col("work_experience_years")

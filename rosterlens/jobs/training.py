@@ -121,7 +121,7 @@ def compare_baselines(
         for rank, at in enumerate(best_first, start=1)
     ]
     leaderboard = Table(spark, path)
-    leaderboard.replace(literal_rows(spark, entries, _LEADERBOARD).coalesce(1))
+    leaderboard.replace(literal_rows(spark, entries, _LEADERBOARD))
     return leaderboard.read()
 
 
@@ -172,7 +172,7 @@ def select_best_model(
         outcome = (tuned, tuned - baseline, _searched_settings(search), chosen)
         verdict = holdout if chosen else (None, None, None)
         entries.append((search.family.name, number, baseline, *outcome, *verdict))
-    reports["selection"] = literal_rows(spark, entries, _SELECTION).coalesce(1)
+    reports["selection"] = literal_rows(spark, entries, _SELECTION)
     notes = {
         "family": winner.family.name,
         "cv_f1": winner.best.cv_f1,
@@ -201,9 +201,9 @@ def _searched_settings(search: SearchResult) -> str:
 def _fit_reports(training: TrainingSet, model: AttritionModel) -> dict[str, DataFrame]:
     reports = {}
     if model.has_trees():
-        reports["top_features"] = model.top_features(training.spark).coalesce(1)
+        reports["top_features"] = model.top_features(training.spark)
     if model.settings.learner == BOOSTED and model.settings.balancing != BAGS:
-        reports["loss_curve"] = training.loss_curve(model).coalesce(1)
+        reports["loss_curve"] = training.loss_curve(model)
     return reports
 
 

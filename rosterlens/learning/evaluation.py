@@ -144,5 +144,5 @@ def _counts_on_grid(scored: DataFrame, steps: int, **conditions: Column) -> Data
     counts = {name: F.count_if(condition) for name, condition in conditions.items()}
     step = grid_step(F.col("probability"), steps).alias("step")
     one_row_per_step = scored.groupBy(step).agg(*named(**counts))
-    grid = literal_rows(scored.sparkSession, zip(range(steps)), "step int").coalesce(1)
+    grid = literal_rows(scored.sparkSession, zip(range(steps)), "step int")
     return grid.join(F.broadcast(one_row_per_step), "step", "left").fillna(0)

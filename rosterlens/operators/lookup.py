@@ -29,13 +29,15 @@ def join_lookup(
     """Left-join the numbers of ``lookup``, which has at most one row per ``key``.
 
     The lookup is measured, unless its size is given, and broadcast only if it is small. Otherwise
-    both sides are shuffled, with the rows of crowded keys dealt over several tasks by the
-    ``spread_by`` column.
+    both sides are shuffled, with the rows of crowded keys dealt over several tasks by their
+    unique ``spread_by`` column.
     """
     if lookup_bytes is None:
         lookup_bytes = lookup.agg(lookup_size(key)).first()[0]
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
+    if key == spread_by:
+        return rows.join(lookup, key, "left")
     return _salted_join(rows, lookup, key, spread_by, "left")
 
 
@@ -57,6 +59,12 @@ def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(_broadcast_if_few(ids), "employee_id", "left_anti")
 
 
+def mark_ids(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add whether the ``employee_id`` is among the distinct ``ids``; no shuffle if they are few."""
+    marks = _broadcast_if_few(ids).withColumn(name, F.lit(True))
+    return rows.join(marks, "employee_id", "left").fillna({name: False})
+
+
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     ids = rows.select("employee_id")
     return F.broadcast(ids) if ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES else ids

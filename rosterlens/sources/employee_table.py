@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlens.operators.lookup import without_ids
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.schema import UPDATE_ORDER
-from rosterlens.session import checkpointed
+from rosterlens.session import checkpointed, on_all_cores
 from rosterlens.sources.store import Table
 
 _KEPT_ON_ERASURE = ("employee_id", "is_deleted", *UPDATE_ORDER)
@@ -29,7 +29,7 @@ class EmployeeTable:
             "update_id": F.lit(None).cast("bigint"),
             "is_deleted": F.lit(False),
         }
-        self.store.replace(employees.withColumns(never_updated))
+        self.store.replace(on_all_cores(employees).withColumns(never_updated))
 
     def read(self) -> DataFrame:
         """The remaining employees, with a ``last_update_id`` that is null if never updated."""

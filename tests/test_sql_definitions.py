@@ -1,23 +1,8 @@
 """Every query with a SQL definition gives that result on ordinary, awkward and empty tables."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from rosterlens import plans
-from tests.comparison import assert_matches_sql
-
-
-def defined_queries():
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        members = vars(importlib.import_module(entry.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
+from tests.comparison import assert_matches_sql, defined_queries
 
 DEFINED = defined_queries()
 
