@@ -17,6 +17,7 @@ from rosterlens.jobs.monthly import REPORTS, MonthlyRun
 from rosterlens.jobs.synthetic import synthetic_employees
 from rosterlens.learning.families import FAMILIES, Family
 from rosterlens.learning.tuning import Budget
+from rosterlens.plans.catalogue import all_queries
 from rosterlens.schema import EMPLOYEE_LINES, EMPLOYEE_UPDATES, NEW_JOINERS
 from rosterlens.session import get_session
 from rosterlens.sources.employee_table import EmployeeTable
@@ -42,6 +43,8 @@ _OPTIONS = {
     "joiners": {"help": "Parquet files of new joiners"},
     "scores": {"help": "Parquet table of employee_id and probability"},
     "offsets": {"help": "Parquet table of manager_id and risk_offset"},
+    "tables": {"help": "a folder with the Parquet input tables"},
+    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "store": {"help": "a location that an earlier job wrote to"},
     "model": {"help": "where the model is saved"},
     "output": {"help": "where the result is stored"},
@@ -205,6 +208,12 @@ def score(spark: SparkSession, given: Options) -> None:
     Table(spark, given.output).replace(scored)
 
 
+@_command("name", "tables", "output")
+def query(spark: SparkSession, given: Options) -> None:
+    """Store the result of a ready-made query, such as cohort_retention."""
+    Table(spark, given.output).replace(all_queries()[given.name](spark, given.tables))
+
+
 @_command("size", "output", "seed")
 def generate(spark: SparkSession, given: Options) -> None:
     """Store an invented workforce, for load tests."""

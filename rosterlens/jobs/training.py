@@ -5,6 +5,7 @@ Each holds out a seeded fifth of both classes, which influences no fit and no ch
 
 import dataclasses
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ from rosterlens.session import checkpointed, concurrently, literal_rows, side_by
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
+log = logging.getLogger(__name__)
+
 ALL_FAMILIES = tuple(FAMILIES.values())
 FULL_BUDGET = Budget()
 
@@ -189,6 +192,7 @@ def _part(rows: DataFrame, split: str) -> DataFrame:
 def _tune_all(
     validation: CrossValidation, families: Sequence[Family], budget: Budget, path: str
 ) -> list[SearchResult]:
+    log.info("tuning on %s", validation.fingerprint)
     return concurrently(
         validation.spark, lambda family: tune(validation, family, budget, path), families
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.arithmetic import grid_step, percent, ratio, rounded
+from rosterlens.functions.arithmetic import finite, grid_step, percent, ratio, rounded
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
 from rosterlens.operators.selection import Distributions
 from rosterlens.operators.totals import named
@@ -126,7 +126,7 @@ def probability_histogram(scored: DataFrame) -> DataFrame:
 
 def probability_summary(scored: DataFrame) -> DataFrame:
     """One row: how many were scored, and their mean, exact median, lowest and highest risk."""
-    risks = Distributions(checkpointed(scored.select("probability")), [F.col("probability")])
+    risks = Distributions(checkpointed(scored.select("probability")), [finite("probability")])
     figures = (0, None, None, None, None)
     if risks.counts[0]:
         summary = risks.summary(0)

@@ -13,11 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.draws import ticket
 from rosterlens.operators.ordered import numbered
+from rosterlens.session import side_by_side
 
 BLOCK_ROWS = 1024
 PASSES_PER_DOUBLING = 0.6
-_SIGNATURE_BITS = 48
+
+# Together these fill the bits of a bigint.
+_CENTRED_PLANES = 23
+_ANCHORED_PLANES = 40
 
 
 def nearest_neighbours(
@@ -52,35 +57,51 @@ def _blocks_of_points(
 ) -> DataFrame:
     """Each point's blocks. They overlap a little, so that a cut cannot keep copies apart."""
     passes = max(2, math.ceil(PASSES_PER_DOUBLING * math.log2(blocks)))
-    signed = points.select(
-        key,
-        F.xxhash64("features").alias("fingerprint"),
-        F.posexplode(_signatures(points, passes, seed)).alias("pass", "signature"),
-    )
-    ordered = numbered(signed, ["pass", "signature", "fingerprint", key], "position")
+    keyed = points.select(key, F.inline(_sort_keys(points, key, passes, seed)))
+    ordered = numbered(keyed, ["pass", "sides", "along", key], "position")
     own, following = (
         F.floor((F.col("position") - 1 + ahead) / (size / blocks)) for ahead in (0, overlap)
     )
     return ordered.select(key, F.explode(F.sequence(own, following)).alias("block"))
 
 
-def _signatures(points: DataFrame, passes: int, seed: int) -> Column:
-    """One bigint of hyperplane sides per pass. The planes pass through the middle of the points."""
+def _sort_keys(points: DataFrame, key: str, passes: int, seed: int) -> Column:
+    """Per pass: a point's ``sides`` of the planes as bits, and its place ``along`` one line."""
+    normals, offsets = _hyperplanes(points, key, passes, seed)
+    bit_values = 1 << np.arange(offsets.shape[1], dtype=np.int64)[::-1]
+
+    @F.arrow_udf("array<struct<pass:bigint, sides:bigint, along:double>>")
+    def sort_keys(features: pa.Array) -> pa.Array:
+        vectors = features.flatten().to_numpy().reshape(-1, normals.shape[2])
+        sides = (np.tensordot(vectors, normals, (1, 2)) > offsets) @ bit_values
+        along = np.column_stack([(vectors * line).sum(axis=1) for line in normals[:, -1]])
+        fields = [np.tile(np.arange(passes), len(vectors)), sides.ravel(), along.ravel()]
+        keys = pa.StructArray.from_arrays(fields, ["pass", "sides", "along"])
+        return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, passes), keys)
+
+    return sort_keys("features")
+
+
+def _hyperplanes(
+    points: DataFrame, key: str, passes: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Normals and offsets by pass and plane.
+
+    The first planes of a pass halve the points at their centre. The others go through sampled
+    points, and so also divide dense clusters that lie to one side.
+    """
     axes = points.select(F.posexplode("features")).groupBy("pos")
-    one_row_per_axis = sorted(axes.agg(F.avg("col"), F.stddev_pop("col")).collect())
-    # Rounding hides the order in which partitions were summed, and so keeps the planes repeatable.
-    _, centre, spread = np.array(one_row_per_axis).round(6).T
-    planes = np.random.default_rng(seed).normal(0, spread, (passes * _SIGNATURE_BITS, len(spread)))
-    bit_values = 1 << np.arange(_SIGNATURE_BITS, dtype=np.int64)
-
-    @F.arrow_udf("array<bigint>")
-    def sign(features: pa.Array) -> pa.Array:
-        vectors = features.flatten().to_numpy().reshape(-1, len(centre))
-        sides = (vectors - centre) @ planes.T > 0
-        signatures = sides.reshape(-1, len(bit_values)) @ bit_values
-        return pa.ListArray.from_arrays(np.arange(0, len(signatures) + 1, passes), signatures)
-
-    return sign("features")
+    drawn = points.orderBy(ticket(F.col(key), seed, "anchor")).limit(_ANCHORED_PLANES)
+    one_row_per_axis, anchors = side_by_side(
+        points.sparkSession,
+        axes.agg(F.avg("col"), F.stddev_pop("col")).collect,
+        drawn.select("features").collect,
+    )
+    # Rounding hides the order in which numbers were summed, and so keeps every side repeatable.
+    _, centre, spread = np.array(sorted(one_row_per_axis)).round(6).T
+    through = np.array([centre] * _CENTRED_PLANES + [anchor.features for anchor in anchors])
+    normals = np.random.default_rng(seed).normal(0, spread, (passes, *through.shape))
+    return normals, (normals * through).sum(axis=2).round(9)
 
 
 def _search_blocks(placed: DataFrame, count: int) -> DataFrame:

@@ -38,8 +38,9 @@ def stream_parquet(
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the file by a pattern of one choice.
         path = re.sub("([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark would ignore a late file whose timestamp is a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(path)
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:

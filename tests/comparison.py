@@ -1,28 +1,21 @@
 """Comparing a DataFrame with the result of SQL run by DuckDB."""
 
-import importlib
 import math
-import pkgutil
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens import plans
+from rosterlens.plans.catalogue import all_queries, sql_definition
 from rosterlens.schema import TABLES
 
 
-def defined_queries() -> dict[str, tuple]:
-    """Each ready-made query that has a SQL definition, with that SQL, by name."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        members = vars(importlib.import_module(entry.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
+def assert_matches_definition(spark: SparkSession, name: str, data_dir: str) -> None:
+    """The ready-made query ``name`` gives the result of its SQL definition."""
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -33,6 +33,32 @@ def test_from_an_invented_workforce_to_reports_and_scores(spark, run, tmp_path,
     assert Table(spark, f"{tmp_path}/scores").read().count() == 2
 
 
+@pytest.mark.parametrize(
+    "command, result",
+    [
+        ("ingest --lines {0}/employee_lines.parquet", "employees"),
+        ("directory --employees {0}/employees.parquet", ""),
+        ("dashboard --employees {0}/employees.parquet", ""),
+        ("diversity-report --employees {0}/employees.parquet --first 2025-1 --last 2025-2", ""),
+        ("performance-report --employees {0}/employees.parquet --period 2025-1 --limit 2", ""),
+        ("performance-backfill --employees {0}/employees.parquet --first 2025-1 --last 2025-2", ""),
+        ("merge --employees {0}/employees.parquet --updates {0}/employee_updates.parquet", ""),
+        ("query --name cohort_retention --tables {0}", ""),
+        ("stream-ingest --lines {0}/employee_lines.parquet", "landing"),
+        ("stream-activity --updates {0}/employee_updates.parquet", "counts"),
+        (
+            "stream-directory --employees {0}/employees.parquet"
+            " --updates {0}/employee_updates.parquet",
+            "directory",
+        ),
+    ],
+    ids=lambda text: text.partition(" ")[0],
+)
+def test_a_command_stores_its_result(spark, run, small_dir, tmp_path, command, result):
+    assert run(f"{command.format(small_dir)} --output {tmp_path}") == 0
+    assert not Table(spark, tmp_path / result).read().isEmpty()
+
+
 def test_a_failed_stage_gives_a_failure_status(run, small_dir, tmp_path, caplog):
     not_lines = f"{small_dir}/outside_scores.parquet"
     periods = "--first 2025-01 --last 2025-02 --period 2025-02"

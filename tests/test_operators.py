@@ -136,3 +136,13 @@ def test_a_handful_of_points_are_all_neighbours_of_each_other(spark, size):
 def test_a_point_that_two_passes_put_in_one_block_is_not_its_own_neighbour(spark):
     found = find_neighbours(spark, np.random.default_rng(1).normal(size=(14, 3)), block_rows=6)
     assert len({(own, other) for own, _, other, _ in found if own != other}) == len(found) == 14 * 5
+
+
+@pytest.mark.parametrize("dimensions, clusters", [(1, 1), (4, 3)])
+def test_neighbours_on_a_line_and_in_tight_clusters(spark, dimensions, clusters):
+    generator = np.random.default_rng(2)
+    centres = generator.normal(scale=1000, size=(clusters, dimensions)).repeat(900 // clusters, 0)
+    vectors = centres + generator.normal(size=centres.shape)
+    nearest = np.sort(np.linalg.norm(vectors[:, None] - vectors[None], axis=2))[:, 1:6]
+    found = find_neighbours(spark, vectors, block_rows=32)
+    assert sum(row[3] for row in found) <= 1.15 * nearest.sum()

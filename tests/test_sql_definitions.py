@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.comparison import assert_matches_sql, defined_queries
+from rosterlens.plans.catalogue import all_queries, sql_definition
+from tests.comparison import assert_matches_definition
 
-DEFINED = defined_queries()
+DEFINED = [name for name, query in all_queries().items() if sql_definition(query)]
 
 
 @pytest.fixture(scope="module")
@@ -12,8 +13,7 @@ def comparisons(spark, start_early, small_dir, awkward_dir, empty_dir):
     data_dirs = {"ordinary": small_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(name, tables):
-        query, sql = DEFINED[name]
-        assert_matches_sql(query(spark, data_dirs[tables]), data_dirs[tables], sql)
+        assert_matches_definition(spark, name, data_dirs[tables])
 
     return start_early(compare, "name", "tables")
 

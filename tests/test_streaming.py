@@ -1,5 +1,7 @@
 """Streams fed in several batches, in random order, with restarts and crashes between writes."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -92,6 +94,15 @@ def test_activity_counts_repeats_once_by_utc_date(spark, feed, awkward_dir, tmp_
     assert_matches_sql(job.counts.read(), awkward_dir, streams.STREAM_UPDATE_ACTIVITY_SQL)
 
 
+def test_a_file_with_an_old_timestamp_still_counts(spark, tmp_path):
+    job, inbox = UpdateActivity(spark, f"{tmp_path}/out"), tmp_path / "inbox"
+    for number, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        deliver(inbox, "employee_updates", [update(number, 1, 0)])
+        os.utime(max(inbox.iterdir()), (modified, modified))
+        job.start(stream_parquet(spark, str(inbox), TABLES["employee_updates"])).awaitTermination()
+    assert job.counts.read().first().updates == 2
+
+
 def test_the_watchlist_follows_updates(spark, feed, snapshot, awkward_dir, tmp_path):
     job = RiskWatchlist(spark, f"{tmp_path}/out", read_table(spark, awkward_dir, "manager_offsets"))
     feed("employee_updates", lambda updates: job.start(snapshot, updates))
