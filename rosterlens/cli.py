@@ -96,8 +96,7 @@ def ingest(spark: SparkSession, given: Options) -> None:
 def merge(spark: SparkSession, given: Options) -> None:
     """Merge updates into the stored employee table, which the first run fills from EMPLOYEES."""
     table = EmployeeTable(spark, given.output)
-    if not table.store.exists():
-        table.load(load_employees(spark, given.employees))
+    table.start_from(load_employees(spark, given.employees))
     table.merge(spark.read.parquet(given.updates))
 
 

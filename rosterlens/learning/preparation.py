@@ -40,7 +40,7 @@ class FeaturePreparation:
         return cls(formulas, scaler, FrequencyEncoder.fit(census), OneHotEncoder.fit(census))
 
     def slot_names(self) -> list[str]:
-        """The name of every vector position."""
+        """The name of every vector position; the column ``features`` carries them as metadata."""
         return [*self.scaler.scales, *self.frequencies.slot_names(), *self.one_hot.slot_names()]
 
     def engineered_columns(self) -> list[str]:
@@ -74,4 +74,5 @@ class FeaturePreparation:
         # The lambda adds nothing, but makes Spark compile this projection in pieces. Fused with the
         # scan and the model it is one method too long for the JVM to optimise, and half as fast.
         nothing = F.transform(F.array(), lambda value: value)
-        return F.concat(numbers, *indicators, nothing)
+        vector = F.concat(numbers, *indicators, nothing)
+        return vector.alias("features", metadata={"slot_names": self.slot_names()})

@@ -49,24 +49,23 @@ def only_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     return _salted_join(rows, keys, key, "employee_id", "left_semi")
 
 
-def only_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``employee_id`` is among ``ids``; they are not shuffled if the ids are few."""
-    return rows.join(_broadcast_if_few(ids), "employee_id", "left_semi")
+def only_ids(rows: DataFrame, ids: DataFrame, key: str = "employee_id") -> DataFrame:
+    """The rows whose bigint ``key`` is among ``ids``; they are not shuffled if the ids are few."""
+    return rows.join(_broadcast_if_few(ids.select(key)), key, "left_semi")
 
 
-def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``employee_id`` is not among ``ids``; not shuffled if the ids are few."""
-    return rows.join(_broadcast_if_few(ids), "employee_id", "left_anti")
+def without_ids(rows: DataFrame, ids: DataFrame, key: str = "employee_id") -> DataFrame:
+    """The rows whose bigint ``key`` is not among ``ids``; not shuffled if the ids are few."""
+    return rows.join(_broadcast_if_few(ids.select(key)), key, "left_anti")
 
 
-def mark_ids(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Add whether the ``employee_id`` is among the distinct ``ids``; no shuffle if they are few."""
-    marks = _broadcast_if_few(ids).withColumn(name, F.lit(True))
-    return rows.join(marks, "employee_id", "left").fillna({name: False})
+def mark_ids(rows: DataFrame, ids: DataFrame, name: str, key: str = "employee_id") -> DataFrame:
+    """Add whether the bigint ``key`` is among the distinct ``ids``; no shuffle if they are few."""
+    marks = _broadcast_if_few(ids.select(key)).withColumn(name, F.lit(True))
+    return rows.join(marks, key, "left").fillna({name: False})
 
 
-def _broadcast_if_few(rows: DataFrame) -> DataFrame:
-    ids = rows.select("employee_id")
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES else ids
 
 

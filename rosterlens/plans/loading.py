@@ -104,7 +104,7 @@ EMPLOYEE_DIRECTORY_REFRESH_SQL = f"SELECT {', '.join(DIRECTORY_COLUMNS)} FROM em
 def employee_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the employees, merge the re-sent records into them, and return the merged table."""
     table = EmployeeTable(spark, new_work_folder(spark, "employees"))
-    table.load(read_table(spark, data_dir, "employees").select(*EMPLOYEE_COLUMNS))
+    table.start_from(read_table(spark, data_dir, "employees").select(*EMPLOYEE_COLUMNS))
     table.merge(read_table(spark, data_dir, "employee_updates"))
     return table.read()
 

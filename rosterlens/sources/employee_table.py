@@ -3,33 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.operators.lookup import without_ids
+from rosterlens.operators.lookup import only_ids, without_ids
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.schema import UPDATE_ORDER
 from rosterlens.session import checkpointed, on_all_cores
-from rosterlens.sources.store import Table
+from rosterlens.sources.store import CompactingTable, Table
 
 _KEPT_ON_ERASURE = ("employee_id", "is_deleted", *UPDATE_ORDER)
 
+# Labels of a snapshot that holds no update yet, and of changes that have all been folded into it.
+_UNTOUCHED, _FOLDED = "untouched", "folded"
+
+
+class _LatestChanges(CompactingTable):
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, ["employee_id"], UPDATE_ORDER)
+
 
 class EmployeeTable:
-    """Employee rows, each remembering the update that it came from.
+    """A large ``snapshot`` of employee rows, overlaid by the ``changes`` made since it was written.
 
-    Erased employees are kept as markers without attributes, so that an older update that arrives
-    late can neither overwrite a newer one nor bring an erased person back.
+    Each row remembers the update that it came from, and erased employees are kept as markers
+    without attributes. An older update that arrives late can thus neither overwrite a newer one nor
+    bring an erased person back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.store = Table(spark, path)
+        self.snapshot = Table(spark, f"{path}/snapshot")
+        self.changes = _LatestChanges(spark, f"{path}/changes")
 
-    def load(self, employees: DataFrame) -> None:
-        """Start afresh from a snapshot, which every update is newer than."""
+    def start_from(self, employees: DataFrame) -> None:
+        """Fill the table, unless it is filled already, with rows older than every update."""
         never_updated = {
             "changed_at": F.lit(None).cast("timestamp"),
             "update_id": F.lit(None).cast("bigint"),
             "is_deleted": F.lit(False),
         }
-        self.store.replace(on_all_cores(employees).withColumns(never_updated))
+        if not self.snapshot.exists():
+            self.snapshot.replace(on_all_cores(employees).withColumns(never_updated), _UNTOUCHED)
 
     def read(self) -> DataFrame:
         """The remaining employees, with a ``last_update_id`` that is null if never updated."""
@@ -37,43 +48,42 @@ class EmployeeTable:
         return remaining.withColumnRenamed("update_id", "last_update_id")
 
     def effective_changes(self, updates: DataFrame) -> DataFrame:
-        """Each employee's latest update, if it is newer than what the table already holds."""
-        stored = self.store.read()
-        winners = last_per_key(updates.select(stored.columns), ["employee_id"], UPDATE_ORDER)
-        applied = stored.where(F.col("update_id").isNotNull()).select(
-            F.col("employee_id").alias("applied_to"), F.struct(*UPDATE_ORDER).alias("applied")
-        )
-        is_stale = (F.col("employee_id") == F.col("applied_to")) & (
-            F.struct(*UPDATE_ORDER) <= F.col("applied")
-        )
-        attributes = [name for name in stored.columns if name not in _KEPT_ON_ERASURE]
-        unless_erased = F.when(~F.col("is_deleted"), F.struct(*attributes))
-        return checkpointed(
-            winners.join(applied, is_stale, "left_anti")
-            .withColumn("attributes", unless_erased)
-            .select(*_KEPT_ON_ERASURE, "attributes.*")
-            .select(stored.columns)
-        )
+        """Each employee's latest update, if it is newer than what the table already holds.
+
+        Adding the result to ``changes`` applies it without rewriting the snapshot.
+        """
+        sent = updates.select(self.snapshot.read().columns)
+        latest = last_per_key(sent, ["employee_id"], UPDATE_ORDER)
+        winners = checkpointed(_without_erased_attributes(latest))
+        stored = [*self.snapshot.versions(), *self.changes.versions()]
+        with_updates = [part for part in stored if part.label not in (_UNTOUCHED, _FOLDED)]
+        if not with_updates:
+            return winners
+        order = F.struct(*UPDATE_ORDER)
+        applied = self.changes.read_versions(with_updates).where(F.col("update_id").isNotNull())
+        rivals = only_ids(applied, winners).select("employee_id", order.alias("applied"))
+        beaten = winners.join(rivals, "employee_id").where(order <= F.col("applied"))
+        stale = checkpointed(beaten.select("employee_id"))
+        return winners if stale.isEmpty() else without_ids(winners, stale)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates and write the table out in full."""
-        self._rewrite(self.effective_changes(updates))
+        """Apply a batch of updates, then fold all changes into a new snapshot.
 
-    def append_changes(self, changes: DataFrame, label: str | None = None) -> None:
-        """Apply ``effective_changes`` by writing only them; the table is rewritten now and then."""
-        if self.store.needs_compaction():
-            self._rewrite(changes, label)
-        else:
-            self.store.append(changes, label)
+        Readers get the same rows after each of the three writes, so a stop in between is harmless.
+        """
+        changes = self.effective_changes(updates)
+        self.changes.add(changes)
+        self.snapshot.replace(self._records())
+        self.changes.replace(changes.limit(0), _FOLDED)
 
     def _records(self) -> DataFrame:
-        versions = self.store.versions()
-        records = self.store.read_versions(versions[:1])
-        if len(versions) == 1:
-            return records
-        changes = self.store.read_versions(versions[1:])
-        latest = last_per_key(changes, ["employee_id"], UPDATE_ORDER)
-        return without_ids(records, changes).unionByName(latest)
-
-    def _rewrite(self, changes: DataFrame, label: str | None = None) -> None:
-        self.store.replace(without_ids(self._records(), changes).unionByName(changes), label)
+        if not self.changes.exists() or self.changes.was_written_by(_FOLDED):
+            return self.snapshot.read()
+        changes = self.changes.read()
+        return without_ids(self.snapshot.read(), changes).unionByName(changes)
+
+
+def _without_erased_attributes(updates: DataFrame) -> DataFrame:
+    attributes = F.struct(*updates.drop(*_KEPT_ON_ERASURE).columns)
+    blanked = updates.withColumn("attributes", F.when(~F.col("is_deleted"), attributes))
+    return blanked.select(*_KEPT_ON_ERASURE, "attributes.*")

@@ -64,12 +64,12 @@ def load_employees(
 def _open(spark: SparkSession, location: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    store = Table(spark, location)
+    store, merged = Table(spark, location), EmployeeTable(spark, location)
     if store.exists():
-        if store.current().schema is None:
-            return read_employee_csv(spark, store.current().data)
-        rows = store.read()
-        return EmployeeTable(spark, location).read() if "is_deleted" in rows.columns else rows
+        is_export = store.current().schema is None
+        return read_employee_csv(spark, store.current().data) if is_export else store.read()
+    if merged.snapshot.exists():
+        return merged.read()
     if is_csv(spark, location):
         return read_employee_csv(spark, location)
     return spark.read.parquet(location)

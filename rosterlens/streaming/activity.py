@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.functions.months import is_month
+from rosterlens.operators.lookup import only_ids, without_ids
 from rosterlens.session import checkpointed
 from rosterlens.sources.store import CompactingTable, CountsTable
 from rosterlens.streaming.runner import start_stream
@@ -34,7 +35,7 @@ class UpdateActivity:
         """Count the ``update_facts`` of one batch that have not been counted before."""
         if self._seen.was_written_by(label):
             return
-        fresh = checkpointed(self._not_seen(facts))
+        fresh = self._not_seen(checkpointed(facts.distinct()))
         if not self.counts.was_written_by(label):
             counts = fresh.groupBy(*self.counts.key).agg(
                 F.count("*").alias("updates"),
@@ -46,12 +47,11 @@ class UpdateActivity:
         self._seen.add(fresh.select("update_id").sortWithinPartitions("update_id"), label)
 
     def _not_seen(self, facts: DataFrame) -> DataFrame:
-        distinct = facts.distinct()
         if not self._seen.exists():
-            return distinct
+            return facts
         lowest, highest = facts.agg(F.min("update_id"), F.max("update_id")).first()
         nearby = self._seen.read().where(F.col("update_id").between(lowest, highest))
-        return distinct.join(nearby, "update_id", "left_anti")
+        return without_ids(facts, checkpointed(only_ids(nearby, facts, "update_id")), "update_id")
 
 
 def update_facts(updates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rosterlens.streaming.runner import start_stream
 
 
 class LiveDirectory:
-    """The stored ``directory``. A batch writes only the entries that it changes."""
+    """The stored ``directory``. Batches add to its changes and never rewrite its snapshot."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
@@ -19,12 +19,11 @@ class LiveDirectory:
         self, employees: DataFrame, updates: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start from the snapshot ``employees``, or resume, and follow the stream ``updates``."""
-        if not self.directory.store.exists():
-            self.directory.load(employees.select(*DIRECTORY_COLUMNS))
+        self.directory.start_from(employees.select(*DIRECTORY_COLUMNS))
         needed = updates.select(*UPDATE_ORDER, "is_deleted", *DIRECTORY_COLUMNS)
         return start_stream(needed, self.apply, self.output, interval)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Insert, replace and erase the entries of one batch."""
-        if not self.directory.store.was_written_by(label):
-            self.directory.append_changes(self.directory.effective_changes(updates), label)
+        if not self.directory.changes.was_written_by(label):
+            self.directory.changes.add(self.directory.effective_changes(updates), label)

@@ -44,7 +44,7 @@ class LiveHeadcount:
             side_by_side(
                 employees.sparkSession,
                 lambda: self._changes.replace(monthly_changes(with_spell(employees))),
-                lambda: self._workforce.load(employees.select(*_TRACKED)),
+                lambda: self._workforce.start_from(employees.select(*_TRACKED)),
             )
             self._draw_chart()
         needed = updates.select(*UPDATE_ORDER, "is_deleted", *_TRACKED)
@@ -52,7 +52,7 @@ class LiveHeadcount:
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Bring the chart up to date with one batch."""
-        if self._workforce.store.was_written_by(label):
+        if self._workforce.changes.was_written_by(label):
             return
         changed = self._workforce.effective_changes(updates)
         if not self._changes.was_written_by(label):
@@ -60,7 +60,7 @@ class LiveHeadcount:
             replaced = monthly_changes(with_spell(only_ids(self._workforce.read(), changed)))
             self._changes.add(sum_changes(added.unionByName(reverse_changes(replaced))), label)
         self._draw_chart(label)
-        self._workforce.append_changes(changed, label)
+        self._workforce.changes.add(changed, label)
 
     def _draw_chart(self, label: str | None = None) -> None:
         series = company_history(self._changes.read())

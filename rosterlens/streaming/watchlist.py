@@ -40,21 +40,20 @@ class RiskWatchlist:
         self, employees: DataFrame, updates: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start from the snapshot ``employees``, or resume, and follow the stream ``updates``."""
-        if not self._scores.store.exists():
-            self._scores.load(self._scored(employees))
         if not self.watchlist.exists():
+            self._scores.start_from(self._scored(employees))
             self._publish(self._scores.read())
         return start_stream(updates.select(*_NEEDED), self.apply, self.output, interval)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Bring the watchlist up to date with one batch."""
-        if self._scores.store.was_written_by(label):
+        if self._scores.changes.was_written_by(label):
             return
         latest = last_per_key(updates, ["employee_id"], UPDATE_ORDER)
         changed = self._scores.effective_changes(self._scored(latest, *_CHANGE))
         if not self.watchlist.was_written_by(label):
             self._publish(self._contenders(changed), label)
-        self._scores.append_changes(changed, label)
+        self._scores.changes.add(changed, label)
 
     def _scored(self, records: DataFrame, *carried: str) -> DataFrame:
         """Each record's logit, which is null for anyone who cannot be on a list."""

@@ -42,14 +42,17 @@ def test_from_an_invented_workforce_to_reports_and_scores(spark, run, tmp_path,
         ("diversity-report --employees {0}/employees.parquet --first 2025-1 --last 2025-2", ""),
         ("performance-report --employees {0}/employees.parquet --period 2025-1 --limit 2", ""),
         ("performance-backfill --employees {0}/employees.parquet --first 2025-1 --last 2025-2", ""),
-        ("merge --employees {0}/employees.parquet --updates {0}/employee_updates.parquet", ""),
+        (
+            "merge --employees {0}/employees.parquet --updates {0}/employee_updates.parquet",
+            "snapshot",
+        ),
         ("query --name cohort_retention --tables {0}", ""),
         ("stream-ingest --lines {0}/employee_lines.parquet", "landing"),
         ("stream-activity --updates {0}/employee_updates.parquet", "counts"),
         (
             "stream-directory --employees {0}/employees.parquet"
             " --updates {0}/employee_updates.parquet",
-            "directory",
+            "directory/changes",
         ),
     ],
     ids=lambda text: text.partition(" ")[0],

@@ -128,6 +128,6 @@ def test_employees_load_from_the_catalog_and_from_a_merged_table(spark, tmp_path
     people.createOrReplaceTempView("people")
     assert_same_rows(load_employees(spark, "table:people"), people)
     table = EmployeeTable(spark, tmp_path)
-    table.load(people)
+    table.start_from(people)
     table.merge(frame(spark, [update(1, 2, 0, is_deleted=True)], "employee_updates"))
     assert_same_rows(load_employees(spark, tmp_path), people.where("employee_id = 1"))

@@ -51,7 +51,9 @@ def assert_vectors(prepared, expected):
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_vectors_match_a_plain_computation(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_vectors(assemble_features(spark, data_dir), prepare_with_pandas(data_dir))
+    prepared, expected = assemble_features(spark, data_dir), prepare_with_pandas(data_dir)
+    assert_vectors(prepared, expected)
+    assert prepared.schema["features"].metadata == {"slot_names": list(expected.columns)}
 
 
 def test_names_and_vectors_when_frequencies_are_too_many_to_broadcast(

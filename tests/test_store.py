@@ -1,11 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.session import checkpointed, literal_rows, new_work_folder, shared_folder
-from rosterlens.sources import store
+from rosterlens.sources import files, store
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import CountsTable, KeyedTable, NothingStoredError, Table
 from tests.builders import employee, frame, update
@@ -64,7 +65,7 @@ def test_upserts_and_counts_survive_compaction(spark, tmp_path, monkeypatch):
 
 def test_an_older_update_in_a_later_merge_undoes_nothing(spark, tmp_path):
     table = EmployeeTable(spark, tmp_path)
-    table.load(frame(spark, map(employee, (1, 2, 3, 4))))
+    table.start_from(frame(spark, map(employee, (1, 2, 3, 4))))
     newer = [update(1, 1, 9, age=51), update(2, 2, 9, is_deleted=True), update(3, 5, 9, age=None)]
     older = [update(4, 1, 3, age=41), update(5, 2, 3), update(6, 3, 3, is_deleted=True)]
     same_time_higher_id = [update(7, 3, 3, age=33)]
@@ -72,7 +73,21 @@ def test_an_older_update_in_a_later_merge_undoes_nothing(spark, tmp_path):
         table.merge(frame(spark, batch, "employee_updates"))
     found = {row.employee_id: (row.age, row.last_update_id) for row in table.read().collect()}
     assert found == {1: (51, 1), 3: (33, 7), 4: (30, None), 5: (None, 3)}
-    assert table.store.read().where("employee_id = 2").first().full_name is None
+    assert table.snapshot.read().where("employee_id = 2").first().full_name is None
+
+
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, tmp_path, commits):
+    table = EmployeeTable(spark, tmp_path)
+    table.start_from(frame(spark, [employee(1), employee(2)]))
+    updates = frame(spark, [update(1, 1, 0, is_deleted=True), update(2, 3, 0)], "employee_updates")
+    outcomes = [mock.DEFAULT] * commits + [OSError("stopped")]
+    commit = mock.Mock(wraps=files.write_json_atomically, side_effect=outcomes)
+    with mock.patch.object(files, "write_json_atomically", commit), pytest.raises(OSError):
+        table.merge(updates)
+    assert {row.employee_id for row in table.read().collect()} == ({2, 3} if commits else {1, 2})
+    table.merge(updates)
+    assert sorted(row.employee_id for row in table.read().collect()) == [2, 3]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

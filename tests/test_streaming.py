@@ -70,6 +70,7 @@ def test_the_directory_follows_updates(spark, feed, snapshot, awkward_dir, tmp_p
     assert_matches_sql(job.directory.read(), awkward_dir, streams.STREAM_DIRECTORY_UPSERT_SQL)
     sent_again = read_table(spark, awkward_dir, "employee_updates")
     assert job.directory.effective_changes(sent_again).isEmpty()
+    assert job.directory.snapshot.superseded() == []
 
 
 def test_the_chart_follows_updates(spark, feed, snapshot, awkward_dir, tmp_path):
