@@ -158,13 +158,13 @@ def select_best_model(
     """
     rows = load_split(spark, source, seed)
     validation = CrossValidation(_part(rows, "train"), budget.folds, seed)
-    baselines, searches = side_by_side(
+    training, baselines, searches = side_by_side(
         spark,
+        lambda: TrainingSet(_part(rows, "train"), seed),
         lambda: concurrently(spark, validation.mean_f1, map(Family.settings, families)),
         lambda: _tune_all(validation, families, budget, f"{model_path}/trials"),
     )
     winner = max(searches, key=lambda search: search.best.cv_f1)
-    training = TrainingSet(_part(rows, "train"), seed)
     model = training.fit(winner.best_settings)
     reports = _fit_reports(training, model) | _holdout_reports(model, _part(rows, "test"))
 

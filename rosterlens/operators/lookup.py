@@ -36,8 +36,6 @@ def join_lookup(
         lookup_bytes = lookup.agg(lookup_size(key)).first()[0]
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
-    if key == spread_by:
-        return rows.join(lookup, key, "left")
     return _salted_join(rows, lookup, key, spread_by, "left")
 
 

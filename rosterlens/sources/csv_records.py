@@ -1,15 +1,16 @@
 """Turning CSV files of any size into a table of numbered raw records."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.csv_text import (
     could_begin_record,
     could_end_record,
     has_unpaired_quote,
-    split_fields,
+    is_written_as,
+    record_pattern,
 )
-from rosterlens.operators.lookup import join_lookup
+from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
 from rosterlens.operators.ordered import numbered, sum_before
 from rosterlens.session import checkpointed
 
@@ -25,19 +26,32 @@ def read_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     where together they form a well-formed record of ``width`` fields; a line that was cut off
     inside quotes therefore stays a single bad line and does not swallow the rest of its file.
     """
-    lines = _numbered_lines(spark, path)
-    records = checkpointed(_multi_line_records(lines, width))
-    joined_lines = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
+    lines = _numbered_lines(spark, path, width)
+    regular, irregular = lines.where("is_whole"), checkpointed(lines.where(~F.col("is_whole")))
+    members = checkpointed(_lines_of_open_quotes(irregular))
+    # Only irregular lines are shuffled, with the rare quoted ones that merely look like records.
+    lookalikes = checkpointed(members.join(irregular, "line_id", "left_anti"))
+    pieces = checkpointed(irregular.unionByName(only_ids(regular, lookalikes, "line_id")))
+    records = checkpointed(_joined(pieces.join(members, "line_id"), width))
+    used = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
     return (
-        join_lookup(lines, joined_lines.withColumn("joined", F.lit(True)), "line_id", "line_id")
-        .where(F.col("joined").isNull())
-        .select(lines.columns)
+        without_ids(regular, lookalikes, "line_id")
+        .unionByName(pieces.join(used, "line_id", "left_anti"))
+        .drop("is_whole")
         .unionByName(records.drop("last_id"))
-        .withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+        .withColumn("line_text", _without_line_end(F.col("line_text")))
     )
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _is_whole(text: Column, width: int) -> Column:
+    return is_written_as(_without_line_end(text), record_pattern([None] * width))
+
+
+def _numbered_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Number the lines where they were read: only one count per block is sorted and summed."""
     file_name, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = checkpointed(
@@ -46,6 +60,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             start.alias("start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
+            _is_whole(F.col("value"), width).alias("is_whole"),
         )
     ).withColumn("block", F.concat_ws("@", "file_name", "start"))
     blocks = lines.groupBy("block", "file_name", "start").agg(
@@ -63,11 +78,12 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name",
         (F.col("position") + F.col("number_shift")).alias("line_no"),
         "line_text",
+        "is_whole",
     )
 
 
-def _multi_line_records(lines: DataFrame, width: int) -> DataFrame:
-    """A record with quoted line breaks runs from one line with an unpaired quote to the next."""
+def _lines_of_open_quotes(lines: DataFrame) -> DataFrame:
+    """Every ``line_id`` from one unpaired quote to the next, with the ``first_id`` of its run."""
     text, first_id, last_id = F.col("line_text"), F.col("first_id"), F.col("last_id")
     unpaired = numbered(lines.where(has_unpaired_quote(text)), ["line_id"], "turn")
     beginnings = unpaired.where(could_begin_record(text)).select(
@@ -76,23 +92,21 @@ def _multi_line_records(lines: DataFrame, width: int) -> DataFrame:
     ends = unpaired.where(could_end_record(text)).select(
         "file_name", (F.col("turn") - 1).alias("turn"), F.col("line_id").alias("last_id")
     )
-    members = (
+    return (
         beginnings.join(ends, ["file_name", "turn"])
         .where(last_id - first_id < MOST_LINES_PER_RECORD)
         .select(first_id, F.explode(F.sequence(first_id, last_id)).alias("line_id"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", text)))["line_text"]
-    whole = (
-        join_lookup(lines, members, "line_id", "line_id")
-        .where(first_id.isNotNull())
-        .groupBy(first_id, "file_name")
-        .agg(
-            F.max("line_id").alias("last_id"),
-            F.min("line_no").alias("line_no"),
-            F.array_join(in_order, "\n").alias("line_text"),
-        )
-        .where(F.size(split_fields(F.rtrim(text, F.lit("\r")))) == width)
+
+
+def _joined(members: DataFrame, width: int) -> DataFrame:
+    """The runs of lines that make a whole record. A line that ends one cannot also begin one."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    runs = members.groupBy("first_id", "file_name").agg(
+        F.max("line_id").alias("last_id"),
+        F.min("line_no").alias("line_no"),
+        F.array_join(in_order, "\n").alias("line_text"),
     )
-    already_used = whole.select(last_id.alias("first_id"))
-    records = whole.join(already_used, "first_id", "left_anti")
+    whole = runs.where(_is_whole(F.col("line_text"), width))
+    records = whole.join(whole.select(F.col("last_id").alias("first_id")), "first_id", "left_anti")
     return records.withColumnRenamed("first_id", "line_id")

@@ -37,6 +37,7 @@ ODD_TEXTS = (
     "\nthree\n\nlines\n",
     "dos\r\nbreak",
     "mac\rbreak",
+    "pasted record:\n" + ",".join("x" * 31) + "\nend",
     "#hash",
     "tab\t",
     "\x00nul",
