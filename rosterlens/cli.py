@@ -16,13 +16,15 @@ from rosterlens.jobs.ingest import ingest_employees
 from rosterlens.jobs.monthly import REPORTS, MonthlyRun
 from rosterlens.jobs.synthetic import synthetic_employees
 from rosterlens.learning.families import FAMILIES, Family
+from rosterlens.learning.features import RATIO_FORMULAS
 from rosterlens.learning.tuning import Budget
 from rosterlens.plans.catalogue import all_queries
 from rosterlens.schema import EMPLOYEE_LINES, EMPLOYEE_UPDATES, NEW_JOINERS
 from rosterlens.session import get_session
+from rosterlens.sources.bucketed import save_bucketed
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Store, Table
-from rosterlens.sources.tables import load_employees, stream_parquet
+from rosterlens.sources.tables import load_employees, load_scores, stream_parquet
 from rosterlens.streaming.activity import UpdateActivity
 from rosterlens.streaming.directory import LiveDirectory
 from rosterlens.streaming.headcount import LiveHeadcount
@@ -41,11 +43,13 @@ _OPTIONS = {
     "lines": {"help": "raw exports: a folder of CSV files, or a Parquet table of lines"},
     "updates": {"help": "Parquet files of re-sent employee records"},
     "joiners": {"help": "Parquet files of new joiners"},
-    "scores": {"help": "Parquet table of employee_id and probability"},
+    "scores": {"help": "employee_id and probability: Parquet, or table:NAME"},
     "offsets": {"help": "Parquet table of manager_id and risk_offset"},
     "tables": {"help": "a folder with the Parquet input tables"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "store": {"help": "a location that an earlier job wrote to"},
+    "prefix": {"help": "how the new catalog tables' names begin, such as hr.november"},
+    "buckets": {"type": int, "help": "the number of buckets; aim at a few hundred MB in each"},
     "model": {"help": "where the model is saved"},
     "output": {"help": "where the result is stored"},
     "period": {"help": "the month to report, as YYYY-MM"},
@@ -57,6 +61,7 @@ _OPTIONS = {
     "family": {"choices": FAMILIES, "help": "the kind of model"},
     "families": {"nargs": "+", "choices": FAMILIES, "default": FAMILIES, "help": "kinds of model"},
     "settings": {"type": json.loads, "default": {}, "help": 'overrides, such as {"trees": 50}'},
+    "formulas": {"choices": RATIO_FORMULAS, "default": "training", "help": "for the three ratios"},
     "tune-threshold": {"action": "store_true", "default": False, "help": "choose it on folds"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random draws"},
     "folds": {"type": int, "default": Budget.folds, "help": "cross-validation folds"},
@@ -100,6 +105,17 @@ def merge(spark: SparkSession, given: Options) -> None:
     table.merge(spark.read.parquet(given.updates))
 
 
+@_command("employees", "scores", "output", "prefix", "buckets")
+def bucket(spark: SparkSession, given: Options) -> None:
+    """Create the catalog tables PREFIX_employees and PREFIX_scores, which join with no shuffle."""
+    tables = {
+        "employees": load_employees(spark, given.employees),
+        "scores": load_scores(spark, given.scores),
+    }
+    for name, rows in tables.items():
+        save_bucketed(rows, f"{given.prefix}_{name}", f"{given.output}/{name}", given.buckets)
+
+
 @_command("employees", "output")
 def export(spark: SparkSession, given: Options) -> None:
     """Write the employees as CSV, and print the folder of the new files."""
@@ -154,19 +170,19 @@ def attrition_report(spark: SparkSession, given: Options) -> None:
 @_command("employees", "scores", "output", "period")
 def attrition_report_from_scores(spark: SparkSession, given: Options) -> None:
     """Upsert one month's attrition document, with risks from a table of scores."""
-    scores = spark.read.parquet(given.scores)
+    scores = load_scores(spark, given.scores)
     attrition.publish_attrition(spark, given.employees, scores, given.output, given.period)
 
 
-@_command("employees", "model", "family", "settings", "seed", "tune-threshold", "folds")
+@_command("employees", "model", "family", "settings", "formulas", "seed", "tune-threshold", "folds")
 def train(spark: SparkSession, given: Options) -> None:
     """Fit and save one model."""
     settings = replace(FAMILIES[given.family].defaults, **given.settings)
     job = (spark, given.employees, given.model, settings, given.seed)
     if given.tune_threshold:
-        training.train_with_threshold(*job, given.folds)
+        training.train_with_threshold(*job, given.folds, given.formulas)
     else:
-        training.train_model(*job)
+        training.train_model(*job, given.formulas)
 
 
 @_command("employees", "output", *_FAMILY_OPTIONS)

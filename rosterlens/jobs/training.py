@@ -62,13 +62,15 @@ def train_model(
     model_path: str,
     settings: Settings,
     seed: int = DEFAULT_SEED,
+    formulas: str = "training",
 ) -> DataFrame:
     """Fit and save one model; returns every employee with their ``split`` and ``probability``.
 
     Tree models are saved with the table top_features, boosted ones also with loss_curve.
+    ``formulas`` chooses the ratio formulas, which the saved model then also scores with.
     """
     rows = load_split(spark, source, seed)
-    training = TrainingSet(_part(rows, "train"), seed)
+    training = TrainingSet(_part(rows, "train"), seed, formulas)
     model = training.fit(settings)
     model.save(spark, model_path, **_fit_reports(training, model))
     return model.score(rows)
@@ -81,6 +83,7 @@ def train_with_threshold(
     settings: Settings,
     seed: int = DEFAULT_SEED,
     folds: int = DEFAULT_FOLDS,
+    formulas: str = "training",
 ) -> DataFrame:
     """Fit a model and save it with the threshold that does best on the validation folds.
 
@@ -89,10 +92,13 @@ def train_with_threshold(
     """
     rows = load_split(spark, source, seed)
     training_rows = _part(rows, "train")
+
+    def validate() -> DataFrame:
+        validation = CrossValidation(training_rows, folds, seed, formulas)
+        return checkpointed(validation.out_of_fold(settings))
+
     validated, model = side_by_side(
-        spark,
-        lambda: checkpointed(CrossValidation(training_rows, folds, seed).out_of_fold(settings)),
-        lambda: TrainingSet(training_rows, seed).fit(settings),
+        spark, validate, lambda: TrainingSet(training_rows, seed, formulas).fit(settings)
     )
     sweep = checkpointed(threshold_sweep(validated))
     threshold = sweep.where("chosen").first().threshold_pct / THRESHOLD_STEPS

@@ -33,6 +33,9 @@ class Settings:
 
     ``boost_leavers`` also weights leavers by the original number of stayers per leaver, and
     ``leaver_weight`` by a fixed factor. ``leaves`` limits depth to what that many leaves need.
+
+    Deep trees would grow with the number of rows, yet the fitted model is sent to every executor.
+    ``leaves_in_all`` bounds it, by making each leaf cover a large enough share of the rows.
     """
 
     learner: str
@@ -43,6 +46,7 @@ class Settings:
     trees: int = 100
     depth: int = 30
     leaves: int | None = None
+    leaves_in_all: int = 4_000_000
     learning_rate: float = 0.1
     row_sample: float = 1.0
     column_sample: float = 1.0
@@ -83,6 +87,8 @@ class Settings:
             )
         depth = min(self.depth, math.ceil(math.log2(self.leaves))) if self.leaves else self.depth
         trees = {"maxDepth": depth, "subsamplingRate": self.row_sample, "seed": seed}
+        if self.trees * 2**depth > self.leaves_in_all:
+            trees["minWeightFractionPerNode"] = self.trees / self.leaves_in_all
         if self.learner == FOREST:
             # A bag is already a random sample, and resampling it would upset its exact balance.
             resample = self.balancing != BAGS

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.draws import DEFAULT_SEED, integer_below, uniform
 from rosterlens.learning.sampling import ClassSizes, class_sizes
+from rosterlens.operators.lookup import join_hint
 from rosterlens.operators.neighbours import nearest_neighbours
 from rosterlens.operators.ordered import numbered
 from rosterlens.session import checkpointed, literal_rows
 
 NEIGHBOURS = 5
 
+_MOST_DRAWS_PER_TASK = 1_000_000
 _SYNTHETIC = (
     "synthetic_no bigint, label int, source_id bigint, neighbour_id bigint, gap double, "
     "features array<double>"
@@ -34,7 +36,9 @@ def synthetic_rows(
 ) -> DataFrame:
     """As many new rows of the smaller class as make the classes equal; none if it has under two.
 
-    Each lies a random ``gap`` of the way from a random member to one of its near neighbours.
+    Each lies a random ``gap`` of the way from a random member to one of its near neighbours. Few
+    members are broadcast, since joining on them would crowd all new rows into as few tasks; many
+    are shuffled, and then spread the rows evenly.
     """
     spark = vectors.sparkSession
     sizes = sizes or class_sizes(vectors)
@@ -47,15 +51,17 @@ def synthetic_rows(
     members = numbered(smaller_class, ["employee_id"], "member")
     links = nearest_neighbours(members, "member", minority, NEIGHBOURS, seed)
     number = F.col("id")
-    draws = spark.range(1, missing + 1).select(
+    tasks = max(spark.sparkContext.defaultParallelism, missing // _MOST_DRAWS_PER_TASK + 1)
+    draws = spark.range(1, missing + 1, numPartitions=tasks).select(
         number.alias("synthetic_no"),
         (integer_below(minority, number, seed, "source") + 1).alias("member"),
         (integer_below(min(NEIGHBOURS, minority - 1), number, seed, "neighbour") + 1).alias("rank"),
         uniform(number, seed, "gap").alias("gap"),
     )
     between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
-    # Spark's size estimates ignore the length of arrays, so it must not choose to broadcast these.
-    members = members.hint("merge")
+    width = members.select(F.size("features")).first()[0]
+    hint = join_hint(rows=minority * (1 + NEIGHBOURS), doubles=minority * width)
+    members, links = members.hint(hint), checkpointed(links.drop("distance")).hint(hint)
     return (
         draws.join(links.withColumnRenamed("neighbour_id", "neighbour"), ["member", "rank"])
         .join(members.toDF("source_id", "start", "member"), "member")

@@ -74,12 +74,10 @@ class TrainingSet:
         return literal_rows(self.spark, enumerate(losses), "iteration int, log_loss double")
 
     def _fit_bag(self, settings: Settings, bag: int) -> Model:
-        bagged = self._once(
-            f"{settings.bags} bags", lambda: with_bags(self._vectors(), settings.bags, self.seed)
-        )
-        rows = bagged.where(F.col("in_bag")[bag]).coalesce(self._tasks(2 * min(self.sizes)))
-        share = replace(settings, trees=len(range(bag, settings.trees, settings.bags)))
-        return self._fit_on(rows, share, self.seed + bag)
+        trees = len(range(bag, settings.trees, settings.bags))
+        leaves = max(1, settings.leaves_in_all * trees // settings.trees)
+        share = replace(settings, trees=trees, leaves_in_all=leaves)
+        return self._fit_on(self._bag(bag, settings.bags), share, self.seed + bag)
 
     def _fit_on(self, rows: DataFrame, settings: Settings, seed: int) -> Model:
         resampled = {OVERSAMPLE: max(self.sizes), BAGS: min(self.sizes)}.get(settings.balancing)
@@ -108,12 +106,18 @@ class TrainingSet:
         return self._vectors().drop("employee_id").unionByName(self._synthetic())
 
     def _vectors(self) -> DataFrame:
-        def prepare() -> DataFrame:
-            dealt = self._labelled.repartition(self._tasks(sum(self.sizes)), "employee_id")
-            prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
-            return checkpointed(prepared.select("employee_id", "label", _as_vector()))
-
-        return self._once("vectors", prepare)
+        return self._once("vectors", lambda: self._prepared(self._labelled, sum(self.sizes)))
+
+    def _bag(self, bag: int, bags: int) -> DataFrame:
+        """Drawn from ids and labels alone, and stored apart so that a fit reads no other rows."""
+        drawn = self._once(f"{bags} bags", lambda: with_bags(self._labelled, bags, self.seed))
+        members = drawn.where(F.col("in_bag")[bag])
+        return self._once(f"bag {bag}", lambda: self._prepared(members, 2 * min(self.sizes)))
+
+    def _prepared(self, rows: DataFrame, size: int) -> DataFrame:
+        dealt = rows.repartition(self._tasks(size), "employee_id")
+        prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
+        return checkpointed(prepared.select("employee_id", "label", _as_vector()))
 
     def _synthetic(self) -> DataFrame:
         def draw() -> DataFrame:

@@ -11,6 +11,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Room in a hash table for a lookup row of a few numbers, apart from its key's text, and for an id.
 _LOOKUP_ROW_BYTES = 64
 _ID_BYTES = 32
+_DOUBLE_BYTES = 8
 
 
 def lookup_size(key: str) -> Column:
@@ -63,6 +64,15 @@ def mark_ids(rows: DataFrame, ids: DataFrame, name: str, key: str = "employee_id
     return rows.join(marks, key, "left").fillna({name: False})
 
 
+def join_hint(rows: int, doubles: int) -> str:
+    """How to join to lookups that together have this many ``rows``, and ``doubles`` in arrays.
+
+    Spark's size estimates ignore the length of arrays, so the choice must not be left to it.
+    """
+    size = rows * _LOOKUP_ROW_BYTES + doubles * _DOUBLE_BYTES
+    return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
+
+
 def _broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() * _ID_BYTES <= BROADCAST_LIMIT_BYTES else ids
 

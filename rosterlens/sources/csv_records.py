@@ -11,7 +11,7 @@ from rosterlens.functions.csv_text import (
     record_pattern,
 )
 from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
-from rosterlens.operators.ordered import numbered, sum_before
+from rosterlens.operators.ordered import numbered, sum_before, with_sum_before
 from rosterlens.session import checkpointed
 
 # A quote that stays open for more lines than this is a fault, not a very long field.
@@ -66,11 +66,10 @@ def _numbered_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
     blocks = lines.groupBy("block", "file_name", "start").agg(
         F.count("*").alias("lines"), (1 - F.min("position")).alias("to_one")
     )
-    in_delivery = Window.orderBy("file_name", "start")
     in_file = Window.partitionBy("file_name").orderBy("start")
-    shifts = blocks.select(
+    shifts = with_sum_before(blocks, ["file_name", "start"], "lines", "earlier_lines").select(
         "block",
-        (F.col("to_one") + sum_before("lines", in_delivery)).alias("id_shift"),
+        (F.col("to_one") + F.col("earlier_lines")).alias("id_shift"),
         (F.col("to_one") + sum_before("lines", in_file)).alias("number_shift"),
     )
     return join_lookup(lines, checkpointed(shifts), "block", "position").select(

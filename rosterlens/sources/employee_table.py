@@ -69,17 +69,26 @@ class EmployeeTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, then fold all changes into a new snapshot.
 
-        Readers get the same rows after each of the three writes, so a stop in between is harmless.
+        That is one write, unless streamed changes are waiting. It then takes three, after each of
+        which readers get the same rows, so a stop in between is harmless.
         """
         changes = self.effective_changes(updates)
+        if not self._has_changes():
+            self.snapshot.replace(self._overlaid_by(changes))
+            return
         self.changes.add(changes)
         self.snapshot.replace(self._records())
         self.changes.replace(changes.limit(0), _FOLDED)
 
     def _records(self) -> DataFrame:
-        if not self.changes.exists() or self.changes.was_written_by(_FOLDED):
+        if not self._has_changes():
             return self.snapshot.read()
-        changes = self.changes.read()
+        return self._overlaid_by(self.changes.read())
+
+    def _has_changes(self) -> bool:
+        return self.changes.exists() and not self.changes.was_written_by(_FOLDED)
+
+    def _overlaid_by(self, changes: DataFrame) -> DataFrame:
         return without_ids(self.snapshot.read(), changes).unionByName(changes)
 
 

@@ -20,7 +20,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of ``folder`` that match a glob pattern; none if it does not exist."""
-    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
+    entries = _matches(spark, folder, pattern)
+    if not entries:
+        return []
+    # The paths leave the JVM as one text: a call for each would slow a stream down as it ages.
+    paths = _java_class(spark, "fs.FileUtil").stat2Paths(entries)
+    in_braces = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].toString().removesuffix(paths[0].getName())
+    return in_braces[1:-1].removeprefix(parent).split(f",{parent}")
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlens.schema import EMPLOYEE_COLUMNS, EMPLOYEES, TABLES, require_columns
+from rosterlens.schema import EMPLOYEE_COLUMNS, EMPLOYEES, OUTSIDE_SCORES, TABLES, require_columns
 from rosterlens.sources import files
 from rosterlens.sources.csv_tables import read_employee_csv
 from rosterlens.sources.employee_table import EmployeeTable
@@ -61,6 +61,16 @@ def load_employees(
     return _with_declared_types(rows.select(*dict.fromkeys(columns)), EMPLOYEES)
 
 
+def load_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Supplied leave probabilities, from Parquet or from ``table:NAME`` in the catalog."""
+    if location.startswith(CATALOG_PREFIX):
+        scores = spark.table(location.removeprefix(CATALOG_PREFIX))
+    else:
+        scores = spark.read.parquet(location)
+    require_columns(scores, OUTSIDE_SCORES.names, "a table of scores")
+    return _with_declared_types(scores.select(OUTSIDE_SCORES.names), OUTSIDE_SCORES)
+
+
 def _open(spark: SparkSession, location: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))

@@ -3,9 +3,13 @@ import shlex
 
 import pytest
 
+from rosterlens.analytics.risk_lists import with_scores
 from rosterlens.cli import main
-from rosterlens.jobs.attrition import attrition_store, risk_list_rows
+from rosterlens.jobs.attrition import attrition_rows, attrition_store, risk_list_rows
+from rosterlens.plans.reports import ATTRITION_REPORT_SQL
 from rosterlens.sources.store import Table
+from rosterlens.sources.tables import load_employees, load_scores
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -62,6 +66,25 @@ def test_a_command_stores_its_result(spark, run, small_dir, tmp_path, command, r
     assert not Table(spark, tmp_path / result).read().isEmpty()
 
 
+def test_bucketed_tables_join_without_a_shuffle_and_are_never_overwritten(
+    spark, run, small_dir, tmp_path, capsys, nothing_fits_in_memory
+):
+    bucket = (
+        f"bucket --employees {small_dir}/employees.parquet --prefix november --buckets 3"
+        f" --scores {small_dir}/outside_scores.parquet --output {tmp_path}/buckets"
+    )
+    assert [run(bucket), run(bucket)] == [0, 1]
+    employees, scores = "table:november_employees", "table:november_scores"
+    with_scores(load_employees(spark, employees), load_scores(spark, scores)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+    report = f"attrition-report-from-scores --employees {employees} --scores {scores}"
+    assert run(f"{report} --period 2025-11 --output {tmp_path}/attrition") == 0
+    stored = attrition_store(spark, f"{tmp_path}/attrition").read()
+    assert_matches_sql(attrition_rows(stored), small_dir, ATTRITION_REPORT_SQL)
+
+
 def test_a_failed_stage_gives_a_failure_status(run, small_dir, tmp_path, caplog):
     not_lines = f"{small_dir}/outside_scores.parquet"
     periods = "--first 2025-01 --last 2025-02 --period 2025-02"

@@ -1,6 +1,7 @@
 import math
 import random
 import statistics
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlens.operators import selection
 from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
 from rosterlens.operators.neighbours import nearest_neighbours
-from rosterlens.operators.ordered import numbered
+from rosterlens.operators.ordered import numbered, with_sum_before
 from rosterlens.operators.ranking import top_per_group
 from rosterlens.operators.selection import HASHES, Distributions
 from rosterlens.session import literal_rows
@@ -67,6 +68,12 @@ def test_numbering_has_no_gaps_across_slices(skewed):
     assert {row.place: row.employee_id for row in rows} == dict(enumerate(expected, 1))
 
 
+def test_running_totals_carry_over_from_slice_to_slice(skewed):
+    rows = with_sum_before(skewed, ["employee_id"], "score", "earlier").collect()
+    expected = accumulate((number % 7 for number in range(8999)), initial=0)
+    assert {row.employee_id: row.earlier for row in rows} == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("parts", [16, selection.PARTS_PER_BUCKET])
 def test_medians_and_moments_are_exact(spark, monkeypatch, parts):
     monkeypatch.setattr(selection, "PARTS_PER_BUCKET", parts)

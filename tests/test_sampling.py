@@ -103,3 +103,19 @@ def test_oversampling_fills_up_whichever_class_is_smaller_and_is_repeatable(spar
 def test_nothing_is_synthesised_without_a_pair_or_a_need(spark, labels):
     vectors = literal_rows(spark, [(n, label, [1.0]) for n, label in enumerate(labels)], VECTORS)
     assert synthetic_rows(vectors).isEmpty()
+
+
+def test_new_rows_spread_over_the_tasks_even_from_two_leavers(spark):
+    vectors = labelled(spark, 20_000, 2).withColumn("features", F.array(F.col("employee_id") / 2))
+    rows = synthetic_rows(vectors)
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("features").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 19_998
+    assert max(task.rows for task in tasks) <= 19_998 / spark.sparkContext.defaultParallelism + 1
+
+
+def test_new_rows_are_the_same_when_leavers_are_too_many_to_broadcast(spark, request):
+    position = F.array(F.sin("employee_id"), F.sqrt("employee_id"))
+    vectors = labelled(spark, 300, 40).withColumn("features", position)
+    broadcast = sorted(synthetic_rows(vectors).collect())
+    request.getfixturevalue("nothing_fits_in_memory")
+    assert len(broadcast) == 260 and broadcast == sorted(synthetic_rows(vectors).collect())

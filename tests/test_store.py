@@ -50,6 +50,15 @@ def test_an_unwritten_store_says_so_and_foreign_files_are_left_alone(spark, tmp_
     assert (tmp_path / "valuable.txt").read_text() == "keep"
 
 
+def test_numbering_goes_on_after_thousands_of_earlier_writes(spark, tmp_path):
+    folder = tmp_path / "north,south and east"
+    for number in range(1, 5001):
+        (folder / f"v{number:06d}").mkdir(parents=True)
+    table = Table(spark, folder)
+    table.replace(pairs(spark, a=1))
+    assert table.current().folder.endswith("v005001") and len(table.superseded()) == 5000
+
+
 def test_upserts_and_counts_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MOST_PARTS", 2)
     keyed = KeyedTable(spark, tmp_path / "keyed", ["key"])
@@ -76,10 +85,13 @@ def test_an_older_update_in_a_later_merge_undoes_nothing(spark, tmp_path):
     assert table.snapshot.read().where("employee_id = 2").first().full_name is None
 
 
-@pytest.mark.parametrize("commits", [0, 1, 2])
-def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, tmp_path, commits):
+@pytest.mark.parametrize("streamed, commits", [(False, 0), (True, 0), (True, 1), (True, 2)])
+def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, tmp_path, streamed, commits):
     table = EmployeeTable(spark, tmp_path)
     table.start_from(frame(spark, [employee(1), employee(2)]))
+    if streamed:
+        earlier = frame(spark, [update(0, 1, -1, age=31)], "employee_updates")
+        table.changes.add(table.effective_changes(earlier))
     updates = frame(spark, [update(1, 1, 0, is_deleted=True), update(2, 3, 0)], "employee_updates")
     outcomes = [mock.DEFAULT] * commits + [OSError("stopped")]
     commit = mock.Mock(wraps=files.write_json_atomically, side_effect=outcomes)

@@ -94,6 +94,21 @@ def test_a_reloaded_tree_model_scores_as_before(
     assert importances.importance.sum() == pytest.approx(1) and importances.feature.is_unique
 
 
+def test_deep_trees_stay_within_the_size_of_model_allowed(training_set):
+    def leaves(settings):
+        forests = training_set.fit(settings).classifiers
+        return sum((forest.totalNumNodes + forest.getNumTrees) // 2 for forest in forests)
+
+    deep = Settings(FOREST, BAGS, bags=2, trees=4, depth=12)
+    assert 4 < leaves(replace(deep, leaves_in_all=40)) <= 40 < leaves(deep)
+
+
+def test_a_model_scores_with_the_ratio_formulas_it_was_trained_with(spark, staff, tmp_path):
+    training.train_model(spark, staff, str(tmp_path), WEIGHTED_LOGISTIC, formulas="serving")
+    scored = scoring.score_people(spark, frame(spark, [employee(1)]), str(tmp_path)).first()
+    assert (scored.pay_per_experience, scored.overwork_index) == (90, 1.1)
+
+
 def test_the_loss_curve_is_the_log_loss_of_the_growing_model(training_set, staff):
     settings = Settings(BOOSTED, WEIGHTS, trees=3, depth=2)
     curve = dict(training_set.loss_curve(training_set.fit(settings)).collect())
