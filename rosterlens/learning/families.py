@@ -20,9 +20,8 @@ LOGISTIC, FOREST, BOOSTED = "logistic", "forest", "boosted"
 # Ways to make up for the rarity of leavers: synthetic rows, class weights, or under-sampled bags.
 OVERSAMPLE, WEIGHTS, BAGS = "oversample", "weights", "bags"
 
-# The columns that a fitted classifier adds: its class probabilities, and two that nothing reads.
+# The only column that a fitted classifier adds: its class probabilities.
 VOTE = "_vote"
-UNUSED_OUTPUTS = ("_margin", "_class")
 
 _WHOLE_NUMBERS = ("trees", "depth", "leaves")
 
@@ -74,7 +73,7 @@ class Settings:
     def estimator(self, total_weight: float, seed: int) -> ProbabilisticClassifier:
         """The MLlib learner, for rows with ``label``, ``weight`` and a vector of ``features``."""
         learner = self._learner(total_weight, seed).setWeightCol("weight").setProbabilityCol(VOTE)
-        return learner.setRawPredictionCol(UNUSED_OUTPUTS[0]).setPredictionCol(UNUSED_OUTPUTS[1])
+        return learner.setRawPredictionCol("").setPredictionCol("")
 
     def _learner(self, total_weight: float, seed: int) -> ProbabilisticClassifier:
         if self.learner == LOGISTIC:

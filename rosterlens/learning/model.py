@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
-from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, UNUSED_OUTPUTS, VOTE, Settings
+from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, VOTE, Settings
 from rosterlens.learning.preparation import FeaturePreparation
 from rosterlens.session import concurrently, literal_rows, on_all_cores
 from rosterlens.sources import files
@@ -55,8 +55,7 @@ class AttritionModel:
         scored = vectors.withColumn("features", array_to_vector(F.col("features")))
         votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
         for classifier, vote in zip(self.classifiers, votes, strict=True):
-            voted = classifier.transform(scored)
-            scored = voted.withColumnRenamed(VOTE, vote).drop(*UNUSED_OUTPUTS)
+            scored = classifier.transform(scored).withColumnRenamed(VOTE, vote)
         mean = sum(vector_to_array(F.col(vote))[1] for vote in votes) / len(votes)
         # Numbers so large that they overflow in opposite directions leave the odds even.
         return scored.withColumn("probability", F.nanvl(mean, F.lit(0.5))).drop("features", *votes)

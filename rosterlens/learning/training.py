@@ -109,10 +109,23 @@ class TrainingSet:
         return self._once("vectors", lambda: self._prepared(self._labelled, sum(self.sizes)))
 
     def _bag(self, bag: int, bags: int) -> DataFrame:
-        """Drawn from ids and labels alone, and stored apart so that a fit reads no other rows."""
-        drawn = self._once(f"{bags} bags", lambda: with_bags(self._labelled, bags, self.seed))
-        members = drawn.where(F.col("in_bag")[bag])
-        return self._once(f"bag {bag}", lambda: self._prepared(members, 2 * min(self.sizes)))
+        """The smaller class, which all bags share, and this bag's sample of the larger one.
+
+        Each part is stored by itself, so that a fit reads no rows but its own.
+        """
+        size = min(self.sizes)
+        is_shared = F.col("label") == self.sizes.index(size)
+
+        def shared() -> DataFrame:
+            return self._prepared(self._labelled.where(is_shared), size)
+
+        def own() -> DataFrame:
+            drawn = self._once(f"{bags} bags", lambda: with_bags(self._labelled, bags, self.seed))
+            return self._prepared(drawn.where(F.col("in_bag")[bag] & ~is_shared), size)
+
+        parts = {"smaller class": shared, f"bag {bag}": own}
+        smaller, sampled = concurrently(self.spark, lambda part: self._once(*part), parts.items())
+        return smaller.unionByName(sampled).coalesce(self._tasks(2 * size))
 
     def _prepared(self, rows: DataFrame, size: int) -> DataFrame:
         dealt = rows.repartition(self._tasks(size), "employee_id")
