@@ -46,6 +46,22 @@ def with_sum_before(
     return offset.withColumn(name, F.col(name) + within_slice).drop(SLICE)
 
 
+def with_sums_before(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **values: str
+) -> DataFrame:
+    """Add, under each keyword, the sum of its column over the earlier rows of the row's group.
+
+    ``order`` has no ties, and the ``within`` columns that make up a group have no nulls.
+    """
+    sliced = checkpointed(in_slices(rows, *within, *order))
+    parts = sliced.groupBy(*within, SLICE).agg(*(F.sum(v).alias(n) for n, v in values.items()))
+    along_group = Window.partitionBy(*within).orderBy(SLICE)
+    offsets = parts.withColumns({name: sum_before(name, along_group) for name in values})
+    along_part = Window.partitionBy(*within, SLICE).orderBy(*order)
+    sums = {name: F.col(name) + sum_before(value, along_part) for name, value in values.items()}
+    return sliced.join(offsets, [*within, SLICE]).withColumns(sums).drop(SLICE)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, along an ``order`` that has no ties."""
     ordered = in_slices(rows, *order).sortWithinPartitions(*order)
