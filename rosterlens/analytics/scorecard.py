@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.arithmetic import finite, log_odds, sigmoid
-from rosterlens.functions.draws import DEFAULT_SEED, integer_below, uniform
-from rosterlens.functions.months import format_month, month_number, parse_month
 from rosterlens.operators.lookup import join_lookup
 from rosterlens.operators.totals import with_totals
 
@@ -68,22 +66,3 @@ def calibrate_base_rate(risks: DataFrame, target: float = TARGET_RATE) -> DataFr
         .withColumnRenamed("probability", "raw_probability")
         .withColumn("probability", sigmoid(F.col("logit") + F.col("shift")))
     )
-
-
-def draw_exits(risks: DataFrame, as_of: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Replace ``attrition`` and the exit month by outcomes drawn from each ``probability``.
-
-    A leaver exits in a random month after joining, up to ``as_of``, or in the joining month if that
-    is not earlier. People without a probability get no outcome, and those without a joining month
-    no exit month.
-    """
-    person, joined = F.col("employee_id"), parse_month(F.col("joining_month_year"))
-    leaves = uniform(person, seed, "attrition") < F.col("probability")
-    months_left = month_number(as_of) - joined
-    stay = F.when(months_left > 0, 1 + integer_below(months_left, person, seed, "exit month"))
-    return risks.withColumns(
-        {
-            "attrition": F.when(leaves, "Yes").when(~leaves, "No"),
-            "termination_month_year": F.when(leaves, format_month(joined + stay.otherwise(0))),
-        }
-    )

@@ -4,15 +4,9 @@ Unlike ``rand``, these do not depend on how rows are ordered or partitioned, so
 after an executor is lost draws the same values. Different purposes give independent draws.
 """
 
-import math
-from collections.abc import Sequence
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rosterlens.functions.literals import constant
-
 DEFAULT_SEED = 42
 
 _DOUBLE_BITS = 53
@@ -31,27 +25,3 @@ def uniform(key: Column, seed: int, purpose: str) -> Column:
 def integer_below(bound: Column | int, key: Column, seed: int, purpose: str) -> Column:
     """A uniform bigint from 0 to ``bound - 1``."""
     return F.pmod(ticket(key, seed, purpose), F.lit(bound))
-
-
-def standard_normal(key: Column, seed: int, purpose: str) -> Column:
-    """A normal draw with mean 0 and deviation 1, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log1p(-uniform(key, seed, f"{purpose} radius")))
-    return radius * F.cos(math.tau * uniform(key, seed, f"{purpose} angle"))
-
-
-def weighted_index(weights: Sequence[float], key: Column, seed: int, purpose: str) -> Column:
-    """A position in ``weights``, from 0, with a chance proportional to its weight."""
-    *edges, total = accumulate(weights)
-
-    def edges_passed(point: Column) -> Column:
-        return F.size(F.filter(constant(edges, "array<double>"), lambda edge: edge <= point))
-
-    # Passed as an argument, the draw is computed once and not once per edge.
-    return F.transform(F.array(uniform(key, seed, purpose) * total), edges_passed)[0]
-
-
-def poisson(mean: float, key: Column, seed: int, purpose: str) -> Column:
-    """A Poisson count, by inverting its distribution up to where the tail is negligible."""
-    counts = range(math.ceil(mean + 10 * math.sqrt(mean) + 10))
-    chances = [math.exp(n * math.log(mean) - mean - math.lgamma(n + 1)) for n in counts]
-    return weighted_index(chances, key, seed, purpose)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.analytics import risk_lists, scorecard
 from rosterlens.analytics.calibration import calibrate_departments
 from rosterlens.plans import sql_parts as sql
-from rosterlens.plans.periods import REPORT_MONTH
 from rosterlens.sources.tables import read_table
 
 _PERCENTAGE = f"{sql.half_even('p * 100')} AS attrition_probability"
@@ -66,14 +65,6 @@ FROM shifted
 """
 
 
-def simulated_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One seeded draw of who would have left, and when, had exits followed the scorecard."""
-    calibrated = scorecard.calibrate_base_rate(_read_risks(spark, data_dir))
-    return scorecard.draw_exits(calibrated, REPORT_MONTH).select(
-        "employee_id", "probability", "attrition", "joining_month_year", "termination_month_year"
-    )
-
-
 def department_risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per department, the shift at which mean scorecard risk equals the share of leavers."""
     return calibrate_departments(_read_risks(spark, data_dir))

@@ -95,13 +95,9 @@ def test_draws_follow_their_distributions_and_are_independent(spark):
         draws.uniform(key, 1, "a"),
         draws.uniform(key, 1, "b"),
         draws.uniform(key, 2, "a"),
-        draws.standard_normal(key, 1, "c"),
-        draws.poisson(6, key, 1, "d"),
     )
-    first, other_purpose, other_seed, normal, counts = zip(*sample.collect())
+    first, other_purpose, other_seed = zip(*sample.collect())
     assert 0 <= min(first) and max(first) < 1
     assert statistics.fmean(first) == pytest.approx(0.5, abs=0.01)
     assert abs(statistics.correlation(first, other_purpose)) < 0.03
     assert abs(statistics.correlation(first, other_seed)) < 0.03
-    assert (np.mean(normal), np.std(normal)) == pytest.approx((0, 1), abs=0.03)
-    assert (np.mean(counts), np.var(counts)) == pytest.approx((6, 6), abs=0.2)
