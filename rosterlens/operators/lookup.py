@@ -1,5 +1,8 @@
 """Joining rows to a lookup table that grows with the data, on a key that may be very uneven."""
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ _LOOKUP_ROW_BYTES = 64
 _ID_BYTES = 32
 _DOUBLE_BYTES = 8
 
+_MOST_RANGES = 32
+_RANGE_CELL_BITS = 10
+
 
 def lookup_size(key: str) -> Column:
     """An aggregate: the bytes that a lookup table with this key column takes in memory."""
@@ -64,6 +70,24 @@ def mark_ids(rows: DataFrame, ids: DataFrame, name: str, key: str = "employee_id
     return rows.join(marks, key, "left").fillna({name: False})
 
 
+def in_ranges_of(ids: DataFrame, key: str = "employee_id") -> Column:
+    """Whether the bigint ``key`` lies in one of a few ranges that together hold all of ``ids``.
+
+    The ranges leave out the widest gaps. Unlike a join, this filter reaches the scan, which then
+    skips most of any file that is sorted by the key.
+    """
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, max((high - low).bit_length() - _RANGE_CELL_BITS, 0))
+    cells = ids.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    _, firsts, lasts = zip(*sorted(cells), strict=True)
+    cuts = nlargest(_MOST_RANGES - 1, range(1, len(cells)), lambda at: firsts[at] - lasts[at - 1])
+    spans = pairwise([0, *sorted(cuts), len(cells)])
+    ranges = (f"({key} >= {firsts[start]}L AND {key} <= {lasts[end - 1]}L)" for start, end in spans)
+    return F.expr(" OR ".join(ranges))
+
+
 def join_hint(rows: int, doubles: int) -> str:
     """How to join to lookups that together have this many ``rows``, and ``doubles`` in arrays.
 

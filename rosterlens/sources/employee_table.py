@@ -1,9 +1,12 @@
 """A stored table with one row per employee that takes updates in any order, any number of times."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.operators.lookup import only_ids, without_ids
+from rosterlens.operators.lookup import in_ranges_of, only_ids, without_ids
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.schema import UPDATE_ORDER
 from rosterlens.session import checkpointed, on_all_cores
@@ -16,7 +19,7 @@ _UNTOUCHED, _FOLDED = "untouched", "folded"
 
 
 class _LatestChanges(CompactingTable):
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, ["employee_id"], UPDATE_ORDER)
 
 
@@ -30,7 +33,7 @@ class EmployeeTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.snapshot = Table(spark, f"{path}/snapshot")
-        self.changes = _LatestChanges(spark, f"{path}/changes")
+        self.changes = _LatestChanges(spark, f"{path}/changes", ordered_by="employee_id")
 
     def start_from(self, employees: DataFrame) -> None:
         """Fill the table, unless it is filled already, with rows older than every update."""
@@ -40,12 +43,25 @@ class EmployeeTable:
             "is_deleted": F.lit(False),
         }
         if not self.snapshot.exists():
-            self.snapshot.replace(on_all_cores(employees).withColumns(never_updated), _UNTOUCHED)
+            rows = on_all_cores(employees).sortWithinPartitions("employee_id")
+            self.snapshot.replace(rows.withColumns(never_updated), _UNTOUCHED)
+
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The remaining employees, with a ``last_update_id`` that is null if never updated.
+
+        The filter ``only`` is applied before the changes are laid over the snapshot, so the rows
+        that it drops are never joined.
+        """
+        return _remaining(self._records(only))
 
-    def read(self) -> DataFrame:
-        """The remaining employees, with a ``last_update_id`` that is null if never updated."""
-        remaining = self._records().where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
-        return remaining.withColumnRenamed("update_id", "last_update_id")
+    def records_for(self, ids: DataFrame) -> DataFrame:
+        """``read`` for the given employees, at a cost that follows their number."""
+        nearby = in_ranges_of(ids)
+        stored = self.snapshot.read()
+        if not self._has_changes():
+            return _remaining(only_ids(stored.where(nearby), ids))
+        stored = stored.unionByName(self.changes.read_parts())
+        return _remaining(self.changes.folded(only_ids(stored.where(nearby), ids)))
 
     def effective_changes(self, updates: DataFrame) -> DataFrame:
         """Each employee's latest update, if it is newer than what the table already holds.
@@ -55,41 +71,45 @@ class EmployeeTable:
         sent = updates.select(self.snapshot.read().columns)
         latest = last_per_key(sent, ["employee_id"], UPDATE_ORDER)
         winners = checkpointed(_without_erased_attributes(latest))
-        stored = [*self.snapshot.versions(), *self.changes.versions()]
-        with_updates = [part for part in stored if part.label not in (_UNTOUCHED, _FOLDED)]
+        with_updates = [self.changes.read_parts()] if self._has_changes() else []
+        if not self.snapshot.was_written_by(_UNTOUCHED):
+            with_updates.append(self.snapshot.read())
         if not with_updates:
             return winners
         order = F.struct(*UPDATE_ORDER)
-        applied = self.changes.read_versions(with_updates).where(F.col("update_id").isNotNull())
+        applied = reduce(DataFrame.unionByName, with_updates).where(in_ranges_of(winners))
         rivals = only_ids(applied, winners).select("employee_id", order.alias("applied"))
         beaten = winners.join(rivals, "employee_id").where(order <= F.col("applied"))
         stale = checkpointed(beaten.select("employee_id"))
         return winners if stale.isEmpty() else without_ids(winners, stale)
 
-    def merge(self, updates: DataFrame) -> None:
-        """Apply a batch of updates, then fold all changes into a new snapshot.
+    def merge(self, updates: DataFrame, label: str | None = None) -> None:
+        """Apply a batch of updates, all or nothing, writing only the records that they change."""
+        self.changes.add(self.effective_changes(updates), label)
+
+    def fold(self) -> None:
+        """Rewrite the snapshot with all changes in it, which makes whole-table reads cheaper.
 
-        That is one write, unless streamed changes are waiting. It then takes three, after each of
-        which readers get the same rows, so a stop in between is harmless.
+        Readers get the same rows after either of its two writes, so a stop in between is harmless.
         """
-        changes = self.effective_changes(updates)
-        if not self._has_changes():
-            self.snapshot.replace(self._overlaid_by(changes))
-            return
-        self.changes.add(changes)
-        self.snapshot.replace(self._records())
-        self.changes.replace(changes.limit(0), _FOLDED)
+        if self._has_changes():
+            self.snapshot.replace(self._records().sortWithinPartitions("employee_id"))
+            self.changes.replace(self.changes.read_parts().limit(0), _FOLDED)
 
-    def _records(self) -> DataFrame:
+    def _records(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        snapshot = only(self.snapshot.read())
         if not self._has_changes():
-            return self.snapshot.read()
-        return self._overlaid_by(self.changes.read())
+            return snapshot
+        unchanged = without_ids(snapshot, self.changes.read_parts())
+        return unchanged.unionByName(only(self.changes.read()))
 
     def _has_changes(self) -> bool:
         return self.changes.exists() and not self.changes.was_written_by(_FOLDED)
 
-    def _overlaid_by(self, changes: DataFrame) -> DataFrame:
-        return without_ids(self.snapshot.read(), changes).unionByName(changes)
+
+def _remaining(records: DataFrame) -> DataFrame:
+    remaining = records.where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
+    return remaining.withColumnRenamed("update_id", "last_update_id")
 
 
 def _without_erased_attributes(updates: DataFrame) -> DataFrame:

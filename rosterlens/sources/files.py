@@ -1,10 +1,12 @@
-"""Listings and small JSON files, on any file system that Spark can read."""
+"""Folders and small files, on any file system that Spark can read."""
 
 import json
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -20,14 +22,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the entries of ``folder`` that match a glob pattern; none if it does not exist."""
-    entries = _matches(spark, folder, pattern)
-    if not entries:
-        return []
-    # The paths leave the JVM as one text: a call for each would slow a stream down as it ages.
-    paths = _java_class(spark, "fs.FileUtil").stat2Paths(entries)
-    in_braces = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    parent = paths[0].toString().removesuffix(paths[0].getName())
-    return in_braces[1:-1].removeprefix(parent).split(f",{parent}")
+    return [entry.getPath().getName() for entry in _matches(spark, folder, pattern)]
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -41,23 +36,63 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(path).drop("content")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a JSON file. An existing file is an error and is left alone."""
-    payload = json.dumps(content, indent=2).encode()
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and beneath ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def claim_new_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """A path in ``parent`` at which nothing is yet, for this run to fill and, later, to remove."""
+    path = f"{parent}/{name}"
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _made_in_this_run.add(path)
+    return path
+
+
+def is_own(path: str) -> bool:
+    """Whether this run made the folder."""
+    return path in _made_in_this_run
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made. It is the only way in which the library deletes."""
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this run, so it is left alone")
+    file_system, location = _locate(spark, path)
+    if not file_system.delete(location, True) and file_system.exists(location):
+        raise OSError(f"could not remove {path}")
+    _made_in_this_run.discard(path)
+
+
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a finished file or folder its final, so far unused, ``path``."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, finished)[1], location):
+        raise OSError(f"could not put {path} in place")
+
+
+def write_text(spark: SparkSession, path: str, text: str, update: bool = False) -> None:
+    """Create a text file. Unless it is to be updated, an existing one is an error."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location, update)
     try:
-        stream.write(payload)
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a JSON file. An existing file is an error and is left alone."""
+    write_text(spark, path, json.dumps(content, indent=2))
+
+
 def write_json_atomically(spark: SparkSession, path: str, content: Any) -> None:
     """Create a JSON file that readers find either complete or not at all."""
     write_json(spark, f"{path}.pending", content)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location.suffix(".pending"), location):
-        raise OSError(f"could not put {path} in place")
+    put_in_place(spark, f"{path}.pending", path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -1,15 +1,16 @@
 """Publishing results as numbered, write-once folders.
 
 Every write goes to a new ``v000001``, ``v000002`` ... folder and counts only once its commit file
-exists. Readers thus see the earlier content until the new content is complete, and a job that is
-stopped leaves nothing half-written in view. Nothing is overwritten or deleted; ``superseded``
-lists the folders that a retention rule may take away. A store has one writer at a time.
+exists. That file lists all the parts that make up the content, so opening a store takes one read
+however long its history is. Readers see the earlier content until the new content is complete, and
+a job that is stopped leaves nothing half-written in view. A store has one writer at a time.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql.types import StructType
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.sources import files
 
-# Tables that resolve their appended parts on reading fold them into one after this many.
-MOST_PARTS = 16
+# A part is merged with the later ones once they are, all together, this many times its size. A row
+# is thus rewritten a logarithmic number of times, and a table has logarithmically many parts.
+MERGE_FACTOR = 6
 
 _COMMIT_FILE = "_commit.json"
 
@@ -28,20 +30,25 @@ class NothingStoredError(FileNotFoundError):
     """No finished write was found where one was expected."""
 
 
+class Part(NamedTuple):
+    """The data of the write with this number, and its size in bytes."""
+
+    number: int
+    size: int
+
+
 @dataclass(frozen=True)
 class Version:
-    """A finished write. ``label`` names the run or micro-batch that made it."""
+    """A finished write: its own ``data`` folder, and all the ``parts`` in view after it.
+
+    ``label`` names the run or micro-batch that made it.
+    """
 
-    folder: str
-    appended: bool
+    data: str
+    parts: Sequence[Part]
     label: str | None
     schema: dict | None
 
-    @property
-    def data(self) -> str:
-        """The folder that holds what was written."""
-        return f"{self.folder}/data"
-
 
 class Store:
     """A location to which results of any format are published."""
@@ -49,113 +56,140 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._last_known: int | None = None
 
     @contextmanager
     def publish(
-        self, *, label: str | None = None, appended: bool = False, schema: dict | None = None
+        self, *, label: str | None = None, keeping: Sequence[Part] = (), schema: dict | None = None
     ) -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""
-        folder = self._folder(self.next_number())
-        yield f"{folder}/data"
-        commit = {"appended": appended, "label": label, "schema": schema}
-        files.write_json_atomically(self.spark, f"{folder}/{_COMMIT_FILE}", commit)
-
-    def versions(self) -> list[Version]:
-        """The last complete replacement and everything appended to it, oldest first."""
-        live = []
-        for version in self._newest_first():
-            live.append(version)
-            if not version.appended:
-                break
-        return live[::-1]
+        number = self.next_number()
+        data = files.claim_new_folder(self.spark, self._folder(number), "data")
+        yield data
+        parts = [*keeping, Part(number, files.total_bytes(self.spark, data))]
+        commit = {"parts": parts, "label": label, "schema": schema}
+        files.write_json_atomically(self.spark, f"{self._folder(number)}/{_COMMIT_FILE}", commit)
+
+    def parts(self) -> list[Part]:
+        """The parts in view, oldest first; none if nothing is stored."""
+        version = self._newest()
+        return list(version.parts) if version else []
 
     def current(self) -> Version:
         """The most recent finished write."""
-        version = next(self._newest_first(), None)
+        version = self._newest()
         if version is None:
             raise NothingStoredError(f"nothing has been stored at {self.path}")
         return version
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return next(self._newest_first(), None) is not None
+        return self._newest() is not None
 
     def was_written_by(self, label: str) -> bool:
         """Whether the most recent finished write carries ``label``."""
-        version = next(self._newest_first(), None)
+        version = self._newest()
         return version is not None and version.label == label
 
     def superseded(self) -> list[str]:
-        """Folders from before the last complete replacement, which new readers no longer open."""
-        folders = [self._folder(number) for number in self._numbers()]
-        live = self.versions()
-        return folders[: folders.index(live[0].folder)] if live else []
-
-    def next_number(self) -> int:
-        """The number of the next write. Numbers of unfinished writes are not used again."""
-        return max(self._numbers(), default=0) + 1
+        """The data folders, of replaced and of abandoned writes, that new readers do not open."""
+        live = [part.number for part in self.parts()]
+        unused = [n for n in self._listed_numbers() if n < max(live, default=0) and n not in live]
+        return [data for data in map(self._data, unused) if files.exists(self.spark, data)]
 
-    def _newest_first(self) -> Iterator[Version]:
-        for folder in map(self._folder, reversed(self._numbers())):
-            if files.exists(self.spark, f"{folder}/{_COMMIT_FILE}"):
-                yield Version(folder, **files.read_json(self.spark, f"{folder}/{_COMMIT_FILE}"))
+    def remove_superseded(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs."""
+        for folder in filter(files.is_own, self.superseded()):
+            files.remove_own(self.spark, folder)
+        return self.superseded()
 
-    def _numbers(self) -> list[int]:
+    def next_number(self) -> int:
+        """The number of the next write. Only the first call lists the store's folders."""
+        if self._last_known is None:
+            self._last_known = max(self._listed_numbers(), default=0)
+        number = self._last_known + 1
+        while files.exists(self.spark, self._folder(number)):
+            self._last_known, number = number, number + 1
+        return number
+
+    def _newest(self) -> Version | None:
+        for number in range(self.next_number() - 1, 0, -1):
+            commit_file = f"{self._folder(number)}/{_COMMIT_FILE}"
+            if files.exists(self.spark, commit_file):
+                commit = files.read_json(self.spark, commit_file)
+                parts = [Part(*part) for part in commit["parts"]]
+                return Version(self._data(number), parts, commit["label"], commit["schema"])
+        return None
+
+    def _listed_numbers(self) -> list[int]:
         names = files.matching_names(self.spark, self.path, "v*")
         return sorted(int(name[1:]) for name in names if re.fullmatch("v[0-9]{6,}", name))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
 
+    def _data(self, number: int) -> str:
+        return f"{self._folder(number)}/data"
+
 
 class Table(Store):
     """A store of Parquet rows."""
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(rows, label, appended=False)
+        self._write(rows, label, keeping=())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write(rows, label, appended=True)
+        self._write(rows, label, keeping=self.parts())
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        return self.read_versions(self.versions())
+        return self.read_parts()
 
-    def read_versions(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of the given writes."""
-        if not versions:
-            raise NothingStoredError(f"nothing has been stored at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(versions[-1].schema))
-        return reader.parquet(*(version.data for version in versions))
+    def read_parts(self, first: int = 0) -> DataFrame:
+        """The rows as they were written, in the parts from position ``first`` on."""
+        return self._rows_of(self.current(), first)
 
-    def needs_compaction(self) -> bool:
-        """Whether so many parts have been appended that the table should be rewritten as one."""
-        return len(self.versions()) >= MOST_PARTS
+    def _rows_of(self, version: Version, first: int = 0) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(self._data(part.number) for part in version.parts[first:]))
 
-    def _write(self, rows: DataFrame, label: str | None, appended: bool) -> None:
-        with self.publish(label=label, appended=appended, schema=rows.schema.jsonValue()) as path:
+    def _write(self, rows: DataFrame, label: str | None, keeping: Sequence[Part]) -> None:
+        with self.publish(label=label, keeping=keeping, schema=rows.schema.jsonValue()) as path:
             rows.write.parquet(path)
 
 
 class CompactingTable(Table):
-    """A table that takes many small additions, and is rewritten whenever they pile up."""
+    """A table that takes many small additions, and merges those of similar size.
+
+    With ``ordered_by``, its files are sorted by that column, so that a read of a few ranges of it
+    skips the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ordered_by: str | None = None):
+        super().__init__(spark, path)
+        self.ordered_by = ordered_by
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows``, or none if the write is stopped."""
-        if self.needs_compaction():
-            self.replace(self._fold(super().read().unionByName(rows)), label)
-        else:
-            self.append(rows, label)
+        self.append(rows.sortWithinPartitions(self.ordered_by) if self.ordered_by else rows, label)
+        parts = self.parts()
+        for at, oldest in enumerate(parts[:-1]):
+            if sum(part.size for part in parts[at:]) >= MERGE_FACTOR * oldest.size:
+                merged = self.folded(self.read_parts(at))
+                laid_out = merged.orderBy(self.ordered_by) if self.ordered_by else merged
+                self._write(laid_out, label, keeping=parts[:at])
+                return
 
     def read(self) -> DataFrame:
         """The table with all additions applied."""
-        versions = self.versions()
-        rows = self.read_versions(versions)
-        return self._fold(rows) if len(versions) > 1 else rows
+        version = self.current()
+        rows = self._rows_of(version)
+        return self.folded(rows) if len(version.parts) > 1 else rows
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several additions amount to."""
         return rows
 
 
@@ -166,7 +200,8 @@ class CountsTable(CompactingTable):
         super().__init__(spark, path)
         self.key = tuple(key)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """The sums per key."""
         totals = [F.sum(name).alias(name) for name in rows.columns if name not in self.key]
         return rows.groupBy(*self.key).agg(*totals)
 
@@ -188,8 +223,8 @@ class KeyedTable(CompactingTable):
 
     def latest(self) -> DataFrame:
         """The most recently written row; within one write, the one with the highest key."""
-        rows = self.read_versions(self.versions())
-        return rows.orderBy(*map(F.desc, ("write_no", *self.key))).limit(1)
+        return self.read_parts().orderBy(*map(F.desc, ("write_no", *self.key))).limit(1)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def folded(self, rows: DataFrame) -> DataFrame:
+        """The last row written for each key."""
         return last_per_key(rows, self.key, ["write_no"]).select(rows.columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.functions.months import is_month
-from rosterlens.operators.lookup import only_ids, without_ids
+from rosterlens.operators.lookup import in_ranges_of, only_ids, without_ids
 from rosterlens.session import checkpointed
 from rosterlens.sources.store import CompactingTable, CountsTable
 from rosterlens.streaming.runner import start_stream
@@ -19,13 +19,13 @@ class UpdateActivity:
 
     An update counts however late it arrives, and once however late it is repeated, so no watermark
     can bound the ids to remember. They are therefore kept in a Parquet ledger rather than in
-    executor state, and a batch reads only the range of ids that it spans.
+    executor state, and a batch reads only the ranges of ids that it touches.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self.counts = CountsTable(spark, f"{output}/counts", ["change_date", "department"])
-        self._seen = CompactingTable(spark, f"{output}/seen_updates")
+        self._seen = CompactingTable(spark, f"{output}/seen_updates", ordered_by="update_id")
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, counting a stream of updates."""
@@ -44,13 +44,12 @@ class UpdateActivity:
                 F.count_if("is_late").alias("late_updates"),
             )
             self.counts.add(counts, label)
-        self._seen.add(fresh.select("update_id").sortWithinPartitions("update_id"), label)
+        self._seen.add(fresh.select("update_id"), label)
 
     def _not_seen(self, facts: DataFrame) -> DataFrame:
         if not self._seen.exists():
             return facts
-        lowest, highest = facts.agg(F.min("update_id"), F.max("update_id")).first()
-        nearby = self._seen.read().where(F.col("update_id").between(lowest, highest))
+        nearby = self._seen.read().where(in_ranges_of(facts, "update_id"))
         return without_ids(facts, checkpointed(only_ids(nearby, facts, "update_id")), "update_id")
 
 

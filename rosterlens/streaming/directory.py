@@ -26,4 +26,4 @@ class LiveDirectory:
     def apply(self, updates: DataFrame, label: str) -> None:
         """Insert, replace and erase the entries of one batch."""
         if not self.directory.changes.was_written_by(label):
-            self.directory.changes.add(self.directory.effective_changes(updates), label)
+            self.directory.merge(updates, label)

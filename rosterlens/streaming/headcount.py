@@ -13,7 +13,6 @@ from rosterlens.analytics.series import (
 )
 from rosterlens.analytics.spells import with_spell
 from rosterlens.functions.months import format_month
-from rosterlens.operators.lookup import only_ids
 from rosterlens.schema import MONTH_COLUMNS, UPDATE_ORDER
 from rosterlens.session import side_by_side
 from rosterlens.sources.employee_table import EmployeeTable
@@ -57,7 +56,7 @@ class LiveHeadcount:
         changed = self._workforce.effective_changes(updates)
         if not self._changes.was_written_by(label):
             added = monthly_changes(with_spell(changed.where(~F.col("is_deleted"))))
-            replaced = monthly_changes(with_spell(only_ids(self._workforce.read(), changed)))
+            replaced = monthly_changes(with_spell(self._workforce.records_for(changed)))
             self._changes.add(sum_changes(added.unionByName(reverse_changes(replaced))), label)
         self._draw_chart(label)
         self._workforce.changes.add(changed, label)

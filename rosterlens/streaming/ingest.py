@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.jobs.ingest import accepted_records, check_lines, is_accepted, rejected_lines
 from rosterlens.session import checkpointed
-from rosterlens.sources.store import CountsTable, Table
+from rosterlens.sources.store import CompactingTable, CountsTable
 from rosterlens.streaming.runner import start_stream
 
 
@@ -18,8 +18,8 @@ class LineIngest:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.landing = Table(spark, f"{output}/landing")
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.landing = CompactingTable(spark, f"{output}/landing")
+        self.quarantine = CompactingTable(spark, f"{output}/quarantine")
         self.tally = CountsTable(spark, f"{output}/tally", ["file_name"])
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -30,9 +30,9 @@ class LineIngest:
         """Load one batch."""
         checked = checkpointed(check_lines(lines))
         if not self.landing.was_written_by(label):
-            self.landing.append(accepted_records(checked), label)
+            self.landing.add(accepted_records(checked), label)
         if not self.quarantine.was_written_by(label):
-            self.quarantine.append(rejected_lines(checked), label)
+            self.quarantine.add(rejected_lines(checked), label)
         if not self.tally.was_written_by(label):
             counts = checked.groupBy("file_name").agg(
                 F.count("*").alias("total_lines"),

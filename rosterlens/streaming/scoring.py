@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlens.functions.bands import risk_level
 from rosterlens.learning.model import AttritionModel
 from rosterlens.schema import RAW_FEATURES, require_columns
-from rosterlens.sources.store import Table
+from rosterlens.sources.store import CompactingTable
 from rosterlens.streaming.runner import start_stream
 
 
@@ -17,7 +17,7 @@ class JoinerScoring:
     def __init__(self, spark: SparkSession, output: str, model_path: str):
         self.output = output
         self.model = AttritionModel.load(spark, model_path)
-        self.predictions = Table(spark, f"{output}/predictions")
+        self.predictions = CompactingTable(spark, f"{output}/predictions")
 
     def start(self, joiners: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, scoring a stream of joiners."""
@@ -32,4 +32,4 @@ class JoinerScoring:
             scored = self.model.score(joiners).select(
                 "employee_id", "department", "engagement_score", "probability", level
             )
-            self.predictions.append(scored, label)
+            self.predictions.add(scored, label)

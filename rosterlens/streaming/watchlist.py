@@ -65,7 +65,7 @@ class RiskWatchlist:
         listed = self.watchlist.read().select(*_CANDIDATE)
         vacated = checkpointed(only_ids(listed, changed).select("department").distinct())
         if not vacated.isEmpty():
-            colleagues = only_groups(self._scores.read(), vacated, "department")
+            colleagues = self._scores.read(lambda rows: only_groups(rows, vacated, "department"))
             intact = listed.join(vacated, "department", "left_anti")
             listed = intact.unionByName(without_ids(colleagues, changed).select(*_CANDIDATE))
         return listed.unionByName(changed.select(*_CANDIDATE))

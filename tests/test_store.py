@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -5,10 +6,17 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlens.operators import lookup
 from rosterlens.session import checkpointed, literal_rows, new_work_folder, shared_folder
 from rosterlens.sources import files, store
 from rosterlens.sources.employee_table import EmployeeTable
-from rosterlens.sources.store import CountsTable, KeyedTable, NothingStoredError, Table
+from rosterlens.sources.store import (
+    CompactingTable,
+    CountsTable,
+    KeyedTable,
+    NothingStoredError,
+    Table,
+)
 from tests.builders import employee, frame, update
 
 
@@ -28,7 +36,7 @@ def test_replacing_shows_only_new_rows_and_disturbs_no_reader(spark, tmp_path):
     table.replace(pairs(spark))
     assert content(table.read()) == []
     assert content(opened_earlier) == [("a", 1), ("b", 2)]
-    assert [Path(folder).name for folder in table.superseded()] == ["v000001", "v000002"]
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["v000001", "v000002"]
 
 
 def test_a_failed_write_is_never_visible(spark, tmp_path):
@@ -56,17 +64,17 @@ def test_numbering_goes_on_after_thousands_of_earlier_writes(spark, tmp_path):
         (folder / f"v{number:06d}").mkdir(parents=True)
     table = Table(spark, folder)
     table.replace(pairs(spark, a=1))
-    assert table.current().folder.endswith("v005001") and len(table.superseded()) == 5000
+    assert table.current().data.endswith("v005001/data")
 
 
 def test_upserts_and_counts_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MOST_PARTS", 2)
+    monkeypatch.setattr(store, "MERGE_FACTOR", 2.5)
     keyed = KeyedTable(spark, tmp_path / "keyed", ["key"])
     counts = CountsTable(spark, tmp_path / "counts", ["key"])
     for values in ({"a": 1, "z": 1}, {"a": 2}, {"b": 3}, {"a": 4, "c": 4}):
         keyed.upsert(pairs(spark, **values))
         counts.add(pairs(spark, **values))
-    assert len(keyed.versions()) == 2
+    assert len(keyed.parts()) == 2
     assert content(keyed.read()) == [("a", 4), ("b", 3), ("c", 4), ("z", 1)]
     assert content(keyed.latest()) == [("c", 4)]
     assert content(counts.read()) == [("a", 7), ("b", 3), ("c", 4), ("z", 1)]
@@ -80,28 +88,90 @@ def test_an_older_update_in_a_later_merge_undoes_nothing(spark, tmp_path):
     same_time_higher_id = [update(7, 3, 3, age=33)]
     for batch in (newer, older, same_time_higher_id, newer + older):
         table.merge(frame(spark, batch, "employee_updates"))
+        if batch is older:
+            table.fold()
     found = {row.employee_id: (row.age, row.last_update_id) for row in table.read().collect()}
     assert found == {1: (51, 1), 3: (33, 7), 4: (30, None), 5: (None, 3)}
     assert table.snapshot.read().where("employee_id = 2").first().full_name is None
 
 
-@pytest.mark.parametrize("streamed, commits", [(False, 0), (True, 0), (True, 1), (True, 2)])
-def test_a_stopped_merge_leaves_a_whole_table_and_can_be_rerun(spark, tmp_path, streamed, commits):
+@pytest.mark.parametrize("commits", [0, 1, 2])
+def test_a_stopped_merge_or_fold_leaves_a_whole_table_and_can_be_rerun(spark, tmp_path, commits):
     table = EmployeeTable(spark, tmp_path)
     table.start_from(frame(spark, [employee(1), employee(2)]))
-    if streamed:
-        earlier = frame(spark, [update(0, 1, -1, age=31)], "employee_updates")
-        table.changes.add(table.effective_changes(earlier))
+    table.merge(frame(spark, [update(0, 1, -1, age=31)], "employee_updates"))
     updates = frame(spark, [update(1, 1, 0, is_deleted=True), update(2, 3, 0)], "employee_updates")
     outcomes = [mock.DEFAULT] * commits + [OSError("stopped")]
     commit = mock.Mock(wraps=files.write_json_atomically, side_effect=outcomes)
     with mock.patch.object(files, "write_json_atomically", commit), pytest.raises(OSError):
         table.merge(updates)
+        table.fold()
     assert {row.employee_id for row in table.read().collect()} == ({2, 3} if commits else {1, 2})
     table.merge(updates)
+    table.fold()
     assert sorted(row.employee_id for row in table.read().collect()) == [2, 3]
 
 
+def test_many_small_additions_never_rewrite_a_large_part(spark, tmp_path):
+    ledger = CompactingTable(spark, tmp_path, ordered_by="id")
+    ledger.add(spark.range(100_000))
+    for batch in range(20):
+        ledger.add(spark.range(-10 * batch - 10, -10 * batch, numPartitions=1))
+    assert ledger.parts()[0].number == 1 and len(ledger.parts()) < 12
+    assert ledger.read().distinct().count() == ledger.read().count() == 100_200
+
+
+def test_opening_a_store_reads_one_commit_and_lists_it_once(spark, tmp_path):
+    for value in range(3):
+        Table(spark, tmp_path).append(pairs(spark, a=value))
+    with (
+        mock.patch.object(files, "read_json", wraps=files.read_json) as reads,
+        mock.patch.object(files, "matching_names", wraps=files.matching_names) as listings,
+    ):
+        table = Table(spark, tmp_path)
+        assert (table.read().count(), reads.call_count) == (3, 1)
+        table.append(pairs(spark, a=3))
+        assert (table.read().count(), listings.call_count) == (4, 1)
+
+
+def test_a_few_records_are_fetched_without_shuffling_the_table(
+    spark, tmp_path, capsys, configure, monkeypatch
+):
+    table = EmployeeTable(spark, tmp_path)
+    table.start_from(frame(spark, map(employee, range(200))))
+    table.merge(frame(spark, [update(n, n, 0, age=n) for n in range(100)], "employee_updates"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 1000)
+    records = table.records_for(frame(spark, map(employee, (7, 150, 999))))
+    assert sorted(records.select("employee_id", "age").collect()) == [(7, 7), (150, 30)]
+    records.explain("formatted")
+    plan = capsys.readouterr().out
+    steps = re.findall(r"^\(\d+\) (\w*Exchange|\w*Join)", plan, re.MULTILINE)
+    assert steps == ["BroadcastExchange", "BroadcastHashJoin"] * 2 + ["Exchange"]
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(employee_id,7\)", plan)) == 2
+
+
+def test_id_ranges_hold_every_id_and_leave_out_the_gaps(spark):
+    ids = [-(2**63), *range(0, 5000, 50), *range(10**17, 10**17 + 9), 2**63 - 1]
+    known = literal_rows(spark, zip(ids), "employee_id bigint")
+    others = literal_rows(spark, zip([-9, 10**9, 10**18]), "employee_id bigint")
+    found = known.union(others).where(lookup.in_ranges_of(known)).collect()
+    assert sorted(row.employee_id for row in found) == ids
+    assert known.where(lookup.in_ranges_of(known.limit(0))).isEmpty()
+
+
+def test_only_what_this_run_wrote_is_ever_removed(spark, tmp_path, monkeypatch):
+    Table(spark, tmp_path).replace(pairs(spark, a=1))
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    table = Table(spark, tmp_path)
+    for value in (2, 3):
+        table.replace(pairs(spark, a=value))
+    assert table.remove_superseded() == [f"{tmp_path}/v000001/data"]
+    assert [data.parent.name for data in sorted(tmp_path.glob("*/data"))] == ["v000001", "v000003"]
+    with pytest.raises(PermissionError):
+        files.remove_own(spark, str(tmp_path))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     checkpointed(spark.range(3))
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()

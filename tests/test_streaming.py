@@ -21,7 +21,7 @@ from tests.comparison import assert_matches_sql
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Delivers a table in three batches. In the second, every store's commit fails once."""
-    monkeypatch.setattr(store, "MOST_PARTS", 2)
+    monkeypatch.setattr(store, "MERGE_FACTOR", 1.5)
     commit, failed = files.write_json_atomically, set()
 
     def unreliable_commit(session, path, content):
