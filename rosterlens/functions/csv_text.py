@@ -43,14 +43,10 @@ def has_unpaired_quote(line: Column) -> Column:
     return F.regexp_count(line, F.lit('"')) % 2 == 1
 
 
-def could_begin_record(line: Column) -> Column:
-    """Whether the line reads as the start of a record that breaks off inside a quoted field."""
-    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
-
-
-def could_end_record(line: Column) -> Column:
-    """Whether the line reads as the rest of a quoted field followed by the rest of its record."""
-    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+def separator_count(record: Column) -> Column:
+    """How many commas stand between the record's fields; null if the quoting is malformed."""
+    fields = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(is_written_as(record, _RECORD), fields - 1)
 
 
 def plain_decimal(number: Column) -> Column:

@@ -28,15 +28,17 @@ PREDICTION_TITLES = {name: EMPLOYEE_TITLES[name] for name in _PERSON} | {
 }
 
 
-def export_employees(spark: SparkSession, source: EmployeeSource, path: str) -> str:
-    """Replace the employee export at ``path``; returns the folder of the new CSV files."""
-    return publish_csv(on_all_cores(load_employees(spark, source)), path, EMPLOYEE_TITLES)
+def export_employees(
+    spark: SparkSession, source: EmployeeSource, path: str, in_place: bool = False
+) -> str:
+    """Replace the employee export at ``path``, as ``publish_csv`` does; returns its folder."""
+    return publish_csv(on_all_cores(load_employees(spark, source)), path, EMPLOYEE_TITLES, in_place)
 
 
-def export_predictions(scored: DataFrame, path: str) -> str:
-    """Replace the predictions export at ``path``; returns the folder of the new CSV files."""
+def export_predictions(scored: DataFrame, path: str, in_place: bool = False) -> str:
+    """Replace the predictions export at ``path``, as ``publish_csv`` does; returns its folder."""
     predictions = with_verdicts(scored).withColumnRenamed("probability", "attrition_probability")
-    return publish_csv(predictions, path, PREDICTION_TITLES)
+    return publish_csv(predictions, path, PREDICTION_TITLES, in_place)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

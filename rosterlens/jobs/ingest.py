@@ -23,11 +23,11 @@ from rosterlens.schema import (
 from rosterlens.session import checkpointed, on_all_cores, side_by_side
 from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.store import Table
-from rosterlens.sources.tables import is_csv
+from rosterlens.sources.tables import format_and_path
 
 log = logging.getLogger(__name__)
 
-LOADED_COLUMNS = (*EMPLOYEE_COLUMNS, "line_id")
+LOADED_COLUMNS = (*EMPLOYEE_COLUMNS, "line_id", "file_name", "line_no")
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line_no", "reason", "bad_column", "line_text")
 
 _HEADER_START = EMPLOYEE_TITLES["employee_id"] + ","
@@ -51,10 +51,11 @@ def load_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     """Raw lines from a DataFrame, from CSV files or their folder, or from a Parquet table."""
     if isinstance(source, DataFrame):
         lines = source
-    elif is_csv(spark, source):
-        lines = read_csv_records(spark, source, len(EMPLOYEE_COLUMNS))
     else:
-        lines = spark.read.parquet(source)
+        file_format, path = format_and_path(spark, str(source))
+        if file_format == "csv":
+            return read_csv_records(spark, path, len(EMPLOYEE_COLUMNS))
+        lines = spark.read.parquet(path)
     require_columns(lines, EMPLOYEE_LINES.names, "loading CSV lines")
     return lines
 
@@ -92,7 +93,7 @@ def is_accepted() -> Column:
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
-    """The typed records of the lines that are to be loaded."""
+    """The typed records of the lines that are to be loaded, with where they came from."""
     return checked.where(is_accepted()).select(*LOADED_COLUMNS)
 
 

@@ -22,6 +22,7 @@ from rosterlens.jobs.performance import performance_store, publish_performance
 from rosterlens.session import concurrently, literal_rows
 from rosterlens.sources import files
 from rosterlens.sources.store import Table
+from rosterlens.sources.tables import format_and_path
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +57,8 @@ class MonthlyRun:
     def run_id(self) -> str:
         """Stays the same until the periods or the name, size or time of an input file change."""
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        delivery = files.listing(self.spark, self.source).agg(digest).first()[0]
+        _, path = format_and_path(self.spark, self.source)
+        delivery = files.listing(self.spark, path).agg(digest).first()[0]
         identity = (delivery, self.first_period, self.last_period, self.performance_period)
         return hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
 

@@ -31,21 +31,6 @@ def sum_before(value: Column | str, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_sum_before(
-    rows: DataFrame, order: Sequence[Column | str], value: str, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over all earlier rows, along an ``order`` that has no ties."""
-    sliced = checkpointed(in_slices(rows, *order))
-    one_row_per_slice = (
-        sliced.groupBy(SLICE)
-        .agg(F.sum(value).alias(value))
-        .select(SLICE, sum_before(value, Window.orderBy(SLICE)).alias(name))
-    )
-    within_slice = sum_before(value, Window.partitionBy(SLICE).orderBy(*order))
-    offset = sliced.join(F.broadcast(one_row_per_slice), SLICE)
-    return offset.withColumn(name, F.col(name) + within_slice).drop(SLICE)
-
-
 def with_sums_before(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **values: str
 ) -> DataFrame:

@@ -1,9 +1,18 @@
 """Queries that load, merge and export employee data, and return what was stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlens.analytics.risk_lists import with_scores
+from rosterlens.analytics.updates import apply_updates
 from rosterlens.jobs.directory import refresh_directory
-from rosterlens.jobs.exports import export_employees, export_predictions, read_predictions
+from rosterlens.jobs.exports import (
+    PREDICTION_TITLES,
+    PREDICTIONS,
+    export_employees,
+    export_predictions,
+    read_predictions,
+)
 from rosterlens.jobs.ingest import ingest_employees, quarantine_rejects
 from rosterlens.plans import sql_parts as sql
 from rosterlens.plans.risk import read_scored
@@ -15,8 +24,8 @@ from rosterlens.schema import (
     NUMERIC_FEATURES,
     TEXT_COLUMNS,
 )
-from rosterlens.session import new_work_folder
-from rosterlens.sources.csv_tables import read_employee_csv
+from rosterlens.session import concurrently, new_work_folder, side_by_side
+from rosterlens.sources.csv_tables import read_csv, read_employee_csv
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import read_table
@@ -71,7 +80,7 @@ def employee_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "ingest")
     lines = read_table(spark, data_dir, "employee_lines")
     ingest_employees(spark, lines, f"{folder}/employees", f"{folder}/quarantine")
-    return Table(spark, f"{folder}/employees").read()
+    return Table(spark, f"{folder}/employees").read().drop("file_name", "line_no")
 
 
 EMPLOYEE_CSV_INGEST_SQL = f"""
@@ -138,3 +147,41 @@ SELECT employee_id,
     coalesce(attrition = predicted_attrition, false) AS correct
 FROM ({sql.SCORED})
 """
+
+
+_REPUBLISHED = ("employee_id", "full_name", "department", "job_role", "attrition")
+
+
+def exports_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two fixed folders hold once exports of the corrected table have replaced the first."""
+    folder = new_work_folder(spark, "exports")
+    employees = read_table(spark, data_dir, "employees")
+    scores = read_table(spark, data_dir, "outside_scores")
+
+    def publish(people: DataFrame) -> None:
+        scored = with_scores(people, scores)
+        side_by_side(
+            spark,
+            lambda: export_employees(spark, people, f"{folder}/employees", in_place=True),
+            lambda: export_predictions(scored, f"{folder}/predictions", in_place=True),
+        )
+
+    def read(name: str) -> DataFrame:
+        rows = read_csv(spark, f"{folder}/{name}/*", PREDICTIONS, PREDICTION_TITLES)
+        return rows.withColumn("export_name", F.lit(name))
+
+    publish(employees)
+    publish(apply_updates(employees, read_table(spark, data_dir, "employee_updates")))
+    people, predictions = concurrently(spark, read, ["employees", "predictions"])
+    shown = predictions.select("export_name", *_REPUBLISHED, "attrition_probability", "correct")
+    return shown.unionByName(people.select("export_name", *_REPUBLISHED), allowMissingColumns=True)
+
+
+EXPORTS_REPUBLISH_SQL = f"""
+WITH people AS (SELECT {", ".join(map(_exported_sql, _REPUBLISHED))} FROM ({sql.CORRECTED}))
+SELECT 'predictions' AS export_name, people.*, probability AS attrition_probability,
+    coalesce(attrition = CASE WHEN probability > 5e-1 THEN 'Yes' ELSE 'No' END, false) AS correct
+FROM people JOIN outside_scores USING (employee_id)
+WHERE isfinite(probability) AND probability BETWEEN 0 AND 1
+UNION ALL SELECT 'employees', *, NULL, NULL FROM people
+"""

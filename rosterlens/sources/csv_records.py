@@ -4,108 +4,139 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.csv_text import (
-    could_begin_record,
-    could_end_record,
     has_unpaired_quote,
     is_written_as,
     record_pattern,
+    separator_count,
 )
 from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
-from rosterlens.operators.ordered import numbered, sum_before, with_sum_before
+from rosterlens.operators.ordered import numbered, sum_before, with_sums_before
 from rosterlens.session import checkpointed
 
-# A quote that stays open for more lines than this is a fault, not a very long field.
-MOST_LINES_PER_RECORD = 10_000
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def read_csv_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """One row per record: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
 
     Files are read in blocks, so a huge one is no slower than many small ones. ``line_id`` follows
-    the file names and then ``line_no``, the line on which the record starts. Lines are joined only
-    where together they form a well-formed record of ``width`` fields; a line that was cut off
-    inside quotes therefore stays a single bad line and does not swallow the rest of its file.
+    the file names and then ``line_no``, the line on which the record starts. Each line may end in
+    LF or CRLF. Lines are joined, however many, only where together they form a well-formed record
+    of ``width`` fields; a line that was cut off inside quotes therefore stays a single bad line and
+    does not swallow the rest of its file.
     """
     lines = _numbered_lines(spark, path, width)
-    regular, irregular = lines.where("is_whole"), checkpointed(lines.where(~F.col("is_whole")))
-    members = checkpointed(_lines_of_open_quotes(irregular))
-    # Only irregular lines are shuffled, with the rare quoted ones that merely look like records.
-    lookalikes = checkpointed(members.join(irregular, "line_id", "left_anti"))
-    pieces = checkpointed(irregular.unionByName(only_ids(regular, lookalikes, "line_id")))
-    records = checkpointed(_joined(pieces.join(members, "line_id"), width))
-    used = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
-    return (
-        without_ids(regular, lookalikes, "line_id")
-        .unionByName(pieces.join(used, "line_id", "left_anti"))
-        .drop("is_whole")
-        .unionByName(records.drop("last_id"))
-        .withColumn("line_text", _without_line_end(F.col("line_text")))
-    )
-
-
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
-def _is_whole(text: Column, width: int) -> Column:
-    return is_written_as(_without_line_end(text), record_pattern([None] * width))
+    has_open_quote = ~F.col("is_whole") & has_unpaired_quote(F.col("line_text"))
+    if not lines.where(has_open_quote).isEmpty():
+        lines = _with_runs_joined(lines, _record_runs(lines, width))
+    return lines.select("line_id", "file_name", "line_no", "line_text")
 
 
 def _numbered_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Number the lines where they were read: only one count per block is sorted and summed."""
-    file_name, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    is_whole = is_written_as(F.col("value"), record_pattern([None] * width) + r"\r?")
     lines = checkpointed(
         spark.read.text(path, lineSep="\n").select(
-            file_name.alias("file_name"),
-            start.alias("start"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("start"),
+            "_metadata.file_size",
             F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-            _is_whole(F.col("value"), width).alias("is_whole"),
+            "value",
+            is_whole.alias("is_whole"),
         )
     ).withColumn("block", F.concat_ws("@", "file_name", "start"))
-    blocks = lines.groupBy("block", "file_name", "start").agg(
-        F.count("*").alias("lines"), (1 - F.min("position")).alias("to_one")
+    placed = join_lookup(lines, checkpointed(_block_shifts(lines)), "block", "position")
+    text, position = F.col("value"), F.col("position")
+    has_crlf = text.endswith("\r") & ~position.eqNullSafe(F.col("unended_position"))
+    return placed.select(
+        (position + F.col("id_shift")).alias("line_id"),
+        "file_name",
+        (position + F.col("number_shift")).alias("line_no"),
+        F.when(has_crlf, F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        F.when(has_crlf, "\r\n").otherwise("\n").alias("line_end"),
+        "is_whole",
+    )
+
+
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """What turns a block's positions into ids and line numbers, and which line has no line feed."""
+    blocks = lines.groupBy("block", "file_name", "start", "file_size").agg(
+        F.count("*").alias("lines"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        (1 - F.min("position")).alias("to_one"),
+        F.max("position").alias("last_position"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("start")
-    shifts = with_sum_before(blocks, ["file_name", "start"], "lines", "earlier_lines").select(
+    blocks = with_sums_before(checkpointed(blocks), ["file_name", "start"], earlier_lines="lines")
+    file = Window.partitionBy("file_name")
+    unread_bytes = F.col("file_size") - F.sum("bytes").over(file)
+    ends_file = F.col("start") == F.max("start").over(file)
+    is_unended = ends_file & unread_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
+    return blocks.select(
         "block",
         (F.col("to_one") + F.col("earlier_lines")).alias("id_shift"),
-        (F.col("to_one") + sum_before("lines", in_file)).alias("number_shift"),
-    )
-    return join_lookup(lines, checkpointed(shifts), "block", "position").select(
-        (F.col("position") + F.col("id_shift")).alias("line_id"),
-        "file_name",
-        (F.col("position") + F.col("number_shift")).alias("line_no"),
-        "line_text",
-        "is_whole",
+        (F.col("to_one") + sum_before("lines", file.orderBy("start"))).alias("number_shift"),
+        F.when(is_unended, F.col("last_position")).alias("unended_position"),
     )
 
 
-def _lines_of_open_quotes(lines: DataFrame) -> DataFrame:
-    """Every ``line_id`` from one unpaired quote to the next, with the ``first_id`` of its run."""
-    text, first_id, last_id = F.col("line_text"), F.col("first_id"), F.col("last_id")
-    unpaired = numbered(lines.where(has_unpaired_quote(text)), ["line_id"], "turn")
-    beginnings = unpaired.where(could_begin_record(text)).select(
-        "file_name", "turn", F.col("line_id").alias("first_id")
+def _record_runs(lines: DataFrame, width: int) -> DataFrame:
+    """The ``first_id`` and ``last_id`` of every record that spans several lines.
+
+    Such a record runs from one line with an unpaired quote to the next. It is recognised from
+    counts alone: each line with a quote tells how many separators it holds if it begins inside a
+    quoted field, or too many if it cannot be read so. No text is gathered for any other run.
+    """
+    text, quote, unpaired = F.col("line_text"), F.lit('"'), F.col("unpaired")
+    as_continuation = F.concat(quote, text, F.when(unpaired, "").otherwise(quote))
+    quoted = lines.where(text.contains('"')).withColumn("unpaired", has_unpaired_quote(text))
+    counts = quoted.select(
+        "line_id",
+        (F.col("line_id") - F.col("line_no")).alias("file"),
+        unpaired.cast("int"),
+        F.when(unpaired, separator_count(F.concat(text, quote))).alias("opening"),
+        F.coalesce(separator_count(as_continuation), F.lit(width)).alias("inner"),
     )
-    ends = unpaired.where(could_end_record(text)).select(
-        "file_name", (F.col("turn") - 1).alias("turn"), F.col("line_id").alias("last_id")
+    summed = with_sums_before(checkpointed(counts), ["line_id"], turn="unpaired", earlier="inner")
+    ends = checkpointed(summed.where(unpaired == 1))
+    through = F.col("earlier") + F.col("inner")
+    firsts = ends.select(
+        "file",
+        (F.col("turn") + 1).alias("turn"),
+        (through + width - 1 - F.col("opening")).alias("separators"),
+        F.col("line_id").alias("first_id"),
     )
-    return (
-        beginnings.join(ends, ["file_name", "turn"])
-        .where(last_id - first_id < MOST_LINES_PER_RECORD)
-        .select(first_id, F.explode(F.sequence(first_id, last_id)).alias("line_id"))
+    lasts = ends.select(
+        "file", "turn", through.alias("separators"), F.col("line_id").alias("last_id")
     )
+    return _read_from_the_top(checkpointed(firsts.join(lasts, ["file", "turn", "separators"])))
 
 
-def _joined(members: DataFrame, width: int) -> DataFrame:
-    """The runs of lines that make a whole record. A line that ends one cannot also begin one."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    runs = members.groupBy("first_id", "file_name").agg(
-        F.max("line_id").alias("last_id"),
-        F.min("line_no").alias("line_no"),
-        F.array_join(in_order, "\n").alias("line_text"),
+def _read_from_the_top(runs: DataFrame) -> DataFrame:
+    """A line that ends one record cannot begin the next, so of chained runs every second counts."""
+    if runs.join(runs.select((F.col("turn") + 1).alias("turn")), "turn").isEmpty():
+        return runs
+    chains = numbered(runs, ["turn"], "number").withColumn("chain", F.expr("turn - number"))
+    heads = chains.groupBy("chain").agg(F.min("turn").alias("first_turn"))
+    return chains.join(heads, "chain").where((F.col("turn") - F.col("first_turn")) % 2 == 0)
+
+
+def _with_runs_joined(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    every_line = F.explode(F.sequence("first_id", "last_id")).alias("line_id")
+    members = checkpointed(runs.select("first_id", "last_id", every_line))
+    regular, irregular = lines.where("is_whole"), lines.where(~F.col("is_whole"))
+    # Only irregular lines are shuffled, with the rare quoted ones that merely look like records.
+    lookalikes = checkpointed(members.join(irregular, "line_id", "left_anti"))
+    pieces = irregular.unionByName(only_ids(regular, lookalikes, "line_id"))
+
+    line_end = F.when(F.col("line_id") < F.col("last_id"), F.col("line_end")).otherwise("")
+    piece = F.struct("line_id", F.concat("line_text", line_end).alias("text"))
+    records = (
+        pieces.join(members, "line_id", "left")
+        .groupBy(F.coalesce("first_id", "line_id").alias("line_id"), "file_name")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("line_text"),
+        )
     )
-    whole = runs.where(_is_whole(F.col("line_text"), width))
-    records = whole.join(whole.select(F.col("last_id").alias("first_id")), "first_id", "left_anti")
-    return records.withColumnRenamed("first_id", "line_id")
+    untouched = without_ids(regular, lookalikes, "line_id").select(records.columns)
+    return untouched.unionByName(checkpointed(records))

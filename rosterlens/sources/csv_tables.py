@@ -1,43 +1,50 @@
 """Whole tables as CSV with a header and RFC 4180 quoting, written and read without loss."""
 
+import csv
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from rosterlens.functions.arithmetic import finite
 from rosterlens.functions.csv_text import plain_decimal, split_fields
 from rosterlens.schema import DOUBLE, EMPLOYEE_TITLES, EMPLOYEES, TEXT
-from rosterlens.session import estimated_bytes
 from rosterlens.sources import files
 from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.store import Store
 
-# Spark's reader cannot divide a file whose fields may hold line breaks. Larger files than this are
-# cut into records by ``read_csv_records`` instead.
-LARGEST_FILE_PER_TASK = 1024**3
+# A file of one line, beside the versions of an export: the relative path of the current one.
+POINTER_FILE = "_CURRENT"
 
-_QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EDITION_PREFIX = "export-"
 
-# Left to detect CRLF line ends, Spark would also rewrite those inside quoted fields.
-_WHOLE_FILES = {**_QUOTING, "header": True, "encoding": "UTF-8", "multiLine": True, "lineSep": "\n"}
 
+class EarlierExportError(FileExistsError):
+    """A fixed folder holds the export of an earlier run, which the library will not delete."""
 
-def publish_csv(rows: DataFrame, path: str, titles: Mapping[str, str]) -> str:
-    """Replace the export stored at ``path``, and return the folder that holds the new files.
 
-    ``titles`` maps the columns to write, in order, to their headers, which every file repeats.
-    Null, empty text, NaN and infinities all become empty fields.
-    """
+def publish_csv(
+    rows: DataFrame, path: str, titles: Mapping[str, str], in_place: bool = False
+) -> str:
+    """Replace the export at ``path``, and return the folder that holds the new files.
 
-    def as_field(name: str) -> Column:
-        is_double = rows.schema[name].dataType == DOUBLE
-        return (plain_decimal(finite(name)) if is_double else F.col(name)).alias(titles[name])
+    ``titles`` maps the columns to write, in order, to their headers, which every file repeats.
+    Null, empty text, NaN and infinities all become empty fields. If writing fails, the earlier
+    export stays as it was.
 
-    with Store(rows.sparkSession, path).publish() as folder:
-        fields = rows.select(*map(as_field, titles))
-        fields.write.options(**_WHOLE_FILES).csv(folder, emptyValue="")
+    Exports are kept as versions, and ``POINTER_FILE`` names the current one. ``in_place`` serves
+    readers that simply take every CSV file beneath ``path``: the replaced files are removed. The
+    library removes only what the same run wrote, so it refuses to replace an earlier run's files.
+    """
+    if in_place:
+        return _publish_in_place(rows, str(path).rstrip("/"), titles)
+    store = Store(rows.sparkSession, path)
+    with store.publish() as folder:
+        _write(rows, folder, titles)
+    relative = folder.removeprefix(f"{store.path}/")
+    files.write_text(store.spark, f"{store.path}/{POINTER_FILE}", f"{relative}\n", update=True)
     return folder
 
 
@@ -46,20 +53,25 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with declared types, matching columns by their title or their own name.
 
-    Empty fields are null, and a value of the wrong type fails the read.
+    Empty fields are null. A file with another header, a malformed record, and a value of the wrong
+    type in a column that is used all fail the read, naming the file and the line.
     """
-    untyped = spark.read.csv(path, **_WHOLE_FILES)
-    names = {title: name for name, title in titles.items()}
-    columns = [names.get(title.rstrip(), title.rstrip()) for title in untyped.columns]
-    declared = StructType(
-        [schema[name] if name in schema.names else StructField(name, TEXT) for name in columns]
+    header = _header(spark, path) or list(titles.values())
+    text, fields = F.col("line_text"), F.col("fields")
+    is_data = (
+        F.when(F.col("line_no") > 1, text != "")
+        .when(split_fields(text) == F.lit(header), False)
+        .otherwise(_failure("another header"))
     )
-    has_large_file = (
-        estimated_bytes(untyped) > LARGEST_FILE_PER_TASK
-        and not files.listing(spark, path).where(F.col("length") > LARGEST_FILE_PER_TASK).isEmpty()
+    records = read_csv_records(spark, path, len(header)).where(is_data)
+    is_record = F.size(fields) == len(header)
+    split = records.withColumn("fields", split_fields(text)).withColumn(
+        "fields", F.when(is_record, fields).otherwise(_failure("a malformed record"))
     )
-    read = _read_in_blocks if has_large_file else _read_whole_files
-    return read(spark, path, untyped.columns, declared)
+    names = {title: name for name, title in titles.items()}
+    kinds = {field.name: field.dataType for field in schema}
+    columns = enumerate(names.get(title, title) for title in header)
+    return split.select(*(_typed(at, name, kinds.get(name, TEXT)) for at, name in columns))
 
 
 def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,30 +79,52 @@ def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, EMPLOYEES, EMPLOYEE_TITLES)
 
 
-def _read_whole_files(
-    spark: SparkSession, path: str, header: list[str], schema: StructType
-) -> DataFrame:
-    types = [field.dataType for field in schema]
-    has_crlf = any(title.endswith("\r") for title in header)
-    as_written = map(StructField, header, [*types[:-1], TEXT] if has_crlf else types)
-    reader = spark.read.schema(StructType(list(as_written))).options(**_WHOLE_FILES)
-    rows = reader.csv(path, mode="FAILFAST", enforceSchema=False).toDF(*schema.names)
-    if not has_crlf:
-        return rows
-    last = F.nullif(F.regexp_replace(rows[-1], r"\r\z", ""), F.lit(""))
-    return rows.withColumn(schema.names[-1], last.cast(types[-1]))
-
-
-def _read_in_blocks(
-    spark: SparkSession, path: str, header: list[str], schema: StructType
-) -> DataFrame:
-    text = F.col("line_text")
-    is_other_header = split_fields(text) != F.lit([title.removesuffix("\r") for title in header])
-    is_data = (
-        F.when(F.col("line_no") > 1, text != "")
-        .when(is_other_header, F.raise_error(F.concat("file_name", F.lit(" has another header"))))
-        .otherwise(False)
+def _write(rows: DataFrame, folder: str, titles: Mapping[str, str]) -> None:
+    def as_field(name: str) -> Column:
+        is_double = rows.schema[name].dataType == DOUBLE
+        return (plain_decimal(finite(name)) if is_double else F.col(name)).alias(titles[name])
+
+    rows.select(*map(as_field, titles)).write.csv(
+        folder,
+        header=True,
+        encoding="UTF-8",
+        lineSep="\n",
+        escape='"',
+        emptyValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
-    record = F.from_csv(text, schema.toDDL(), {**_QUOTING, "mode": "FAILFAST"})
-    records = read_csv_records(spark, path, len(header)).where(is_data)
-    return records.select(record.alias("record")).select("record.*")
+
+
+def _publish_in_place(rows: DataFrame, path: str, titles: Mapping[str, str]) -> str:
+    spark, name = rows.sparkSession, f"{_EDITION_PREFIX}{uuid.uuid4().hex}"
+    editions = files.matching_names(spark, path, _EDITION_PREFIX + "[0-9a-f]" * 32)
+    replaced = [f"{path}/{edition}" for edition in editions]
+    if foreign := [folder for folder in replaced if not files.is_own(folder)]:
+        raise EarlierExportError(f"first remove the earlier export in {', '.join(foreign)}")
+    # Written beside the folder and then moved in, so that readers never meet unfinished files.
+    staged, folder = f"{path}.{name}.pending", files.claim_new_folder(spark, path, name)
+    _write(rows, staged, titles)
+    files.put_in_place(spark, staged, folder)
+    for earlier in replaced:
+        files.remove_own(spark, earlier)
+    return folder
+
+
+def _header(spark: SparkSession, path: str) -> list[str] | None:
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.where(F.col("_metadata.file_block_start") == 0).select("value").first()
+    return first and next(csv.reader([first.value]))
+
+
+def _typed(position: int, name: str, kind: DataType) -> Column:
+    field = F.expr(f"nullif(fields[{position}], '')")
+    if kind == TEXT:
+        return field.alias(name)
+    refusal = F.when(field.isNotNull(), _failure(f"a bad value for {name}"))
+    return F.coalesce(field.try_cast(kind), refusal).alias(name)
+
+
+def _failure(fault: str) -> Column:
+    message = F.format_string("%s has %s in line %d", "file_name", F.lit(fault), "line_no")
+    return F.raise_error(message)

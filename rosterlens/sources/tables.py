@@ -43,22 +43,35 @@ def stream_parquet(
     return reader.schema(schema).parquet(path)
 
 
-def is_csv(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names CSV files, compressed or not, or a folder that holds some."""
-    return ".csv" in path.rsplit("/", 1)[-1] or files.has_match(spark, path, "*.csv*")
+def format_and_path(spark: SparkSession, location: str) -> tuple[str, str]:
+    """Whether a location is csv or parquet, and its path.
+
+    ``csv:PATH`` and ``parquet:PATH`` say so themselves. Any other path is CSV if it, or a file in
+    it, has ``.csv`` in its name, in either case and whether compressed or not.
+    """
+    prefix, _, path = location.partition(":")
+    if path and prefix in ("csv", "parquet"):
+        return prefix, path
+    is_named_so = ".csv" in location.rsplit("/", 1)[-1].lower()
+    is_csv = is_named_so or files.has_match(spark, location, "*.[cC][sS][vV]*")
+    return "csv" if is_csv else "parquet", location
 
 
 def load_employees(
-    spark: SparkSession, source: EmployeeSource, columns: Sequence[str] = EMPLOYEE_COLUMNS
+    spark: SparkSession,
+    source: EmployeeSource,
+    columns: Sequence[str] = EMPLOYEE_COLUMNS,
+    if_present: Sequence[str] = (),
 ) -> DataFrame:
     """The given employee columns with their declared types; fails at once if any is missing.
 
     ``source`` is a DataFrame, ``table:NAME`` for a catalog table, CSV with a header, Parquet, or a
-    table or export that this library has stored.
+    table or export that this library has stored. See ``format_and_path`` for naming the format.
     """
     rows = source if isinstance(source, DataFrame) else _open(spark, str(source))
     require_columns(rows, columns, "this job")
-    return _with_declared_types(rows.select(*dict.fromkeys(columns)), EMPLOYEES)
+    chosen = dict.fromkeys([*columns, *(name for name in if_present if name in rows.columns)])
+    return _with_declared_types(rows.select(*chosen), EMPLOYEES)
 
 
 def load_scores(spark: SparkSession, location: str) -> DataFrame:
@@ -74,15 +87,14 @@ def load_scores(spark: SparkSession, location: str) -> DataFrame:
 def _open(spark: SparkSession, location: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
-    store, merged = Table(spark, location), EmployeeTable(spark, location)
+    file_format, path = format_and_path(spark, location)
+    store, merged = Table(spark, path), EmployeeTable(spark, path)
     if store.exists():
         is_export = store.current().schema is None
         return read_employee_csv(spark, store.current().data) if is_export else store.read()
     if merged.snapshot.exists():
         return merged.read()
-    if is_csv(spark, location):
-        return read_employee_csv(spark, location)
-    return spark.read.parquet(location)
+    return read_employee_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
 
 
 def _with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -1,6 +1,8 @@
 """Comparing a DataFrame with the result of SQL run by DuckDB."""
 
 import math
+import re
+from collections.abc import Iterator
 from datetime import datetime
 from pathlib import Path
 
@@ -47,6 +49,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
         assert all(map(_is_close, row, other)), f"{row} != {other}"
 
 
+def slow_records(text: str, width: int) -> Iterator[tuple[int, str]]:
+    """The first line and the text of each CSV record, by reading from the top."""
+    field = r'(?:"(?:[^"]|"")*+"|(?:(?!\r\n)[^",\n])*)'
+    record = re.compile(rf"({field}(?:,{field}){{{width - 1}}}|[^\n]*?)(?:\r?\n|\Z)")
+    at, line_no = 0, 1
+    while at < len(text):
+        match = record.match(text, at)
+        yield line_no, match[1]
+        at, line_no = match.end(), line_no + match[0].count("\n")
+
+
 def _type_name(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"list of {kind.value_type}"

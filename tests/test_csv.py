@@ -1,6 +1,7 @@
 """CSV in and out. The damaged lines here are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -9,18 +10,17 @@ from rosterlens.jobs.exports import export_employees
 from rosterlens.jobs.ingest import IngestCounts, ingest_employees
 from rosterlens.plans.loading import EMPLOYEE_CSV_EXPORT_SQL, employee_csv_export
 from rosterlens.schema import MissingColumnsError
-from rosterlens.sources import csv_tables
 from rosterlens.sources.csv_records import read_csv_records
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import load_employees, read_table
 from tests.builders import HEADER, ODD_TEXTS, csv_line, employee, frame, numbered_lines, update
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, slow_records
 
 
-@pytest.fixture(params=[csv_tables.LARGEST_FILE_PER_TASK, 0], ids=["whole files", "in blocks"])
-def either_reader(request, monkeypatch):
-    monkeypatch.setattr(csv_tables, "LARGEST_FILE_PER_TASK", request.param)
+@pytest.fixture(params=["128m", "2k"], ids=["whole files", "in blocks"])
+def any_block_size(request, configure):
+    configure("spark.sql.files.maxPartitionBytes", request.param)
 
 
 def ingest(spark, source, folder):
@@ -43,8 +43,8 @@ def test_every_line_is_skipped_invalid_superseded_or_loaded(spark, tmp_path):
     lines = frame(spark, numbered_lines(texts), "employee_lines")
     counts, table, quarantine = ingest(spark, lines, tmp_path)
     assert counts == IngestCounts(skipped=3, invalid=4, superseded=1, loaded=1)
-    loaded = employee(1, age=21, full_name='Ola "O", Jr', line_id=4)
-    assert [row.asDict() for row in table.collect()] == [loaded]
+    loaded = employee(1, age=21, full_name='Ola "O", Jr', line_id=4, line_no=4)
+    assert [row.asDict() for row in table.collect()] == [loaded | {"file_name": "staff.csv"}]
     assert {row.line_no: (row.reason, row.bad_column) for row in quarantine.collect()} == {
         2: ("superseded", None),
         5: ("bad_number", "base_pay"),
@@ -81,7 +81,7 @@ def test_an_export_can_be_ingested_again(spark, awkward_dir, tmp_path, nothing_f
     files = export_employees(spark, employees, f"{tmp_path}/export")
     counts, table, _ = ingest(spark, files, tmp_path)
     assert (counts.invalid, counts.loaded) == (0, employees.count())
-    assert_same_rows(table.drop("line_id"), load_employees(spark, files))
+    assert_same_rows(table.select(employees.columns), load_employees(spark, files))
 
 
 def test_an_export_replaces_the_earlier_one_and_has_a_header_in_each_file(spark, staff, tmp_path):
@@ -91,19 +91,19 @@ def test_an_export_replaces_the_earlier_one_and_has_a_header_in_each_file(spark,
     assert_same_rows(load_employees(spark, tmp_path, ["employee_id"]), staff.select("employee_id"))
 
 
-def test_an_export_reads_back_without_loss(spark, awkward_dir, either_reader):
+def test_an_export_reads_back_without_loss(spark, awkward_dir, any_block_size):
     exported = employee_csv_export(spark, awkward_dir)
     assert_matches_sql(exported, awkward_dir, EMPLOYEE_CSV_EXPORT_SQL)
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path, either_reader):
+def test_files_with_different_headers_are_refused(spark, tmp_path, any_block_size):
     (tmp_path / "a.csv").write_text("EmployeeID,Age\n7,41\n")
     (tmp_path / "b.csv").write_text("Age,EmployeeID\n42,8\n")
     with pytest.raises(Exception, match="[ab].csv"):
         load_employees(spark, tmp_path, ["age"]).collect()
 
 
-def test_csv_columns_are_matched_by_header(spark, tmp_path, either_reader):
+def test_csv_columns_are_matched_by_header(spark, tmp_path, any_block_size):
     path = tmp_path / "staff.csv"
     header = b"Age,Shoe,employee_id,FullName\r\n"
     path.write_bytes(header + b'41,9,7,"Two\r\nLines"\r\n,,8,\r\n,,9,Al\r\n')
@@ -117,10 +117,46 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path, either_reader):
         load_employees(spark, path, ["age", "gender", "department"])
 
 
-def test_a_bad_value_in_trusted_csv_fails_the_read(spark, tmp_path, either_reader):
+def test_a_bad_value_in_trusted_csv_fails_the_read(spark, tmp_path, any_block_size):
     (tmp_path / "staff.csv").write_text("EmployeeID,Age\n7,forty\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
-        load_employees(spark, tmp_path, ["age"]).collect()
+    people = load_employees(spark, tmp_path, ["employee_id", "age"])
+    assert people.select("employee_id").collect() == [(7,)]
+    with pytest.raises(Exception, match="staff.csv has a bad value for age in line 2"):
+        people.collect()
+
+
+def test_line_ends_and_the_case_of_names_may_differ_between_files(spark, tmp_path):
+    (tmp_path / "A.CSV").write_bytes(b"EmployeeID,Age\n7,41\n8,42\r\n")
+    (tmp_path / "B.Csv").write_bytes(b"EmployeeID,Age\r\n9,43\r\n")
+    assert sorted(load_employees(spark, tmp_path, ["age"]).collect()) == [(41,), (42,), (43,)]
+
+
+def test_the_format_may_be_named(spark, tmp_path):
+    (tmp_path / "staff.txt").write_text("EmployeeID,Age\n7,41\n8\n")
+    with pytest.raises(Exception, match="a malformed record in line 3"):
+        load_employees(spark, f"csv:{tmp_path}", ["age"]).collect()
+
+
+def test_a_record_of_20_000_lines_survives_export_and_both_ways_back(spark, tmp_path, configure):
+    notes = "note\n" * 10_000 + csv_line(employee(777)) + "\r\nmore" * 10_000
+    people = frame(spark, [employee(1, full_name=notes), employee(2)]).coalesce(1)
+    files = export_employees(spark, people, f"{tmp_path}/export")
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    assert_same_rows(load_employees(spark, files), people)
+    counts, table, _ = ingest(spark, files, tmp_path)
+    assert counts == IngestCounts(skipped=1, invalid=0, superseded=0, loaded=2)
+    assert_same_rows(table.select(people.columns), people)
+
+
+def test_random_quoting_is_cut_as_by_reading_from_the_top(spark, tmp_path, nothing_fits_in_memory):
+    dice, pieces = random.Random(5), ['"', '"', ",", ",", "a", "\n", "\n", "\r\n", "\r", ',"\n']
+    texts = ["".join(dice.choices(pieces, k=400)) for _ in range(12)] + [',"\n' * 9, "a,b\r", ""]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02d}.csv").write_bytes(text.encode())
+    found = read_csv_records(spark, str(tmp_path), width=2).orderBy("line_id").collect()
+    assert [(int(Path(row.file_name).stem), row.line_no, row.line_text) for row in found] == [
+        (number, *record) for number, text in enumerate(texts) for record in slow_records(text, 2)
+    ]
 
 
 def test_employees_load_from_the_catalog_and_from_a_merged_table(spark, tmp_path):

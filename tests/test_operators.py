@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterlens.operators import selection
 from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
 from rosterlens.operators.neighbours import nearest_neighbours
-from rosterlens.operators.ordered import numbered, with_sum_before
+from rosterlens.operators.ordered import numbered, with_sums_before
 from rosterlens.operators.ranking import top_per_group
 from rosterlens.operators.selection import HASHES, Distributions
 from rosterlens.session import literal_rows
@@ -69,11 +69,17 @@ def test_numbering_has_no_gaps_across_slices(skewed):
 
 
 def test_running_totals_carry_over_from_slice_to_slice(skewed):
-    rows = with_sum_before(skewed, ["employee_id"], "score", "earlier").collect()
+    rows = with_sums_before(skewed, ["employee_id"], earlier="score").collect()
     expected = accumulate((number % 7 for number in range(8999)), initial=0)
     assert {row.employee_id: row.earlier for row in rows} == dict(enumerate(expected))
 
 
+def test_running_totals_start_anew_in_each_group(spark):
+    rows = spark.range(900).withColumns({"group": F.col("id") >= 800, "one": F.lit(1)})
+    summed = with_sums_before(rows, ["id"], within=["group"], earlier="one").collect()
+    assert {row.id: row.earlier for row in summed} == {n: n % 800 for n in range(900)}
+
+
 @pytest.mark.parametrize("parts", [16, selection.PARTS_PER_BUCKET])
 def test_medians_and_moments_are_exact(spark, monkeypatch, parts):
     monkeypatch.setattr(selection, "PARTS_PER_BUCKET", parts)
