@@ -43,6 +43,7 @@ _PERSON = {
     "performanceRating": "performance_rating",
 }
 _RISK_FIGURES = {"attritionProbability": "attrition_probability"}
+_LISTED = {"rank": "rank"} | _PERSON | _RISK_FIGURES
 _TIMELINE_FIGURES = {
     "attritionCount": "attrition_count",
     "attritionRate": "attrition_rate",
@@ -64,7 +65,7 @@ def attrition_document(employees: DataFrame, scored: DataFrame, as_of: str) -> D
     risk_lists = (
         top_risk_by_department(scored)
         .groupBy("department")
-        .agg(ordered_list("rank", entry(_PERSON | _RISK_FIGURES)).alias("topRiskEmployees"))
+        .agg(ordered_list("rank", entry(_LISTED)).alias("topRiskEmployees"))
     )
     spells = checkpointed(condensed(employees, "department"))
     parts = {
@@ -115,11 +116,8 @@ def publish_attrition_from_model(
 def risk_list_rows(documents: DataFrame) -> DataFrame:
     """The documents' risk lists, as one row per report date, department and rank."""
     lists = documents.select("reportDate", F.inline("topRiskEmployeesByDepartment"))
-    return lists.select("*", F.posexplode("topRiskEmployees").alias("position", "listed")).select(
-        F.col("reportDate").alias("report_date"),
-        "department",
-        (F.col("position") + 1).alias("rank"),
-        *entry_columns("listed", _PERSON | _RISK_FIGURES),
+    return lists.withColumn("listed", F.explode("topRiskEmployees")).select(
+        F.col("reportDate").alias("report_date"), "department", *entry_columns("listed", _LISTED)
     )
 
 
@@ -133,9 +131,9 @@ def attrition_rows(documents: DataFrame) -> DataFrame:
         return _item(figures["type"], figures["month"], figures, _TIMELINE_FIGURES)
 
     def risk_list(listing: Column) -> Column:
-        def person(figures: Column, index: Column) -> Column:
+        def person(figures: Column) -> Column:
             name, employee_id = listing["department"], figures["employeeId"]
-            return _item("risk", name, figures, _RISK_FIGURES, index + 1, employee_id)
+            return _item("risk", name, figures, _RISK_FIGURES, figures["rank"], employee_id)
 
         return F.transform(listing["topRiskEmployees"], person)
 

@@ -104,7 +104,7 @@ def test_attrition_documents_are_kept_by_report_date(spark, tmp_path):
     assert later.overallMetrics.totalEmployees == 2
     assert [month.type for month in later.attritionTimeline] == ["actual"] * 3 + ["predicted"] * 9
     assert later.topRiskEmployeesByDepartment == [
-        ("Sales", [(2, "Ansa Verlo", 30, "Clerk", 4, 3.5, 3.0, 12.34)])
+        ("Sales", [(1, 2, "Ansa Verlo", 30, "Clerk", 4, 3.5, 3.0, 12.34)])
     ]
 
 
