@@ -5,6 +5,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.learning import encoding, features
+from rosterlens.learning.drift import feature_drift
 from rosterlens.learning.encoding import CategoryCensus, FrequencyEncoder, OneHotEncoder
 from rosterlens.learning.preparation import FeaturePreparation
 from rosterlens.learning.scaling import NumericScaler
@@ -148,3 +149,39 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = FeaturePreparation.fit(read_table(spark, data_dir, "employees"))
     joiners = read_table(spark, data_dir, "new_joiners")
     return _saved_and_reloaded(spark, fitted).transform(joiners).select("employee_id", "features")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the new joiners differ from the employees in each feature."""
+    employees = read_table(spark, data_dir, "employees")
+    return feature_drift(employees, read_table(spark, data_dir, "new_joiners"))
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH cells AS (
+    SELECT *, true AS known FROM ({_numbers_sql("employees")})
+    UNION ALL BY NAME SELECT *, true AS known FROM ({_texts_sql("employees")})
+    UNION ALL BY NAME SELECT *, false AS known FROM ({_numbers_sql("new_joiners")})
+    UNION ALL BY NAME SELECT *, false AS known FROM ({_texts_sql("new_joiners")})
+), missing AS (
+    SELECT feature,
+        avg((x IS NULL AND category IS NULL)::INT) FILTER (known) AS employees_missing_share,
+        avg((x IS NULL AND category IS NULL)::INT) FILTER (NOT known) AS joiners_missing_share
+    FROM cells GROUP BY feature
+), counts AS (
+    SELECT feature, x, category, count(*) FILTER (known) AS e, count(*) FILTER (NOT known) AS j
+    FROM cells WHERE x IS NOT NULL OR category IS NOT NULL GROUP BY feature, x, category
+), shares AS (
+    SELECT feature, j, sum(e) OVER whole AS all_e, sum(j) OVER whole AS all_j,
+        sum(e) OVER up_to / all_e - sum(j) OVER up_to / all_j AS gap,
+        coalesce(x NOT BETWEEN min(x) FILTER (e > 0) OVER whole
+            AND max(x) FILTER (e > 0) OVER whole, e = 0) AS unseen
+    FROM counts
+    WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature, category ORDER BY x)
+), compared AS (
+    SELECT feature, sum(j * unseen::INT) / sum(j) AS unseen_share, max(abs(gap)) AS distance
+    FROM shares WHERE all_e > 0 AND all_j > 0 GROUP BY feature
+)
+SELECT * FROM (SELECT unnest({list(RAW_FEATURES)}) AS feature)
+LEFT JOIN missing USING (feature) LEFT JOIN compared USING (feature)
+"""
