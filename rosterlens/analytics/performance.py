@@ -95,9 +95,9 @@ def top_performers_by_month(
 ) -> DataFrame:
     """``top_performers`` for every month of a range, in two passes however long the range is.
 
-    Months with the same extremes give the same scores, so a person is scored once per distinct
-    scale and not once per month. Among people active in the same months only the best can ever be
-    listed, so all others are dropped before the months are spelled out.
+    Consecutive months with the same extremes give the same scores, so a person is scored once for
+    each such scale that they were active in. Among people active in the same months only the best
+    can ever be listed, so all others are dropped before the months are spelled out.
     """
     since, until = F.col("active_from"), F.col("active_to")
     start, end = active_span(*month_range(first, last))
@@ -107,20 +107,25 @@ def top_performers_by_month(
         .where(is_retained() & F.col("joined").isNotNull() & (since <= until))
     )
     active_months = F.explode(F.sequence(since, until))
+    extremes, by_month = F.struct(*_EXTREMES), Window.orderBy("month")
     one_row_per_month = checkpointed(
         staff.groupBy(since, until)
         .agg(*named(**_extremes_of_staff()))
         .withColumn("month", active_months)
         .groupBy("month")
         .agg(*(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()))
-        .withColumn("scale", F.min("month").over(Window.partitionBy(*_EXTREMES)))
+        .withColumn("is_new", ~extremes.eqNullSafe(F.lag(extremes).over(by_month)))
+        .withColumn("scale", F.count_if("is_new").over(by_month))
     )
-    scales = one_row_per_month.where(F.col("month") == F.col("scale"))
+    scales = one_row_per_month.groupBy("scale", *_EXTREMES).agg(
+        F.min("month").alias("scale_from"), F.max("month").alias("scale_to")
+    )
+    own_scales = F.filter("scales", lambda s: (s["scale_from"] <= until) & (s["scale_to"] >= since))
     scaled = with_totals(
         staff.where(F.col("department").isNotNull()),
         scales,
-        scales=F.collect_list(F.struct("scale", *_EXTREMES)),
-    ).select("*", F.inline("scales"))
+        scales=F.collect_list(F.struct(*scales.columns)),
+    ).select("*", F.inline(own_scales))
 
     by_score = F.desc("overall_score")
     rivals = ["scale", "active_from", "active_to", "department"]

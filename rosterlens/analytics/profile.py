@@ -1,7 +1,5 @@
 """What is in the employee table: its size, its faults, and sketches of its columns."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from rosterlens.analytics.spells import with_spell
 from rosterlens.functions.arithmetic import finite
 from rosterlens.functions.bands import is_leaver, is_retained
 from rosterlens.functions.months import format_month, parse_month
-from rosterlens.operators.selection import Distributions
 from rosterlens.operators.totals import with_totals
 from rosterlens.schema import NUMERIC_FEATURES, TEXT_COLUMNS
 from rosterlens.session import checkpointed, literal_rows, shuffle_partitions
@@ -69,19 +66,20 @@ def quality_audit(employees: DataFrame) -> DataFrame:
 
 
 def approximate_quantiles(employees: DataFrame) -> DataFrame:
-    """``QUARTILES`` of the finite values of every numeric feature, to within ``RANK_ERROR``."""
-    features = Distributions(employees, [finite(name) for name in NUMERIC_FEATURES])
-    wanted = {
-        (name, percentile, count): (at, math.ceil(count * percentile / 100))
-        for at, (name, count) in enumerate(zip(NUMERIC_FEATURES, features.counts, strict=True))
-        for percentile in QUARTILES
-    }
-    found = features.values_at([(at, rank) for at, rank in wanted.values() if rank], RANK_ERROR)
-    return literal_rows(
-        employees.sparkSession,
-        [(*quantile, found.get(place)) for quantile, place in wanted.items()],
-        "feature string, percentile int, value_count bigint, estimate double",
-    )
+    """``QUARTILES`` of every numeric feature's finite values, within ``RANK_ERROR``; one pass."""
+    shares = [percentile / 100 for percentile in QUARTILES]
+    sketches = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.count(finite(name)).alias("value_count"),
+            F.percentile_approx(finite(name), shares, round(2 / RANK_ERROR)).alias("estimates"),
+        )
+        for name in NUMERIC_FEATURES
+    ]
+    each_quartile = F.posexplode(F.lit(list(QUARTILES))).alias("position", "percentile")
+    estimate = F.col("estimates")[F.col("position")].alias("estimate")
+    features = employees.agg(F.inline(F.array(*sketches))).select("*", each_quartile)
+    return features.select("feature", "percentile", "value_count", estimate)
 
 
 def approximate_cardinality(employees: DataFrame) -> DataFrame:

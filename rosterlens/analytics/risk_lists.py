@@ -20,6 +20,7 @@ from rosterlens.functions.bands import (
 from rosterlens.operators.ordered import numbered
 from rosterlens.operators.ranking import top_overall, top_per_group
 from rosterlens.operators.totals import with_totals
+from rosterlens.session import checkpointed
 
 STRONG_PERFORMANCE = 70
 
@@ -82,17 +83,11 @@ def top_risk_overall(scored: DataFrame, limit: int = 10) -> DataFrame:
 
 def missed_attritions(scored: DataFrame, limit: int = 5) -> DataFrame:
     """The leavers the model was surest would stay, with the number and share of all it missed."""
-    leavers = scored.where(is_leaver())
+    shown = ("employee_id", "full_name", "department", "years_at_company", "engagement_score")
+    leavers = checkpointed(scored.where(is_leaver()).select(*shown, "probability"))
     is_missed = F.col("probability") <= DEFAULT_THRESHOLD
-    worst = top_overall(leavers.where(is_missed), F.asc("probability"), limit).select(
-        "rank",
-        "employee_id",
-        "full_name",
-        "department",
-        "years_at_company",
-        "engagement_score",
-        _percentage(),
-    )
+    worst = top_overall(leavers.where(is_missed), F.asc("probability"), limit)
+    worst = worst.select("rank", *shown, _percentage())
     missed = F.count_if(is_missed)
     share = rounded(percent(missed, F.count("*")))
     return with_totals(worst, leavers, total_missed=missed, missed_pct=share)

@@ -37,8 +37,8 @@ def synthetic_rows(
     """As many new rows of the smaller class as make the classes equal; none if it has under two.
 
     Each lies a random ``gap`` of the way from a random member to one of its near neighbours. Few
-    members are broadcast, since joining on them would crowd all new rows into as few tasks; many
-    are shuffled, and then spread the rows evenly.
+    members are broadcast, since joining on them would crowd all new rows into as few tasks. Many
+    are joined once per pair of neighbours, whose new rows are spelled out only after the shuffles.
     """
     spark = vectors.sparkSession
     sizes = sizes or class_sizes(vectors)
@@ -48,7 +48,7 @@ def synthetic_rows(
 
     label = sizes.index(minority)
     smaller_class = vectors.where(F.col("label") == label).select("employee_id", "features")
-    members = numbered(smaller_class, ["employee_id"], "member")
+    members = numbered(checkpointed(smaller_class), ["employee_id"], "member")
     links = nearest_neighbours(members, "member", minority, NEIGHBOURS, seed)
     number = F.col("id")
     tasks = max(spark.sparkContext.defaultParallelism, missing // _MOST_DRAWS_PER_TASK + 1)
@@ -58,14 +58,20 @@ def synthetic_rows(
         (integer_below(min(NEIGHBOURS, minority - 1), number, seed, "neighbour") + 1).alias("rank"),
         uniform(number, seed, "gap").alias("gap"),
     )
-    between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
     width = members.select(F.size("features")).first()[0]
     hint = join_hint(rows=minority * (1 + NEIGHBOURS), doubles=minority * width)
     members, links = members.hint(hint), checkpointed(links.drop("distance")).hint(hint)
+    draw = F.struct("synthetic_no", "gap")
+    if hint == "broadcast":
+        pairs = draws.select("member", "rank", F.array(draw).alias("draws"))
+    else:
+        pairs = draws.groupBy("member", "rank").agg(F.collect_list(draw).alias("draws"))
+    between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
     return (
-        draws.join(links.withColumnRenamed("neighbour_id", "neighbour"), ["member", "rank"])
+        pairs.join(links.withColumnRenamed("neighbour_id", "neighbour"), ["member", "rank"])
         .join(members.toDF("source_id", "start", "member"), "member")
         .join(members.toDF("neighbour_id", "end", "neighbour"), "neighbour")
+        .select("source_id", "start", "neighbour_id", "end", F.inline("draws"))
         .withColumns({"label": F.lit(label), "features": between})
         .select("synthetic_no", "label", "source_id", "neighbour_id", "gap", "features")
     )

@@ -4,7 +4,16 @@ import re
 
 import pytest
 
-from rosterlens.plans import attrition, evaluation, headcount, performance, risk, workforce
+from rosterlens.analytics.performance import top_performers_by_month
+from rosterlens.plans import (
+    attrition,
+    evaluation,
+    headcount,
+    performance,
+    risk,
+    sampling,
+    workforce,
+)
 
 
 @pytest.fixture
@@ -28,6 +37,7 @@ def operators(plan):
         (workforce.employee_months, 1, 0),
         (workforce.employee_quality_audit, 1, 0),
         (workforce.hires_and_exits, 1, 0),
+        (workforce.approx_feature_quantiles, 1, 1),
         (headcount.headcount_monthly, 1, 2),
         (headcount.dashboard_cards_history, 1, 2),
         (headcount.diversity_shares, 1, 4),
@@ -55,3 +65,18 @@ def test_risk_lists_are_filtered_at_the_scan_and_trimmed_before_the_shuffle(plan
     assert re.search(r"PushedFilters: .*Equal\w*\(attrition,No\)", plan)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(probability,1.0\)", plan)
     assert "WindowGroupLimit Exchange" in " ".join(operators(plan))
+
+
+def test_missed_leavers_and_their_totals_come_from_one_stored_join(plan_of):
+    plan = plan_of(risk.missed_attritions)
+    assert "Join" not in plan and "Scan parquet" not in plan
+
+
+def test_synthetic_rows_are_spelled_out_after_the_last_shuffle(plan_of, nothing_fits_in_memory):
+    steps = operators(plan_of(sampling.smote_oversample))
+    assert "Exchange" in steps and "Exchange" not in steps[steps.index("Generate") :]
+
+
+def test_people_are_scored_only_on_the_scales_of_their_own_months(staff, capsys):
+    top_performers_by_month(staff, "2024-01", "2024-11").explain()
+    assert "Generate inline(filter(scales" in capsys.readouterr().out

@@ -1,15 +1,16 @@
 """Figures worked out by hand on a handful of rows."""
 
+import math
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlens.analytics import attrition, forecast, headcount, performance, spells
+from rosterlens.analytics import attrition, forecast, headcount, performance, scorecard, spells
 from rosterlens.learning import evaluation, features
 from rosterlens.learning.encoding import column_roles
 from rosterlens.session import literal_rows
-from tests.builders import employee, frame
+from tests.builders import employee, frame, update
 
 
 def table(rows):
@@ -133,3 +134,97 @@ def test_metrics_of_a_known_confusion_matrix(spark):
         "weighted avg": pytest.approx([0.8343, 0.7550, 0.7849, 1_000_000], abs=5e-5),
     }
     assert evaluation.binary_metrics(scored).first().mcc == pytest.approx(0.2509, abs=5e-5)
+
+
+def test_cohorts_lose_their_leavers_month_by_month(nine):
+    cohorts = table(headcount.cohort_retention(nine, "2025-02"))
+    assert [row for row in cohorts if row[0] in ("2024-12", "2025-02")] == [
+        ("2024-12", 0, 1, 0, 1, 1.0),
+        ("2024-12", 1, 1, 0, 1, 1.0),
+        ("2024-12", 2, 1, 1, 0, 0.0),
+        ("2025-02", 0, 2, 1, 1, 0.5),
+    ]
+    assert len(cohorts) == 4 + 3 + 2 + 1
+
+
+def test_an_exit_moved_back_restates_the_months_between(spark, nine):
+    months = {"joining_month_year": "2024-11", "termination_month_year": "2025-02"}
+    moved = frame(spark, [update(1, 4, 0, **months)], "employee_updates")
+    assert table(headcount.headcount_restatement(nine, moved, "2025-06")) == [
+        ("2025-02", 4, 3, 3, 3, 3, 4),
+        ("2025-03", 4, 3, 0, 0, 0, 0),
+        ("2025-04", 4, 4, 1, 1, 1, 0),
+    ]
+
+
+def test_segments_tell_a_missing_value_from_one_left_out(nine):
+    rates = {row[:4]: row[4:] for row in attrition.attrition_by_segment(nine, "2025-04").collect()}
+    assert rates[7, None, None, None] == (3, 5, 5, 125.0)
+    assert rates[3, "Sales", None, None] == (1, 3, 1, 50.0)
+    assert rates[1, "Sales", None, None] == (0, 1, 0, 0.0)
+    assert rates[0, "HR", "Male", "26-35"] == (0, 0, 2, 0.0)
+
+
+def test_a_backtest_from_rates_of_a_third_and_three_quarters(nine):
+    # Mean 54.165, deviation and trend 20.835; the forecast for March adds half of the trend.
+    assert table(forecast.forecast_backtest(nine, "2025-02", "2025-03")) == [
+        ("2025-02", "2025-03", 1, 64.5825, 33.33, 95.835, 0.0, 64.5825, False)
+    ]
+
+
+def test_a_team_summary_counts_scored_stayers_only(spark):
+    leaver = employee(3, attrition="Yes", termination_month_year="2025-03", engagement_score=1.0)
+    team = [employee(1), employee(2, engagement_score=4.5), leaver, employee(4, manager_id=None)]
+    team.append(employee(5, engagement_score=math.nan))
+    risks = enumerate([0.75, 0.6, 0.9, 0.9], start=1)
+    scores = literal_rows(spark, risks, "employee_id bigint, probability double")
+    [summary] = table(attrition.manager_team_summary(frame(spark, team), scores, "2025-11"))
+    assert summary == ("M1", 4, 3, 1, 4.0, 2, 1, pytest.approx(1.35))
+
+
+@pytest.fixture(scope="module")
+def performers(spark):
+    """Without courses everyone scores 18 + 14 + 14.4 + 5 + 5 + 5 = 61.4; courses add up to 10."""
+    newcomer = employee(2, count_courses_done_last_year=4, joining_month_year="2024-02")
+    return frame(spark, [employee(1), newcomer, employee(3, performance_rating=None)])
+
+
+def test_a_newcomer_changes_the_scale_from_their_first_month_on(performers):
+    rankings = performance.top_performers_by_month(performers, "2024-01", "2024-02", limit=2)
+    shown = ("period", "rank", "employee_id", "overall_score", "previous_rank")
+    assert table(performance.with_previous_rank(rankings).select(*shown)) == [
+        ("2024-01", 1, 1, 71.4, None),
+        ("2024-01", 2, 3, None, None),
+        ("2024-02", 1, 2, 71.4, None),
+        ("2024-02", 2, 1, 63.9, 1),
+    ]
+
+
+def test_the_tier_mix_keeps_empty_tiers_and_unscored_people(performers):
+    assert table(performance.performance_tier_mix(performers, "2024-02").drop("department")) == [
+        ("Critical", 1, 1, 1 / 3, None),
+        ("Exceptional", 0, 0, 0.0, None),
+        ("High Performer", 1, 0, 1 / 3, 71.4),
+        ("Needs Improvement", 0, 0, 0.0, None),
+        ("Solid Performer", 1, 0, 1 / 3, 63.9),
+    ]
+
+
+def test_the_scorecard_adds_up_term_by_term(spark):
+    flagged = employee(2, overtime_done="Yes", contract_type="Contract", manager_id="M2")
+    people = frame(spark, [employee(1), flagged, employee(3, base_pay=-1.0)])
+    offsets = frame(spark, [{"manager_id": "M2", "risk_offset": 0.25}], "manager_offsets")
+    risks = scorecard.with_risk(people, offsets).select("employee_id", "logit", "probability")
+    ordinary = -1.2 - 0.3 + 0.16 - 0.6 * math.log(901) - 3.5 - 0.24 - 0.1 + 0.16 + 0.24
+    ordinary += -0.2 - 0.36 - 0.03 + 0.05
+    first, second, third = table(risks)
+    assert first == pytest.approx((1, ordinary, 1 / (1 + math.exp(-ordinary))))
+    assert second[1] == pytest.approx(ordinary + 0.15 + 0.4 + 0.25) and third == (3, None, None)
+
+
+def test_calibration_multiplies_all_odds_alike(spark):
+    # A mean risk of a half and a target of a fifth divide the odds, 1/3 and 3, by four.
+    risks = [(-math.log(3), 0.25), (math.log(3), 0.75), (None, None)]
+    rows = literal_rows(spark, risks, "logit double, probability double")
+    calibrated = scorecard.calibrate_base_rate(rows, target=0.2).collect()
+    assert [row.probability for row in calibrated] == pytest.approx([1 / 13, 3 / 7, None])
