@@ -8,15 +8,19 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from rosterlens.analytics.risk_lists import with_scores
 from rosterlens.functions.draws import DEFAULT_SEED
 from rosterlens.jobs import attrition, diversity, exports, performance, scoring, training
 from rosterlens.jobs.dashboard import publish_dashboard
 from rosterlens.jobs.directory import refresh_directory
+from rosterlens.jobs.erasure import PURGED_STORES, purge_erased
 from rosterlens.jobs.ingest import ingest_employees
 from rosterlens.jobs.monthly import REPORTS, MonthlyRun
-from rosterlens.jobs.synthetic import synthetic_employees
-from rosterlens.learning.families import FAMILIES, Family
+from rosterlens.jobs.refresh import refresh_model, train_first_model
+from rosterlens.learning.families import FAMILIES, Family, Settings
 from rosterlens.learning.features import RATIO_FORMULAS
+from rosterlens.learning.preparation import Recipe
+from rosterlens.learning.scaling import FILLS
 from rosterlens.learning.tuning import Budget
 from rosterlens.plans.catalogue import all_queries
 from rosterlens.schema import EMPLOYEE_LINES, EMPLOYEE_UPDATES, NEW_JOINERS
@@ -55,13 +59,16 @@ _OPTIONS = {
     "period": {"help": "the month to report, as YYYY-MM"},
     "first": {"help": "the first month, as YYYY-MM"},
     "last": {"help": "the last month, as YYYY-MM"},
-    "size": {"type": int, "help": "the number of employees"},
+    "stores": {"type": json.loads, "help": f"JSON paths by kind: {', '.join(PURGED_STORES)}"},
+    "in-place": {"action": "store_true", "default": False, "help": "keep no versions in OUTPUT"},
     "limit": {"type": int, "default": 10, "help": "the length of each department's list"},
     "reports": {"nargs": "+", "choices": REPORTS, "default": REPORTS, "help": "what to build"},
     "family": {"choices": FAMILIES, "help": "the kind of model"},
     "families": {"nargs": "+", "choices": FAMILIES, "default": FAMILIES, "help": "kinds of model"},
     "settings": {"type": json.loads, "default": {}, "help": 'overrides, such as {"trees": 50}'},
     "formulas": {"choices": RATIO_FORMULAS, "default": "training", "help": "for the three ratios"},
+    "fill": {"choices": FILLS, "default": "median", "help": "what replaces a missing number"},
+    "loss-curve": {"action": "store_true", "default": False, "help": "save a boosted fit's losses"},
     "tune-threshold": {"action": "store_true", "default": False, "help": "choose it on folds"},
     "seed": {"type": int, "default": DEFAULT_SEED, "help": "the seed of all random draws"},
     "folds": {"type": int, "default": Budget.folds, "help": "cross-validation folds"},
@@ -72,7 +79,8 @@ _OPTIONS = {
     "ids": {"nargs": "+", "type": int, "default": None, "help": "score only these employees"},
     "interval": {"default": None, "help": "keep running with this trigger, such as '1 minute'"},
 }
-_FAMILY_OPTIONS = ("families", "tree-scale", "depth-scale", "seed", "folds")
+_FIT_OPTIONS = ("employees", "model", "family", "settings", "seed")
+_FAMILY_OPTIONS = ("families", "tree-scale", "depth-scale", "seed", "folds", "fill", "formulas")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -105,6 +113,12 @@ def merge(spark: SparkSession, given: Options) -> None:
     table.merge(spark.read.parquet(given.updates))
 
 
+@_command("store")
+def fold(spark: SparkSession, given: Options) -> None:
+    """Rewrite a merged or streamed employee table with all its changes in the snapshot."""
+    EmployeeTable(spark, given.store).fold()
+
+
 @_command("employees", "scores", "output", "prefix", "buckets")
 def bucket(spark: SparkSession, given: Options) -> None:
     """Create the catalog tables PREFIX_employees and PREFIX_scores, which join with no shuffle."""
@@ -116,10 +130,17 @@ def bucket(spark: SparkSession, given: Options) -> None:
         save_bucketed(rows, f"{given.prefix}_{name}", f"{given.output}/{name}", given.buckets)
 
 
-@_command("employees", "output")
+@_command("employees", "output", "in-place")
 def export(spark: SparkSession, given: Options) -> None:
     """Write the employees as CSV, and print the folder of the new files."""
-    print(exports.export_employees(spark, given.employees, given.output))
+    print(exports.export_employees(spark, given.employees, given.output, given.in_place))
+
+
+@_command("employees", "scores", "output", "in-place")
+def export_predictions(spark: SparkSession, given: Options) -> None:
+    """Write the predictions of a table of scores as CSV, and print the folder of the new files."""
+    scored = with_scores(load_employees(spark, given.employees), load_scores(spark, given.scores))
+    print(exports.export_predictions(scored, given.output, given.in_place))
 
 
 @_command("employees", "output")
@@ -174,40 +195,57 @@ def attrition_report_from_scores(spark: SparkSession, given: Options) -> None:
     attrition.publish_attrition(spark, given.employees, scores, given.output, given.period)
 
 
-@_command("employees", "model", "family", "settings", "formulas", "seed", "tune-threshold", "folds")
+@_command(*_FIT_OPTIONS, "fill", "formulas", "tune-threshold", "folds", "loss-curve")
 def train(spark: SparkSession, given: Options) -> None:
     """Fit and save one model."""
-    settings = replace(FAMILIES[given.family].defaults, **given.settings)
-    job = (spark, given.employees, given.model, settings, given.seed)
+    job = (spark, given.employees, given.model, _settings(given), given.seed)
     if given.tune_threshold:
-        training.train_with_threshold(*job, given.folds, given.formulas)
+        training.train_with_threshold(*job, given.folds, _recipe(given))
     else:
-        training.train_model(*job, given.formulas)
+        training.train_model(*job, _recipe(given), given.loss_curve)
+
+
+@_command(*_FIT_OPTIONS, "folds")
+def select_recipe(spark: SparkSession, given: Options) -> None:
+    """Compare both fills and both sets of ratio formulas, and save the best model."""
+    job = (spark, given.employees, given.model, _settings(given), given.seed)
+    training.select_recipe(*job, given.folds).drop("fitted_means").show(truncate=False)
+
+
+@_command(*_FIT_OPTIONS, "fill", "formulas")
+def train_first(spark: SparkSession, given: Options) -> None:
+    """Fit and save a model that the refresh command can later challenge."""
+    job = (spark, given.employees, given.model, _settings(given), given.seed)
+    train_first_model(*job, _recipe(given))
+
+
+@_command("employees", "model")
+def refresh(spark: SparkSession, given: Options) -> None:
+    """Retrain the saved model, and replace it if the new one does better on held-out people."""
+    refresh_model(spark, given.employees, given.model)
 
 
 @_command("employees", "output", *_FAMILY_OPTIONS)
 def compare(spark: SparkSession, given: Options) -> None:
     """Rank model families at their default settings."""
-    training.compare_baselines(
-        spark, given.employees, given.output, _families(given), given.seed, given.folds
-    ).drop("settings").show(truncate=False)
+    job = (spark, given.employees, given.output, _families(given), given.seed)
+    leaderboard = training.compare_baselines(*job, given.folds, _recipe(given))
+    leaderboard.drop("settings").show(truncate=False)
 
 
 @_command("employees", "output", *_FAMILY_OPTIONS, "candidates", "rounds")
 def tune(spark: SparkSession, given: Options) -> None:
     """Search the settings of model families, keeping every trial; resumes after a stop."""
-    for search in training.tune_families(
-        spark, given.employees, given.output, _families(given), given.seed, _budget(given)
-    ):
+    job = (spark, given.employees, given.output, _families(given), given.seed)
+    for search in training.tune_families(*job, _budget(given), _recipe(given)):
         print(search.family.name, search.best.cv_f1, search.best.settings)
 
 
 @_command("employees", "model", *_FAMILY_OPTIONS, "candidates", "rounds")
 def select(spark: SparkSession, given: Options) -> None:
     """Compare and tune model families, then refit, test and save the best."""
-    training.select_best_model(
-        spark, given.employees, given.model, _families(given), given.seed, _budget(given)
-    ).show(truncate=False)
+    job = (spark, given.employees, given.model, _families(given), given.seed)
+    training.select_best_model(*job, _budget(given), _recipe(given)).show(truncate=False)
 
 
 @_command("employees", "model", "output")
@@ -218,7 +256,7 @@ def diagnose(spark: SparkSession, given: Options) -> None:
 
 @_command("employees", "model", "output", "ids")
 def score(spark: SparkSession, given: Options) -> None:
-    """Store people's probabilities of leaving, with their engineered features."""
+    """Store people's cards: probabilities, engineered features, name and real outcome."""
     scored = scoring.score_people(spark, given.employees, given.model, given.ids)
     Table(spark, given.output).replace(scored)
 
@@ -229,10 +267,12 @@ def query(spark: SparkSession, given: Options) -> None:
     Table(spark, given.output).replace(all_queries()[given.name](spark, given.tables))
 
 
-@_command("size", "output", "seed")
-def generate(spark: SparkSession, given: Options) -> None:
-    """Store an invented workforce, for load tests."""
-    Table(spark, given.output).replace(synthetic_employees(spark, given.size, given.seed))
+@_command("updates", "stores")
+def purge(spark: SparkSession, given: Options) -> None:
+    """Take erased people out of stores, and print the earlier folders that you must remove."""
+    for outcome in purge_erased(spark, spark.read.parquet(given.updates), given.stores).values():
+        for folder in outcome.left_to_remove:
+            print(folder)
 
 
 @_command("store")
@@ -294,6 +334,14 @@ def _families(given: Options) -> list[Family]:
     return [FAMILIES[name].scaled(given.tree_scale, given.depth_scale) for name in given.families]
 
 
+def _settings(given: Options) -> Settings:
+    return replace(FAMILIES[given.family].defaults, **given.settings)
+
+
+def _recipe(given: Options) -> Recipe:
+    return Recipe(given.fill, given.formulas)
+
+
 def _budget(given: Options) -> Budget:
     return Budget(given.candidates, given.rounds, given.folds)
 

@@ -1,12 +1,14 @@
 """Jobs that fit, compare, tune and save attrition models.
 
-Each holds out a seeded fifth of both classes, which influences no fit and no choice.
+Unless it says otherwise, each holds out a seeded fifth of both classes, which influences no fit and
+no choice.
 """
 
 import dataclasses
 import json
 import logging
 from collections.abc import Sequence
+from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +21,24 @@ from rosterlens.learning.evaluation import (
     classification_report,
     threshold_sweep,
 )
-from rosterlens.learning.families import BAGS, BOOSTED, FAMILIES, Family, Settings
-from rosterlens.learning.features import with_label
+from rosterlens.learning.families import FAMILIES, WEIGHTED_LOGISTIC, Family, Settings
+from rosterlens.learning.features import RATIO_FORMULAS, with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
+from rosterlens.learning.preparation import DEFAULT_RECIPE, Recipe
 from rosterlens.learning.sampling import DEFAULT_FOLDS, with_split
+from rosterlens.learning.scaling import FILLS
 from rosterlens.learning.training import TrainingSet
 from rosterlens.learning.tuning import Budget, SearchResult, tune
 from rosterlens.learning.validation import CrossValidation
 from rosterlens.schema import RAW_FEATURES
-from rosterlens.session import checkpointed, concurrently, literal_rows, side_by_side
+from rosterlens.session import (
+    checkpointed,
+    concurrently,
+    copied,
+    literal_rows,
+    on_all_cores,
+    side_by_side,
+)
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
@@ -36,9 +47,16 @@ log = logging.getLogger(__name__)
 ALL_FAMILIES = tuple(FAMILIES.values())
 FULL_BUDGET = Budget()
 
+# In the order in which ties between them are decided.
+ALL_RECIPES = tuple(Recipe(fill, formulas) for fill in FILLS for formulas in RATIO_FORMULAS)
+
 _LEADERBOARD = (
     "family string, family_no int, fold_f1 array<double>, cv_f1 double, rank int, settings string"
 )
+_RECIPES = (
+    "fill string, formulas string, fold_f1 array<double>, cv_f1 double, chosen boolean, "
+    "fitted_means array<double>"
+)
 _SELECTION = (
     "family string, family_no int, baseline_f1 double, tuned_f1 double, gain double, "
     "best_params string, chosen boolean, "
@@ -47,8 +65,12 @@ _SELECTION = (
 
 
 def load_labelled(spark: SparkSession, source: EmployeeSource) -> DataFrame:
-    """The id, raw features, ``attrition`` and ``label`` of every employee."""
-    return with_label(load_employees(spark, source, ("employee_id", "attrition", *RAW_FEATURES)))
+    """The id, raw features, ``attrition`` and ``label`` of every employee.
+
+    The source is read, and parsed, once. All later passes go to a copy of just these columns.
+    """
+    employees = load_employees(spark, source, ("employee_id", "attrition", *RAW_FEATURES))
+    return copied(with_label(on_all_cores(employees)), "labelled")
 
 
 def load_split(spark: SparkSession, source: EmployeeSource, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -62,17 +84,19 @@ def train_model(
     model_path: str,
     settings: Settings,
     seed: int = DEFAULT_SEED,
-    formulas: str = "training",
+    recipe: Recipe = DEFAULT_RECIPE,
+    loss_curve: bool = False,
 ) -> DataFrame:
     """Fit and save one model; returns every employee with their ``split`` and ``probability``.
 
-    Tree models are saved with the table top_features, boosted ones also with loss_curve.
-    ``formulas`` chooses the ratio formulas, which the saved model then also scores with.
+    Tree models are saved with the table top_features, boosted ones on request with ``loss_curve``.
+    The saved model scores by the ``recipe`` that it was fitted with.
     """
     rows = load_split(spark, source, seed)
-    training = TrainingSet(_part(rows, "train"), seed, formulas)
+    training = TrainingSet.of(_part(rows, "train"), seed, recipe)
     model = training.fit(settings)
-    model.save(spark, model_path, **_fit_reports(training, model))
+    curve = {"loss_curve": training.loss_curve(model)} if loss_curve else {}
+    model.save(spark, model_path, **_fit_reports(spark, model), **curve)
     return model.score(rows)
 
 
@@ -83,7 +107,7 @@ def train_with_threshold(
     settings: Settings,
     seed: int = DEFAULT_SEED,
     folds: int = DEFAULT_FOLDS,
-    formulas: str = "training",
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Fit a model and save it with the threshold that does best on the validation folds.
 
@@ -94,11 +118,11 @@ def train_with_threshold(
     training_rows = _part(rows, "train")
 
     def validate() -> DataFrame:
-        validation = CrossValidation(training_rows, folds, seed, formulas)
+        validation = CrossValidation(training_rows, folds, seed, recipe)
         return checkpointed(validation.out_of_fold(settings))
 
     validated, model = side_by_side(
-        spark, validate, lambda: TrainingSet(training_rows, seed, formulas).fit(settings)
+        spark, validate, lambda: TrainingSet.of(training_rows, seed, recipe).fit(settings)
     )
     sweep = checkpointed(threshold_sweep(validated))
     threshold = sweep.where("chosen").first().threshold_pct / THRESHOLD_STEPS
@@ -117,11 +141,12 @@ def compare_baselines(
     families: Sequence[Family] = ALL_FAMILIES,
     seed: int = DEFAULT_SEED,
     folds: int = DEFAULT_FOLDS,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Rank the families at their defaults by cross-validated F1; stored with the settings used."""
     training_rows = _part(load_split(spark, source, seed), "train")
     defaults = [family.settings() for family in families]
-    validation = CrossValidation(training_rows, folds, seed)
+    validation = CrossValidation(training_rows, folds, seed, recipe)
     scores = concurrently(spark, validation.mean_f1, defaults)
     by_fold = [[result.f1 for result in validation.results(each)] for each in defaults]
     best_first = sorted(range(len(families)), key=lambda at: -scores[at])
@@ -141,10 +166,11 @@ def tune_families(
     families: Sequence[Family] = ALL_FAMILIES,
     seed: int = DEFAULT_SEED,
     budget: Budget = FULL_BUDGET,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> list[SearchResult]:
     """Search each family's settings on shared folds. Run it again to resume after a stop."""
     training_rows = _part(load_split(spark, source, seed), "train")
-    validation = CrossValidation(training_rows, budget.folds, seed)
+    validation = CrossValidation(training_rows, budget.folds, seed, recipe)
     return _tune_all(validation, families, budget, trials_path)
 
 
@@ -155,6 +181,7 @@ def select_best_model(
     families: Sequence[Family] = ALL_FAMILIES,
     seed: int = DEFAULT_SEED,
     budget: Budget = FULL_BUDGET,
+    recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
     """Compare and tune the families, refit the best, judge it on the held-out rows and save it.
 
@@ -163,16 +190,16 @@ def select_best_model(
     ``model_path``, so a stopped run resumes its searches.
     """
     rows = load_split(spark, source, seed)
-    validation = CrossValidation(_part(rows, "train"), budget.folds, seed)
+    validation = CrossValidation(_part(rows, "train"), budget.folds, seed, recipe)
     training, baselines, searches = side_by_side(
         spark,
-        lambda: TrainingSet(_part(rows, "train"), seed),
+        lambda: TrainingSet.of(_part(rows, "train"), seed, recipe),
         lambda: concurrently(spark, validation.mean_f1, map(Family.settings, families)),
         lambda: _tune_all(validation, families, budget, f"{model_path}/trials"),
     )
     winner = max(searches, key=lambda search: search.best.cv_f1)
     model = training.fit(winner.best_settings)
-    reports = _fit_reports(training, model) | _holdout_reports(model, _part(rows, "test"))
+    reports = _fit_reports(spark, model) | _holdout_reports(model, _part(rows, "test"))
 
     holdout = reports["holdout_metrics"].select("auc", "f1", "accuracy").first()
     entries = []
@@ -191,6 +218,37 @@ def select_best_model(
     return read_model_report(spark, model_path, "selection")
 
 
+def select_recipe(
+    spark: SparkSession,
+    source: EmployeeSource,
+    model_path: str,
+    settings: Settings = WEIGHTED_LOGISTIC,
+    seed: int = DEFAULT_SEED,
+    folds: int = DEFAULT_FOLDS,
+) -> DataFrame:
+    """Compare ``ALL_RECIPES`` on shared folds of everyone, and save the best, fitted on everyone.
+
+    Returns the table recipes, which is saved beside the model. Its ``fitted_means`` show what each
+    recipe makes of the numeric features and the ratios.
+    """
+    rows = load_labelled(spark, source)
+
+    def attempt(recipe: Recipe) -> tuple[TrainingSet, list[float]]:
+        results = CrossValidation(rows, folds, seed, recipe).results(settings)
+        return TrainingSet.of(rows, seed, recipe), [result.f1 for result in results]
+
+    attempts = concurrently(spark, attempt, ALL_RECIPES)
+    best, best_f1 = max(attempts, key=lambda outcome: fmean(outcome[1]))
+    entries = []
+    for recipe, (training, fold_f1) in zip(ALL_RECIPES, attempts, strict=True):
+        means = [scale.mean for scale in training.preparation.scaler.scales.values()]
+        outcome = (fold_f1, fmean(fold_f1), training is best)
+        entries.append((recipe.fill, recipe.formulas, *outcome, means))
+    model = dataclasses.replace(best.fit(settings), notes={"cv_f1": fmean(best_f1)})
+    model.save(spark, model_path, recipes=literal_rows(spark, entries, _RECIPES))
+    return read_model_report(spark, model_path, "recipes")
+
+
 def _part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
@@ -208,13 +266,8 @@ def _searched_settings(search: SearchResult) -> str:
     return json.dumps({name: getattr(search.best_settings, name) for name in search.family.bounds})
 
 
-def _fit_reports(training: TrainingSet, model: AttritionModel) -> dict[str, DataFrame]:
-    reports = {}
-    if model.has_trees():
-        reports["top_features"] = model.top_features(training.spark)
-    if model.settings.learner == BOOSTED and model.settings.balancing != BAGS:
-        reports["loss_curve"] = training.loss_curve(model)
-    return reports
+def _fit_reports(spark: SparkSession, model: AttritionModel) -> dict[str, DataFrame]:
+    return {"top_features": model.top_features(spark)} if model.has_trees() else {}
 
 
 def _holdout_reports(model: AttritionModel, held_out: DataFrame) -> dict[str, DataFrame]:

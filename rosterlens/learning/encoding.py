@@ -24,10 +24,10 @@ MISSING = "__MISSING__"
 _FREQUENCIES = "feature string, category string, frequency double"
 
 
-def category_counts(employees: DataFrame) -> DataFrame:
+def category_counts(employees: DataFrame, *by: str) -> DataFrame:
     """The ``count`` of each ``category``, null included, of each text ``feature``."""
-    values = employees.unpivot([], list(TEXT_FEATURES), "feature", "category")
-    return values.groupBy("feature", "category").count()
+    values = employees.unpivot(list(by), list(TEXT_FEATURES), "feature", "category")
+    return values.groupBy(*by, "feature", "category").count()
 
 
 def column_roles(employees: DataFrame) -> DataFrame:
@@ -58,9 +58,21 @@ class CategoryCensus:
     @classmethod
     def take(cls, employees: DataFrame) -> Self:
         """Count the categories of ``employees``."""
-        counts = checkpointed(category_counts(employees))
+        return cls.take_each(employees)[0]
+
+    @classmethod
+    def take_each(cls, employees: DataFrame, folds: int | None = None) -> list[Self]:
+        """A census of all rows, or else one for each of the ``folds`` of the other folds."""
+        if folds:
+            others = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+            spread = category_counts(employees, "fold").withColumn("census", others)
+            by_census = spread.groupBy("feature", "category", "census")
+            sums = by_census.agg(F.sum("count").alias("count"))
+        else:
+            sums = category_counts(employees).withColumn("census", F.lit(0))
+        counts = checkpointed(sums)
         filled = F.when(F.col("category").isNotNull(), F.col("count").cast("decimal(18,0)"))
-        summaries = counts.groupBy("feature").agg(
+        summaries = counts.groupBy("census", "feature").agg(
             F.count("category").alias("categories"),
             lookup_size("category").alias("lookup_bytes"),
             F.sum("count").alias("rows"),
@@ -68,7 +80,10 @@ class CategoryCensus:
             F.sum(filled * filled).alias("squares"),
             F.sum(filled * filled * filled).alias("cubes"),
         )
-        return cls(counts, {summary.feature: summary for summary in summaries.collect()})
+        taken = [cls(counts.where(f"census = {n}").drop("census"), {}) for n in range(folds or 1)]
+        for summary in summaries.collect():
+            taken[summary.census].summaries[summary.feature] = summary
+        return taken
 
     def has_many_values(self, feature: str) -> bool:
         """Whether the feature has too many distinct values for indicators."""

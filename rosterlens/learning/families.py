@@ -1,7 +1,6 @@
 """The six classifier families: their default settings, search bounds and MLlib learners."""
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -23,7 +22,10 @@ OVERSAMPLE, WEIGHTS, BAGS = "oversample", "weights", "bags"
 # The only column that a fitted classifier adds: its class probabilities.
 VOTE = "_vote"
 
-_WHOLE_NUMBERS = ("trees", "depth", "leaves")
+# However far a family is scaled down, fewer rounds than this would hardly be boosting.
+FEWEST_BOOSTED_TREES = 10
+
+_WHOLE_NUMBERS = ("trees", "depth")
 
 
 @dataclass(frozen=True)
@@ -31,10 +33,8 @@ class Settings:
     """Everything that defines a fit, apart from the rows and the seed.
 
     ``boost_leavers`` also weights leavers by the original number of stayers per leaver, and
-    ``leaver_weight`` by a fixed factor. ``leaves`` limits depth to what that many leaves need.
-
-    Deep trees would grow with the number of rows, yet the fitted model is sent to every executor.
-    ``leaves_in_all`` bounds it, by making each leaf cover a large enough share of the rows.
+    ``leaver_weight`` by a fixed factor. ``trees`` and ``depth`` alone bound a model's size. The
+    fitted model is sent to every executor, so choose them with the number of rows in mind.
     """
 
     learner: str
@@ -44,8 +44,6 @@ class Settings:
     bags: int = DEFAULT_BAGS
     trees: int = 100
     depth: int = 30
-    leaves: int | None = None
-    leaves_in_all: int = 4_000_000
     learning_rate: float = 0.1
     row_sample: float = 1.0
     column_sample: float = 1.0
@@ -84,10 +82,7 @@ class Settings:
                 maxIter=self.most_iterations,
                 tol=1e-4,
             )
-        depth = min(self.depth, math.ceil(math.log2(self.leaves))) if self.leaves else self.depth
-        trees = {"maxDepth": depth, "subsamplingRate": self.row_sample, "seed": seed}
-        if self.trees * 2**depth > self.leaves_in_all:
-            trees["minWeightFractionPerNode"] = self.trees / self.leaves_in_all
+        trees = {"maxDepth": self.depth, "subsamplingRate": self.row_sample, "seed": seed}
         if self.learner == FOREST:
             # A bag is already a random sample, and resampling it would upset its exact balance.
             resample = self.balancing != BAGS
@@ -124,6 +119,8 @@ class Family:
         if self.defaults.learner != LOGISTIC:
             values["trees"] *= self.tree_scale
             values["depth"] *= self.depth_scale
+        if self.defaults.learner == BOOSTED:
+            values["trees"] = max(values["trees"], FEWEST_BOOSTED_TREES)
         return self.defaults.adjusted(values)
 
 
@@ -144,14 +141,8 @@ FAMILIES = {
         Family("logistic", Settings(LOGISTIC), {"inverse_penalty": (1e-6, 10.0)}),
         Family(
             "boosted_medium",
-            Settings(BOOSTED, depth=5, leaves=31, learning_rate=0.1),
-            {
-                "trees": (50, 500),
-                "depth": (3, 12),
-                "leaves": (16, 256),
-                **_RATE_BOUNDS,
-                **_SAMPLE_BOUNDS,
-            },
+            Settings(BOOSTED, depth=5, learning_rate=0.1),
+            {"trees": (50, 500), "depth": (3, 12), **_RATE_BOUNDS, **_SAMPLE_BOUNDS},
         ),
         Family(
             "boosted_slow",

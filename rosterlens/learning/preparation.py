@@ -1,6 +1,6 @@
 """The whole feature preparation: from raw employee columns to one vector per person."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Self
 
@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 
 from rosterlens.learning.encoding import CategoryCensus, FrequencyEncoder, OneHotEncoder
 from rosterlens.learning.features import RATIO_FORMULAS, RATIOS
-from rosterlens.learning.scaling import NumericScaler
+from rosterlens.learning.scaling import FILLS, NumericScaler
 from rosterlens.schema import NUMERIC_FEATURES, RAW_FEATURES, require_columns
 from rosterlens.session import side_by_side
 from rosterlens.sources import files
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """One of the ``FILLS`` for missing numbers, and one of the ``RATIO_FORMULAS``."""
+
+    fill: str = "median"
+    formulas: str = "training"
+
+    def __post_init__(self) -> None:
+        if self.fill not in FILLS or self.formulas not in RATIO_FORMULAS:
+            raise ValueError(f"unknown fill or formulas in {self}")
+
+
+DEFAULT_RECIPE = Recipe()
+
+
 @dataclass(frozen=True)
 class FeaturePreparation:
     """Everything learned from the fitted rows that is needed to prepare any other row.
@@ -22,22 +37,34 @@ class FeaturePreparation:
     A vector holds the standardised numeric features, ratios and frequencies, then the indicators.
     """
 
-    formulas: str
+    recipe: Recipe
     scaler: NumericScaler
     frequencies: FrequencyEncoder
     one_hot: OneHotEncoder
 
     @classmethod
-    def fit(cls, employees: DataFrame, formulas: str = "training") -> Self:
-        """Learn from ``employees``, with the ratios of one of the ``RATIO_FORMULAS``."""
+    def fit(cls, employees: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> Self:
+        """Learn from ``employees``."""
+        return cls.fit_each(employees, recipe)[0]
+
+    @classmethod
+    def fit_each(cls, employees: DataFrame, recipe: Recipe, folds: int | None = None) -> list[Self]:
+        """A preparation for all rows, or else one for each of the ``folds`` from the other folds.
+
+        The rows are read equally often however many folds there are.
+        """
         require_columns(employees, RAW_FEATURES, "feature preparation")
-        with_ratios = employees.withColumns(RATIO_FORMULAS[formulas]())
-        scaler, census = side_by_side(
+        with_ratios = employees.withColumns(RATIO_FORMULAS[recipe.formulas]())
+        numbers = (*NUMERIC_FEATURES, *RATIOS)
+        scalers, censuses = side_by_side(
             employees.sparkSession,
-            lambda: NumericScaler.fit(with_ratios, (*NUMERIC_FEATURES, *RATIOS)),
-            lambda: CategoryCensus.take(employees),
+            lambda: NumericScaler.fit_each(with_ratios, numbers, recipe.fill, folds),
+            lambda: CategoryCensus.take_each(employees, folds),
         )
-        return cls(formulas, scaler, FrequencyEncoder.fit(census), OneHotEncoder.fit(census))
+        return [
+            cls(recipe, scaler, FrequencyEncoder.fit(census), OneHotEncoder.fit(census))
+            for scaler, census in zip(scalers, censuses, strict=True)
+        ]
 
     def slot_names(self) -> list[str]:
         """The name of every vector position; the column ``features`` carries them as metadata."""
@@ -50,22 +77,22 @@ class FeaturePreparation:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``engineered_columns`` and the array ``features``. No row is ever dropped."""
         require_columns(rows, ("employee_id", *RAW_FEATURES), "feature preparation")
-        engineered = self.frequencies.transform(rows.withColumns(RATIO_FORMULAS[self.formulas]()))
-        return engineered.withColumn("features", self._vector)
+        with_ratios = rows.withColumns(RATIO_FORMULAS[self.recipe.formulas]())
+        return self.frequencies.transform(with_ratios).withColumn("features", self._vector)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the preparation, with its slot names, into a new ``folder``."""
         for part in (self.scaler, self.frequencies, self.one_hot):
             part.save(spark, folder)
-        content = {"formulas": self.formulas, "slot_names": self.slot_names()}
+        content = {"recipe": asdict(self.recipe), "slot_names": self.slot_names()}
         files.write_json(spark, f"{folder}/preparation.json", content)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what ``save`` wrote."""
-        formulas = files.read_json(spark, f"{folder}/preparation.json")["formulas"]
+        recipe = Recipe(**files.read_json(spark, f"{folder}/preparation.json")["recipe"])
         parts = (NumericScaler, FrequencyEncoder, OneHotEncoder)
-        return cls(formulas, *(part.load(spark, folder) for part in parts))
+        return cls(recipe, *(part.load(spark, folder) for part in parts))
 
     @cached_property
     def _vector(self) -> Column:

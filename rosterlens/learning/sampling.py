@@ -46,6 +46,16 @@ def class_sizes(rows: DataFrame) -> ClassSizes:
     return ClassSizes(*rows.agg(*counts).first())
 
 
+def class_sizes_without_folds(rows: DataFrame, folds: int) -> list[ClassSizes]:
+    """For each ``fold``, how many stayers and leavers the other folds have."""
+    cells = rows.groupBy("fold", "label").count().collect()
+
+    def size(left_out: int, wanted: int) -> int:
+        return sum(count for fold, label, count in cells if fold != left_out and label == wanted)
+
+    return [ClassSizes(size(fold, 0), size(fold, 1)) for fold in range(folds)]
+
+
 def with_split(
     rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Filling missing numbers with the exact median, and standardising by the population deviation.
+"""Filling gaps with the exact median or with zero, and standardising by the population deviation.
 
 MLlib's ``Imputer`` estimates the median and its ``StandardScaler`` uses the sample deviation, so
 both statistics are computed here, for all columns together.
@@ -6,6 +6,7 @@ both statistics are computed here, for all columns together.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,17 +17,19 @@ from rosterlens.functions.literals import constant
 from rosterlens.operators.selection import Distributions
 from rosterlens.sources import files
 
+FILLS = ("median", "zero")
+
 
 class Scale(NamedTuple):
     """What replaces a missing value, and the mean and deviation of the column once filled."""
 
-    median: float = 0.0
+    filler: float = 0.0
     mean: float = 0.0
     deviation: float = 0.0
 
     def fill(self, name: str) -> Column:
-        """The named column, with the median where it is null, NaN or infinite."""
-        return F.coalesce(finite(name), F.lit(self.median))
+        """The named column, with the filler where it is null, NaN or infinite."""
+        return F.coalesce(finite(name), F.lit(self.filler))
 
     def standardise(self, value: Column) -> Column:
         """Deviations from the mean; 0 if the fitted column was constant."""
@@ -42,13 +45,22 @@ class NumericScaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         """Learn from ``rows``. A column without any usable value is constant at 0."""
-        distributions = Distributions(rows, [finite(name) for name in columns])
-        scales = dict.fromkeys(columns, Scale())
-        for at, median in enumerate(distributions.medians()):
-            if median is not None:
-                filled = distributions.summary(at, fill=median)
-                scales[columns[at]] = Scale(median, filled.mean, filled.deviation)
-        return cls(scales)
+        return cls.fit_each(rows, columns)[0]
+
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame, columns: Sequence[str], fill: str = "median", folds: int | None = None
+    ) -> list[Self]:
+        """A scaler for all rows, or else one for each of the ``folds`` from the other folds."""
+        found = Distributions(rows, [finite(name) for name in columns], folds=folds)
+        fills = found.medians() if fill == "median" else [0.0] * len(found.counts)
+
+        def scale(at: int) -> Scale:
+            filled = found.summary(at, fills[at])
+            return Scale(fills[at], filled.mean, filled.deviation)
+
+        scales = [scale(at) if count else Scale() for at, count in enumerate(found.counts)]
+        return [cls(dict(zip(columns, own, strict=True))) for own in batched(scales, len(columns))]
 
     def columns(self) -> list[Column]:
         """Every column, filled and standardised."""
@@ -57,9 +69,9 @@ class NumericScaler:
     def explain(self, rows: DataFrame) -> DataFrame:
         """One row per employee and column, showing the value after each step."""
         fitted = [{"feature": name, **scale._asdict()} for name, scale in self.scales.items()]
-        ddl = "array<struct<feature:string, median:double, mean:double, deviation:double>>"
+        ddl = "array<struct<feature:string, filler:double, mean:double, deviation:double>>"
         scale, value = constant(fitted, ddl)[F.col("position")], F.col("value")
-        filled = F.coalesce(value, scale["median"])
+        filled = F.coalesce(value, scale["filler"])
         values = F.posexplode(F.array(*map(finite, self.scales))).alias("position", "value")
         return rows.select("employee_id", values).select(
             "employee_id",

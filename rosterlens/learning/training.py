@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import replace
 from threading import Lock
+from typing import Self
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.draws import DEFAULT_SEED
 from rosterlens.learning.families import BAGS, BOOSTED, OVERSAMPLE, WEIGHTS, Settings
 from rosterlens.learning.model import AttritionModel
-from rosterlens.learning.preparation import FeaturePreparation
+from rosterlens.learning.preparation import DEFAULT_RECIPE, FeaturePreparation, Recipe
 from rosterlens.learning.sampling import ClassSizes, class_sizes, with_bags
 from rosterlens.learning.smote import synthetic_rows
 from rosterlens.session import checkpointed, concurrently, literal_rows, side_by_side
@@ -24,6 +25,7 @@ SMALLEST_CLASS = 2
 # Learners make many short passes, so a task should be neither tiny nor larger than memory allows.
 _FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 250_000
+_MOST_SHORT_TASKS = 32
 
 
 class ClassTooSmallError(ValueError):
@@ -38,14 +40,11 @@ class TrainingSet:
     even if executors are lost. Fits may be started from several threads.
     """
 
-    def __init__(self, labelled: DataFrame, seed: int = DEFAULT_SEED, formulas: str = "training"):
+    def __init__(
+        self, labelled: DataFrame, sizes: ClassSizes, preparation: FeaturePreparation, seed: int
+    ):
         self.spark = labelled.sparkSession
-        self.seed = seed
-        self.sizes, self.preparation = side_by_side(
-            self.spark,
-            lambda: class_sizes(labelled),
-            lambda: FeaturePreparation.fit(labelled, formulas),
-        )
+        self.sizes, self.preparation, self.seed = sizes, preparation, seed
         if min(self.sizes) < SMALLEST_CLASS:
             raise ClassTooSmallError(
                 f"training needs at least {SMALLEST_CLASS} people in each class, but has "
@@ -55,6 +54,18 @@ class TrainingSet:
         self._shared: dict[str, DataFrame] = {}
         self._locks = defaultdict(Lock)
 
+    @classmethod
+    def of(
+        cls, labelled: DataFrame, seed: int = DEFAULT_SEED, recipe: Recipe = DEFAULT_RECIPE
+    ) -> Self:
+        """Count the classes of the rows and fit their preparation."""
+        sizes, preparation = side_by_side(
+            labelled.sparkSession,
+            lambda: class_sizes(labelled),
+            lambda: FeaturePreparation.fit(labelled, recipe),
+        )
+        return cls(labelled, sizes, preparation, seed)
+
     def fit(self, settings: Settings) -> AttritionModel:
         """Fit one model. With bags, its trees are dealt evenly over one classifier per bag."""
         if settings.balancing == BAGS:
@@ -74,9 +85,7 @@ class TrainingSet:
         return literal_rows(self.spark, enumerate(losses), "iteration int, log_loss double")
 
     def _fit_bag(self, settings: Settings, bag: int) -> Model:
-        trees = len(range(bag, settings.trees, settings.bags))
-        leaves = max(1, settings.leaves_in_all * trees // settings.trees)
-        share = replace(settings, trees=trees, leaves_in_all=leaves)
+        share = replace(settings, trees=len(range(bag, settings.trees, settings.bags)))
         return self._fit_on(self._bag(bag, settings.bags), share, self.seed + bag)
 
     def _fit_on(self, rows: DataFrame, settings: Settings, seed: int) -> Model:
@@ -109,32 +118,24 @@ class TrainingSet:
         return self._once("vectors", lambda: self._prepared(self._labelled, sum(self.sizes)))
 
     def _bag(self, bag: int, bags: int) -> DataFrame:
-        """The smaller class, which all bags share, and this bag's sample of the larger one.
-
-        Each part is stored by itself, so that a fit reads no rows but its own.
-        """
+        """The rows of any bag are made into vectors once, in one pass, and flagged by bag."""
         size = min(self.sizes)
-        is_shared = F.col("label") == self.sizes.index(size)
-
-        def shared() -> DataFrame:
-            return self._prepared(self._labelled.where(is_shared), size)
 
-        def own() -> DataFrame:
-            drawn = self._once(f"{bags} bags", lambda: with_bags(self._labelled, bags, self.seed))
-            return self._prepared(drawn.where(F.col("in_bag")[bag] & ~is_shared), size)
+        def all_bags() -> DataFrame:
+            drawn = with_bags(self._labelled, bags, self.seed).where(F.array_max("in_bag"))
+            return self._prepared(drawn, min((bags + 1) * size, sum(self.sizes)), "in_bag")
 
-        parts = {"smaller class": shared, f"bag {bag}": own}
-        smaller, sampled = concurrently(self.spark, lambda part: self._once(*part), parts.items())
-        return smaller.unionByName(sampled).coalesce(self._tasks(2 * size))
+        rows = self._once(f"{bags} bags", all_bags)
+        return rows.where(F.col("in_bag")[bag])
 
-    def _prepared(self, rows: DataFrame, size: int) -> DataFrame:
-        dealt = rows.repartition(self._tasks(size), "employee_id")
+    def _prepared(self, rows: DataFrame, size: int, *carried: str) -> DataFrame:
+        dealt = rows.repartition(_tasks(size), "employee_id")
         prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
-        return checkpointed(prepared.select("employee_id", "label", _as_vector()))
+        return checkpointed(prepared.select("employee_id", "label", *carried, _as_vector()))
 
     def _synthetic(self) -> DataFrame:
         def draw() -> DataFrame:
-            tasks = self._tasks(max(self.sizes) - min(self.sizes))
+            tasks = _tasks(max(self.sizes) - min(self.sizes))
             arrays = self._vectors().withColumn("features", vector_to_array(F.col("features")))
             rows = synthetic_rows(arrays, self.seed, self.sizes)
             dealt = rows.repartition(tasks, "synthetic_no").sortWithinPartitions("synthetic_no")
@@ -142,11 +143,6 @@ class TrainingSet:
 
         return self._once("synthetic", draw)
 
-    def _tasks(self, rows: int) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        to_fill_cluster = min(rows // _FEWEST_ROWS_PER_TASK, cores)
-        return max(1, to_fill_cluster, math.ceil(rows / _MOST_ROWS_PER_TASK))
-
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._shared:
@@ -154,5 +150,11 @@ class TrainingSet:
             return self._shared[name]
 
 
+def _tasks(rows: int) -> int:
+    """Learners sample per partition, so the number must not depend on the cluster's size."""
+    short_tasks = min(rows // _FEWEST_ROWS_PER_TASK, _MOST_SHORT_TASKS)
+    return max(1, short_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
 def _as_vector() -> Column:
     return array_to_vector(F.col("features")).alias("features")

@@ -7,11 +7,12 @@ for most data. Only bucket summaries leave the tasks, so ties and skew cost noth
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # First buckets, as SQL that never falls as ``value`` rises and gives at most 8,193 results: for
@@ -35,14 +36,28 @@ class Bucket(NamedTuple):
 class Distributions:
     """The distributions of several columns of one numeric type, which must be null or finite.
 
-    Columns are addressed by their position. ``rows`` is read once per pass.
+    Columns are addressed by their position. ``rows`` is read once per pass. With ``folds``, rows
+    have a ``fold`` below that number and the columns are repeated for each, leaving that fold out;
+    this takes no more passes, since the buckets of the other folds are simply added up.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[Column], buckets: str = ANY_MAGNITUDE):
+    def __init__(
+        self,
+        rows: DataFrame,
+        columns: Sequence[Column],
+        buckets: str = ANY_MAGNITUDE,
+        folds: int | None = None,
+    ):
         self._rows = rows
-        self._columns = columns
-        values = rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
-        self._buckets, self.nulls = _summarise(values, F.expr(buckets), len(columns))
+        self._columns, self._buckets, self.nulls = [], [], []
+        fold = F.col("fold") if folds else F.lit(-1)
+        values = F.posexplode(F.array(*columns)).alias("at", "value")
+        summaries = _summarise(rows.select(fold.alias("fold"), values), F.expr(buckets), "fold")
+        for left_out in range(folds or 1):
+            found, nulls = _by_column([s for s in summaries if s[0] != left_out], len(columns))
+            self._columns += [F.when(fold != left_out, column) for column in columns]
+            self._buckets += found
+            self.nulls += nulls
         self.counts = [sum(bucket.size for bucket in column) for column in self._buckets]
 
     def summary(self, column: int, fill: float | None = None) -> Bucket:
@@ -50,16 +65,7 @@ class Distributions:
         parts = list(self._buckets[column])
         if fill is not None and self.nulls[column]:
             parts.append(Bucket(fill, fill, self.nulls[column], fill, 0.0))
-        low, high = min(part.low for part in parts), max(part.high for part in parts)
-        size = sum(part.size for part in parts)
-        if low == high:
-            return Bucket(low, high, size, low, 0.0)
-        mean = math.fsum(part.mean * (part.size / size) for part in parts)
-        spreads = (
-            math.sqrt(part.size / size) * math.hypot(part.deviation, part.mean - mean)
-            for part in parts
-        )
-        return Bucket(low, high, size, mean, math.hypot(*spreads))
+        return _combined(parts)
 
     def medians(self) -> list[float | None]:
         """Each column's middle value, or the mean of the two; None for a column without values."""
@@ -71,59 +77,62 @@ class Distributions:
             medians[at] = lower if lower == upper else lower / 2 + upper / 2
         return medians
 
-    def values_at(
-        self, wanted: Iterable[tuple[int, int]], rank_error: float = 0.0
-    ) -> dict[tuple[int, int], float]:
-        """For each pair of a column and a rank from 1, the value with that rank.
-
-        With a ``rank_error``, as a share of the column's values, fewer passes are needed.
-        """
+    def values_at(self, wanted: Iterable[tuple[int, int]]) -> dict[tuple[int, int], float]:
+        """For each pair of a column and a rank from 1, the value with that rank."""
         searches = {(at, rank): _locate(self._buckets[at], rank) for at, rank in wanted}
-        fineness = min(PARTS_PER_BUCKET, 2 / rank_error) if rank_error else PARTS_PER_BUCKET
-        found = {}
-        while True:
-            for key, (bucket, rank) in searches.items():
-                miss, value = min((rank - 1, bucket.low), (bucket.size - rank, bucket.high))
-                if bucket.low == bucket.high or miss <= rank_error * self.counts[key[0]]:
-                    found[key] = value
-            searches = {key: search for key, search in searches.items() if key not in found}
-            if not searches:
-                return found
-            open_buckets = {(key[0], bucket) for key, (bucket, _) in searches.items()}
-            parts = self._divide(sorted(open_buckets), fineness)
-            for key, (bucket, rank) in searches.items():
+        while unsettled := [key for key, (found, _) in searches.items() if found.low < found.high]:
+            parts = self._divide(sorted({(key[0], searches[key][0]) for key in unsettled}))
+            for key in unsettled:
+                bucket, rank = searches[key]
                 searches[key] = _locate(parts[key[0], bucket], rank)
+        return {key: bucket.low for key, (bucket, _) in searches.items()}
 
-    def _divide(
-        self, buckets: list[tuple[int, Bucket]], fineness: float
-    ) -> dict[tuple[int, Bucket], list[Bucket]]:
+    def _divide(self, buckets: list[tuple[int, Bucket]]) -> dict[tuple[int, Bucket], list[Bucket]]:
         columns = F.array(*(self._columns[at] for at, _ in buckets))
-        values = self._rows.select(F.posexplode(columns).alias("position", "value"))
-        value, position = F.col("value"), F.col("position")
-        low = F.lit([bucket.low for _, bucket in buckets])[position]
-        high = F.lit([bucket.high for _, bucket in buckets])[position]
-        part = F.floor((value - low) / (high - low) * fineness)
-        parts, _ = _summarise(values.where(value.between(low, high)), part, len(buckets))
+        values = self._rows.select(F.posexplode(columns).alias("at", "value"))
+        value, at = F.col("value"), F.col("at")
+        low = F.lit([bucket.low for _, bucket in buckets])[at]
+        high = F.lit([bucket.high for _, bucket in buckets])[at]
+        part = F.floor((value - low) / (high - low) * PARTS_PER_BUCKET)
+        summaries = _summarise(values.where(value.between(low, high)), part)
+        parts, _ = _by_column(summaries, len(buckets))
         return dict(zip(buckets, parts, strict=True))
 
 
-def _summarise(values: DataFrame, bucket: Column, columns: int) -> tuple[list[list], list[int]]:
-    """For each ``position``, its buckets in ascending order and its number of nulls."""
+def _summarise(values: DataFrame, bucket: Column, *groups: str) -> list[Row]:
     figures = (F.min("value"), F.max("value"), F.count("*"), F.avg("value"), F.stddev_pop("value"))
-    buckets, nulls = [[] for _ in range(columns)], [0] * columns
-    summaries = values.groupBy("position", bucket).agg(*figures)
-    for position, _, low, high, size, mean, deviation in summaries.collect():
+    return values.groupBy(*groups, "at", bucket).agg(*figures).collect()
+
+
+def _by_column(summaries: list[Row], columns: int) -> tuple[list[list[Bucket]], list[int]]:
+    """For each column, its buckets in ascending order and its number of nulls."""
+    parts, nulls = [defaultdict(list) for _ in range(columns)], [0] * columns
+    for *_, at, bucket, low, high, size, mean, deviation in summaries:
         if low is None:
-            nulls[position] = size
+            nulls[at] += size
             continue
         # The bucket's ends bound both moments, which keeps them finite even if their sums overflow.
         moments = (min(high, max(low, mean)), min(high / 2 - low / 2, deviation))
-        buckets[position].append(Bucket(low, high, size, *moments))
-    return [sorted(column) for column in buckets], nulls
+        parts[at][bucket].append(Bucket(low, high, size, *moments))
+    return [sorted(map(_combined, column.values())) for column in parts], nulls
+
+
+def _combined(parts: Sequence[Bucket]) -> Bucket:
+    low, high = min(part.low for part in parts), max(part.high for part in parts)
+    size = sum(part.size for part in parts)
+    if low == high:
+        return Bucket(low, high, size, low, 0.0)
+    mean = math.fsum(part.mean * (part.size / size) for part in parts)
+    spreads = (
+        math.sqrt(part.size / size) * math.hypot(part.deviation, part.mean - mean) for part in parts
+    )
+    return Bucket(low, high, size, mean, math.hypot(*spreads))
 
 
 def _locate(buckets: Sequence[Bucket], rank: int) -> tuple[Bucket, int]:
-    """The bucket that holds a rank, and the rank within it."""
+    """The bucket that holds a rank, and the rank within it. Its ends are buckets of their own."""
     below = [0, *accumulate(bucket.size for bucket in buckets)]
     index = bisect_left(below, rank) - 1
-    return buckets[index], rank - below[index]
+    bucket, within = buckets[index], rank - below[index]
+    end = {1: bucket.low, bucket.size: bucket.high}.get(within)
+    return (bucket, within) if end is None else (Bucket(end, end, 1, end, 0.0), 1)

@@ -10,11 +10,13 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.analytics.updates import apply_updates
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
-from rosterlens.jobs import scoring, training
+from rosterlens.jobs import refresh, scoring, training
 from rosterlens.jobs.attrition import publish_attrition_from_model, risk_list_rows
 from rosterlens.learning.families import BOOSTED, FAMILIES, WEIGHTED_LOGISTIC, Family, Settings
 from rosterlens.learning.model import read_model_report
+from rosterlens.learning.preparation import Recipe
 from rosterlens.learning.sampling import with_split
 from rosterlens.learning.training import TrainingSet
 from rosterlens.learning.tuning import Budget
@@ -29,27 +31,27 @@ BOOSTED_TREES = Settings(BOOSTED, trees=20, depth=4, learning_rate=0.1, column_s
 SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)
 
 FOREST_SCALE = 0.2
-BAGS_WHILE_SEARCHING = 3
-BOOSTED_SCALES = {"trees": 0.03, "depth": 0.5}
-FULL_DEPTH_TREE_SCALE = 0.02
+BOOSTED_TREE_SCALE = 0.04
 FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 
 
 def _compact(family: Family) -> Family:
+    """Boosted families keep their depths, and at least ten trees."""
     if family.defaults.learner == BOOSTED:
-        return family.scaled(**BOOSTED_SCALES)
-    fewer_bags = replace(family.defaults, bags=BAGS_WHILE_SEARCHING)
-    return replace(family, defaults=fewer_bags).scaled(FOREST_SCALE, FOREST_SCALE)
+        return family.scaled(BOOSTED_TREE_SCALE)
+    return family.scaled(FOREST_SCALE, FOREST_SCALE)
 
 
 COMPACT_FAMILIES = tuple(map(_compact, FAMILIES.values()))
 
 
-def _train(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[str, DataFrame]:
+def _train(
+    spark: SparkSession, data_dir: str, settings: Settings, **options: Recipe | bool
+) -> tuple[str, DataFrame]:
     path = new_work_folder(spark, "model")
     employees = read_table(spark, data_dir, "employees")
-    return path, training.train_model(spark, employees, path, settings)
+    return path, training.train_model(spark, employees, path, settings, **options)
 
 
 def _predictions(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -62,7 +64,7 @@ def save_model_of_all_employees(spark: SparkSession, data_dir: str) -> str:
     """Fit a class-weighted logistic model with nobody held out, and return where it is saved."""
     path = new_work_folder(spark, "model")
     labelled = training.load_labelled(spark, read_table(spark, data_dir, "employees"))
-    TrainingSet(labelled).fit(WEIGHTED_LOGISTIC).save(spark, path)
+    TrainingSet.of(labelled).fit(WEIGHTED_LOGISTIC).save(spark, path)
     return path
 
 
@@ -94,7 +96,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss after each boosting iteration, to see whether the model has converged."""
-    path, _ = _train(spark, data_dir, SLOW_BOOSTING)
+    path, _ = _train(spark, data_dir, SLOW_BOOSTING, loss_curve=True)
     return read_model_report(spark, path, "loss_curve")
 
 
@@ -106,6 +108,45 @@ def score_new_joiners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def employee_risk_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's card: who they are, their ratios, the saved model's view and the real outcome."""
+    path, _ = _train(spark, data_dir, WEIGHTED_LOGISTIC, recipe=Recipe(formulas="serving"))
+    return scoring.score_people(spark, read_table(spark, data_dir, "employees"), path).select(
+        "employee_id",
+        "full_name",
+        "age",
+        "gender",
+        "department",
+        "job_role",
+        "years_at_company",
+        "years_in_current_role",
+        "base_pay",
+        "engagement_score",
+        "performance_rating",
+        "tenure_ratio",
+        "pay_per_experience",
+        "overwork_index",
+        "attrition",
+        F.col("prediction").alias("predicted_attrition"),
+        "leave_probability",
+        "stay_probability",
+    )
+
+
+def attrition_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected employees, scored by the saved model, by a retrained one and by the winner."""
+    employees, path = read_table(spark, data_dir, "employees"), new_work_folder(spark, "model")
+    refresh.train_first_model(spark, employees, path)
+    corrected = apply_updates(employees, read_table(spark, data_dir, "employee_updates"))
+    return refresh.refresh_model(spark, corrected, path)
+
+
+def feature_recipe_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both fills and both sets of ratio formulas, compared by cross-validated leaver F1."""
+    employees = read_table(spark, data_dir, "employees")
+    return training.select_recipe(spark, employees, new_work_folder(spark, "model"))
+
+
 def saved_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a saved model's predictions and diagnostics, and return every employee's verdict."""
     path, _ = _train(spark, data_dir, WEIGHTED_LOGISTIC)
@@ -202,8 +243,7 @@ def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def swarm_tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best settings that a swarm search finds for each boosted family, and its progress."""
     employees = read_table(spark, data_dir, "employees")
-    boosted = (family for family in FAMILIES.values() if family.defaults.learner == BOOSTED)
-    families = [family.scaled(FULL_DEPTH_TREE_SCALE) for family in boosted]
+    families = [family for family in COMPACT_FAMILIES if family.defaults.learner == BOOSTED]
     path = new_work_folder(spark, "trials")
     outcomes = []
     for search in training.tune_families(spark, employees, path, families, budget=SHORT_SEARCH):

@@ -64,6 +64,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def copied(rows: DataFrame, purpose: str) -> DataFrame:
+    """``checkpointed`` as a Parquet table, for rows of which later passes need few columns."""
+    path = new_work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, from file sizes and without running a job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

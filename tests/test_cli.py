@@ -17,10 +17,12 @@ def run(spark):
     return lambda command: main(shlex.split(command))
 
 
-def test_from_an_invented_workforce_to_reports_and_scores(spark, run, tmp_path, capsys):
+def test_from_an_export_to_reports_and_scores(spark, run, small_dir, tmp_path, capsys):
     staff, model = f"{tmp_path}/out/employees", f"{tmp_path}/model"
-    assert run(f"generate --size 500 --output {tmp_path}/invented") == 0
-    assert run(f"export --employees {tmp_path}/invented --output {tmp_path}/export") == 0
+    people = spark.read.parquet(f"{small_dir}/employees.parquet").toPandas()
+    ids = " ".join(map(str, people.employee_id[:2]))
+    stayers = people[(people.attrition == "No") & (people.department != "")]
+    assert run(f"export --employees {small_dir}/employees.parquet --output {tmp_path}/export") == 0
     files = capsys.readouterr().out.strip()
     for command in (
         f"monthly --lines {files} --output {tmp_path}/out --reports directory"
@@ -29,11 +31,12 @@ def test_from_an_invented_workforce_to_reports_and_scores(spark, run, tmp_path,
         """ --settings '{"balancing": "weights"}'""",
         f"attrition-report --employees {staff} --model {model} --period 2025-10"
         f" --output {tmp_path}/attrition",
-        f"score --employees {files} --model {model} --ids 3 4 --output {tmp_path}/scores",
+        f"score --employees {files} --model {model} --ids {ids} --output {tmp_path}/scores",
     ):
         assert run(command) == 0
-    assert Table(spark, f"{tmp_path}/out/directory").read().count() == 500
-    assert risk_list_rows(attrition_store(spark, f"{tmp_path}/attrition").read()).count() == 80
+    assert Table(spark, f"{tmp_path}/out/directory").read().count() == len(people)
+    report = attrition_store(spark, f"{tmp_path}/attrition").read()
+    assert risk_list_rows(report).count() == stayers.department.value_counts().clip(0, 10).sum()
     assert Table(spark, f"{tmp_path}/scores").read().count() == 2
 
 
@@ -48,7 +51,7 @@ def test_from_an_invented_workforce_to_reports_and_scores(spark, run, tmp_path,
         ("performance-backfill --employees {0}/employees.parquet --first 2025-1 --last 2025-2", ""),
         (
             "merge --employees {0}/employees.parquet --updates {0}/employee_updates.parquet",
-            "snapshot",
+            "changes",
         ),
         ("query --name cohort_retention --tables {0}", ""),
         ("stream-ingest --lines {0}/employee_lines.parquet", "landing"),

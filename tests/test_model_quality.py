@@ -158,3 +158,32 @@ def test_the_best_tuned_family_is_chosen_and_tested(run, query):
     assert winner.Index == families.tuned_f1.idxmax() and families.holdout_auc.count() == 1
     assert json.loads(winner.best_params).keys() == FAMILIES[winner.family].bounds.keys()
     assert winner.holdout_auc >= LOWEST_AUC and winner.holdout_f1 >= LOWEST_F1
+
+
+@pytest.mark.parametrize("query", [models.employee_risk_cards])
+def test_cards_rank_real_leavers_higher(run, employees, query):
+    cards = run(query).set_index("employee_id").loc[employees.index]
+    assert cards.full_name.equals(employees.full_name)
+    left, ranks = cards.attrition == "Yes", cards.leave_probability.rank()
+    assert (ranks[left].mean() - (left.sum() + 1) / 2) / (~left).sum() >= LOWEST_AUC
+
+
+@pytest.mark.parametrize("query", [models.attrition_model_refresh])
+def test_both_models_of_a_refresh_are_judged_on_the_held_out_fifth(run, query):
+    scored = run(query)
+    test = scored[scored.split == "test"]
+    assert len(test) / len(scored) == pytest.approx(0.2, abs=0.015)
+    for rival in ("current", "candidate"):
+        [reported] = set(scored[f"{rival}_f1"])
+        assert reported == pytest.approx(f1(test.label, test[f"{rival}_probability"] > 0.5))
+        assert reported >= LOWEST_F1
+
+
+@pytest.mark.parametrize("query", [models.feature_recipe_selection])
+def test_the_best_of_four_recipes_is_chosen(run, employees, query):
+    recipes = run(query).set_index(["fill", "formulas"])
+    assert len(recipes) == 4 and recipes.cv_f1.min() >= LOWEST_F1
+    assert list(recipes.cv_f1[recipes.chosen]) == [recipes.cv_f1.max()]
+    for fill, filler in {"zero": 0, "median": employees.age.median()}.items():
+        means = recipes.fitted_means[fill, "serving"]
+        assert len(means) == 20 and means[0] == pytest.approx(employees.age.fillna(filler).mean())

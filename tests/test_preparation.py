@@ -1,8 +1,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from rosterlens.learning.preparation import FeaturePreparation
+from rosterlens.learning.preparation import FeaturePreparation, Recipe
 from rosterlens.plans.features import assemble_features
 from rosterlens.schema import NUMERIC_FEATURES, TEXT_FEATURES, MissingColumnsError
 from rosterlens.sources.tables import read_table
@@ -80,8 +81,34 @@ def test_every_text_feature_may_have_many_values(spark):
 
 def test_a_reloaded_preparation_keeps_its_formulas(spark, tmp_path):
     people = frame(spark, [employee(1)])
-    FeaturePreparation.fit(people, formulas="serving").save(spark, str(tmp_path))
+    FeaturePreparation.fit(people, Recipe(formulas="serving")).save(spark, str(tmp_path))
     preparation = FeaturePreparation.load(spark, str(tmp_path))
     assert preparation.transform(people).first().pay_per_experience == 90
     with pytest.raises(MissingColumnsError, match="base_pay"):
         preparation.transform(people.drop("base_pay"))
+
+
+def test_missing_numbers_may_be_filled_with_zero(spark):
+    people = frame(spark, [employee(1, age=20), employee(2, age=40), employee(3, age=None)])
+    fitted = {fill: FeaturePreparation.fit(people, Recipe(fill)) for fill in ("median", "zero")}
+    assert fitted["median"].scaler.scales["age"][:2] == pytest.approx((30, 30))
+    assert fitted["zero"].scaler.scales["age"] == pytest.approx((0, 20, (800 / 3) ** 0.5))
+    with pytest.raises(ValueError, match="mean"):
+        Recipe(fill="mean")
+
+
+def test_each_folds_preparation_is_that_of_the_other_folds_alone(spark, awkward_dir):
+    fold = F.pmod(F.hash("employee_id"), F.lit(3))
+    rows = read_table(spark, awkward_dir, "employees").withColumn("fold", fold)
+    for left_out, together in enumerate(FeaturePreparation.fit_each(rows, Recipe(), folds=3)):
+        alone = FeaturePreparation.fit(rows.where(fold != left_out))
+        assert together.slot_names() == alone.slot_names()
+        assert together.frequencies.scales == alone.frequencies.scales
+        for name, scale in alone.scaler.scales.items():
+            assert together.scaler.scales[name] == pytest.approx(scale, rel=1e-12)
+
+
+def test_the_vector_is_not_fused_into_one_generated_method(spark, staff, capsys, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    FeaturePreparation.fit(staff).transform(staff).select("features").explain()
+    assert capsys.readouterr().out.splitlines()[1].startswith("Project")

@@ -2,12 +2,13 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlens.jobs import scoring, training
+from rosterlens.jobs import refresh, scoring, training
 from rosterlens.jobs.attrition import publish_attrition_from_model
 from rosterlens.jobs.exports import read_predictions
 from rosterlens.learning.families import (
@@ -21,8 +22,12 @@ from rosterlens.learning.families import (
 )
 from rosterlens.learning.features import with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
+from rosterlens.learning.preparation import FeaturePreparation, Recipe
+from rosterlens.learning.sampling import with_folds
 from rosterlens.learning.training import ClassTooSmallError, TrainingSet
 from rosterlens.learning.tuning import Budget
+from rosterlens.learning.validation import CrossValidation
+from rosterlens.plans.models import BALANCED_FOREST, COMPACT_FAMILIES
 from rosterlens.schema import NEW_JOINERS, MissingColumnsError
 from rosterlens.sources.store import NothingStoredError
 from rosterlens.sources.tables import read_table, stream_parquet
@@ -33,7 +38,7 @@ from tests.comparison import assert_same_rows
 
 @pytest.fixture(scope="module")
 def training_set(staff):
-    return TrainingSet(with_label(staff))
+    return TrainingSet.of(with_label(staff))
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +82,7 @@ def test_held_out_rows_do_not_influence_the_model(spark, saved, tmp_path):
     "settings, trees",
     [
         (Settings(FOREST, BAGS, bags=3, trees=7, depth=3), [3, 2, 2]),
-        (Settings(BOOSTED, boost_leavers=True, trees=2, leaves=4, row_sample=0.7), [2]),
+        (Settings(BOOSTED, boost_leavers=True, trees=2, depth=2, row_sample=0.7), [2]),
     ],
 )
 def test_a_reloaded_tree_model_scores_as_before(
@@ -94,19 +99,84 @@ def test_a_reloaded_tree_model_scores_as_before(
     assert importances.importance.sum() == pytest.approx(1) and importances.feature.is_unique
 
 
-def test_deep_trees_stay_within_the_size_of_model_allowed(training_set):
-    def leaves(settings):
-        forests = training_set.fit(settings).classifiers
-        return sum((forest.totalNumNodes + forest.getNumTrees) // 2 for forest in forests)
+@pytest.mark.parametrize("family", [name for name in FAMILIES if name != "logistic"])
+def test_trees_and_depth_alone_set_the_size_of_a_model(spark, family):
+    largest = {name: high for name, (_, high) in FAMILIES[family].bounds.items()}
+    for settings in (FAMILIES[family].defaults, FAMILIES[family].settings(largest)):
+        learner = settings.estimator(total_weight=1e9, seed=1)
+        assert (learner.getMinWeightFractionPerNode(), learner.getMinInstancesPerNode()) == (0, 1)
+        assert learner.getMaxDepth() == settings.depth
 
-    deep = Settings(FOREST, BAGS, bags=2, trees=4, depth=12)
-    assert 4 < leaves(replace(deep, leaves_in_all=40)) <= 40 < leaves(deep)
+
+def test_compact_families_keep_their_bags_boosted_depths_and_ten_trees():
+    for family in COMPACT_FAMILIES:
+        assert family.defaults.bags == BALANCED_FOREST.bags
+        for corner in (0, 1) if family.defaults.learner == BOOSTED else ():
+            position = {name: ends[corner] for name, ends in family.bounds.items()}
+            assert min(family.settings().trees, family.settings(position).trees) >= 10
+            assert family.settings(position).depth == position["depth"]
+
+
+def counting_scans(spark, rows):
+    """The rows, and a function that tells how often they have been read."""
+    size, seen = rows.count(), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), lambda: seen.value / size
+
+
+@pytest.mark.parametrize(
+    "job", [training.train_model, partial(training.train_with_threshold, folds=2)]
+)
+def test_training_reads_its_source_once(spark, staff, tmp_path, job):
+    source, scans = counting_scans(spark, staff)
+    job(spark, source, str(tmp_path), Settings(FOREST, BAGS, bags=2, trees=2, depth=1))
+    assert scans() == 1
+
+
+def test_passes_do_not_grow_with_bags_or_folds(spark, staff, training_set):
+    def passes(work):
+        rows, scans = counting_scans(spark, with_label(staff))
+        work(rows)
+        return scans()
+
+    def fit_bags(rows):
+        bagged = TrainingSet(rows, training_set.sizes, training_set.preparation, seed=1)
+        bagged.fit(Settings(FOREST, BAGS, bags=8, trees=8, depth=1))
+
+    def prepare_folds(rows):
+        dealt = rows.withColumn("fold", F.pmod(F.hash("employee_id"), F.lit(8)))
+        FeaturePreparation.fit_each(dealt, Recipe(), folds=8)
+
+    assert passes(fit_bags) <= 3
+    assert passes(prepare_folds) <= 3
+
+
+def test_a_validation_fold_does_not_influence_its_own_model(staff):
+    dealt = with_folds(with_label(staff), folds=2)
+    is_judged = F.col("fold") == 0
+    is_tampered = is_judged & (F.col("employee_id") % 2 == 0)
+    tampered = dealt.withColumns(
+        {
+            "base_pay": F.when(is_tampered, 1e9).otherwise(F.col("base_pay")),
+            "manager_id": F.when(is_tampered, "M0000002").otherwise(F.col("manager_id")),
+        }
+    )
+    untouched = dealt.where(is_judged & ~is_tampered).select("employee_id")
+    scores = [CrossValidation(rows, 2).out_of_fold(WEIGHTED_LOGISTIC) for rows in (dealt, tampered)]
+    assert_same_rows(*(probabilities(scored.join(untouched, "employee_id")) for scored in scores))
 
 
 def test_a_model_scores_with_the_ratio_formulas_it_was_trained_with(spark, staff, tmp_path):
-    training.train_model(spark, staff, str(tmp_path), WEIGHTED_LOGISTIC, formulas="serving")
+    recipe = Recipe(formulas="serving")
+    training.train_model(spark, staff, str(tmp_path), WEIGHTED_LOGISTIC, recipe=recipe)
     scored = scoring.score_people(spark, frame(spark, [employee(1)]), str(tmp_path)).first()
     assert (scored.pay_per_experience, scored.overwork_index) == (90, 1.1)
+    assert (scored.full_name, scored.attrition) == ("Ansa Verlo", "No")
 
 
 def test_the_loss_curve_is_the_log_loss_of_the_growing_model(training_set, staff):
@@ -146,7 +216,7 @@ def test_a_stream_is_scored_like_a_batch(spark, saved, awkward_dir, tmp_path):
     for _ in range(2):
         job = JoinerScoring(spark, str(tmp_path), saved[0])
         job.start(stream_parquet(spark, path, NEW_JOINERS, files_per_batch=1)).awaitTermination()
-    assert len(job.predictions.versions()) == 3
+    assert len(job.predictions.parts()) == 3
     batch = probabilities(scoring.score_people(spark, path, saved[0]), "leave_probability")
     assert_same_rows(probabilities(job.predictions.read()), batch)
 
@@ -175,8 +245,9 @@ def test_the_validated_threshold_is_saved_with_the_model(spark, staff, tmp_path)
 
 def test_the_selected_model_is_saved_with_its_scores_and_reports(spark, staff, tmp_path):
     families = [FAMILIES["balanced_forest"].scaled(0.01, 0.1)]
-    budget = Budget(candidates=1, rounds=0, folds=2)
-    [row] = training.select_best_model(spark, staff, tmp_path, families, budget=budget).collect()
+    options = {"budget": Budget(candidates=1, rounds=0, folds=2), "recipe": Recipe("zero")}
+    [row] = training.select_best_model(spark, staff, tmp_path, families, **options).collect()
+    assert AttritionModel.load(spark, tmp_path).preparation.recipe == Recipe("zero")
     assert AttritionModel.load(spark, tmp_path).notes == {
         "family": "balanced_forest",
         "cv_f1": row.tuned_f1,
@@ -184,3 +255,19 @@ def test_the_selected_model_is_saved_with_its_scores_and_reports(spark, staff, t
     }
     sizes = dict(holdout_metrics=1, holdout_classes=5, holdout_thresholds=99, top_features=30)
     assert {name: read_model_report(spark, tmp_path, name).count() for name in sizes} == sizes
+
+
+def test_only_a_better_model_replaces_the_served_one(spark, staff, saved, tmp_path):
+    misled = staff.withColumn("engagement_score", 6 - F.col("engagement_score"))
+    refresh.train_first_model(spark, misled, tmp_path)
+    with pytest.raises(ClassTooSmallError):
+        refresh.refresh_model(spark, staff.where("attrition = 'No'"), tmp_path)
+    for promoted in (True, False):
+        rows = refresh.refresh_model(spark, staff, tmp_path).toPandas()
+        assert set(rows.promoted) == {promoted} == set(rows.candidate_f1 > rows.current_f1)
+        winner = rows.candidate_probability if promoted else rows.current_probability
+        assert (rows.served_probability == winner).all()
+    decisions = refresh.refresh_decisions(spark, tmp_path).read().orderBy("decided_at")
+    assert [row.promoted for row in decisions.collect()] == [True, False]
+    with pytest.raises(ValueError, match="held out"):
+        refresh.refresh_model(spark, staff, saved[0])
