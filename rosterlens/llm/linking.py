@@ -8,11 +8,9 @@ costs only one comparison per member:
    never rejects a true link. The few pairs that pass are verified and united as well.
 """
 
-import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ from rosterlens.llm.tables import MEMBERS, join_groups, member_count, stored
 # A bucket's members are screened in blocks of about this many, each block in a task of its own.
 BLOCK_MEMBERS = 256
 
-_BITMAP_WORDS = 32
+_BITMAP = [f"word{number}" for number in range(32)]
 
 
 @dataclass(frozen=True)
@@ -72,8 +70,10 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
     unsettled = _in_mixed_buckets(stored(relabelled(labelled, "component", components), "members"))
     if unsettled.isEmpty():
         return components
-    bitmaps = stored(_bitmaps(texts.join(unsettled, "node", "left_semi"), similarity), "bitmaps")
-    candidates = _screened_pairs(unsettled.join(bitmaps, "node"), similarity)
+    bitmaps = _bitmaps(texts.join(unsettled, "node", "left_semi"), similarity)
+    own_buckets = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    described = stored(bitmaps.join(own_buckets, "node"), "bitmaps")
+    candidates = _screened_pairs(unsettled.join(described, "node"), similarity)
     links = _verified(candidates, texts, similarity)
     return components if links.isEmpty() else united(components, links)
 
@@ -108,14 +108,14 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's set size, and a bitmap in which each of its shingles flips one bit."""
     shingle = F.explode(F.array_distinct(similarity.shingles(F.col("text")))).alias("shingle")
-    place = F.pmod(F.xxhash64("shingle"), F.lit(64 * _BITMAP_WORDS)).cast("int").alias("place")
+    place = F.pmod(F.xxhash64("shingle"), F.lit(64 * len(_BITMAP))).cast("int").alias("place")
     flips = texts.select("node", shingle).select("node", place)
     flips = flips.selectExpr("node", "place >> 6 AS word", "shiftleft(1L, place & 63) AS bit")
     words = [
-        F.bit_xor(F.when(F.col("word") == at, F.col("bit")).otherwise(0))
-        for at in range(_BITMAP_WORDS)
+        F.bit_xor(F.when(F.col("word") == at, F.col("bit")).otherwise(0)).alias(name)
+        for at, name in enumerate(_BITMAP)
     ]
-    return flips.groupBy("node").agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)
 
 
 def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,23 +123,23 @@ def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     Shared shingles flip the same bits on both sides, so two bitmaps differ in no more bits than
     the sets differ in shingles (Sandes, Teodoro and Melo, "Bitmap filter"). The test is part of
-    the join, so rejected pairs never become rows.
+    the join, so rejected pairs never become rows. A pair comes only from its first shared bucket.
     """
-    described = F.struct("node", "component", "is_stray", "size", "bitmap")
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    own_block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    strays = members.where("is_stray").select("bucket", every_block, described.alias("stray"))
-    others = members.select("bucket", own_block, described.alias("other"))
-
-    stray, other = F.col("stray"), F.col("other")
-    is_new = (stray["component"] != other["component"]) & (
-        ~other["is_stray"] | (stray["node"] < other["node"])
+    # Without tests for null, the join's generated code is short enough for the JVM to compile.
+    members = members.fillna(0, _BITMAP)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    earlier = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
+    strays = members.where("is_stray").withColumn("earlier", earlier)
+    strays = strays.withColumn("block", every_block).alias("stray")
+    others = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("other")
+
+    is_new = F.expr(
+        "stray.component != other.component AND (NOT other.is_stray OR stray.node < other.node)"
     )
-    flipped = [stray["bitmap"][at].bitwiseXOR(other["bitmap"][at]) for at in range(_BITMAP_WORDS)]
-    least_difference = F.greatest(
-        reduce(operator.add, map(F.bit_count, flipped)), F.abs(stray["size"] - other["size"])
-    )
-    may_link = similarity.allows(least_difference, stray["size"] + other["size"])
-    pairs = strays.join(others.hint("merge"), ["bucket", "block"]).where(is_new & may_link)
-    ends = stray["node"], other["node"]
-    return pairs.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right")).distinct()
+    flipped = F.expr(" + ".join(f"bit_count(stray.{word} ^ other.{word})" for word in _BITMAP))
+    least_difference = F.greatest(flipped, F.expr("abs(stray.size - other.size)"))
+    may_link = similarity.allows(least_difference, F.expr("stray.size + other.size"))
+    met_before = F.arrays_overlap("stray.earlier", "other.buckets")
+    pairs = strays.join(others.hint("merge"), ["bucket", "block"])
+    passed = pairs.where(is_new & may_link & ~met_before)
+    return passed.select(F.col("other.node").alias("left"), F.col("stray.node").alias("right"))
