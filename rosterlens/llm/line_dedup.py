@@ -1,6 +1,10 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on rows."""
 
-from functools import partial
+import random
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +17,9 @@ from rosterlens.llm.tables import MEMBERS, join_groups, stored
 
 _FINGERPRINT = ["line_hash", "line_check"]
 # Updating an aggregate costs several times a comparison, so shingles reach it in handfuls.
-_SHINGLES_PER_ROW = 16
+_HANDFUL = [f"hash{number}" for number in range(16)]
+_MOST_BINS = 64
+_BLANKS = " \t\r"
 
 
 def deduplicate_lines(
@@ -32,14 +38,16 @@ def deduplicate_lines(
 
     Equal lines are always found. Others are found if their MinHash signatures agree in a band,
     which at the defaults happens for 98.5% of pairs at the threshold and 99.98% at 0.9, and are
-    then confirmed on their full sets.
+    then confirmed on their full sets. Characters beyond U+FFFF, such as emoji, count as two.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``,
     numbered from 0. Blank lines always stay. A null text stays null and has no lines. Rows that
     repeat both id and text are one document and get equal results. Long lines are used whole,
     other columns are ignored, and no documents give no rows.
     """
-    similarity = Similarity(partial(_shingles, chars=shingle_chars), threshold)
+    if not 0 < bands * band_rows <= _MOST_BINS:
+        raise ValueError(f"a signature has 1 to {_MOST_BINS} values, not {bands * band_rows}")
+    similarity = Similarity(partial(_shingled, chars=shingle_chars), threshold)
     lines = _lines(documents)
     signatures = stored(_signatures(lines, shingle_chars, bands, band_rows), "signatures")
     members = shared_buckets(signatures)
@@ -57,41 +65,63 @@ def deduplicate_lines(
 
 def _lines(documents: DataFrame) -> DataFrame:
     """The lines that are not blank, each with a fingerprint of 128 bits."""
-    keyed = documents.select("doc_id", corpus.document_key(), "text")
-    each_line = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    lines = keyed.select("doc_id", KEY, each_line).where(F.col("text").rlike(r"[^ \t\r]"))
-    lines = lines.withColumn("text", F.btrim("text", F.lit(" \t\r")))
-    return lines.withColumns({name: F.xxhash64(F.lit(name), "text") for name in _FINGERPRINT})
+    keyed, text = documents.select("doc_id", corpus.document_key(), "text"), F.col("text")
+    each_line = F.posexplode(F.split(text, "\n")).alias("line_no", "text")
+    # Trimming reads the whole line, so it is left to the few lines that need it.
+    is_padded = reduce(or_, (text.startswith(blank) | text.endswith(blank) for blank in _BLANKS))
+    trimmed = F.when(is_padded, F.btrim(text, F.lit(_BLANKS))).otherwise(text)
+    lines = keyed.select("doc_id", KEY, each_line).withColumn("text", trimmed).where(text != "")
+    return lines.withColumns({name: F.xxhash64(F.lit(name), text) for name in _FINGERPRINT})
 
 
-def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> DataFrame:
-    """One numbered ``node`` per distinct line, with its number of copies and its band keys.
+def _handfuls(lines: DataFrame, chars: int) -> DataFrame:
+    """In place of each ``text``, rows of ``_HANDFUL`` shingle hashes, from a ``start`` of 1 on.
 
-    A shingle is hashed once. Each MinHash function orders the hashes by their exclusive or with a
-    mask, and the masks of a band lie far apart, so its rows pick different shingles. Shingles are
-    cut from UTF-16, where a position is found without reading what precedes it.
+    Shingles are cut from UTF-16, where a position is found without reading what precedes it. The
+    last row is filled up with the last shingle.
     """
-    wide = lines.select(*_FINGERPRINT, F.encode("text", "UTF-16BE").alias("wide"))
+    others = lines.drop("text").columns
+    wide = lines.select(*others, F.encode("text", "UTF-16BE").alias("wide"))
     wide = wide.withColumn("last", F.greatest(F.length("wide") - 2 * chars + 1, F.lit(1)))
-    starts = F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW))
-    steps = range(_SHINGLES_PER_ROW)
-    hashes = wide.withColumn("start", F.explode(starts)).selectExpr(
-        *_FINGERPRINT,
-        "start",
-        *(f"xxhash64(substr(wide, least(start + {2 * n}, last), {2 * chars})) h{n}" for n in steps),
-    )
+    starts = F.sequence(F.lit(1), "last", F.lit(2 * len(_HANDFUL)))
+    hashes = [
+        f"xxhash64(substr(wide, least(start + {2 * at}, last), {2 * chars})) AS {name}"
+        for at, name in enumerate(_HANDFUL)
+    ]
+    return wide.withColumn("start", F.explode(starts)).selectExpr(*others, "start", *hashes)
 
-    def minimum(band: int, row: int) -> Column:
-        mask = (row * bands + band) * 2**64 // (bands * band_rows) - 2**63 + 1
-        return F.min(F.expr(f"least({', '.join(f'h{n} ^ {mask}L' for n in steps)})"))
 
-    keys = [
-        F.xxhash64(F.lit(band), *(minimum(band, row) for row in range(band_rows)))
-        for band in range(bands)
-    ]
+def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> DataFrame:
+    """One numbered ``node`` per distinct line, with its number of copies and its band keys.
+
+    This is one-permutation MinHash: a shingle is hashed once, into one of the signature's bins, and
+    each bin keeps its smallest hash. A bin that stays empty borrows from the first filled one in
+    a random order of its own (Shrivastava, "Optimal densification", 2017).
+    """
+    bins = range(bands * band_rows)
+    # The bin is put above the hash, so that an exclusive or brings any bin's hashes to the front.
+    tagged = [f"(({h} & 65535) * {len(bins)} >> 16 << 32) | ({h} >>> 32) AS {h}" for h in _HANDFUL]
+    hashes = _handfuls(lines.select(*_FINGERPRINT, "text"), chars)
+    hashes = hashes.selectExpr(*_FINGERPRINT, "start", *tagged)
+    bins_hit = " | ".join(f"(1L << int({name} >> 32))" for name in _HANDFUL)
+    hashes = hashes.withColumn("hit", F.expr(bins_hit))
+
+    def minimum(number: int) -> Column:
+        least = ", ".join(f"{name} ^ {number << 32}L" for name in _HANDFUL)
+        return F.expr(f"min(if(((hit >> {number}) & 1) = 1, least({least}), NULL)) AS bin{number}")
+
+    def value(number: int) -> Column:
+        probes = dict.fromkeys([number, *random.Random(number).sample(bins, len(bins))])
+        return F.expr(f"coalesce({', '.join(f'bin{probe}' for probe in probes)})")
+
     copies = F.count_if(F.col("start") == 1).alias(MEMBERS)
-    signatures = hashes.groupBy(*_FINGERPRINT).agg(copies, F.array(*keys).alias("buckets"))
-    return signatures.withColumn("node", F.monotonically_increasing_id())
+    banded = F.array(*(F.array(*map(value, band)) for band in batched(bins, band_rows)))
+    return hashes.groupBy(*_FINGERPRINT).agg(copies, *map(minimum, bins)).select(
+        *_FINGERPRINT,
+        MEMBERS,
+        F.transform(banded, lambda band, number: F.xxhash64(number, band)).alias("buckets"),
+        F.monotonically_increasing_id().alias("node"),
+    )
 
 
 def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
@@ -100,12 +130,20 @@ def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> Da
     marked = signatures.drop("buckets").join(in_buckets, "node", "left")
     wanted = stored(marked.where(F.col("shares_bucket") | (F.col(MEMBERS) > 1)), "fingerprints")
     text = F.when(F.col("shares_bucket"), F.col("text")).alias("text")
-    found = join_groups(lines, wanted, _FINGERPRINT, [KEY, "line_no"])
+    found = join_groups(lines, wanted, _FINGERPRINT, [KEY, "line_no"], unsorted=True)
     return found.select("doc_id", KEY, "line_no", "node", text)
 
 
-def _shingles(line: Column, chars: int) -> Column:
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{chars}}}|\A.+))."))
+def _shingled(rows: DataFrame, names: Sequence[str], chars: int) -> DataFrame:
+    """All shingles of the named lines, as 64-bit hashes."""
+    keys = rows.drop(*names).columns
+    lines = rows.select(*keys, F.posexplode(F.array(*names)).alias("side", "text"))
+    handfuls = _handfuls(lines, chars).select(*keys, "side", F.array(*_HANDFUL).alias("hashes"))
+    sides = [
+        F.flatten(F.collect_list(F.when(F.col("side") == at, F.col("hashes")))).alias(name)
+        for at, name in enumerate(names)
+    ]
+    return handfuls.groupBy(*keys).agg(*sides)
 
 
 def _rebuilt(documents: DataFrame, removals: DataFrame) -> DataFrame:

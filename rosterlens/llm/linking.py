@@ -8,7 +8,7 @@ costs only one comparison per member:
    never rejects a true link. The few pairs that pass are verified and united as well.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,9 +26,12 @@ _BITMAP = [f"word{number}" for number in range(32)]
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts are linked if the Jaccard index of their ``shingles`` is at least ``threshold``."""
+    """Two texts are linked if the Jaccard index of their shingles is at least ``threshold``.
 
-    shingles: Callable[[Column], Column]
+    ``shingled`` turns the named texts of distinct rows into arrays of shingles, repeats allowed.
+    """
+
+    shingled: Callable[[DataFrame, Sequence[str]], DataFrame]
     threshold: float
 
     def __post_init__(self) -> None:
@@ -54,7 +57,8 @@ def shared_buckets(signatures: DataFrame) -> DataFrame:
     members = signatures.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(member_count(), F.min("node").alias("pivot"))
     shared = stored(buckets.where(F.col(MEMBERS) > 1), "buckets")
-    return stored(join_groups(members, shared, ["bucket"], ["node"]).drop(MEMBERS), "members")
+    joined = join_groups(members, shared, ["bucket"], ["node"], unsorted=True)
+    return stored(joined.drop(MEMBERS), "members")
 
 
 def linked_components(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -79,14 +83,19 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full sets of shingles, compared as text, reach the threshold."""
+    """The pairs whose full sets of shingles reach the threshold."""
     # A pivot is on the left of many pairs. Joining it first leaves the costly step evenly dealt.
     for side in ("left", "right"):
-        named = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
+        named = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_set"))
         pairs = pairs.join(named.hint("merge"), side)
-    sets = [similarity.shingles(F.col(name)) for name in ("left_text", "right_text")]
-    linked = similarity.reached(F.size(F.array_intersect(*sets)), F.size(F.array_union(*sets)))
-    verdicts = stored(pairs.select("left", "right", linked.alias("linked")), "verdicts")
+    sets = similarity.shingled(pairs, ["left_set", "right_set"])
+    left_size, right_size = (F.size(F.array_distinct(name)) for name in ("left_set", "right_set"))
+    sets = sets.withColumn("union", F.size(F.array_union("left_set", "right_set")))
+    union = F.col("union")
+    # Counting repeats can only overstate what is shared, and that already rules out most misses.
+    may_link = similarity.reached(F.size("left_set") + F.size("right_set") - union, union)
+    linked = F.when(may_link, similarity.reached(left_size + right_size - union, union))
+    verdicts = stored(sets.select("left", "right", linked.alias("linked")), "verdicts")
     return verdicts.where("linked").drop("linked")
 
 
@@ -107,9 +116,9 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's set size, and a bitmap in which each of its shingles flips one bit."""
-    shingle = F.explode(F.array_distinct(similarity.shingles(F.col("text")))).alias("shingle")
+    shingle = F.explode(F.array_distinct("text")).alias("shingle")
     place = F.pmod(F.xxhash64("shingle"), F.lit(64 * len(_BITMAP))).cast("int").alias("place")
-    flips = texts.select("node", shingle).select("node", place)
+    flips = similarity.shingled(texts, ["text"]).select("node", shingle).select("node", place)
     flips = flips.selectExpr("node", "place >> 6 AS word", "shiftleft(1L, place & 63) AS bit")
     words = [
         F.bit_xor(F.when(F.col("word") == at, F.col("bit")).otherwise(0)).alias(name)

@@ -1,6 +1,7 @@
 """Near-duplicate documents by fast similarity sketches, banding and exact verification."""
 
 import string
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -40,7 +41,7 @@ def near_duplicate_groups(
     results. A null id is a group's ``component_id`` only if it has no other. Long texts are used
     whole, other columns are ignored, and no documents give no rows.
     """
-    similarity = Similarity(partial(_shingles, words=shingle_words), threshold)
+    similarity = Similarity(partial(_shingled, words=shingle_words), threshold)
     bands = bands_needed(threshold, band_rows, miss_chance)
     sketches = with_computed(
         documents.select("doc_id", corpus.document_key(), corpus.text_bytes()),
@@ -127,6 +128,8 @@ def _plain_words(text: Column) -> Column:
     return F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _shingles(plain_words: Column, words: int) -> Column:
+def _shingled(rows: DataFrame, names: Sequence[str], words: int) -> DataFrame:
+    """Shingles are cut from ``_plain_words`` and stay text, so no hash decides on a link."""
     full = rf"(?:[^ ]++ ){{{words - 1}}}[^ ]++"
-    return F.regexp_extract_all(plain_words, F.lit(rf"(?s)(?=({full}|\A.+))[^ ]++ ?"))
+    pattern = F.lit(rf"(?s)(?=({full}|\A.+))[^ ]++ ?")
+    return rows.withColumns({name: F.regexp_extract_all(name, pattern) for name in names})

@@ -39,13 +39,15 @@ def join_groups(
     groups: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
-    how: str = "inner",
+    unsorted: bool = False,
 ) -> DataFrame:
     """Join rows to their group, dealing the rows of a crowded group over many tasks.
 
     ``groups`` is a stored table with one row per ``key`` and its number of ``MEMBERS``. A group
     with more than a quarter of a task's fair share is salted by ``spread_by``. Only the keys of
     those groups are broadcast, and there are fewer than four of them per shuffle partition.
+
+    ``unsorted`` spares the rows a sort, by holding each task's groups, if narrow, in a hash table.
     """
     shares = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     all_members = groups.agg(F.sum(MEMBERS)).first()[0] or 0
@@ -54,7 +56,8 @@ def join_groups(
     one_part = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_parts")), F.lit(0))
     dealt = rows.join(F.broadcast(crowded), list(key), "left").withColumn("_salt", one_part)
     copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied, [*key, "_salt"], how).drop("_parts", "_salt")
+    joined = dealt.join(copied.hint("shuffle_hash") if unsorted else copied, [*key, "_salt"])
+    return joined.drop("_parts", "_salt")
 
 
 @contextmanager

@@ -1,17 +1,21 @@
 from itertools import combinations
 
-from rosterlens.llm.line_dedup import deduplicate_lines
+from rosterlens.llm.line_dedup import _lines, _signatures, deduplicate_lines
 from tests.llm import made_up
 from tests.llm.made_up import awkward_rows, edited, in_order, prose, table, with_clashing_columns
 
 
+def shingles(wide):
+    return {wide[at : at + 16] for at in range(0, max(len(wide) - 15, 1), 2)}
+
+
 def brute_force(rows):
     places = {}
     for doc_id, text in {row[:2] for row in rows}:
         for number, line in enumerate((text or "").split("\n")):
             if line := line.strip(" \t\r"):
                 places.setdefault(line, []).append((doc_id is None, doc_id, text, number))
-    sets = {line: {line[at : at + 8] for at in range(max(len(line) - 7, 1))} for line in places}
+    sets = {line: shingles(line.encode("utf-16-be")) for line in places}
     links = [
         (one, other)
         for one, other in combinations(places, 2)
@@ -40,3 +44,16 @@ def test_texts_equal_those_of_comparing_all_lines(spark):
     removed = {row["doc_id"]: row["removed_lines"] for row in found}
     assert [removed[doc] for doc in (0, 1, 41, 42, 43)] == [[], [2, 3], [0], [], [1, 3]]
     assert removed[40] == list(range(1, 8))
+
+
+def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
+    rows = []
+    for pair in range(1500):
+        # Nine shingles in ten from either end of a line have eight in common.
+        line, tenth = prose(pair, 90).replace(" ", "_"), (1, 5, 40)[pair % 3]
+        rows += [(pair, line[: 9 * tenth + 7]), (pair, line[tenth : 10 * tenth + 7])]
+    lines = _lines(table(spark, rows))
+    signed = lines.join(_signatures(lines, 8, bands=8, band_rows=4), ["line_hash", "line_check"])
+    buckets = signed.selectExpr("doc_id", "explode(buckets)").groupBy("doc_id", "col").count()
+    found = {row["doc_id"] for row in buckets.where("count = 2").collect()}
+    assert min(sum(pair % 3 == kind for pair in found) for kind in range(3)) >= 0.97 * 500

@@ -39,7 +39,7 @@ def test_members_unlike_the_pivot_are_still_linked_with_each_other(spark, monkey
     monkeypatch.setattr("rosterlens.llm.linking.BLOCK_MEMBERS", 2)
     texts = ["abcdefghi", "abcdefghj", "abcdefgjk", "mnopqrstu", "mnopqrstv", "mnopqwxyz", "0123"]
     nodes = table(spark, [(node, text, [7]) for node, text in enumerate(texts)], NODES)
-    letters = Similarity(lambda text: F.split(text, ""), 0.8)
+    letters = Similarity(lambda rows, ns: rows.withColumns({n: F.split(n, "") for n in ns}), 0.8)
     found = linked_components(shared_buckets(nodes), nodes.select("node", "text"), letters)
     assert groups_of(found) == {frozenset({0, 1, 2}), frozenset({3, 4})}
 
