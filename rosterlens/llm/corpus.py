@@ -1,6 +1,6 @@
 """Identifying documents, and joining verdicts back to them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = "doc_key"
@@ -42,7 +42,6 @@ def without(documents: DataFrame, rejected: DataFrame, *key_values: Column | str
     return unpacked(join_documents(keyed, rejected.select(KEY), "left_anti"))
 
 
-def repeat_number() -> Column:
-    """Numbers from 1 the ``packed`` rows that share a key, in an order that reruns reproduce."""
-    others = F.to_json(F.col(ROW).dropFields("text"))
-    return F.row_number().over(Window.partitionBy(KEY).orderBy(others))
+def tie_breaker() -> Column:
+    """Orders the ``packed`` rows that share a key by their other values, whatever their types."""
+    return F.col(ROW).dropFields("text").cast("string")

@@ -70,12 +70,15 @@ def mixed(documents: DataFrame, weights: DataFrame, **settings: float) -> DataFr
     """Every document, with all its columns, as many times as ``mixing_plan`` says."""
     plan = mixing_plan(documents, weights, **settings)
     totals = plan.groupBy(KEY).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    chosen = corpus.join_documents(corpus.packed(documents, "source"), totals.where("copies > 0"))
-    # Rows with one key cannot be told apart in the plan, so they share its copies evenly.
-    own_copies = F.expr("int((copies + rows - repeat) DIV rows)")
-    numbered_rows = chosen.withColumn("repeat", corpus.repeat_number())
-    each_copy = F.explode(F.array_repeat(F.lit(True), own_copies))
-    return corpus.unpacked(numbered_rows.withColumn("copy", each_copy))
+    totals = stored(totals.where("copies > 0"), "copies")
+    keyed, divides = corpus.packed(documents, "source"), F.col("copies") % F.col("rows") == 0
+    # Rows with one key share its copies. Only where these do not divide are the rows told apart.
+    chosen = corpus.join_documents(keyed, totals.where(divides)).withColumn("earlier", F.lit(0))
+    if not totals.where(~divides).isEmpty():
+        repeats = _with_earlier_repeats(corpus.join_documents(keyed, totals.where(~divides)))
+        chosen = chosen.unionByName(repeats.select(chosen.columns))
+    own_copies = F.expr("int((copies + earlier) DIV rows)")
+    return corpus.unpacked(chosen.withColumn("copy", F.explode(F.array_repeat("rows", own_copies))))
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -86,6 +89,12 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", F.lit(list(map(float, cycle)))[place].alias("weight"))
 
 
+def _with_earlier_repeats(keyed: DataFrame) -> DataFrame:
+    marked = keyed.withColumns({"one": F.lit(1), "row_id": F.monotonically_increasing_id()})
+    order = [corpus.tie_breaker(), "row_id"]
+    return with_sums_before(stored(marked, "repeats"), order, within=[KEY], earlier="one")
+
+
 def _origin() -> Column:
     """Inside a struct, a null source joins like any other."""
     return F.struct("source").alias("origin")

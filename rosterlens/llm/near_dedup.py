@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm import corpus
@@ -78,9 +78,10 @@ def without_near_duplicates(documents: DataFrame, **settings: float) -> DataFram
     """
     groups = near_duplicate_groups(documents, **settings)
     copies = groups.where(F.col(KEY) != F.col("survivor_key")).select(KEY)
-    survivors = corpus.join_documents(corpus.packed(documents), copies, "left_anti")
-    numbered = survivors.withColumn("repeat", corpus.repeat_number())
-    return corpus.unpacked(numbered.where(F.col("repeat") == 1))
+    # Spark drops a partition's repeats before the one shuffle, which the join then shares.
+    repeat = F.row_number().over(Window.partitionBy(KEY).orderBy(corpus.tie_breaker()))
+    distinct = corpus.packed(documents).withColumn("repeat", repeat).where("repeat = 1")
+    return corpus.unpacked(corpus.join_documents(distinct, copies, "left_anti"))
 
 
 def _precedence() -> Column:

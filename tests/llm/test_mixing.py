@@ -11,6 +11,7 @@ from tests.llm.made_up import awkward_rows, in_order, prose, table, with_clashin
 WEIGHTS = pa.struct([("source", pa.string()), ("weight", pa.float64())])
 SOURCES = ["hot"] * 12 + ["Zed", "alpha", "alpha", "", "￿", "😀", None]
 ROWS = [(n, prose(n, 1 + n * 7 % 90), SOURCES[n % 19]) for n in range(1500)] + awkward_rows()
+ROWS += [(1500, prose("crowd", 9), "hot")] * 700
 
 
 def slow_targets(sizes, weights):

@@ -73,7 +73,7 @@ def test_base_phrases_are_counted_wherever_they_stand(results, rows):
     expected = []
     for doc_id, text, _ in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-        runs = [(at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words) - n + 1)]
+        runs = {(at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words))}
         places = [at for at, run in runs if run in BASE_LABELS]
         labels = ",".join(sorted({BASE_LABELS[run] for _, run in runs if run in BASE_LABELS}))
         ends = min(places, default=None), max(places, default=None)
