@@ -73,15 +73,13 @@ def remove_repeats(documents: DataFrame, window: int = 200) -> DataFrame:
         partial(_sort_into_runs, window=window, shards=shards),
         f"shard bigint, run binary, {_SPAN_DDL}",
     )
-    exchange = stored(exchange, "runs")
 
     def merge_shard(shard: pa.Table) -> pa.Table:
-        merged = merge_runs([decode_run(run) for run in shard["run"].to_pylist()])
-        return pa.Table.from_struct_array(pa.array(list(_repeats(merged, window)), _SPAN))
+        merged = merge_runs([decode_run(run) for run in shard["run"].drop_null().to_pylist()])
+        found = pa.Table.from_struct_array(pa.array(list(_repeats(merged, window)), _SPAN))
+        return pa.concat_tables([found, shard.select(found.column_names).drop_null()])
 
-    runs = exchange.select("shard", "run").dropna()
-    spans = runs.groupBy("shard").applyInArrow(merge_shard, _SPAN_DDL)
-    spans = spans.unionByName(exchange.select(KEY, "start", "stop").dropna())
+    spans = exchange.groupBy("shard").applyInArrow(merge_shard, _SPAN_DDL)
     by_document = spans.groupBy(KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     found = stored(by_document.select(KEY, "spans.start", "spans.stop"), "spans")
     return with_computed(
@@ -167,11 +165,14 @@ class _RunBuffer:
     def as_batch(self) -> pa.RecordBatch:
         """A row for the run of each shard, and one for each span that is settled already."""
         rows = [(shard, encode_run(own), None, None, None) for shard, own in self._entries.items()]
-        rows += [(None, None, *span) for span in _joined(self._spans)]
+        rows += [(self._shard(span[0]), None, *span) for span in _joined(self._spans)]
         return pa.RecordBatch.from_struct_array(pa.array(rows, _RUN_OR_SPAN))
 
     def _deal(self, by: bytes, suffix: bytes, payload: bytes) -> None:
-        self._entries[zlib.crc32(by) % self._shards].append((suffix, payload))
+        self._entries[self._shard(by)].append((suffix, payload))
+
+    def _shard(self, by: bytes) -> int:
+        return zlib.crc32(by) % self._shards
 
 
 @dataclass
