@@ -5,8 +5,8 @@ suffixes at anchors are sorted, and only those whose first bytes, the seed, occu
 Each is cut off where its anchor's windows end, and carries the bytes from where they begin.
 
 Tasks sort their suffixes into front-coded runs, one per shard of the suffix array, and each shard
-merges its runs. Two neighbours in that order mark a repeat if what they share ahead and behind adds
-up to a window. Hashes only choose and route suffixes; repeats are found by comparing bytes.
+merges its runs. Two suffixes mark a repeat if what they share ahead and behind adds up to a
+window. Hashes only choose and route suffixes; repeats are found by comparing bytes.
 """
 
 import math
@@ -14,8 +14,8 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,14 @@ from rosterlens.llm.suffix_runs import (
     merge_runs,
 )
 from rosterlens.llm.tables import MEMBERS, join_groups, member_count, stored
-from rosterlens.llm.text_arrays import Texts
+from rosterlens.llm.text_arrays import Texts, is_repeated
 from rosterlens.session import shuffle_partitions
 
 # A task holds this many suffixes before it writes them out, and a shard gets about as many.
 SUFFIXES_IN_MEMORY = 150_000
-# Suffixes with one seed meet in one shard and are compared with each other. Where a seed has more
-# than this many, each of their windows is sorted on its own instead, dealt out by all its bytes.
-CROWDED_SEED = 128
+# Suffixes with one seed meet in one shard. Where a seed has so many that they would crowd it, each
+# of their windows is sorted on its own instead, and dealt out by all its bytes.
+CROWDED_SEED = SUFFIXES_IN_MEMORY // 4
 
 _PLACE = "<16sI"
 _PLACE_BYTES = struct.calcsize(_PLACE)
@@ -175,51 +175,33 @@ class _RunBuffer:
         return zlib.crc32(by) % self._shards
 
 
-@dataclass
-class _Sorted:
-    """A suffix in merged order, and how far the repeats found so far reach around its start."""
-
-    shared: int
-    suffix: bytes
-    reversed_lead: bytes
-    place: bytes
-    back: int = 0
-    ahead: int = 0
-
-    def span(self) -> Span:
-        key, position = struct.unpack(_PLACE, self.place)
-        return key, position - self.back, position + self.ahead
-
-
 def _repeats(merged: Iterable[Entry], window: int) -> Iterator[Span]:
-    """The repeated spans that a stretch of the suffix array shows."""
-    same_seed: list[_Sorted] = []
-    for shared, suffix, payload in merged:
-        if shared < seed_length(window):
-            yield from (earlier.span() for earlier in same_seed if earlier.ahead)
-            same_seed = []
-        this = _Sorted(shared, suffix, payload[_PLACE_BYTES:][::-1], payload[:_PLACE_BYTES])
-        if _match_earlier(this, same_seed, window):
-            yield this.span()
-        else:
-            same_seed.append(this)
-    yield from (earlier.span() for earlier in same_seed if earlier.ahead)
-
-
-def _match_earlier(this: _Sorted, same_seed: list[_Sorted], window: int) -> bool:
-    """Record repeats with earlier suffixes; whether this is a mere copy of one of them."""
-    ahead = this.shared
-    for earlier in reversed(same_seed):
-        if ahead + len(this.reversed_lead) < window:
-            break
-        back = common_prefix(this.reversed_lead, earlier.reversed_lead)
-        if back + ahead >= window:
-            for one in (this, earlier):
-                one.back, one.ahead = max(one.back, back), max(one.ahead, ahead)
-            if (this.suffix, this.reversed_lead) == (earlier.suffix, earlier.reversed_lead):
-                return True
-        ahead = min(ahead, earlier.shared)
-    return False
+    """The repeated spans that a shard of the suffix array shows.
+
+    Windows that begin ``lead`` bytes before two suffixes are equal if the suffixes lie in one
+    interval of the array that shares the rest of a window, and their leads, sorted backwards, in
+    one that shares ``lead`` bytes. No two suffixes are compared beyond their neighbours.
+    """
+    shared_ahead, places, leads = [], [], []
+    for shared, _, payload in merged:
+        shared_ahead.append(shared)
+        places.append(payload[:_PLACE_BYTES])
+        leads.append(payload[_PLACE_BYTES:][::-1])
+    by_lead = sorted(range(len(leads)), key=leads.__getitem__)
+    neighbours = pairwise([b"", *(leads[at] for at in by_lead)])
+    shared_behind = np.array([common_prefix(*pair) for pair in neighbours])
+    shared_ahead, lead_ranks = np.array(shared_ahead), np.argsort(by_lead)
+
+    back, ahead = np.zeros((2, len(leads)), np.int64)
+    for lead in range(window - seed_length(window) + 1):
+        is_new = shared_ahead < window - lead
+        crowd = np.flatnonzero(~is_new | ~np.roll(is_new, -1))
+        lead_intervals = np.cumsum(shared_behind < lead)[lead_ranks[crowd]]
+        found = crowd[is_repeated(np.cumsum(is_new)[crowd] << 32 | lead_intervals)]
+        back[found], ahead[found] = lead, np.maximum(ahead[found], window - lead)
+    for at in np.flatnonzero(ahead):
+        key, position = struct.unpack(_PLACE, places[at])
+        yield key, position - back.item(at), position + ahead.item(at)
 
 
 def _joined(spans: Iterable[Span]) -> list[Span]:

@@ -47,7 +47,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def repeated_within(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether each hash occurs at least twice for its owner."""
-    keys = hashes ^ scrambled(owners)
+    return is_repeated(hashes ^ scrambled(owners))
+
+
+def is_repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs at least twice."""
     order = np.argsort(keys)
     ties = np.flatnonzero(np.diff(keys[order]) == 0)
     repeated = np.zeros(len(keys), bool)

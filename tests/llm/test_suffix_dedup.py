@@ -77,6 +77,7 @@ def test_runs_of_separate_tasks_reveal_exactly_the_repeats(texts, window, crowd)
 
 def test_removal_equals_that_of_counting_every_window(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SUFFIXES_IN_MEMORY", 5000)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_SEED", 128)
     passage, article = prose("passage", 50), prose("article", 400)
     exact = "".join(map(str, range(1000, 1050)))
     texts = [f"{prose(n, 3)} {passage} {prose(-n, 3)}" for n in range(1, 150)]
