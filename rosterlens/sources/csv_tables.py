@@ -41,10 +41,13 @@ def publish_csv(
     if in_place:
         return _publish_in_place(rows, str(path).rstrip("/"), titles)
     store = Store(rows.sparkSession, path)
+    pointer = f"{store.path}/{POINTER_FILE}"
+    if files.exists(store.spark, pointer) and not store.exists():
+        raise FileExistsError(f"{pointer} does not belong to an export")
     with store.publish() as folder:
         _write(rows, folder, titles)
     relative = folder.removeprefix(f"{store.path}/")
-    files.write_text(store.spark, f"{store.path}/{POINTER_FILE}", f"{relative}\n", update=True)
+    files.write_text(store.spark, pointer, f"{relative}\n", update=True)
     return folder
 
 

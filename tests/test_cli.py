@@ -1,3 +1,4 @@
+import json
 import logging
 import shlex
 
@@ -69,6 +70,21 @@ def test_a_command_stores_its_result(spark, run, small_dir, tmp_path, command, r
     assert not Table(spark, tmp_path / result).read().isEmpty()
 
 
+def test_updates_are_folded_and_erasures_purged(spark, run, small_dir, tmp_path):
+    updates = f"--updates {small_dir}/employee_updates.parquet"
+    staff, stores = f"--employees {small_dir}/employees.parquet", {"directory": f"{tmp_path}/names"}
+    for command in (
+        f"merge {staff} {updates} --output {tmp_path}/merged",
+        f"fold --store {tmp_path}/merged",
+        f"directory {staff} --output {tmp_path}/names",
+        f"purge {updates} --stores '{json.dumps(stores)}'",
+    ):
+        assert run(command) == 0
+    erased = Table(spark, tmp_path / "merged/snapshot").read().where("is_deleted")
+    named = Table(spark, tmp_path / "names").read()
+    assert not erased.isEmpty() and named.join(erased, "employee_id").isEmpty()
+
+
 def test_bucketed_tables_join_without_a_shuffle_and_are_never_overwritten(
     spark, run, small_dir, tmp_path, capsys, nothing_fits_in_memory
 ):

@@ -38,6 +38,14 @@ def test_the_pointer_leads_to_the_last_finished_export(export, tmp_path):
     assert ids_beneath(tmp_path / "out" / current) == [2, 3]
 
 
+def test_a_foreign_file_in_the_pointers_place_is_left_alone(export, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "_CURRENT").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        export([1])
+    assert (tmp_path / "out" / "_CURRENT").read_text() == "not ours"
+
+
 def test_a_fixed_folder_holds_only_the_last_finished_export(export, tmp_path, monkeypatch):
     export([1, 2], in_place=True)
     (tmp_path / "out" / "read me.txt").write_text("not ours")
