@@ -6,6 +6,9 @@ costs only one comparison per member:
 1. Each member is verified against its bucket's pivot, and the confirmed links are united.
 2. Members of one bucket that are still in different components are screened by a bitmap test that
    never rejects a true link. The few pairs that pass are verified and united as well.
+
+The second step is cheap per pair and evenly dealt, but its work is the number of members outside a
+bucket's largest component times the size of the bucket.
 """
 
 from collections.abc import Callable, Sequence
