@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.literals import constant
 from rosterlens.llm import corpus
 from rosterlens.llm.components import relabelled
 from rosterlens.llm.corpus import KEY
@@ -16,9 +17,14 @@ from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
 from rosterlens.llm.tables import MEMBERS, join_groups, stored
 
 _FINGERPRINT = ["line_hash", "line_check"]
-# Updating an aggregate costs several times a comparison, so shingles reach it in handfuls.
-_HANDFUL = [f"hash{number}" for number in range(16)]
-_MOST_BINS = 64
+# Updating an aggregate costs several times a comparison, so shingles reach it in handfuls. With
+# larger ones, the generated code would be too long for the JVM to compile.
+_HANDFUL = [f"hash{number}" for number in range(32)]
+# The first six bits of a hash are its cell, and a bin of the signature is one or more cells.
+_CELLS = 64
+_CELL_SHIFT = 58
+_EVERY_BYTE = 0x0101010101010101
+_PROBES = 16
 _BLANKS = " \t\r"
 
 
@@ -45,8 +51,8 @@ def deduplicate_lines(
     repeat both id and text are one document and get equal results. Long lines are used whole,
     other columns are ignored, and no documents give no rows.
     """
-    if not 0 < bands * band_rows <= _MOST_BINS:
-        raise ValueError(f"a signature has 1 to {_MOST_BINS} values, not {bands * band_rows}")
+    if not 0 < bands * band_rows <= _CELLS:
+        raise ValueError(f"a signature has 1 to {_CELLS} values, not {bands * band_rows}")
     similarity = Similarity(partial(_shingled, chars=shingle_chars), threshold)
     lines = _lines(documents)
     signatures = stored(_signatures(lines, shingle_chars, bands, band_rows), "signatures")
@@ -91,35 +97,59 @@ def _handfuls(lines: DataFrame, chars: int) -> DataFrame:
     return wide.withColumn("start", F.explode(starts)).selectExpr(*others, "start", *hashes)
 
 
+def _least_hashes(lines: DataFrame, chars: int, first_cells: Sequence[int]) -> DataFrame:
+    """Each distinct line's copies, and the upper half of its least hash from each given cell on.
+
+    A handful is sorted once. Its least hash from a cell on then stands right after those of the
+    lower cells, which are counted eight at a time: the cells are packed one to a byte, and
+    ``63 + limit - cell`` reaches 64 just where the cell lies below the limit.
+    """
+    words = {}
+    for number, names in enumerate(batched(_HANDFUL, 8)):
+        cells = " | ".join(f"({h} >>> {_CELL_SHIFT} << {8 * at})" for at, h in enumerate(names))
+        # Flipping the sign bit numbers the cells in the order of the signed hashes.
+        words[f"cells{number}"] = F.expr(f"({cells}) ^ {_CELLS // 2 * _EVERY_BYTE}L")
+    handfuls = _handfuls(lines.select(*_FINGERPRINT, "text"), chars)
+    handfuls = handfuls.withColumns({"ordered": F.sort_array(F.array(*_HANDFUL)), **words})
+
+    def least_from(cell: int) -> Column:
+        limits, flags = (_CELLS - 1 + cell) * _EVERY_BYTE, _CELLS * _EVERY_BYTE
+        below = " + ".join(f"bit_count(({limits}L - {word}) & {flags}L)" for word in words)
+        return F.expr(f"min(get(ordered, {below}) >> 32)")
+
+    return handfuls.groupBy(*_FINGERPRINT).agg(
+        F.count_if(F.col("start") == 1).alias(MEMBERS),
+        F.array(*map(least_from, first_cells)).alias("least"),
+    )
+
+
 def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> DataFrame:
     """One numbered ``node`` per distinct line, with its number of copies and its band keys.
 
     This is one-permutation MinHash: a shingle is hashed once, into one of the signature's bins, and
-    each bin keeps its smallest hash. A bin that stays empty borrows from the first filled one in
-    a random order of its own (Shrivastava, "Optimal densification", 2017).
+    each bin keeps its smallest hash. A bin that stays empty borrows from the first filled one of a
+    few drawn for it (Shrivastava, "Optimal densification", 2017), or else from the next one round
+    the circle. Neighbours may so borrow alike, and a band therefore takes bins that lie far apart.
     """
     bins = range(bands * band_rows)
-    # The bin is put above the hash, so that an exclusive or brings any bin's hashes to the front.
-    tagged = [f"(({h} & 65535) * {len(bins)} >> 16 << 32) | ({h} >>> 32) AS {h}" for h in _HANDFUL]
-    hashes = _handfuls(lines.select(*_FINGERPRINT, "text"), chars)
-    hashes = hashes.selectExpr(*_FINGERPRINT, "start", *tagged)
-    bins_hit = " | ".join(f"(1L << int({name} >> 32))" for name in _HANDFUL)
-    hashes = hashes.withColumn("hit", F.expr(bins_hit))
-
-    def minimum(number: int) -> Column:
-        least = ", ".join(f"{name} ^ {number << 32}L" for name in _HANDFUL)
-        return F.expr(f"min(if(((hit >> {number}) & 1) = 1, least({least}), NULL)) AS bin{number}")
-
-    def value(number: int) -> Column:
-        probes = dict.fromkeys([number, *random.Random(number).sample(bins, len(bins))])
-        return F.expr(f"coalesce({', '.join(f'bin{probe}' for probe in probes)})")
-
-    copies = F.count_if(F.col("start") == 1).alias(MEMBERS)
-    banded = F.array(*(F.array(*map(value, band)) for band in batched(bins, band_rows)))
-    return hashes.groupBy(*_FINGERPRINT).agg(copies, *map(minimum, bins)).select(
+    edges = [number * _CELLS // len(bins) for number in range(len(bins) + 1)]
+    ends = [(edge - _CELLS // 2) << (_CELL_SHIFT - 32) for edge in edges[1:]]
+    probes = [[number, *random.Random(number).choices(bins, k=_PROBES)] for number in bins]
+    banded = constant([probes[band::bands] for band in range(bands)], "array<array<array<int>>>")
+    least, end = F.col("least"), constant(ends, "array<bigint>")
+
+    def value(tried: Column) -> Column:
+        places = [tried[at] for at in range(1 + _PROBES)]
+        in_own_bin = (F.when(least[place] < end[place], least[place]) for place in places)
+        return F.coalesce(*in_own_bin, least[places[0]], least[0])
+
+    def band_key(band: Column, number: Column) -> Column:
+        return F.xxhash64(number, F.transform(band, value))
+
+    return _least_hashes(lines, chars, edges[:-1]).select(
         *_FINGERPRINT,
         MEMBERS,
-        F.transform(banded, lambda band, number: F.xxhash64(number, band)).alias("buckets"),
+        F.transform(banded, band_key).alias("buckets"),
         F.monotonically_increasing_id().alias("node"),
     )
 

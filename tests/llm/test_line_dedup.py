@@ -1,5 +1,6 @@
 from itertools import combinations
 
+from rosterlens.llm import line_dedup
 from rosterlens.llm.line_dedup import _lines, _signatures, deduplicate_lines
 from tests.llm import made_up
 from tests.llm.made_up import awkward_rows, edited, in_order, prose, table, with_clashing_columns
@@ -46,6 +47,20 @@ def test_texts_equal_those_of_comparing_all_lines(spark):
     assert removed[40] == list(range(1, 8))
 
 
+def test_least_hashes_equal_those_of_a_plain_search(spark):
+    lines = _lines(table(spark, [(size, prose(size, 200)[:size]) for size in range(1, 700, 3)]))
+    hashes = {}
+    for row in line_dedup._handfuls(lines, 8).collect():
+        hashes.setdefault(row["line_hash"], []).extend(row[name] for name in line_dedup._HANDFUL)
+    cells = [0, 1, 17, 31, 32, 33, 62, 63]
+    found = line_dedup._least_hashes(lines, 8, cells).collect()
+    assert len(found) == len(hashes)
+    for line_hash, _, copies, least in found:
+        starts = [-(2**63) + cell * 2**58 for cell in cells]
+        later = [[value >> 32 for value in hashes[line_hash] if value >= start] for start in starts]
+        assert (copies, least) == (1, [min(values, default=None) for values in later])
+
+
 def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
     rows = []
     for pair in range(1500):
