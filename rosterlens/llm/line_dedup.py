@@ -88,7 +88,7 @@ def _handfuls(lines: DataFrame, chars: int) -> DataFrame:
     """
     others = lines.drop("text").columns
     wide = lines.select(*others, F.encode("text", "UTF-16BE").alias("wide"))
-    wide = wide.withColumn("last", F.greatest(F.length("wide") - 2 * chars + 1, F.lit(1)))
+    wide = wide.withColumn("last", _last_start(F.col("wide"), chars))
     starts = F.sequence(F.lit(1), "last", F.lit(2 * len(_HANDFUL)))
     hashes = [
         f"xxhash64(substr(wide, least(start + {2 * at}, last), {2 * chars})) AS {name}"
@@ -166,14 +166,18 @@ def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> Da
 
 def _shingled(rows: DataFrame, names: Sequence[str], chars: int) -> DataFrame:
     """All shingles of the named lines, as 64-bit hashes."""
-    keys = rows.drop(*names).columns
-    lines = rows.select(*keys, F.posexplode(F.array(*names)).alias("side", "text"))
-    handfuls = _handfuls(lines, chars).select(*keys, "side", F.array(*_HANDFUL).alias("hashes"))
-    sides = [
-        F.flatten(F.collect_list(F.when(F.col("side") == at, F.col("hashes")))).alias(name)
-        for at, name in enumerate(names)
-    ]
-    return handfuls.groupBy(*keys).agg(*sides)
+
+    def hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(2))
+        return F.transform(starts, lambda at: F.xxhash64(F.substr(wide, at, F.lit(2 * chars))))
+
+    encoded = rows.withColumns({name: F.encode(name, "UTF-16BE") for name in names})
+    return encoded.withColumns({name: hashes(F.col(name)) for name in names})
+
+
+def _last_start(wide: Column, chars: int) -> Column:
+    """The byte, counted from 1, at which the last shingle of a UTF-16 line begins."""
+    return F.greatest(F.length(wide) - 2 * chars + 1, F.lit(1))
 
 
 def _rebuilt(documents: DataFrame, removals: DataFrame) -> DataFrame:
