@@ -1,5 +1,6 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on rows."""
 
+import math
 import random
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -14,6 +15,7 @@ from rosterlens.llm import corpus
 from rosterlens.llm.components import relabelled
 from rosterlens.llm.corpus import KEY
 from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
+from rosterlens.llm.similarity_sketch import bands_needed
 from rosterlens.llm.tables import MEMBERS, join_groups, stored
 
 _FINGERPRINT = ["line_hash", "line_check"]
@@ -23,6 +25,8 @@ _HANDFUL = [f"hash{number}" for number in range(32)]
 # The first six bits of a hash are its cell, and a bin of the signature is one or more cells.
 _CELLS = 64
 _CELL_SHIFT = 58
+# An aggregate of many more bins is far slower, so a long signature comes from several hashings.
+_BINS_PER_DRAW = 32
 _EVERY_BYTE = 0x0101010101010101
 _PROBES = 16
 _BLANKS = " \t\r"
@@ -32,8 +36,8 @@ def deduplicate_lines(
     documents: DataFrame,
     threshold: float = 0.8,
     shingle_chars: int = 8,
-    bands: int = 8,
     band_rows: int = 4,
+    miss_chance: float = 1e-6,
 ) -> DataFrame:
     """Keep one line of every group of similar lines, and rebuild the texts.
 
@@ -42,18 +46,19 @@ def deduplicate_lines(
     index of at least ``threshold``; a shorter line is one shingle. Of each connected group the
     first line stays: that of the smallest id, nulls last, and then the earliest.
 
-    Equal lines are always found. Others are found if their MinHash signatures agree in a band,
-    which at the defaults happens for 98.5% of pairs at the threshold and 99.98% at 0.9, and are
-    then confirmed on their full sets. Characters beyond U+FFFF, such as emoji, count as two.
+    Equal lines are always found. Others are found if their MinHash signatures agree in a band, and
+    are then confirmed on their full sets. There are enough bands that a pair at the threshold is
+    overlooked with about ``miss_chance``. Characters beyond U+FFFF, such as emoji, count as two.
 
     Returns for every row ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``,
     numbered from 0. Blank lines always stay. A null text stays null and has no lines. Rows that
     repeat both id and text are one document and get equal results. Long lines are used whole,
     other columns are ignored, and no documents give no rows.
     """
-    if not 0 < bands * band_rows <= _CELLS:
-        raise ValueError(f"a signature has 1 to {_CELLS} values, not {bands * band_rows}")
+    if not 0 < band_rows <= _CELLS:
+        raise ValueError(f"a band has 1 to {_CELLS} rows, not {band_rows}")
     similarity = Similarity(partial(_shingled, chars=shingle_chars), threshold)
+    bands = bands_needed(threshold, band_rows, miss_chance)
     lines = _lines(documents)
     signatures = stored(_signatures(lines, shingle_chars, bands, band_rows), "signatures")
     members = shared_buckets(signatures)
@@ -80,24 +85,27 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.xxhash64(F.lit(name), text) for name in _FINGERPRINT})
 
 
-def _handfuls(lines: DataFrame, chars: int) -> DataFrame:
+def _handfuls(lines: DataFrame, chars: int, draw: int = 0) -> DataFrame:
     """In place of each ``text``, rows of ``_HANDFUL`` shingle hashes, from a ``start`` of 1 on.
 
     Shingles are cut from UTF-16, where a position is found without reading what precedes it. The
-    last row is filled up with the last shingle.
+    last row is filled up with the last shingle. Each ``draw`` hashes the shingles in another way.
     """
     others = lines.drop("text").columns
     wide = lines.select(*others, F.encode("text", "UTF-16BE").alias("wide"))
     wide = wide.withColumn("last", _last_start(F.col("wide"), chars))
     starts = F.sequence(F.lit(1), "last", F.lit(2 * len(_HANDFUL)))
+    salt = f"{draw}, " if draw else ""
     hashes = [
-        f"xxhash64(substr(wide, least(start + {2 * at}, last), {2 * chars})) AS {name}"
+        f"xxhash64({salt}substr(wide, least(start + {2 * at}, last), {2 * chars})) AS {name}"
         for at, name in enumerate(_HANDFUL)
     ]
     return wide.withColumn("start", F.explode(starts)).selectExpr(*others, "start", *hashes)
 
 
-def _least_hashes(lines: DataFrame, chars: int, first_cells: Sequence[int]) -> DataFrame:
+def _least_hashes(
+    lines: DataFrame, chars: int, first_cells: Sequence[int], draw: int = 0
+) -> DataFrame:
     """Each distinct line's copies, and the upper half of its least hash from each given cell on.
 
     A handful is sorted once. Its least hash from a cell on then stands right after those of the
@@ -109,7 +117,7 @@ def _least_hashes(lines: DataFrame, chars: int, first_cells: Sequence[int]) -> D
         cells = " | ".join(f"({h} >>> {_CELL_SHIFT} << {8 * at})" for at, h in enumerate(names))
         # Flipping the sign bit numbers the cells in the order of the signed hashes.
         words[f"cells{number}"] = F.expr(f"({cells}) ^ {_CELLS // 2 * _EVERY_BYTE}L")
-    handfuls = _handfuls(lines.select(*_FINGERPRINT, "text"), chars)
+    handfuls = _handfuls(lines.select(*_FINGERPRINT, "text"), chars, draw)
     handfuls = handfuls.withColumns({"ordered": F.sort_array(F.array(*_HANDFUL)), **words})
 
     def least_from(cell: int) -> Column:
@@ -124,7 +132,21 @@ def _least_hashes(lines: DataFrame, chars: int, first_cells: Sequence[int]) -> D
 
 
 def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> DataFrame:
-    """One numbered ``node`` per distinct line, with its number of copies and its band keys.
+    """One numbered ``node`` per distinct line, with its number of copies and its band keys."""
+    draws = range(math.ceil(bands / max(1, _BINS_PER_DRAW // band_rows)))
+    shares = [len(range(draw, bands, len(draws))) for draw in draws]
+    parts = [_band_keys(lines, chars, shares[draw], band_rows, draw) for draw in draws]
+    joined = reduce(lambda one, other: one.join(other.drop(MEMBERS), _FINGERPRINT), parts)
+    return joined.select(
+        *_FINGERPRINT,
+        MEMBERS,
+        F.concat(*(f"buckets{draw}" for draw in draws)).alias("buckets"),
+        F.monotonically_increasing_id().alias("node"),
+    )
+
+
+def _band_keys(lines: DataFrame, chars: int, bands: int, band_rows: int, draw: int) -> DataFrame:
+    """A stored table of each distinct line's copies, and its band keys from one hashing.
 
     This is one-permutation MinHash: a shingle is hashed once, into one of the signature's bins, and
     each bin keeps its smallest hash. A bin that stays empty borrows from the first filled one of a
@@ -144,14 +166,11 @@ def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> Dat
         return F.coalesce(*in_own_bin, least[places[0]], least[0])
 
     def band_key(band: Column, number: Column) -> Column:
-        return F.xxhash64(number, F.transform(band, value))
+        return F.xxhash64(F.lit(draw), number, F.transform(band, value))
 
-    return _least_hashes(lines, chars, edges[:-1]).select(
-        *_FINGERPRINT,
-        MEMBERS,
-        F.transform(banded, band_key).alias("buckets"),
-        F.monotonically_increasing_id().alias("node"),
-    )
+    keys = F.transform(banded, band_key).alias(f"buckets{draw}")
+    hashed = _least_hashes(lines, chars, edges[:-1], draw)
+    return stored(hashed.select(*_FINGERPRINT, MEMBERS, keys), "bands")
 
 
 def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:

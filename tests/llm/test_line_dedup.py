@@ -1,7 +1,9 @@
+import random
 from itertools import combinations
 
 from rosterlens.llm import line_dedup
 from rosterlens.llm.line_dedup import _lines, _signatures, deduplicate_lines
+from rosterlens.llm.similarity_sketch import bands_needed
 from tests.llm import made_up
 from tests.llm.made_up import awkward_rows, edited, in_order, prose, table, with_clashing_columns
 
@@ -61,14 +63,25 @@ def test_least_hashes_equal_those_of_a_plain_search(spark):
         assert (copies, least) == (1, [min(values, default=None) for values in later])
 
 
-def test_nearly_all_pairs_at_the_threshold_share_a_band(spark):
+def test_all_pairs_at_the_threshold_share_a_band(spark):
     rows = []
     for pair in range(1500):
         # Nine shingles in ten from either end of a line have eight in common.
         line, tenth = prose(pair, 90).replace(" ", "_"), (1, 5, 40)[pair % 3]
         rows += [(pair, line[: 9 * tenth + 7]), (pair, line[tenth : 10 * tenth + 7])]
-    lines = _lines(table(spark, rows))
-    signed = lines.join(_signatures(lines, 8, bands=8, band_rows=4), ["line_hash", "line_check"])
+    lines, bands = _lines(table(spark, rows)), bands_needed(0.8, 4, 1e-6)
+    signed = lines.join(_signatures(lines, 8, bands, band_rows=4), ["line_hash", "line_check"])
+    assert signed.selectExpr("size(array_distinct(buckets))").distinct().collect() == [(bands,)]
     buckets = signed.selectExpr("doc_id", "explode(buckets)").groupBy("doc_id", "col").count()
-    found = {row["doc_id"] for row in buckets.where("count = 2").collect()}
-    assert min(sum(pair % 3 == kind for pair in found) for kind in range(3)) >= 0.97 * 500
+    assert {row["doc_id"] for row in buckets.where("count = 2").collect()} == set(range(1500))
+
+
+def test_every_only_copy_at_the_threshold_is_removed_however_short(spark):
+    rows, letters = [], [chr(code) for code in range(0x4E00, 0x5E00)]
+    for pair in range(1500):
+        # Made-up lines in which no character recurs, so that each pair has an index of just 0.8.
+        fifth = (1, 2, 10, 80)[pair % 4]
+        line = "".join(random.Random(pair).sample(letters, 5 * fifth + 7))
+        rows.append((pair, f"{line}\n{line[fifth:]}"))
+    found = deduplicate_lines(table(spark, rows)).collect()
+    assert sum(row["removed_lines"] == [1] for row in found) == 1500
