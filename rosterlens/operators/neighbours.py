@@ -18,7 +18,8 @@ from rosterlens.operators.ordered import numbered
 from rosterlens.session import side_by_side
 
 BLOCK_ROWS = 1024
-PASSES_PER_DOUBLING = 0.6
+# One pass finds only a minority of the true neighbours; this many aim at nine in ten or more.
+PASSES_PER_DOUBLING = 3
 
 # Together these fill the bits of a bigint.
 _CENTRED_PLANES = 23

@@ -141,6 +141,14 @@ def test_neighbours_are_nearly_the_nearest_and_copies_are_always_found(spark):
     assert found == find_neighbours(spark, vectors, partitions=7, block_rows=64)
 
 
+@pytest.mark.parametrize("size", [400, 1200])
+def test_nine_in_ten_true_neighbours_are_found_across_blocks(spark, size):
+    vectors = np.random.default_rng(3).normal(size=(size, 12))
+    nearest = np.argsort(np.linalg.norm(vectors[:, None] - vectors[None], axis=2))[:, 1:6]
+    found = find_neighbours(spark, vectors, block_rows=64)
+    assert sum(other in nearest[own] for own, _, other, _ in found) >= 0.9 * nearest.size
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_handful_of_points_are_all_neighbours_of_each_other(spark, size):
     assert len(find_neighbours(spark, np.eye(size))) == size * (size - 1)
