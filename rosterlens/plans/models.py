@@ -31,7 +31,8 @@ BOOSTED_TREES = Settings(BOOSTED, trees=20, depth=4, learning_rate=0.1, column_s
 SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)
 
 FOREST_SCALE = 0.2
-BOOSTED_TREE_SCALE = 0.04
+# Puts the lowest bound, 50 trees, at the floor of ten. Any less would flatten the searched range.
+BOOSTED_TREE_SCALE = 0.2
 FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 

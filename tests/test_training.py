@@ -117,6 +117,14 @@ def test_compact_families_keep_their_bags_boosted_depths_and_ten_trees():
             assert family.settings(position).depth == position["depth"]
 
 
+def test_compact_boosted_families_vary_their_trees_over_the_whole_range():
+    for family in COMPACT_FAMILIES:
+        if family.defaults.learner == BOOSTED:
+            fewest, most = family.bounds["trees"]
+            counts = [family.settings({"trees": at}).trees for at in range(fewest, most + 1, 10)]
+            assert counts[0] == 10 and counts == sorted(set(counts))
+
+
 def counting_scans(spark, rows):
     """The rows, and a function that tells how often they have been read."""
     size, seen = rows.count(), spark.sparkContext.accumulator(0)
