@@ -28,6 +28,11 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, length)
 
 
+def slices[Rows: (pa.Array, pa.RecordBatch)](batches: Iterable[Rows], rows: int) -> Iterator[Rows]:
+    """Cut batches into at most so many ``rows``; no slice is empty."""
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
 def with_computed(
     rows: DataFrame,
     compute: Callable[..., Sequence],

@@ -1,19 +1,28 @@
 """Intermediate tables that outlive executors, and joins to groups of very uneven size."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.session import new_work_folder, shuffle_partitions
+from rosterlens.sources import files
 
 MEMBERS = "members"
+SALT = "_salt"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARTS_PER_TASK = 4
 _SMALLEST_PART = 64
 
+_stored_on_the_way: ContextVar[list[str]] = ContextVar("stored_on_the_way")
+_running_writes: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
+_counting_writes = Lock()
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the session's shared folder.
@@ -22,13 +31,28 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     the columns that they use.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, purpose)
+    path = files.claim_new_folder(spark, *new_work_folder(spark, purpose).rsplit("/", 1))
+    _stored_on_the_way.get([]).append(path)
     with _releasing_shuffles(spark):
         # Most columns are hashes or texts, for which building a dictionary is wasted work.
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, and then remove the tables that it stored on the way."""
+    on_the_way: list[str] = []
+    outer = _stored_on_the_way.set(on_the_way)
+    try:
+        rows = build()
+    finally:
+        _stored_on_the_way.reset(outer)
+    result = stored(rows, purpose)
+    for path in on_the_way:
+        files.remove_own(rows.sparkSession, path)
+    return result
+
+
 def member_count() -> Column:
     """The aggregate that ``join_groups`` expects beside each group."""
     return F.count("*").alias(MEMBERS)
@@ -43,31 +67,49 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to their group, dealing the rows of a crowded group over many tasks.
 
+    ``unsorted`` spares the rows a sort, by holding each task's groups, if narrow, in a hash table.
+    """
+    dealt, copied = salted(rows, groups, key, spread_by)
+    joined = dealt.join(copied.hint("shuffle_hash") if unsorted else copied, [*key, SALT])
+    return joined.drop(SALT)
+
+
+def salted(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with one ``SALT`` each, and the groups with every salt that their rows may have.
+
     ``groups`` is a stored table with one row per ``key`` and its number of ``MEMBERS``. A group
     with more than a quarter of a task's fair share is salted by ``spread_by``. Only the keys of
     those groups are broadcast, and there are fewer than four of them per shuffle partition.
-
-    ``unsorted`` spares the rows a sort, by holding each task's groups, if narrow, in a hash table.
     """
     shares = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     all_members = groups.agg(F.sum(MEMBERS)).first()[0] or 0
     parts = F.ceil(F.col(MEMBERS) / max(all_members / shares, _SMALLEST_PART))
     crowded = groups.where(parts > 1).select(*key, parts.alias("_parts"))
     one_part = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_parts")), F.lit(0))
-    dealt = rows.join(F.broadcast(crowded), list(key), "left").withColumn("_salt", one_part)
-    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    joined = dealt.join(copied.hint("shuffle_hash") if unsorted else copied, [*key, "_salt"])
-    return joined.drop("_parts", "_salt")
+    dealt = rows.join(F.broadcast(crowded), list(key), "left").withColumn(SALT, one_part)
+    copied = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("_parts"), copied
 
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Left alone, Spark keeps shuffle files until garbage collection. A user's setting stands."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Left alone, Spark keeps shuffle files until garbage collection. A user's setting stands.
+
+    Queries may share a session, so the option stays on until the last of their writes has ended.
+    """
+    with _counting_writes:
+        is_ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            _running_writes[spark] = _running_writes.get(spark, 0) + 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        with _counting_writes:
+            if is_ours:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)

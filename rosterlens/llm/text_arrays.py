@@ -91,14 +91,19 @@ class Texts:
         return counts | {"space": counts["space"] - 1}
 
 
+def word_bounds(texts: Texts, separators: bytes = WHITESPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of bytes between ``separators`` start and end."""
+    is_word_byte = bytes(code not in separators for code in range(256))
+    inside = np.frombuffer(texts.raw.translate(is_word_byte), bool)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    return edges[0::2], edges[1::2]
+
+
 class Words:
     """The runs of bytes between ``separators`` in some texts: a hash and an owner for each."""
 
     def __init__(self, texts: Texts, separators: bytes = WHITESPACE) -> None:
-        is_word_byte = bytes(code not in separators for code in range(256))
-        inside = np.frombuffer(texts.raw.translate(is_word_byte), bool)
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        starts, ends = edges[0::2], edges[1::2]
+        starts, ends = word_bounds(texts, separators)
         self.firsts = np.searchsorted(starts, texts.starts)
         self.counts = np.diff(self.firsts, append=len(starts))
         self.owners = np.repeat(np.arange(texts.count), self.counts)
