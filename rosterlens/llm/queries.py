@@ -1,15 +1,20 @@
 """The corpus operators at their production settings, over the tables of a data folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``benchmark`` (``item_id``,
-``text``) and ``labels`` (``doc_id``, ``quality``). Every query has one row per document.
+``text``), ``labels`` (``doc_id``, ``quality``) and ``embeddings`` (``vec_id``, ``embedding``,
+``label``). Every query has one row per document, or per usable vector.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm import corpus
+from rosterlens.llm.conversation_trie import ConversationTrie
 from rosterlens.llm.corpus import KEY
 from rosterlens.llm.decontamination import contamination
+from rosterlens.llm.id_digests import id_digests
 from rosterlens.llm.license_rules import RULES
 from rosterlens.llm.licenses import scan_licenses
 from rosterlens.llm.line_dedup import deduplicate_lines
@@ -18,8 +23,11 @@ from rosterlens.llm.near_dedup import near_duplicate_groups
 from rosterlens.llm.quality_classifier import fit_quality_model, quality_scores
 from rosterlens.llm.quality_rules import quality_verdicts
 from rosterlens.llm.sharding import assign_shards
+from rosterlens.llm.substring_dedup import remove_repeated_runs
 from rosterlens.llm.suffix_dedup import remove_repeats
+from rosterlens.llm.tables import join_groups, member_count, stored
 from rosterlens.llm.token_counts import Tokenizer, line_sections, token_counts
+from rosterlens.llm.vector_codes import encode, fit_codebooks
 from rosterlens.session import on_all_cores
 from rosterlens.sources import files
 from rosterlens.sources.tables import table_path
@@ -125,12 +133,10 @@ def quality_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated passage of 200 bytes is removed."""
-    nothing = F.lit(0).cast("bigint")
-    removed = F.aggregate("removed", nothing, lambda n, span: n + span["stop"] - span["start"])
     return remove_repeats(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
-        removed.alias("n_removed"),
+        _total_length("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
@@ -158,5 +164,53 @@ def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of eight parts, and the error of the vector and of its whole label."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # Inside a struct, null labels are equal to each other.
+    labelled = vectors.select("vec_id", "embedding", F.struct("label").alias("label"))
+    codes = stored(encode(labelled, codebooks).drop("embedding"), "codes")
+    labels = codes.groupBy("label").agg(member_count(), F.try_sum("error").alias("label_error"))
+    components = ",".join(map(str, codebooks.entries.ravel()))
+    return join_groups(codes, stored(labels, "labels"), ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every repeated run of 35 words is removed."""
+    spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*+| [\x20\x09-\x0D]++", " ")
+    return remove_repeated_runs(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2(F.trim(spaced), 256).alias("kept_sha256"),
+    )
+
+
+def trie_report(trie: ConversationTrie) -> DataFrame:
+    """One row per node of a trie, with a digest of the ids of the conversations that end there."""
+    return trie.nodes.join(id_digests(trie.ends, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def _total_length(spans: str) -> Column:
+    nothing = F.lit(0).cast("bigint")
+    return F.aggregate(spans, nothing, lambda total, span: total + span["stop"] - span["start"])
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
