@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from rosterlens.functions.draws import DEFAULT_SEED, integer_below, uniform
 from rosterlens.learning.sampling import ClassSizes, class_sizes
 from rosterlens.operators.lookup import join_hint
-from rosterlens.operators.neighbours import nearest_neighbours
+from rosterlens.operators.neighbours import nearest_neighbours, recall
 from rosterlens.operators.ordered import numbered
-from rosterlens.session import checkpointed, literal_rows
+from rosterlens.session import checkpointed, literal_rows, side_by_side
 
 NEIGHBOURS = 5
 
@@ -27,10 +27,19 @@ def similar_leavers(
     vectors: DataFrame, count: int = NEIGHBOURS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each leaver's ``count`` most similar other leavers, found approximately."""
-    leavers = checkpointed(vectors.where(F.col("label") == 1).select("employee_id", "features"))
+    leavers = _members(vectors, label=1)
     return nearest_neighbours(leavers, "employee_id", leavers.count(), count, seed)
 
 
+def recall_among_leavers(
+    vectors: DataFrame, count: int = NEIGHBOURS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The ``recall`` of ``similar_leavers``, judged by an exact search among all leavers."""
+    leavers = _members(vectors, label=1)
+    found = nearest_neighbours(leavers, "employee_id", leavers.count(), count, seed)
+    return recall(found, leavers, "employee_id", count)
+
+
 def synthetic_rows(
     vectors: DataFrame, seed: int = DEFAULT_SEED, sizes: ClassSizes | None = None
 ) -> DataFrame:
@@ -47,9 +56,13 @@ def synthetic_rows(
         return literal_rows(spark, [], _SYNTHETIC)
 
     label = sizes.index(minority)
-    smaller_class = vectors.where(F.col("label") == label).select("employee_id", "features")
-    members = numbered(checkpointed(smaller_class), ["employee_id"], "member")
-    links = nearest_neighbours(members, "member", minority, NEIGHBOURS, seed)
+    members, key = _members(vectors, label), "employee_id"
+    numbers, links, width = side_by_side(
+        spark,
+        lambda: numbered(members.select(key), [key], "member"),
+        lambda: checkpointed(nearest_neighbours(members, key, minority, NEIGHBOURS, seed)),
+        lambda: members.select(F.size("features")).first()[0],
+    )
     number = F.col("id")
     tasks = max(spark.sparkContext.defaultParallelism, missing // _MOST_DRAWS_PER_TASK + 1)
     draws = spark.range(1, missing + 1, numPartitions=tasks).select(
@@ -58,9 +71,9 @@ def synthetic_rows(
         (integer_below(min(NEIGHBOURS, minority - 1), number, seed, "neighbour") + 1).alias("rank"),
         uniform(number, seed, "gap").alias("gap"),
     )
-    width = members.select(F.size("features")).first()[0]
     hint = join_hint(rows=minority * (1 + NEIGHBOURS), doubles=minority * width)
-    members, links = members.hint(hint), checkpointed(links.drop("distance")).hint(hint)
+    links = links.join(numbers.hint(hint), key).drop("distance")
+    members, links = members.hint(hint), links.withColumnRenamed(key, "source_id")
     draw = F.struct("synthetic_no", "gap")
     if hint == "broadcast":
         pairs = draws.select("member", "rank", F.array(draw).alias("draws"))
@@ -68,9 +81,9 @@ def synthetic_rows(
         pairs = draws.groupBy("member", "rank").agg(F.collect_list(draw).alias("draws"))
     between = F.zip_with("start", "end", lambda start, end: start + F.col("gap") * (end - start))
     return (
-        pairs.join(links.withColumnRenamed("neighbour_id", "neighbour"), ["member", "rank"])
-        .join(members.toDF("source_id", "start", "member"), "member")
-        .join(members.toDF("neighbour_id", "end", "neighbour"), "neighbour")
+        pairs.join(links.hint(hint), ["member", "rank"])
+        .join(members.toDF("source_id", "start"), "source_id")
+        .join(members.toDF("neighbour_id", "end"), "neighbour_id")
         .select("source_id", "start", "neighbour_id", "end", F.inline("draws"))
         .withColumns({"label": F.lit(label), "features": between})
         .select("synthetic_no", "label", "source_id", "neighbour_id", "gap", "features")
@@ -83,3 +96,7 @@ def oversample(
     """The balanced set: all rows unchanged, plus new ones with a ``synthetic_no`` and no id."""
     synthetic = synthetic_rows(vectors, seed, sizes).select("synthetic_no", "label", "features")
     return vectors.unionByName(synthetic, allowMissingColumns=True)
+
+
+def _members(vectors: DataFrame, label: int) -> DataFrame:
+    return checkpointed(vectors.where(F.col("label") == label).select("employee_id", "features"))

@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours in near-linear time, by sorting on random-hyperplane signatures.
+"""Nearest neighbours of all points through an inverted file, or of chosen ones exactly.
 
-In each pass, points are sorted by the sides of some random hyperplanes on which they lie (Charikar
-2002), which puts similar points close together. The order is cut into blocks of equal size and each
-block is searched exactly. Because blocks are cut by position, no cluster or crowd of copies can
-make one large. Independent passes make up for neighbours that a cut separates.
+Space is divided into cells around centres that are fitted on a bounded sample. Every point resides
+in its nearest cell and visits its ``PROBES`` nearest, and two points are compared if either visits
+the other's cell. A vector is thus shuffled a fixed number of times, whatever the size of the table.
+
+Points have a unique bigint key and an array of ``features``.
 """
 
 import math
@@ -13,112 +14,206 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.draws import ticket
-from rosterlens.operators.ordered import numbered
-from rosterlens.session import side_by_side
+from rosterlens.functions.draws import ticket, uniform
+from rosterlens.functions.literals import constant
+from rosterlens.functions.matrices import from_bytes, from_lists, to_bytes, to_lists
+from rosterlens.operators.lookup import join_lookup
+from rosterlens.operators.ranking import top_per_group
+from rosterlens.session import checkpointed
+
+PROBES = 8
 
-BLOCK_ROWS = 1024
-# One pass finds only a minority of the true neighbours; this many aim at nine in ten or more.
-PASSES_PER_DOUBLING = 3
+# A task compares about this many residents with this many visitors at most. A cell with more is
+# compared block by block, so cells are made to hold ``BLOCK_ROWS / PROBES`` points or fewer.
+BLOCK_ROWS = 65_536
 
-# Together these fill the bits of a bigint.
-_CENTRED_PLANES = 23
-_ANCHORED_PLANES = 40
+# The centres are fitted on the driver, on this many points for each and on this many in all.
+SAMPLE_PER_CELL = 128
+LARGEST_SAMPLE = 262_144
+
+_FEWEST_SAMPLED_PER_CELL = 16
+_FITTING_ROUNDS = 8
+_DISTANCES_AT_ONCE = 1 << 18
+_LINKS = "id bigint, neighbour_id bigint, distance double"
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, size: int, count: int, seed: int, block_rows: int = BLOCK_ROWS
+    points: DataFrame,
+    key: str,
+    size: int,
+    count: int,
+    seed: int,
+    block_rows: int = BLOCK_ROWS,
+    probes: int = PROBES,
 ) -> DataFrame:
     """For each point, ``count`` near others: ``rank``, ``neighbour_id`` and true ``distance``.
 
-    ``points`` has ``size`` rows with a unique bigint ``key`` and an array of ``features``, and is
-    read several times. Every point gets its full number of neighbours, and always its exact copies
-    first. The result depends on the seed but not on how the rows are partitioned.
+    ``points`` has ``size`` rows and is read twice. Every point gets its full number of neighbours,
+    and always its exact copies first. The result depends on the seed but not on how the rows are
+    partitioned. More ``probes`` find more of the true neighbours; ``recall`` tells how many.
     """
-    blocks = max(1, size // max(block_rows, count + 1))
-    if blocks == 1:
-        placed = points.withColumn("block", F.lit(0))
-    else:
-        memberships = _blocks_of_points(points, key, size, blocks, count, seed)
-        placed = points.hint("merge").join(memberships, key)
-    found = _search_blocks(placed.select("block", F.col(key).alias("id"), "features"), count)
-    nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour_id")
-    return (
-        found.repartition("id")
-        .groupBy("id", "neighbour_id")
-        .agg(F.min("distance").alias("distance"))
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= count)
-        .select(F.col("id").alias(key), "rank", "neighbour_id", "distance")
-    )
-
-
-def _blocks_of_points(
-    points: DataFrame, key: str, size: int, blocks: int, overlap: int, seed: int
+    if size < 2:
+        return exact_neighbours(points, points, key, count)
+    cells = math.ceil(max(math.sqrt(size) / 4, size * probes / block_rows))
+    centres = _fit_centres(points, key, size, cells, count + 1, seed)
+    placed = checkpointed(_with_cells(points, key, centres, probes))
+    residents, visitors, most_copies = _census(placed, len(centres), count + 1)
+
+    def search(rows: DataFrame) -> DataFrame:
+        homes = rows.select("id", "vector", F.col("cells")[0].alias("cell"))
+        visits = rows.select("id", "vector", F.explode("cells").alias("cell"))
+        tiles = _tiles(homes, visits, _blocks(residents, block_rows), _blocks(visitors, block_rows))
+        return _ranked(_compared(tiles, count, both_ways=True), count)
+
+    if most_copies <= count + 1:
+        return search(placed).withColumnRenamed("id", key)
+    # Ties go to the lowest keys, so only the first few copies of a vector can be neighbours.
+    firsts = checkpointed(top_per_group(placed, ["vector"], F.col("id"), count + 1, "id"))
+    return search(firsts).union(_later_copies(placed, firsts, count)).withColumnRenamed("id", key)
+
+
+def exact_neighbours(
+    queries: DataFrame, points: DataFrame, key: str, count: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Each point's blocks. They overlap a little, so that a cut cannot keep copies apart."""
-    passes = max(2, math.ceil(PASSES_PER_DOUBLING * math.log2(blocks)))
-    keyed = points.select(key, F.inline(_sort_keys(points, key, passes, seed)))
-    ordered = numbered(keyed, ["pass", "sides", "along", key], "position")
-    own, following = (
-        F.floor((F.col("position") - 1 + ahead) / (size / blocks)) for ahead in (0, overlap)
-    )
-    return ordered.select(key, F.explode(F.sequence(own, following)).alias("block"))
+    """The true ``count`` nearest ``points`` of each of the ``queries``, itself left out.
 
-
-def _sort_keys(points: DataFrame, key: str, passes: int, seed: int) -> Column:
-    """Per pass: a point's ``sides`` of the planes as bits, and its place ``along`` one line."""
-    normals, offsets = _hyperplanes(points, key, passes, seed)
-    bit_values = 1 << np.arange(offsets.shape[1], dtype=np.int64)[::-1]
-
-    @F.arrow_udf("array<struct<pass:bigint, sides:bigint, along:double>>")
-    def sort_keys(features: pa.Array) -> pa.Array:
-        vectors = features.flatten().to_numpy().reshape(-1, normals.shape[2])
-        sides = (np.tensordot(vectors, normals, (1, 2)) > offsets) @ bit_values
-        along = np.column_stack([(vectors * line).sum(axis=1) for line in normals[:, -1]])
-        fields = [np.tile(np.arange(passes), len(vectors)), sides.ravel(), along.ravel()]
-        keys = pa.StructArray.from_arrays(fields, ["pass", "sides", "along"])
-        return pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, passes), keys)
-
-    return sort_keys("features")
+    Every block of queries meets every block of points in a task of its own, so memory is bounded
+    but the work is the product of both sizes.
+    """
+    packed = F.arrow_udf(lambda features: to_bytes(from_lists(features)), "binary")
+    columns = F.col(key).alias("id"), packed("features").alias("vector"), F.lit(0).alias("cell")
+    sides = points.select(*columns), queries.select(*columns)
+    tiles = _tiles(*sides, *(_blocks([side.count()], block_rows) for side in sides))
+    return _ranked(_compared(tiles, count, both_ways=False), count).withColumnRenamed("id", key)
 
 
-def _hyperplanes(
-    points: DataFrame, key: str, passes: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Normals and offsets by pass and plane.
+def recall(found: DataFrame, points: DataFrame, key: str, count: int, every: int = 20) -> DataFrame:
+    """How the ``found`` neighbours of each point whose key is divisible by ``every`` compare.
 
-    The first planes of a pass halve the points at their centre. The others go through sampled
-    points, and so also divide dense clusters that lie to one side.
+    ``recall`` is the share of them that are as near as the true ones, and ``distance`` and
+    ``true_distance`` are sums over the found and the true ones.
     """
-    axes = points.select(F.posexplode("features")).groupBy("pos")
-    drawn = points.orderBy(ticket(F.col(key), seed, "anchor")).limit(_ANCHORED_PLANES)
-    one_row_per_axis, anchors = side_by_side(
-        points.sparkSession,
-        axes.agg(F.avg("col"), F.stddev_pop("col")).collect,
-        drawn.select("features").collect,
+    is_judged = F.col(key) % every == 0
+    truth = exact_neighbours(points.where(is_judged), points, key, count).groupBy(key)
+    reach = truth.agg(F.max("distance").alias("reach"), F.sum("distance").alias("true_distance"))
+    judged = found.where(is_judged).join(reach, key).groupBy(key)
+    return judged.agg(
+        F.avg((F.col("distance") <= F.col("reach")).cast("int")).alias("recall"),
+        F.sum("distance").alias("distance"),
+        F.first("true_distance").alias("true_distance"),
     )
-    # Rounding hides the order in which numbers were summed, and so keeps every side repeatable.
-    _, centre, spread = np.array(sorted(one_row_per_axis)).round(6).T
-    through = np.array([centre] * _CENTRED_PLANES + [anchor.features for anchor in anchors])
-    normals = np.random.default_rng(seed).normal(0, spread, (passes, *through.shape))
-    return normals, (normals * through).sum(axis=2).round(9)
-
-
-def _search_blocks(placed: DataFrame, count: int) -> DataFrame:
-    def search(block: pa.Table) -> pa.Table:
-        # Where the end of one pass overlaps the start of the next, a point can occur twice.
-        ids, rows = np.unique(block["id"].to_numpy(), return_index=True)
-        features = block["features"].take(rows).combine_chunks()
-        vectors = features.flatten().to_numpy().reshape(len(ids), -1)
-        # Squared distance less the point's own squared length, which does not change its ranking.
-        remoteness = np.square(vectors).sum(axis=1) - 2 * vectors @ vectors.T
-        np.fill_diagonal(remoteness, np.inf)
-        kept = min(count, len(ids) - 1)
-        nearest = np.argpartition(remoteness, kept, axis=1)[:, :kept]
-        distances = np.linalg.norm(vectors[nearest] - vectors[:, None], axis=2)
-        columns = (ids.repeat(kept), ids[nearest].ravel(), distances.ravel())
-        return pa.table(list(columns), names=["id", "neighbour_id", "distance"])
-
-    schema = "id bigint, neighbour_id bigint, distance double"
-    return placed.groupBy("block").applyInArrow(search, schema)
+
+
+def _fit_centres(
+    points: DataFrame, key: str, size: int, cells: int, fewest: int, seed: int
+) -> np.ndarray:
+    """K-means on a sample. Centres of under ``fewest`` different points are given up."""
+    wanted = min(cells * SAMPLE_PER_CELL, LARGEST_SAMPLE)
+    drawn = points.where(uniform(F.col(key), seed, "centres") < 2 * wanted / size)
+    drawn = drawn.orderBy(ticket(F.col(key), seed, "centres")).limit(wanted)
+    sample = from_lists(drawn.toArrow()["features"].combine_chunks())
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    centres = sample[: min(cells, math.ceil(len(sample) / _FEWEST_SAMPLED_PER_CELL))]
+    for _ in range(_FITTING_ROUNDS):
+        homes, sums = _nearest(sample, centres, 1)[:, 0], np.zeros_like(centres)
+        np.add.at(sums, homes, sample)
+        members = np.bincount(homes, minlength=len(centres))
+        centres = sums[members > 0] / members[members > 0, None]
+    members = np.bincount(_nearest(sample, centres, 1)[:, 0], minlength=len(centres))
+    return centres[members >= min(fewest, members.max())]
+
+
+def _with_cells(points: DataFrame, key: str, centres: np.ndarray, probes: int) -> DataFrame:
+    """Each point's ``id``, its ``vector`` as bytes, and its ``cells``, the nearest first."""
+
+    @F.arrow_udf("struct<vector: binary, cells: array<bigint>>")
+    def place(features: pa.Array) -> pa.Array:
+        vectors = from_lists(features) + 0.0
+        parts = to_bytes(vectors), to_lists(_nearest(vectors, centres, probes))
+        return pa.StructArray.from_arrays(parts, ["vector", "cells"])
+
+    return points.select(F.col(key).alias("id"), place("features").alias("at")).select("id", "at.*")
+
+
+def _census(placed: DataFrame, cells: int, copies: int) -> tuple[list[int], list[int], int]:
+    """Residents and visitors by cell, with so many ``copies`` of a vector; and the most of any."""
+    distinct = placed.groupBy(F.xxhash64("vector"), "cells").count()
+    visits = distinct.select("count", F.posexplode("cells").alias("turn", "cell"))
+    counted = F.least("count", F.lit(copies))
+    figures = F.sum(counted * (F.col("turn") == 0).cast("int")), F.sum(counted), F.max("count")
+    census = np.zeros((cells, len(figures)), np.int64)
+    for cell, *own in visits.groupBy("cell").agg(*figures).collect():
+        census[cell] = own
+    residents, visitors, most_copies = census.T.tolist()
+    return residents, visitors, max(most_copies)
+
+
+def _later_copies(placed: DataFrame, firsts: DataFrame, count: int) -> DataFrame:
+    """The neighbours of the copies beyond the ``firsts``, which need no search."""
+    crowd = F.sha2("vector", 256).alias("crowd")
+    crowds = firsts.groupBy(crowd).agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    crowds = checkpointed(crowds.where(F.size("ids") > count))
+    later = join_lookup(placed.select("id", crowd), crowds, "crowd", "id")
+    listed = later.where(F.col("id") > F.array_max("ids")).select("id", F.posexplode("ids"))
+    return listed.where(F.col("pos") < count).select("id", F.col("pos") + 1, "col", F.lit(0.0))
+
+
+def _blocks(rows_by_cell: list[int], block_rows: int) -> Column:
+    blocks = [max(1, math.ceil(rows / block_rows)) for rows in rows_by_cell]
+    return constant(blocks, "array<bigint>")[F.col("cell")]
+
+
+def _tiles(homes: DataFrame, visits: DataFrame, across: Column, down: Column) -> DataFrame:
+    """Lay each cell out as a grid, in which a resident fills a column and a visitor a row."""
+
+    def one(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks)
+
+    def each(blocks: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    columns = homes.withColumns({"resides": F.lit(True), "x": one(across), "y": each(down)})
+    rows = visits.withColumns({"resides": F.lit(False), "x": each(across), "y": one(down)})
+    return columns.unionByName(rows)
+
+
+def _compared(tiles: DataFrame, count: int, both_ways: bool) -> DataFrame:
+    """Each visitor's nearest residents in each tile and, ``both_ways``, also the reverse."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        ids, resides = tile["id"].to_numpy(), tile["resides"].to_numpy()
+        vectors = from_bytes(tile["vector"], np.float64, len(tile["vector"][0].as_py()) // 8)
+        sides, links = (np.flatnonzero(~resides), np.flatnonzero(resides)), []
+        for asking, offered in (sides, sides[::-1])[: 1 + both_ways]:
+            for found in offered[_nearest(vectors[asking], vectors[offered], count + 1)].T:
+                distances = np.linalg.norm(vectors[asking] - vectors[found], axis=1)
+                links.append((ids[asking], ids[found], distances))
+        own, other, distance = map(np.concatenate, zip((ids[:0], ids[:0], np.zeros(0)), *links))
+        found = {"id": own, "neighbour_id": other, "distance": distance}
+        return pa.table(found).filter(own != other)
+
+    return tiles.groupBy("cell", "x", "y").applyInArrow(compare, _LINKS)
+
+
+def _ranked(links: DataFrame, count: int) -> DataFrame:
+    """The nearest links of each point. A link that was found twice shares its dense rank."""
+    nearest_first = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    ranked = links.withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= count).distinct()["id", "rank", "neighbour_id", "distance"]
+
+
+def _nearest(queries: np.ndarray, points: np.ndarray, count: int) -> np.ndarray:
+    """For each query, the positions of its ``count`` nearest points, or of all, nearest first."""
+    found = np.zeros((len(queries), min(count, len(points))), np.int64)
+    if not found.size:
+        return found
+    queries, points = queries - points[0], points - points[0]
+    halves, step = np.square(points).sum(axis=1) / 2, max(64, _DISTANCES_AT_ONCE // len(points))
+    for first in range(0, len(queries), step):
+        # Half the query's own squared length, less half the squared distance.
+        closeness = queries[first : first + step] @ points.T - halves
+        for column in found[first : first + step].T:
+            column[:] = closeness.argmax(axis=1)
+            closeness[np.arange(len(column)), column] = -np.inf
+    return found

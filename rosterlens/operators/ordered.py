@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from rosterlens.functions.literals import constant
+from rosterlens.operators.lookup import join_lookup
 from rosterlens.session import checkpointed
 
 SLICE = "_slice"
+PLACE = "_place"
+
+# Spark's increasing ids count a partition's rows in this many lower bits.
+_PLACE_BITS = 33
 
 
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -25,6 +30,27 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def in_sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``in_slices``, with each row's ``PLACE`` in its slice, from 0, at no further shuffle."""
+    place = F.monotonically_increasing_id().bitwiseAND(2**_PLACE_BITS - 1)
+    return in_slices(rows, *order).sortWithinPartitions(*order).withColumn(PLACE, place)
+
+
+def with_places(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``place`` from 1 along ``order`` within its ``group``, and the ``group_size``.
+
+    The group is never null. A large one is spread over as many slices as it needs.
+    """
+    sliced = checkpointed(in_sorted_slices(rows, group, *order))
+    sliced = sliced.withColumn("_part", F.struct(group, SLICE)).drop(SLICE)
+    parts = sliced.groupBy("_part").agg(F.count("*").alias("rows"), F.min(PLACE).alias("first"))
+    whole = Window.partitionBy(F.col("_part")[group])
+    shift = (sum_before("rows", whole.orderBy("_part")) + 1 - F.col("first")).alias("place")
+    shifts = parts.select("_part", shift, F.sum("rows").over(whole).alias("group_size"))
+    placed = join_lookup(sliced, checkpointed(shifts), "_part", spread_by=PLACE)
+    return placed.withColumn("place", F.col("place") + F.col(PLACE)).drop("_part", PLACE)
+
+
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum over the earlier rows of an ordered window; 0 on its first row."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

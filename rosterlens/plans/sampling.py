@@ -56,6 +56,11 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return smote.similar_leavers(_read_vectors(spark, data_dir))
 
 
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leaver whose id is divisible by 20, how many true neighbours the search finds."""
+    return smote.recall_among_leavers(_read_vectors(spark, data_dir))
+
+
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic rows that balance the classes, each with the two people it lies between."""
     return smote.synthetic_rows(_read_vectors(spark, data_dir))

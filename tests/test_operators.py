@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlens.operators import selection
+from rosterlens.operators import neighbours, selection
 from rosterlens.operators.lookup import join_lookup, only_ids, without_ids
-from rosterlens.operators.neighbours import nearest_neighbours
-from rosterlens.operators.ordered import numbered, with_sums_before
+from rosterlens.operators.neighbours import exact_neighbours, nearest_neighbours, recall
+from rosterlens.operators.ordered import numbered, with_places, with_sums_before
 from rosterlens.operators.ranking import top_per_group
 from rosterlens.operators.selection import HASHES, Distributions
 from rosterlens.session import literal_rows
@@ -68,6 +68,14 @@ def test_numbering_has_no_gaps_across_slices(skewed):
     assert {row.place: row.employee_id for row in rows} == dict(enumerate(expected, 1))
 
 
+def test_places_start_anew_in_each_group_however_many_slices_it_spans(skewed):
+    rows = skewed.where(F.col("key").isin("crowded", "1", "499"))
+    placed = with_places(rows, "key", [F.desc("score"), "employee_id"]).toPandas()
+    for _, group in placed.sort_values(["score", "employee_id"], ascending=[0, 1]).groupby("key"):
+        assert list(group.place) == list(range(1, len(group) + 1))
+        assert set(group.group_size) == {len(group)}
+
+
 def test_running_totals_carry_over_from_slice_to_slice(skewed):
     rows = with_sums_before(skewed, ["employee_id"], earlier="score").collect()
     expected = accumulate((number % 7 for number in range(8999)), initial=0)
@@ -154,7 +162,7 @@ def test_a_handful_of_points_are_all_neighbours_of_each_other(spark, size):
     assert len(find_neighbours(spark, np.eye(size))) == size * (size - 1)
 
 
-def test_a_point_that_two_passes_put_in_one_block_is_not_its_own_neighbour(spark):
+def test_a_point_that_visits_its_own_cell_is_not_its_own_neighbour(spark):
     found = find_neighbours(spark, np.random.default_rng(1).normal(size=(14, 3)), block_rows=6)
     assert len({(own, other) for own, _, other, _ in found if own != other}) == len(found) == 14 * 5
 
@@ -167,3 +175,28 @@ def test_neighbours_on_a_line_and_in_tight_clusters(spark, dimensions, clusters)
     nearest = np.sort(np.linalg.norm(vectors[:, None] - vectors[None], axis=2))[:, 1:6]
     found = find_neighbours(spark, vectors, block_rows=32)
     assert sum(row[3] for row in found) <= 1.15 * nearest.sum()
+
+
+def test_the_exact_search_equals_brute_force_across_blocks(spark):
+    vectors = np.random.default_rng(5).normal(size=(500, 20))
+    points = literal_rows(spark, enumerate(vectors.tolist()), "id bigint, features array<double>")
+    found = sorted(exact_neighbours(points.where("id % 4 = 0"), points, "id", 3, 60).collect())
+    nearest = np.argsort(np.linalg.norm(vectors[::4, None] - vectors, axis=2))[:, 1:4]
+    assert [row.neighbour_id for row in found] == nearest.ravel().tolist()
+
+
+@pytest.mark.parametrize("size", [2000, 8000, 32_000])
+def test_recall_holds_while_the_copies_of_a_vector_stay_as_few(spark, monkeypatch, size):
+    coordinates = (F.sin(F.xxhash64("id", F.lit(axis)) % 1000) for axis in range(16))
+    points = spark.range(size).withColumn("features", F.array(*coordinates))
+    shuffled, compare = [], neighbours._compared
+
+    def counting(tiles, *arguments, **options):
+        shuffled.append(tiles.count())
+        return compare(tiles, *arguments, **options)
+
+    monkeypatch.setattr(neighbours, "_compared", counting)
+    judged = recall(nearest_neighbours(points, "id", size, 5, 7), points, "id", 5).toPandas()
+    assert shuffled[0] == size * (neighbours.PROBES + 1)
+    assert len(judged) == size / 20 and judged.recall.mean() >= 0.9
+    assert judged.true_distance.sum() <= judged.distance.sum() + 1e-6

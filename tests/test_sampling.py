@@ -78,6 +78,11 @@ def test_oversampling_and_neighbours_against_brute_force(spark, medium_dir):
     np.testing.assert_allclose(neighbours.distance, np.linalg.norm(own - other, axis=1))
     assert len(neighbours) == nearest.size and neighbours.distance.sum() <= 1.15 * nearest.sum()
 
+    judged = sampling.neighbour_recall(spark, medium_dir).toPandas()
+    assert sorted(judged.employee_id) == sorted(person for person in row_of if person % 20 == 0)
+    np.testing.assert_allclose(judged.true_distance, nearest[judged.employee_id.map(row_of)].sum(1))
+    assert judged.recall.mean() >= 0.9
+
     synthetic = sampling.smote_oversample(spark, medium_dir).toPandas()
     assert sorted(synthetic.synthetic_no) == list(range(1, len(balanced) // 2 - len(leavers) + 1))
     assert (synthetic.source_id != synthetic.neighbour_id).all()
