@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from rosterlens.analytics.risk_lists import with_verdicts
 from rosterlens.schema import DOUBLE, EMPLOYEE_TITLES, EMPLOYEES, TEXT
 from rosterlens.session import on_all_cores
-from rosterlens.sources.csv_tables import publish_csv, read_csv
+from rosterlens.sources.csv_tables import TRUSTED, publish_csv, read_csv
 from rosterlens.sources.store import Store
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
@@ -43,4 +43,5 @@ def export_predictions(scored: DataFrame, path: str, in_place: bool = False) ->
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The current predictions export at ``path``."""
-    return read_csv(spark, Store(spark, path).current().data, PREDICTIONS, PREDICTION_TITLES)
+    folder = Store(spark, path).current().data
+    return read_csv(spark, folder, PREDICTIONS, PREDICTION_TITLES, TRUSTED)

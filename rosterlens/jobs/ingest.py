@@ -53,7 +53,7 @@ def load_lines(spark: SparkSession, source: DataFrame | str) -> DataFrame:
         lines = source
     else:
         file_format, path = format_and_path(spark, str(source))
-        if file_format == "csv":
+        if file_format != "parquet":
             return read_csv_records(spark, path, len(EMPLOYEE_COLUMNS))
         lines = spark.read.parquet(path)
     require_columns(lines, EMPLOYEE_LINES.names, "loading CSV lines")

@@ -25,7 +25,7 @@ from rosterlens.schema import (
     TEXT_COLUMNS,
 )
 from rosterlens.session import concurrently, new_work_folder, side_by_side
-from rosterlens.sources.csv_tables import read_csv, read_employee_csv
+from rosterlens.sources.csv_tables import TRUSTED, read_csv, read_employee_csv
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import read_table
@@ -125,7 +125,7 @@ def employee_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the employee table as CSV, and return it as read back from the files."""
     employees = read_table(spark, data_dir, "employees")
     files = export_employees(spark, employees, new_work_folder(spark, "export"))
-    return read_employee_csv(spark, files)
+    return read_employee_csv(spark, files, TRUSTED)
 
 
 EMPLOYEE_CSV_EXPORT_SQL = f"SELECT {', '.join(map(_exported_sql, EMPLOYEE_COLUMNS))} FROM employees"
@@ -167,7 +167,7 @@ def exports_republish(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     def read(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{folder}/{name}/*", PREDICTIONS, PREDICTION_TITLES)
+        rows = read_csv(spark, f"{folder}/{name}/*", PREDICTIONS, PREDICTION_TITLES, TRUSTED)
         return rows.withColumn("export_name", F.lit(name))
 
     publish(employees)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from rosterlens.functions.arithmetic import finite
 from rosterlens.functions.csv_text import plain_decimal, split_fields
@@ -18,8 +18,19 @@ from rosterlens.sources.store import Store
 # A file of one line, beside the versions of an export: the relative path of the current one.
 POINTER_FILE = "_CURRENT"
 
+# What the caller promises about CSV files. Nothing else, such as their size, chooses the reader.
+# - csv: nothing. Records are checked strictly and faults are named by line, at the price of a copy.
+# - trusted-csv: they are well-formed and all their records end alike, as in this library's exports.
+#   They are scanned where they lie, each in one task, and only the columns in use are converted.
+# - line-csv: they are well-formed and no field holds a line break. They are scanned likewise, but
+#   line ends may be mixed and large files are split among tasks.
+CHECKED, TRUSTED, ONE_LINE_EACH = LAYOUTS = ("csv", "trusted-csv", "line-csv")
+
 _EDITION_PREFIX = "export-"
 
+# Records, SQL for each of their fields, and SQL that says where a fault was found.
+_Fields = tuple[DataFrame, list[str], str]
+
 
 class EarlierExportError(FileExistsError):
     """A fixed folder holds the export of an earlier run, which the library will not delete."""
@@ -52,34 +63,58 @@ def publish_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, titles: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    titles: Mapping[str, str],
+    layout: str = CHECKED,
 ) -> DataFrame:
     """Read CSV files with declared types, matching columns by their title or their own name.
 
-    Empty fields are null. A file with another header, a malformed record, and a value of the wrong
-    type in a column that is used all fail the read, naming the file and the line.
+    ``layout`` is one of the ``LAYOUTS``. Empty fields are null. A file with another header, and a
+    value of the wrong type in a column that is used, fail the read and name the file.
     """
-    header = _header(spark, path) or list(titles.values())
+    first_line = _first_line(spark, path)
+    header = next(csv.reader([first_line])) or list(titles.values())
+    if layout == CHECKED:
+        rows, fields, place = _checked_fields(spark, path, header)
+    else:
+        by_file = {"multiLine": True, "lineSep": "\r\n" if first_line.endswith("\r") else "\n"}
+        options = {TRUSTED: by_file, ONE_LINE_EACH: {}}[layout]
+        rows, fields, place = _scanned_fields(spark, path, header, options)
+    names = {title: name for name, title in titles.items()}
+    kinds = {field.name: field.dataType for field in schema}
+    columns = zip(fields, (names.get(title, title) for title in header), strict=True)
+    return rows.selectExpr([_typed(at, name, kinds.get(name, TEXT), place) for at, name in columns])
+
+
+def read_employee_csv(spark: SparkSession, path: str, layout: str = CHECKED) -> DataFrame:
+    """Read employee CSV files with the declared schema."""
+    return read_csv(spark, path, EMPLOYEES, EMPLOYEE_TITLES, layout)
+
+
+def _checked_fields(spark: SparkSession, path: str, header: list[str]) -> _Fields:
     text, fields = F.col("line_text"), F.col("fields")
+    place = "file_name || ' has ' || {} || ' in line ' || line_no"
     is_data = (
         F.when(F.col("line_no") > 1, text != "")
         .when(split_fields(text) == F.lit(header), False)
-        .otherwise(_failure("another header"))
+        .otherwise(F.expr(_failure("another header", place)))
     )
     records = read_csv_records(spark, path, len(header)).where(is_data)
-    is_record = F.size(fields) == len(header)
+    is_record, refusal = F.size(fields) == len(header), _failure("a malformed record", place)
     split = records.withColumn("fields", split_fields(text)).withColumn(
-        "fields", F.when(is_record, fields).otherwise(_failure("a malformed record"))
+        "fields", F.when(is_record, fields).otherwise(F.expr(refusal))
     )
-    names = {title: name for name, title in titles.items()}
-    kinds = {field.name: field.dataType for field in schema}
-    columns = enumerate(names.get(title, title) for title in header)
-    return split.select(*(_typed(at, name, kinds.get(name, TEXT)) for at, name in columns))
+    return split, [f"fields[{at}]" for at in range(len(header))], place
 
 
-def read_employee_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read trusted employee CSV files with the declared schema."""
-    return read_csv(spark, path, EMPLOYEES, EMPLOYEE_TITLES)
+def _scanned_fields(spark: SparkSession, path: str, header: list[str], options: dict) -> _Fields:
+    as_text = StructType([StructField(title, TEXT) for title in header])
+    rows = spark.read.csv(
+        path, as_text, header=True, enforceSchema=False, escape='"', mode="FAILFAST", **options
+    )
+    return rows, list(map(_quoted, header)), "_metadata.file_path || ' has ' || {}"
 
 
 def _write(rows: DataFrame, folder: str, titles: Mapping[str, str]) -> None:
@@ -114,20 +149,23 @@ def _publish_in_place(rows: DataFrame, path: str, titles: Mapping[str, str]) ->
     return folder
 
 
-def _header(spark: SparkSession, path: str) -> list[str] | None:
+def _first_line(spark: SparkSession, path: str) -> str:
     lines = spark.read.text(path, lineSep="\n")
     first = lines.where(F.col("_metadata.file_block_start") == 0).select("value").first()
-    return first and next(csv.reader([first.value]))
+    return first.value if first else ""
+
+
+def _typed(field: str, name: str, kind: DataType, place: str) -> str:
+    value = f"nullif({field}, '')"
+    if kind != TEXT:
+        refusal = f"if({value} IS NULL, NULL, {_failure(f'a bad value for {name}', place)})"
+        value = f"coalesce(try_cast({value} AS {kind.simpleString()}), {refusal})"
+    return f"{value} AS {_quoted(name)}"
 
 
-def _typed(position: int, name: str, kind: DataType) -> Column:
-    field = F.expr(f"nullif(fields[{position}], '')")
-    if kind == TEXT:
-        return field.alias(name)
-    refusal = F.when(field.isNotNull(), _failure(f"a bad value for {name}"))
-    return F.coalesce(field.try_cast(kind), refusal).alias(name)
+def _failure(fault: str, place: str) -> str:
+    return f"raise_error({place.format(repr(fault))})"
 
 
-def _failure(fault: str) -> Column:
-    message = F.format_string("%s has %s in line %d", "file_name", F.lit(fault), "line_no")
-    return F.raise_error(message)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from rosterlens.schema import EMPLOYEE_COLUMNS, EMPLOYEES, OUTSIDE_SCORES, TABLES, require_columns
 from rosterlens.sources import files
-from rosterlens.sources.csv_tables import read_employee_csv
+from rosterlens.sources.csv_tables import CHECKED, LAYOUTS, TRUSTED, read_employee_csv
 from rosterlens.sources.employee_table import EmployeeTable
 from rosterlens.sources.store import Table
 
@@ -44,17 +44,17 @@ def stream_parquet(
 
 
 def format_and_path(spark: SparkSession, location: str) -> tuple[str, str]:
-    """Whether a location is csv or parquet, and its path.
+    """Whether a location is parquet or one of the ``LAYOUTS`` of CSV, and its path.
 
-    ``csv:PATH`` and ``parquet:PATH`` say so themselves. Any other path is CSV if it, or a file in
-    it, has ``.csv`` in its name, in either case and whether compressed or not.
+    A prefix, as in ``parquet:PATH`` or ``trusted-csv:PATH``, says so itself. Any other path is CSV
+    if it, or a file in it, has ``.csv`` in its name, in either case and whether compressed or not.
     """
     prefix, _, path = location.partition(":")
-    if path and prefix in ("csv", "parquet"):
+    if path and prefix in (*LAYOUTS, "parquet"):
         return prefix, path
     is_named_so = ".csv" in location.rsplit("/", 1)[-1].lower()
     is_csv = is_named_so or files.has_match(spark, location, "*.[cC][sS][vV]*")
-    return "csv" if is_csv else "parquet", location
+    return CHECKED if is_csv else "parquet", location
 
 
 def load_employees(
@@ -90,11 +90,13 @@ def _open(spark: SparkSession, location: str) -> DataFrame:
     file_format, path = format_and_path(spark, location)
     store, merged = Table(spark, path), EmployeeTable(spark, path)
     if store.exists():
-        is_export = store.current().schema is None
-        return read_employee_csv(spark, store.current().data) if is_export else store.read()
+        version = store.current()
+        return store.read() if version.schema else read_employee_csv(spark, version.data, TRUSTED)
     if merged.snapshot.exists():
         return merged.read()
-    return read_employee_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+    if file_format in LAYOUTS:
+        return read_employee_csv(spark, path, file_format)
+    return spark.read.parquet(path)
 
 
 def _with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from itertools import cycle
 from pathlib import Path
 
 import pytest
@@ -142,12 +143,46 @@ def test_a_record_of_20_000_lines_survives_export_and_both_ways_back(spark, tmp_
     people = frame(spark, [employee(1, full_name=notes), employee(2)]).coalesce(1)
     files = export_employees(spark, people, f"{tmp_path}/export")
     configure("spark.sql.files.maxPartitionBytes", "16k")
-    assert_same_rows(load_employees(spark, files), people)
+    for location in (files, f"trusted-csv:{files}"):
+        assert_same_rows(load_employees(spark, location), people)
     counts, table, _ = ingest(spark, files, tmp_path)
     assert counts == IngestCounts(skipped=1, invalid=0, superseded=0, loaded=2)
     assert_same_rows(table.select(people.columns), people)
 
 
+@pytest.mark.parametrize(
+    "layout, ends",
+    [("trusted-csv", ["\n"]), ("trusted-csv", ["\r\n"]), ("line-csv", ["\n", "\r\n"])],
+)
+def test_declared_files_read_as_checked_ones(spark, tmp_path, configure, layout, ends):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    texts = [*ODD_TEXTS, "ends\r", "\r\n"]
+    texts = [text for text in texts if layout == "trusted-csv" or not {"\r", "\n"} & set(text)]
+    people = [employee(n, full_name=t, termination_month_year=t) for n, t in enumerate(texts)]
+    records = [HEADER, *map(csv_line, people)]
+    one, other = ("".join(map(str.__add__, records, cycle(own))) for own in (ends, ends[::-1]))
+    (tmp_path / "a.csv").write_bytes(one.rstrip("\r\n").encode())
+    (tmp_path / "b.csv").write_bytes(other.encode("utf-8-sig"))
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(one.encode()))
+    declared, checked = (load_employees(spark, f"{how}:{tmp_path}") for how in (layout, "csv"))
+    assert_same_rows(declared, checked)
+    assert_same_rows(declared.select("manager_id"), checked.select("manager_id"))
+
+
+@pytest.mark.parametrize("layout", ["trusted-csv", "line-csv"])
+def test_declared_files_are_scanned_in_place_and_pruned(spark, tmp_path, capsys, layout):
+    (tmp_path / "staff.csv").write_text("EmployeeID,Age,Department\n7,forty,Sales\n")
+    people = load_employees(spark, f"{layout}:{tmp_path}", ["age", "department"])
+    people.select("department").explain("formatted")
+    assert "ReadSchema: struct<Department:string>" in capsys.readouterr().out
+    assert people.select("department").collect() == [("Sales",)]
+    with pytest.raises(Exception, match="staff.csv has a bad value for age"):
+        people.collect()
+    (tmp_path / "other.csv").write_text("EmployeeID,Department,Age\n8,Sales,41\n")
+    with pytest.raises(Exception, match="(staff|other).csv"):
+        load_employees(spark, f"{layout}:{tmp_path}", ["department"]).collect()
+
+
 def test_random_quoting_is_cut_as_by_reading_from_the_top(spark, tmp_path, nothing_fits_in_memory):
     dice, pieces = random.Random(5), ['"', '"', ",", ",", "a", "\n", "\n", "\r\n", "\r", ',"\n']
     texts = ["".join(dice.choices(pieces, k=400)) for _ in range(12)] + [',"\n' * 9, "a,b\r", ""]
