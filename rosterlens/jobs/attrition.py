@@ -14,7 +14,7 @@ from rosterlens.jobs.documents import entry, entry_columns, ordered_list
 from rosterlens.learning.model import AttritionModel
 from rosterlens.schema import MONTH_COLUMNS, RAW_FEATURES
 from rosterlens.session import checkpointed
-from rosterlens.sources.store import KeyedTable
+from rosterlens.sources.store import PeriodTable
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
 # The fields of the document's nested objects, and the columns that fill them.
@@ -55,9 +55,9 @@ _TIMELINE_FIGURES = {
 _NEEDED = (*_PERSON.values(), "attrition", "department", *MONTH_COLUMNS)
 
 
-def attrition_store(spark: SparkSession, path: str) -> KeyedTable:
+def attrition_store(spark: SparkSession, path: str) -> PeriodTable:
     """The stored attrition documents, one per report date."""
-    return KeyedTable(spark, path, ["reportDate"])
+    return PeriodTable(spark, path, "reportDate")
 
 
 def attrition_document(employees: DataFrame, scored: DataFrame, as_of: str) -> DataFrame:
@@ -91,7 +91,7 @@ def attrition_document(employees: DataFrame, scored: DataFrame, as_of: str) -> D
 
 def publish_attrition(
     spark: SparkSession, source: EmployeeSource, scores: DataFrame, path: str, as_of: str
-) -> KeyedTable:
+) -> PeriodTable:
     """Upsert the document for ``as_of``, with risk lists from supplied probabilities."""
     employees = load_employees(spark, source, _NEEDED)
     store = attrition_store(spark, path)
@@ -101,7 +101,7 @@ def publish_attrition(
 
 def publish_attrition_from_model(
     spark: SparkSession, source: EmployeeSource, model_path: str, path: str, as_of: str
-) -> KeyedTable:
+) -> PeriodTable:
     """Upsert the document for ``as_of``, with risk lists from a saved model.
 
     The model is loaded first, so a missing one fails the job before the store is touched.

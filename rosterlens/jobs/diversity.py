@@ -7,7 +7,7 @@ from rosterlens.analytics.diversity import diversity_counts
 from rosterlens.functions.bands import AGE_BANDS, TENURE_BANDS
 from rosterlens.operators.totals import named
 from rosterlens.schema import MONTH_COLUMNS
-from rosterlens.sources.store import KeyedTable, Store
+from rosterlens.sources.store import PeriodTable, Store
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
 DIVERSITY_INPUTS = ("gender", "age", "years_at_company", "department", *MONTH_COLUMNS)
@@ -20,9 +20,9 @@ _DISTRIBUTIONS = {
 }
 
 
-def diversity_store(spark: SparkSession, path: str) -> KeyedTable:
+def diversity_store(spark: SparkSession, path: str) -> PeriodTable:
     """The stored diversity documents, one per period."""
-    return KeyedTable(spark, path, ["period"])
+    return PeriodTable(spark, path, "period")
 
 
 def diversity_documents(employees: DataFrame, first: str, last: str) -> DataFrame:
@@ -58,7 +58,7 @@ def publish_diversity(
     first: str,
     last: str,
     label: str | None = None,
-) -> KeyedTable:
+) -> PeriodTable:
     """Upsert the documents of ``first`` to ``last`` in one write, leaving other periods alone."""
     store = diversity_store(spark, path)
     employees = load_employees(spark, source, DIVERSITY_INPUTS)
@@ -89,7 +89,7 @@ def diversity_rows(documents: DataFrame, *carried: Column) -> DataFrame:
     )
 
 
-def export_latest_json(store: KeyedTable, path: str) -> DataFrame:
+def export_latest_json(store: PeriodTable, path: str) -> DataFrame:
     """Write the most recently stored document as a JSON file, and return its text as ``document``.
 
     The time and number of the write are left out.

@@ -17,11 +17,15 @@ from rosterlens.operators.lookup import only_ids, without_ids
 from rosterlens.operators.ranking import last_per_key
 from rosterlens.schema import UPDATE_ORDER
 from rosterlens.session import checkpointed, concurrently
-from rosterlens.sources.store import KeyedTable, Table
+from rosterlens.sources.store import PeriodTable, Table
 
 log = logging.getLogger(__name__)
 
 
+class IncompleteErasureError(RuntimeError):
+    """Erased people may still be named in folders that the library is not allowed to remove."""
+
+
 @dataclass(frozen=True)
 class PurgeOutcome:
     """How many entries a store lost, and its unused folders that may still name erased people.
@@ -69,7 +73,7 @@ def _from_rows(table: Table, erased: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _from_lists(
-    lists: str, people: str, store: KeyedTable, erased: DataFrame
+    lists: str, people: str, store: PeriodTable, erased: DataFrame
 ) -> tuple[DataFrame, int]:
     documents, key = store.read(), list(store.key)
     listed = documents.select(*key, F.explode(F.flatten(f"{lists}.{people}")).alias("person"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterlens.analytics.performance import top_performers, top_performers_by_month
 from rosterlens.jobs.documents import entry, entry_columns, ordered_list
 from rosterlens.schema import MONTH_COLUMNS
-from rosterlens.sources.store import KeyedTable
+from rosterlens.sources.store import PeriodTable
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
 _NEEDED = (
@@ -38,9 +38,9 @@ _PERFORMER = {
 }
 
 
-def performance_store(spark: SparkSession, path: str) -> KeyedTable:
+def performance_store(spark: SparkSession, path: str) -> PeriodTable:
     """The stored performance documents, one per period."""
-    return KeyedTable(spark, path, ["period"])
+    return PeriodTable(spark, path, "period")
 
 
 def performance_documents(rankings: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def publish_performance(
     period: str,
     limit: int = 10,
     label: str | None = None,
-) -> KeyedTable:
+) -> PeriodTable:
     """Upsert the document of one period; there is none if nobody qualifies."""
     store = performance_store(spark, path)
     rankings = top_performers(load_employees(spark, source, _NEEDED), period, limit)
@@ -71,7 +71,7 @@ def publish_performance(
 
 def backfill_performance(
     spark: SparkSession, source: EmployeeSource, path: str, first: str, last: str, limit: int = 10
-) -> KeyedTable:
+) -> PeriodTable:
     """Upsert the documents of ``first`` to ``last`` in one write, leaving other periods alone."""
     store = performance_store(spark, path)
     rankings = top_performers_by_month(load_employees(spark, source, _NEEDED), first, last, limit)

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,6 +136,8 @@ class Store:
 class Table(Store):
     """A store of Parquet rows."""
 
+    partitioned_by: Sequence[str] = ()
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, label, keeping=())
@@ -157,7 +160,7 @@ class Table(Store):
 
     def _write(self, rows: DataFrame, label: str | None, keeping: Sequence[Part]) -> None:
         with self.publish(label=label, keeping=keeping, schema=rows.schema.jsonValue()) as path:
-            rows.write.parquet(path)
+            rows.write.partitionBy(*self.partitioned_by).parquet(path)
 
 
 class CompactingTable(Table):
@@ -207,7 +210,7 @@ class CountsTable(CompactingTable):
 
 
 class KeyedTable(CompactingTable):
-    """A table with one row per key, such as one report document per period.
+    """A table with one row per key.
 
     An upsert writes only its own rows and leaves the files of all other keys untouched. Every row
     carries the ``write_no`` of its upsert, and reading keeps the last one written for each key.
@@ -228,3 +231,25 @@ class KeyedTable(CompactingTable):
     def folded(self, rows: DataFrame) -> DataFrame:
         """The last row written for each key."""
         return last_per_key(rows, self.key, ["write_no"]).select(rows.columns)
+
+
+class PeriodTable(KeyedTable):
+    """One report document per period. Within a write, each period has a folder of its own.
+
+    A filter on the period therefore opens no file of any other, while a write still takes effect
+    for all its periods or none, which overwriting their folders in place could not promise.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, period: str):
+        super().__init__(spark, path, [period])
+        self.partitioned_by = self.key
+
+    def _rows_of(self, version: Version, first: int = 0) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        folders = (self._data(part.number) for part in version.parts[first:])
+        parts = (self.spark.read.schema(schema).parquet(folder) for folder in folders)
+        return reduce(DataFrame.unionByName, parts).select(schema.names)
+
+    def _write(self, rows: DataFrame, label: str | None, keeping: Sequence[Part]) -> None:
+        writers = self.spark.sparkContext.defaultParallelism
+        super()._write(rows.repartition(writers, *self.key), label, keeping)

@@ -15,6 +15,7 @@ from rosterlens.sources.store import (
     CountsTable,
     KeyedTable,
     NothingStoredError,
+    PeriodTable,
     Table,
 )
 from tests.builders import employee, frame, update
@@ -80,6 +81,22 @@ def test_upserts_and_counts_survive_compaction(spark, tmp_path, monkeypatch):
     assert content(counts.read()) == [("a", 7), ("b", 3), ("c", 4), ("z", 1)]
 
 
+def test_reading_one_period_opens_only_its_own_files(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_FACTOR", 1.9)
+    reports = PeriodTable(spark, tmp_path, "key")
+    for values in ({"2025-01": 1, "2025-02": 1}, {"2025-02": 2, "2025-03": 2}, {"2025-02": 3}, {}):
+        reports.upsert(pairs(spark, **values))
+    assert len(reports.parts()) == 3
+    assert content(reports.read()) == [("2025-01", 1), ("2025-02", 3), ("2025-03", 2)]
+
+    for file in tmp_path.glob("*/data/key=2025-0[13]/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    february = reports.read().where("key = '2025-02'")
+    february.explain("formatted")
+    assert len(re.findall(r"PartitionFilters: .* = 2025-02", capsys.readouterr().out)) == 2
+    assert content(february) == [("2025-02", 3)]
+
+
 def test_an_older_update_in_a_later_merge_undoes_nothing(spark, tmp_path):
     table = EmployeeTable(spark, tmp_path)
     table.start_from(frame(spark, map(employee, (1, 2, 3, 4))))
