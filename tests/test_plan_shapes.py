@@ -47,6 +47,7 @@ def operators(plan):
         (performance.performance_scores, 2, 1),
         (risk.risk_scorecard, 2, 0),
         (evaluation.best_threshold, 2, 3),
+        (evaluation.roc_auc, 2, 5),
     ],
 )
 def test_scans_and_shuffles_stay_few_and_in_the_jvm(plan_of, query, scans, shuffles):
@@ -67,6 +68,12 @@ def test_risk_lists_are_filtered_at_the_scan_and_trimmed_before_the_shuffle(plan
     assert "WindowGroupLimit Exchange" in " ".join(operators(plan))
 
 
+def test_the_auc_is_summed_up_within_each_range_before_any_further_shuffle(plan_of):
+    plan = plan_of(evaluation.roc_auc)
+    after_ranges = operators(plan[plan.index("Arguments: rangepartitioning") :])
+    assert [step for step in after_ranges if step != "Project"][:2] == ["Sort", "HashAggregate"]
+
+
 def test_missed_leavers_and_their_totals_come_from_one_stored_join(plan_of):
     plan = plan_of(risk.missed_attritions)
     assert "Join" not in plan and "Scan parquet" not in plan

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rosterlens.analytics import attrition, forecast, headcount, performance, scorecard, spells
 from rosterlens.learning import evaluation, features
+from rosterlens.learning.auc import roc_auc
+from rosterlens.learning.drift import feature_drift
 from rosterlens.learning.encoding import column_roles
 from rosterlens.session import literal_rows
 from tests.builders import employee, frame, update
@@ -228,3 +230,25 @@ def test_calibration_multiplies_all_odds_alike(spark):
     rows = literal_rows(spark, risks, "logit double, probability double")
     calibrated = scorecard.calibrate_base_rate(rows, target=0.2).collect()
     assert [row.probability for row in calibrated] == pytest.approx([1 / 13, 3 / 7, None])
+
+
+def test_drift_of_a_number_and_of_a_text(spark):
+    known = [(20, "Female"), (30, "Female"), (40, "Male"), (50, "Male"), (None, None)]
+    new = [(10, "Female"), (20, "male"), (25, "male"), (60, "")]
+    tables = [
+        frame(spark, [employee(n, age=age, gender=gender) for n, (age, gender) in enumerate(rows)])
+        for rows in (known, new)
+    ]
+    drift = {row.feature: row[1:] for row in feature_drift(*tables).collect()}
+    # Up to 25 years lie a quarter of the employees and three quarters of the joiners.
+    assert drift["age"] == (0.2, 0.0, 0.5, 0.5)
+    assert drift["gender"] == (0.2, 0.0, 0.75, 0.5) and drift["base_pay"] == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_a_tie_that_spans_several_slices_counts_half(spark):
+    # Of 1,000 leavers and 2,000 stayers, 100 and 200 score 0.9, and all the others tie at 0.5.
+    scored = spark.range(3000, numPartitions=12).selectExpr(
+        "int(id % 3 = 0) AS label", "if(id < 300 OR id = 303, 0.9D, 0.5D) AS probability"
+    )
+    # One more leaver scores 0.9, and so gains half a pair against each of the stayers.
+    assert tuple(roc_auc(scored).first()) == (1000, 2000, 0.5005)
