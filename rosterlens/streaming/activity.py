@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.functions.months import is_month
-from rosterlens.operators.lookup import in_ranges_of, only_ids, without_ids
-from rosterlens.session import checkpointed
-from rosterlens.sources.store import CompactingTable, CountsTable
+from rosterlens.sources.store import Table
 from rosterlens.streaming.runner import start_stream
 
 _DAY_MICROS = 24 * 60 * 60 * 1_000_000
@@ -17,40 +15,34 @@ LATE_AFTER_MICROS = _DAY_MICROS
 class UpdateActivity:
     """The stored ``counts`` of updates, erasures, records with an exit and late arrivals.
 
-    An update counts however late it arrives, and once however late it is repeated, so no watermark
-    can bound the ids to remember. They are therefore kept in a Parquet ledger rather than in
-    executor state, and a batch reads only the ranges of ids that it touches.
+    The ids seen and the running counts are Structured Streaming's own state. An update counts
+    however late it arrives, and once however late it is repeated, so no watermark can bound that
+    state. With the RocksDB state store, which ``get_session`` selects, it is kept on disk.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.counts = CountsTable(spark, f"{output}/counts", ["change_date", "department"])
-        self._seen = CompactingTable(spark, f"{output}/seen_updates", ordered_by="update_id")
+        self.counts = Table(spark, f"{output}/counts")
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, counting a stream of updates."""
-        return start_stream(update_facts(updates), self.apply, self.output, interval)
-
-    def apply(self, facts: DataFrame, label: str) -> None:
-        """Count the ``update_facts`` of one batch that have not been counted before."""
-        if self._seen.was_written_by(label):
-            return
-        fresh = self._not_seen(checkpointed(facts.distinct()))
-        if not self.counts.was_written_by(label):
-            counts = fresh.groupBy(*self.counts.key).agg(
-                F.count("*").alias("updates"),
-                F.count_if("is_deleted").alias("erasures"),
-                F.count_if("has_exit").alias("with_exit"),
-                F.count_if("is_late").alias("late_updates"),
-            )
-            self.counts.add(counts, label)
-        self._seen.add(fresh.select("update_id"), label)
-
-    def _not_seen(self, facts: DataFrame) -> DataFrame:
-        if not self._seen.exists():
-            return facts
-        nearby = self._seen.read().where(in_ranges_of(facts, "update_id"))
-        return without_ids(facts, checkpointed(only_ids(nearby, facts, "update_id")), "update_id")
+        counts = daily_activity(updates)
+        return start_stream(counts, self._publish, self.output, interval, output_mode="complete")
+
+    def _publish(self, counts: DataFrame, label: str) -> None:
+        """There is only a row per day and department, and replacing them twice does no harm."""
+        self.counts.replace(counts, label)
+
+
+def daily_activity(updates: DataFrame) -> DataFrame:
+    """The counts per day and department, of a table or of a stream of updates."""
+    distinct = update_facts(updates).dropDuplicates(["update_id"])
+    return distinct.groupBy("change_date", "department").agg(
+        F.count("*").alias("updates"),
+        F.count_if("is_deleted").alias("erasures"),
+        F.count_if("has_exit").alias("with_exit"),
+        F.count_if("is_late").alias("late_updates"),
+    )
 
 
 def update_facts(updates: DataFrame) -> DataFrame:

@@ -14,7 +14,11 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def start_stream(
-    stream: DataFrame, handle: BatchHandler, output: str, interval: str | None = None
+    stream: DataFrame,
+    handle: BatchHandler,
+    output: str,
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Pass each micro-batch and its label to ``handle``, keeping progress under ``output``.
 
@@ -24,6 +28,7 @@ def start_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch {number}"))
+        .outputMode(output_mode)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()
