@@ -6,8 +6,8 @@ no choice.
 
 import dataclasses
 import json
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,25 +25,23 @@ from rosterlens.learning.families import FAMILIES, WEIGHTED_LOGISTIC, Family, Se
 from rosterlens.learning.features import RATIO_FORMULAS, with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
 from rosterlens.learning.preparation import DEFAULT_RECIPE, Recipe
-from rosterlens.learning.sampling import DEFAULT_FOLDS, with_split
+from rosterlens.learning.sampling import DEFAULT_FOLDS, split_rule, with_split
 from rosterlens.learning.scaling import FILLS
 from rosterlens.learning.training import TrainingSet
 from rosterlens.learning.tuning import Budget, SearchResult, tune
-from rosterlens.learning.validation import CrossValidation
+from rosterlens.learning.validation import CrossValidation, mean_f1
 from rosterlens.schema import RAW_FEATURES
 from rosterlens.session import (
     checkpointed,
     concurrently,
-    copied,
     literal_rows,
     on_all_cores,
     side_by_side,
+    temporary_copy,
 )
 from rosterlens.sources.store import Table
 from rosterlens.sources.tables import EmployeeSource, load_employees
 
-log = logging.getLogger(__name__)
-
 ALL_FAMILIES = tuple(FAMILIES.values())
 FULL_BUDGET = Budget()
 
@@ -65,17 +63,25 @@ _SELECTION = (
 
 
 def load_labelled(spark: SparkSession, source: EmployeeSource) -> DataFrame:
-    """The id, raw features, ``attrition`` and ``label`` of every employee.
+    """The id, raw features, ``attrition`` and ``label`` of every employee."""
+    return with_label(load_employees(spark, source, ("employee_id", "attrition", *RAW_FEATURES)))
 
-    The source is read, and parsed, once. All later passes go to a copy of just these columns.
-    """
-    employees = load_employees(spark, source, ("employee_id", "attrition", *RAW_FEATURES))
-    return copied(with_label(on_all_cores(employees)), "labelled")
+
+@contextmanager
+def labelled_copy(spark: SparkSession, source: EmployeeSource) -> Iterator[DataFrame]:
+    """``load_labelled``, read and parsed once for many passes. The copy ends with the block."""
+    with temporary_copy(on_all_cores(load_labelled(spark, source)), "labelled") as rows:
+        yield rows
 
 
-def load_split(spark: SparkSession, source: EmployeeSource, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``load_labelled`` with the ``split`` that all jobs with this seed use."""
-    return with_split(load_labelled(spark, source), seed=seed)
+@contextmanager
+def split_copy(
+    spark: SparkSession, source: EmployeeSource, seed: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The training and test rows of a ``labelled_copy``, as all jobs with this seed split it."""
+    with labelled_copy(spark, source) as labelled:
+        rows = with_split(labelled, seed=seed)
+        yield rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
 def train_model(
@@ -92,12 +98,34 @@ def train_model(
     Tree models are saved with the table top_features, boosted ones on request with ``loss_curve``.
     The saved model scores by the ``recipe`` that it was fitted with.
     """
-    rows = load_split(spark, source, seed)
-    training = TrainingSet.of(_part(rows, "train"), seed, recipe)
-    model = training.fit(settings)
-    curve = {"loss_curve": training.loss_curve(model)} if loss_curve else {}
+    employees = load_labelled(spark, source)
+    with labelled_copy(spark, employees) as rows:
+        split = split_rule(rows, seed=seed)
+        training = TrainingSet.of(rows.where(split == "train"), seed, recipe)
+        model = training.fit(settings)
+        curve = {"loss_curve": training.loss_curve(model)} if loss_curve else {}
     model.save(spark, model_path, **_fit_reports(spark, model), **curve)
-    return model.score(rows)
+    return model.score(employees.withColumn("split", split))
+
+
+def train_out_of_bag(
+    spark: SparkSession,
+    source: EmployeeSource,
+    model_path: str,
+    settings: Settings = FAMILIES["balanced_forest"].defaults,
+    seed: int = DEFAULT_SEED,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
+    """Fit and save a balanced forest of everyone, and judge each by the trees that never saw them.
+
+    Nobody has to be held out, yet every ``oob_probability`` is an honest one.
+    """
+    with labelled_copy(spark, source) as rows:
+        training = TrainingSet.of(rows, seed, recipe)
+        model = training.fit(settings)
+        risks = training.out_of_bag(model)
+    model.save(spark, model_path, **_fit_reports(spark, model))
+    return risks
 
 
 def train_with_threshold(
@@ -114,21 +142,20 @@ def train_with_threshold(
     Returns every employee with a ``probability`` from a fit that did not see them, the
     ``threshold``, and the 0/1 ``prediction`` at that threshold.
     """
-    rows = load_split(spark, source, seed)
-    training_rows = _part(rows, "train")
-
-    def validate() -> DataFrame:
-        validation = CrossValidation(training_rows, folds, seed, recipe)
-        return checkpointed(validation.out_of_fold(settings))
-
-    validated, model = side_by_side(
-        spark, validate, lambda: TrainingSet.of(training_rows, seed, recipe).fit(settings)
-    )
+    with (
+        split_copy(spark, source, seed) as (train, test),
+        CrossValidation(train, folds, seed, recipe) as validation,
+    ):
+        validated, model = side_by_side(
+            spark,
+            lambda: checkpointed(validation.out_of_fold(settings)),
+            lambda: TrainingSet.of(train, seed, recipe).fit(settings),
+        )
+        tested = checkpointed(model.score(test)["employee_id", "label", "split", "probability"])
     sweep = checkpointed(threshold_sweep(validated))
     threshold = sweep.where("chosen").first().threshold_pct / THRESHOLD_STEPS
     dataclasses.replace(model, threshold=threshold).save(spark, model_path, threshold_sweep=sweep)
 
-    tested = model.score(_part(rows, "test")).select("employee_id", "label", "split", "probability")
     everyone = tested.unionByName(validated.withColumn("split", F.lit("train")))
     prediction = (F.col("probability") >= threshold).cast("int")
     return everyone.withColumns({"threshold": F.lit(threshold), "prediction": prediction})
@@ -143,12 +170,17 @@ def compare_baselines(
     folds: int = DEFAULT_FOLDS,
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
-    """Rank the families at their defaults by cross-validated F1; stored with the settings used."""
-    training_rows = _part(load_split(spark, source, seed), "train")
+    """Rank the families at their defaults by cross-validated F1; stored with the settings used.
+
+    Each fold's result is kept under ``path``, so a stopped run fits only what it had not finished.
+    """
     defaults = [family.settings() for family in families]
-    validation = CrossValidation(training_rows, folds, seed, recipe)
-    scores = concurrently(spark, validation.mean_f1, defaults)
-    by_fold = [[result.f1 for result in validation.results(each)] for each in defaults]
+    with (
+        split_copy(spark, source, seed) as (train, _),
+        CrossValidation(train, folds, seed, recipe, path) as validation,
+    ):
+        by_fold = [[fold.f1 for fold in each.result()] for each in validation.start(defaults)]
+    scores = list(map(fmean, by_fold))
     best_first = sorted(range(len(families)), key=lambda at: -scores[at])
     entries = [
         (families[at].name, at + 1, by_fold[at], scores[at], rank, defaults[at].as_json())
@@ -169,9 +201,11 @@ def tune_families(
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> list[SearchResult]:
     """Search each family's settings on shared folds. Run it again to resume after a stop."""
-    training_rows = _part(load_split(spark, source, seed), "train")
-    validation = CrossValidation(training_rows, budget.folds, seed, recipe)
-    return _tune_all(validation, families, budget, trials_path)
+    with (
+        split_copy(spark, source, seed) as (train, _),
+        CrossValidation(train, budget.folds, seed, recipe, trials_path) as validation,
+    ):
+        return tune(validation, families, budget, trials_path)
 
 
 def select_best_model(
@@ -182,24 +216,25 @@ def select_best_model(
     seed: int = DEFAULT_SEED,
     budget: Budget = FULL_BUDGET,
     recipe: Recipe = DEFAULT_RECIPE,
-) -> DataFrame:
+) -> list[SearchResult]:
     """Compare and tune the families, refit the best, judge it on the held-out rows and save it.
 
-    Returns the table selection, which is saved beside the model with holdout_metrics,
-    holdout_classes, holdout_thresholds and the tables of ``train_model``. Trials are kept under
-    ``model_path``, so a stopped run resumes its searches.
+    Returns the searches. Beside the model are saved the tables selection, with a row per family,
+    holdout_metrics, holdout_classes, holdout_thresholds and those of ``train_model``. Trials and
+    each fold's results are kept under ``model_path``, so a stopped run repeats no finished fit.
     """
-    rows = load_split(spark, source, seed)
-    validation = CrossValidation(_part(rows, "train"), budget.folds, seed, recipe)
-    training, baselines, searches = side_by_side(
-        spark,
-        lambda: TrainingSet.of(_part(rows, "train"), seed, recipe),
-        lambda: concurrently(spark, validation.mean_f1, map(Family.settings, families)),
-        lambda: _tune_all(validation, families, budget, f"{model_path}/trials"),
-    )
-    winner = max(searches, key=lambda search: search.best.cv_f1)
-    model = training.fit(winner.best_settings)
-    reports = _fit_reports(spark, model) | _holdout_reports(model, _part(rows, "test"))
+    trials_path, defaults = f"{model_path}/trials", [family.settings() for family in families]
+    with split_copy(spark, source, seed) as (train, test):
+        with CrossValidation(train, budget.folds, seed, recipe, trials_path) as validation:
+            training, searches = side_by_side(
+                spark,
+                lambda: TrainingSet.of(train, seed, recipe),
+                lambda: tune(validation, families, budget, trials_path, beside=defaults),
+            )
+            baselines = [mean_f1(validation.results(settings)) for settings in defaults]
+        winner = max(searches, key=lambda search: search.best.cv_f1)
+        model = training.fit(winner.best_settings)
+        reports = _fit_reports(spark, model) | _holdout_reports(model, test)
 
     holdout = reports["holdout_metrics"].select("auc", "f1", "accuracy").first()
     entries = []
@@ -215,7 +250,7 @@ def select_best_model(
         "baseline_f1": dict(zip((family.name for family in families), baselines, strict=True)),
     }
     dataclasses.replace(model, notes=notes).save(spark, model_path, **reports)
-    return read_model_report(spark, model_path, "selection")
+    return searches
 
 
 def select_recipe(
@@ -231,37 +266,25 @@ def select_recipe(
     Returns the table recipes, which is saved beside the model. Its ``fitted_means`` show what each
     recipe makes of the numeric features and the ratios.
     """
-    rows = load_labelled(spark, source)
 
     def attempt(recipe: Recipe) -> tuple[TrainingSet, list[float]]:
-        results = CrossValidation(rows, folds, seed, recipe).results(settings)
+        with CrossValidation(rows, folds, seed, recipe) as validation:
+            results = validation.results(settings)
         return TrainingSet.of(rows, seed, recipe), [result.f1 for result in results]
 
-    attempts = concurrently(spark, attempt, ALL_RECIPES)
-    best, best_f1 = max(attempts, key=lambda outcome: fmean(outcome[1]))
+    with labelled_copy(spark, source) as rows:
+        attempts = concurrently(spark, attempt, ALL_RECIPES)
+        best, best_f1 = max(attempts, key=lambda outcome: fmean(outcome[1]))
+        model = dataclasses.replace(best.fit(settings), notes={"cv_f1": fmean(best_f1)})
     entries = []
     for recipe, (training, fold_f1) in zip(ALL_RECIPES, attempts, strict=True):
         means = [scale.mean for scale in training.preparation.scaler.scales.values()]
         outcome = (fold_f1, fmean(fold_f1), training is best)
         entries.append((recipe.fill, recipe.formulas, *outcome, means))
-    model = dataclasses.replace(best.fit(settings), notes={"cv_f1": fmean(best_f1)})
     model.save(spark, model_path, recipes=literal_rows(spark, entries, _RECIPES))
     return read_model_report(spark, model_path, "recipes")
 
 
-def _part(rows: DataFrame, split: str) -> DataFrame:
-    return rows.where(F.col("split") == split)
-
-
-def _tune_all(
-    validation: CrossValidation, families: Sequence[Family], budget: Budget, path: str
-) -> list[SearchResult]:
-    log.info("tuning on %s", validation.fingerprint)
-    return concurrently(
-        validation.spark, lambda family: tune(validation, family, budget, path), families
-    )
-
-
 def _searched_settings(search: SearchResult) -> str:
     return json.dumps({name: getattr(search.best_settings, name) for name in search.family.bounds})
 

@@ -5,28 +5,24 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    ProbabilisticClassifier,
-    RandomForestClassifier,
-)
-
-from rosterlens.learning.sampling import DEFAULT_BAGS
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassifier
 
 LOGISTIC, FOREST, BOOSTED = "logistic", "forest", "boosted"
 
-# Ways to make up for the rarity of leavers: synthetic rows, class weights, or under-sampled bags.
+# Ways to make up for the rarity of leavers: synthetic rows, class weights, or, in a forest, a
+# class-balanced bag for every tree.
 OVERSAMPLE, WEIGHTS, BAGS = "oversample", "weights", "bags"
 
 # The only column that a fitted classifier adds: its class probabilities.
 VOTE = "_vote"
 
-# However far a family is scaled down, fewer rounds than this would hardly be boosting.
-FEWEST_BOOSTED_TREES = 10
-
 _WHOLE_NUMBERS = ("trees", "depth")
 
+# For ``Settings.cost``: the passes of a logistic fit, and how many trees of a forest, which share
+# their passes, are as much work as one boosted tree.
+_LOGISTIC_PASSES = 10
+_TREES_PER_PASS = 5
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -41,7 +37,6 @@ class Settings:
     balancing: str = OVERSAMPLE
     boost_leavers: bool = False
     leaver_weight: float = 1.0
-    bags: int = DEFAULT_BAGS
     trees: int = 100
     depth: int = 30
     learning_rate: float = 0.1
@@ -55,6 +50,14 @@ class Settings:
             raise ValueError(f"unknown learner {self.learner!r}")
         if self.balancing not in (OVERSAMPLE, WEIGHTS, BAGS):
             raise ValueError(f"unknown balancing {self.balancing!r}")
+        if self.balancing == BAGS and self.learner != FOREST:
+            raise ValueError("only a forest can give every tree a bag of its own")
+
+    def cost(self) -> float:
+        """Roughly how long a fit takes, in passes over the rows; only the order matters."""
+        if self.learner == LOGISTIC:
+            return _LOGISTIC_PASSES
+        return self.depth * self.trees / (1 if self.learner == BOOSTED else _TREES_PER_PASS)
 
     def as_json(self) -> str:
         """All settings as a JSON object."""
@@ -70,6 +73,8 @@ class Settings:
 
     def estimator(self, total_weight: float, seed: int) -> ProbabilisticClassifier:
         """The MLlib learner, for rows with ``label``, ``weight`` and a vector of ``features``."""
+        if self.learner == FOREST:
+            raise ValueError("forests are not fitted by MLlib")
         learner = self._learner(total_weight, seed).setWeightCol("weight").setProbabilityCol(VOTE)
         return learner.setRawPredictionCol("").setPredictionCol("")
 
@@ -82,18 +87,13 @@ class Settings:
                 maxIter=self.most_iterations,
                 tol=1e-4,
             )
-        trees = {"maxDepth": self.depth, "subsamplingRate": self.row_sample, "seed": seed}
-        if self.learner == FOREST:
-            # A bag is already a random sample, and resampling it would upset its exact balance.
-            resample = self.balancing != BAGS
-            return RandomForestClassifier(
-                numTrees=self.trees, featureSubsetStrategy="sqrt", bootstrap=resample, **trees
-            )
         return GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
             featureSubsetStrategy=str(float(self.column_sample)),
-            **trees,
+            maxDepth=self.depth,
+            subsamplingRate=self.row_sample,
+            seed=seed,
         )
 
 
@@ -119,8 +119,6 @@ class Family:
         if self.defaults.learner != LOGISTIC:
             values["trees"] *= self.tree_scale
             values["depth"] *= self.depth_scale
-        if self.defaults.learner == BOOSTED:
-            values["trees"] = max(values["trees"], FEWEST_BOOSTED_TREES)
         return self.defaults.adjusted(values)
 
 

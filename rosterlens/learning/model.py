@@ -1,46 +1,40 @@
 """A fitted attrition model together with its feature preparation: scoring, saving and loading."""
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any, Self
 
-from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
-from rosterlens.learning.families import BOOSTED, FOREST, LOGISTIC, VOTE, Settings
+from rosterlens.learning.classifiers import Classifier, load_classifier
+from rosterlens.learning.families import FOREST, LOGISTIC, Settings
+from rosterlens.learning.features import RATIOS
 from rosterlens.learning.preparation import FeaturePreparation
-from rosterlens.session import concurrently, literal_rows, on_all_cores
+from rosterlens.schema import RAW_FEATURES
+from rosterlens.session import literal_rows, on_all_cores, side_by_side
 from rosterlens.sources import files
 from rosterlens.sources.store import Store
 
 TOP_FEATURES = 30
 
-_MODEL_TYPES = {
-    LOGISTIC: LogisticRegressionModel,
-    FOREST: RandomForestClassificationModel,
-    BOOSTED: GBTClassificationModel,
-}
+# What a risk is attributed to, in the order of the ``contributions``.
+REASONS = (*RAW_FEATURES, *RATIOS)
 
 
 @dataclass(frozen=True)
 class AttritionModel:
-    """The mean of one or more ``classifiers``, fed by the preparation they were fitted with.
+    """A classifier, fed by the preparation that it was fitted with.
 
     ``threshold`` is the probability from which people should be flagged, and ``notes`` holds
     whatever else is worth keeping, such as the family and its validation scores.
     """
 
     preparation: FeaturePreparation
-    classifiers: Sequence[Model]
+    classifier: Classifier
     settings: Settings
     seed: int
     threshold: float = DEFAULT_THRESHOLD
@@ -52,13 +46,31 @@ class AttritionModel:
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Replace the prepared ``features`` by the ``probability`` of leaving."""
-        scored = vectors.withColumn("features", array_to_vector(F.col("features")))
-        votes = [f"_vote_{number}" for number in range(len(self.classifiers))]
-        for classifier, vote in zip(self.classifiers, votes, strict=True):
-            scored = classifier.transform(scored).withColumnRenamed(VOTE, vote)
-        mean = sum(vector_to_array(F.col(vote))[1] for vote in votes) / len(votes)
-        # Numbers so large that they overflow in opposite directions leave the odds even.
-        return scored.withColumn("probability", F.nanvl(mean, F.lit(0.5))).drop("features", *votes)
+        return self.classifier.scored(vectors).drop("features")
+
+    def explain(self, employees: DataFrame) -> DataFrame:
+        """``score`` for a forest, with how much each of the ``REASONS`` adds to the risk.
+
+        ``base_probability`` and the ``contributions`` add up to the ``probability``; indicators and
+        frequencies count for the column they come from. ``main_reason`` names the largest positive
+        contribution, the earliest among equals, and is null if there is none.
+        """
+        if self.settings.learner != FOREST:
+            raise ValueError("only a forest can give the reasons for a risk")
+        sources = [REASONS.index(source) for source in self.preparation.slot_sources()]
+        found = self.classifier.explanation(F.col("features"), sources, len(REASONS))
+        credits = found["contributions"]
+        largest = F.array_max(credits)
+        reason = F.element_at(F.lit(list(REASONS)), F.array_position(credits, largest).cast("int"))
+        explained = self.preparation.transform(on_all_cores(employees)).withColumns(
+            {
+                "probability": found["probability"],
+                "base_probability": F.lit(self.classifier.base_probability()),
+                "contributions": credits,
+                "main_reason": F.when(largest > 0, reason),
+            }
+        )
+        return explained.drop("features").withMetadata("contributions", {"features": REASONS})
 
     def has_trees(self) -> bool:
         """Whether the model has feature importances."""
@@ -68,7 +80,7 @@ class AttritionModel:
         """The vector positions with the largest shares of the trees' impurity reduction."""
         if not self.has_trees():
             raise ValueError("only models made of trees have feature importances")
-        totals = sum(classifier.featureImportances.toArray() for classifier in self.classifiers)
+        totals = self.classifier.importances()
         shares = (totals / (totals.sum() or 1.0)).tolist()
         named_shares = zip(self.preparation.slot_names(), shares, strict=True)
         best = sorted(named_shares, key=lambda slot: (-slot[1], slot[0]))[:limit]
@@ -79,7 +91,6 @@ class AttritionModel:
         """What the model is, as plain values."""
         return {
             "settings": dataclasses.asdict(self.settings),
-            "classifiers": len(self.classifiers),
             "seed": self.seed,
             "threshold": self.threshold,
             "notes": dict(self.notes),
@@ -91,11 +102,12 @@ class AttritionModel:
         Returns the folder of the new version.
         """
         with Store(spark, path).publish() as folder:
-            self.preparation.save(spark, f"{folder}/preparation")
-            writers = {name: rows.write.format("parquet") for name, rows in reports.items()}
-            for number, classifier in enumerate(self.classifiers):
-                writers[f"classifier_{number}"] = classifier.write()
-            concurrently(spark, lambda name: writers[name].save(f"{folder}/{name}"), writers)
+            side_by_side(
+                spark,
+                partial(self.preparation.save, spark, f"{folder}/preparation"),
+                partial(self.classifier.save, spark, f"{folder}/classifier"),
+                *(partial(rows.write.parquet, f"{folder}/{key}") for key, rows in reports.items()),
+            )
             files.write_json(spark, f"{folder}/metadata.json", self.metadata())
         return folder
 
@@ -105,10 +117,9 @@ class AttritionModel:
         folder = Store(spark, path).current().data
         metadata = files.read_json(spark, f"{folder}/metadata.json")
         settings = Settings(**metadata.pop("settings"))
-        parts = [f"{folder}/classifier_{number}" for number in range(metadata.pop("classifiers"))]
-        classifiers = concurrently(spark, _MODEL_TYPES[settings.learner].load, parts)
+        classifier = load_classifier(spark, f"{folder}/classifier", settings)
         preparation = FeaturePreparation.load(spark, f"{folder}/preparation")
-        return cls(preparation, classifiers, settings, **metadata)
+        return cls(preparation, classifier, settings, **metadata)
 
 
 def read_model_report(spark: SparkSession, path: str, name: str) -> DataFrame:

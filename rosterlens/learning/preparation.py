@@ -70,6 +70,11 @@ class FeaturePreparation:
         """The name of every vector position; the column ``features`` carries them as metadata."""
         return [*self.scaler.scales, *self.frequencies.slot_names(), *self.one_hot.slot_names()]
 
+    def slot_sources(self) -> list[str]:
+        """The raw feature or ratio from which every vector position is made."""
+        indicated = [name for name, values in self.one_hot.categories.items() for _ in values]
+        return [*self.scaler.scales, *self.frequencies.scales, *indicated]
+
     def engineered_columns(self) -> list[str]:
         """The unscaled ratios and frequencies that ``transform`` adds beside the vector."""
         return [*RATIOS, *self.frequencies.slot_names()]

@@ -59,12 +59,19 @@ def class_sizes_without_folds(rows: DataFrame, folds: int) -> list[ClassSizes]:
 def with_split(
     rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``split``: test for ``test_share`` of each class, to the nearest person, else train."""
+    """Add the ``split`` of ``split_rule``."""
+    return rows.withColumn("split", split_rule(rows, test_share, seed))
+
+
+def split_rule(
+    rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
+) -> Column:
+    """Test for ``test_share`` of each class of the rows, to the nearest person, else train."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
     lottery = _Lottery(rows, ["split"], seed)
     [is_test] = lottery.samples([ClassSizes(*(round(n * test_share) for n in lottery.sizes))])
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    return F.when(is_test, "test").otherwise("train")
 
 
 def with_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:

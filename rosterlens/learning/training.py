@@ -1,24 +1,21 @@
 """Fitting classifiers on one set of rows, sharing all the work that does not depend on settings."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable
-from dataclasses import replace
-from threading import Lock
 from typing import Self
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.draws import DEFAULT_SEED
-from rosterlens.learning.families import BAGS, BOOSTED, OVERSAMPLE, WEIGHTS, Settings
+from rosterlens.learning.classifiers import Classifier, MllibClassifier
+from rosterlens.learning.families import BAGS, BOOSTED, FOREST, OVERSAMPLE, WEIGHTS, Settings
+from rosterlens.learning.forest_growth import BinnedRows
 from rosterlens.learning.model import AttritionModel
 from rosterlens.learning.preparation import DEFAULT_RECIPE, FeaturePreparation, Recipe
-from rosterlens.learning.sampling import ClassSizes, class_sizes, with_bags
+from rosterlens.learning.sampling import ClassSizes, class_sizes
 from rosterlens.learning.smote import synthetic_rows
-from rosterlens.session import checkpointed, concurrently, literal_rows, side_by_side
+from rosterlens.session import Shared, checkpointed, literal_rows, side_by_side
 
 SMALLEST_CLASS = 2
 
@@ -32,27 +29,99 @@ class ClassTooSmallError(ValueError):
     """There are too few leavers or too few stayers to learn from."""
 
 
-class TrainingSet:
-    """Labelled employees, prepared and balanced once for any number of fits.
+class LabelledVectors:
+    """Rows of ``employee_id``, ``label`` and ``features``, balanced once for any number of fits.
 
-    Nothing but these rows influences the preparation, the resampling or the models. Vectors are
-    checkpointed when first needed, so a learner's many passes see the same rows in the same order
-    even if executors are lost. Fits may be started from several threads.
+    Vectors are checkpointed when first needed, so a learner's many passes see the same rows in the
+    same order even if executors are lost. Fits may be started from several threads.
     """
 
-    def __init__(
-        self, labelled: DataFrame, sizes: ClassSizes, preparation: FeaturePreparation, seed: int
-    ):
-        self.spark = labelled.sparkSession
-        self.sizes, self.preparation, self.seed = sizes, preparation, seed
-        if min(self.sizes) < SMALLEST_CLASS:
+    def __init__(self, rows: DataFrame, sizes: ClassSizes, seed: int):
+        if min(sizes) < SMALLEST_CLASS:
             raise ClassTooSmallError(
                 f"training needs at least {SMALLEST_CLASS} people in each class, but has "
-                f"{self.sizes.leavers} leaver(s) and {self.sizes.stayers} stayer(s)"
+                f"{sizes.leavers} leaver(s) and {sizes.stayers} stayer(s)"
             )
-        self._labelled = labelled
-        self._shared: dict[str, DataFrame] = {}
-        self._locks = defaultdict(Lock)
+        self.spark, self.sizes, self.seed = rows.sparkSession, sizes, seed
+        self._rows, self._shared = rows, Shared()
+
+    def classifier(self, settings: Settings) -> Classifier:
+        """Fit one classifier."""
+        weights = self.class_weights(settings)
+        if settings.learner == FOREST:
+            return self._binned(settings).forest(settings.trees, settings.depth, weights)
+        learner = settings.estimator(math.sumprod(self._sizes_for(settings), weights), self.seed)
+        return MllibClassifier(learner.fit(self._examples(settings)))
+
+    def class_weights(self, settings: Settings) -> tuple[float, float]:
+        """How much a stayer and a leaver count in a fit."""
+        stayer, leaver = self.sizes.balanced_weights() if settings.balancing == WEIGHTS else (1, 1)
+        boost = self.sizes.leaver_boost() if settings.boost_leavers else 1
+        return float(stayer), float(leaver * boost * settings.leaver_weight)
+
+    def balanced(self, settings: Settings) -> DataFrame:
+        """The rows to fit on. Synthetic ones, if any are wanted, have their number as their id."""
+        rows = self._vectors()
+        return rows.union(self._synthetic()) if settings.balancing == OVERSAMPLE else rows
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _sizes_for(self, settings: Settings) -> ClassSizes:
+        """How many of each class a model, or one tree of a forest, learns from."""
+        even = {OVERSAMPLE: max(self.sizes), BAGS: min(self.sizes)}.get(settings.balancing)
+        return ClassSizes(even, even) if even else self.sizes
+
+    def _examples(self, settings: Settings) -> DataFrame:
+        """MLlib ships its input's plan with each of its many tasks, so it gets a checkpoint."""
+        stayer, leaver = self.class_weights(settings)
+
+        def prepare() -> DataFrame:
+            tasks, order = _tasks(sum(self._sizes_for(settings))), ["employee_id", "features"]
+            dealt = self.balanced(settings).repartition(tasks, "employee_id")
+            two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+            examples = dealt.sortWithinPartitions(order).select(
+                F.col("label").cast("double").alias("label", metadata=two_classes),
+                F.when(F.col("label") == 1, leaver).otherwise(stayer).alias("weight"),
+                array_to_vector(F.col("features")).alias("features"),
+            )
+            return checkpointed(examples)
+
+        return self._shared.once((settings.balancing, stayer, leaver), prepare)
+
+    def _vectors(self) -> DataFrame:
+        def prepare() -> DataFrame:
+            dealt = self._rows.repartition(_tasks(sum(self.sizes)), "employee_id")
+            prepared = self._with_features(dealt).sortWithinPartitions("employee_id")
+            return checkpointed(prepared.select("employee_id", "label", "features"))
+
+        return self._shared.once("vectors", prepare)
+
+    def _binned(self, settings: Settings) -> BinnedRows:
+        def prepare() -> BinnedRows:
+            draws = self._sizes_for(settings)
+            if settings.balancing == OVERSAMPLE:
+                return BinnedRows(self.balanced(settings), draws, draws, self.seed)
+            return BinnedRows(self._with_features(self._rows), self.sizes, draws, self.seed)
+
+        return self._shared.once((settings.balancing, "binned"), prepare)
+
+    def _synthetic(self) -> DataFrame:
+        def draw() -> DataFrame:
+            rows = synthetic_rows(self._vectors(), self.seed, self.sizes)
+            return checkpointed(rows.select("synthetic_no", "label", "features"))
+
+        return self._shared.once("synthetic", draw)
+
+
+class TrainingSet(LabelledVectors):
+    """Labelled employees with their preparation. No other rows influence it or the models."""
+
+    def __init__(
+        self, labelled: DataFrame, sizes: ClassSizes, preparation: FeaturePreparation, seed: int
+    ):
+        super().__init__(labelled, sizes, seed)
+        self.preparation = preparation
 
     @classmethod
     def of(
@@ -67,94 +136,28 @@ class TrainingSet:
         return cls(labelled, sizes, preparation, seed)
 
     def fit(self, settings: Settings) -> AttritionModel:
-        """Fit one model. With bags, its trees are dealt evenly over one classifier per bag."""
-        if settings.balancing == BAGS:
-            bags = range(min(settings.bags, settings.trees))
-            classifiers = concurrently(self.spark, lambda bag: self._fit_bag(settings, bag), bags)
-        else:
-            classifiers = [self._fit_on(self._rows_for(settings), settings, self.seed)]
-        return AttritionModel(self.preparation, classifiers, settings, self.seed)
+        """Fit one model."""
+        return AttritionModel(self.preparation, self.classifier(settings), settings, self.seed)
 
     def loss_curve(self, model: AttritionModel) -> DataFrame:
         """The mean ``log_loss`` on the balanced rows after each ``iteration`` of a boosted fit."""
-        if model.settings.learner != BOOSTED or model.settings.balancing == BAGS:
-            raise ValueError("only a single boosted classifier has a loss curve")
-        examples = self._examples(self._rows_for(model.settings), model.settings)
-        # MLlib reports the deviance, which is twice the log loss.
-        losses = [loss / 2 for loss in model.classifiers[0].evaluateEachIteration(examples)]
+        if model.settings.learner != BOOSTED:
+            raise ValueError("only a boosted model has a loss curve")
+        deviances = model.classifier.fitted.evaluateEachIteration(self._examples(model.settings))
+        losses = [deviance / 2 for deviance in deviances]
         return literal_rows(self.spark, enumerate(losses), "iteration int, log_loss double")
 
-    def _fit_bag(self, settings: Settings, bag: int) -> Model:
-        share = replace(settings, trees=len(range(bag, settings.trees, settings.bags)))
-        return self._fit_on(self._bag(bag, settings.bags), share, self.seed + bag)
-
-    def _fit_on(self, rows: DataFrame, settings: Settings, seed: int) -> Model:
-        resampled = {OVERSAMPLE: max(self.sizes), BAGS: min(self.sizes)}.get(settings.balancing)
-        sizes = ClassSizes(resampled, resampled) if resampled else self.sizes
-        total_weight = math.sumprod(sizes, self._class_weights(settings))
-        return settings.estimator(total_weight, seed).fit(self._examples(rows, settings))
-
-    def _class_weights(self, settings: Settings) -> tuple[float, float]:
-        stayer, leaver = self.sizes.balanced_weights() if settings.balancing == WEIGHTS else (1, 1)
-        boost = self.sizes.leaver_boost() if settings.boost_leavers else 1
-        return float(stayer), float(leaver * boost * settings.leaver_weight)
-
-    def _examples(self, rows: DataFrame, settings: Settings) -> DataFrame:
-        stayer, leaver = self._class_weights(settings)
-        weight = F.when(F.col("label") == 1, leaver).otherwise(stayer)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        return rows.select(
-            F.col("label").cast("double").alias("label", metadata=two_classes),
-            weight.alias("weight"),
-            "features",
-        )
-
-    def _rows_for(self, settings: Settings) -> DataFrame:
-        if settings.balancing != OVERSAMPLE:
-            return self._vectors()
-        return self._vectors().drop("employee_id").unionByName(self._synthetic())
-
-    def _vectors(self) -> DataFrame:
-        return self._once("vectors", lambda: self._prepared(self._labelled, sum(self.sizes)))
-
-    def _bag(self, bag: int, bags: int) -> DataFrame:
-        """The rows of any bag are made into vectors once, in one pass, and flagged by bag."""
-        size = min(self.sizes)
-
-        def all_bags() -> DataFrame:
-            drawn = with_bags(self._labelled, bags, self.seed).where(F.array_max("in_bag"))
-            return self._prepared(drawn, min((bags + 1) * size, sum(self.sizes)), "in_bag")
+    def out_of_bag(self, model: AttritionModel) -> DataFrame:
+        """See ``BinnedRows.out_of_bag``; the model is a balanced forest that was fitted here."""
+        if model.settings.balancing != BAGS or model.preparation is not self.preparation:
+            raise ValueError("only a balanced forest of these very rows has out-of-bag scores")
+        return self._binned(model.settings).out_of_bag(model.classifier)
 
-        rows = self._once(f"{bags} bags", all_bags)
-        return rows.where(F.col("in_bag")[bag])
-
-    def _prepared(self, rows: DataFrame, size: int, *carried: str) -> DataFrame:
-        dealt = rows.repartition(_tasks(size), "employee_id")
-        prepared = self.preparation.transform(dealt).sortWithinPartitions("employee_id")
-        return checkpointed(prepared.select("employee_id", "label", *carried, _as_vector()))
-
-    def _synthetic(self) -> DataFrame:
-        def draw() -> DataFrame:
-            tasks = _tasks(max(self.sizes) - min(self.sizes))
-            arrays = self._vectors().withColumn("features", vector_to_array(F.col("features")))
-            rows = synthetic_rows(arrays, self.seed, self.sizes)
-            dealt = rows.repartition(tasks, "synthetic_no").sortWithinPartitions("synthetic_no")
-            return checkpointed(dealt.select("label", _as_vector()))
-
-        return self._once("synthetic", draw)
-
-    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._shared:
-                self._shared[name] = build()
-            return self._shared[name]
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return self.preparation.transform(rows)
 
 
 def _tasks(rows: int) -> int:
     """Learners sample per partition, so the number must not depend on the cluster's size."""
     short_tasks = min(rows // _FEWEST_ROWS_PER_TASK, _MOST_SHORT_TASKS)
     return max(1, short_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
-
-
-def _as_vector() -> Column:
-    return array_to_vector(F.col("features")).alias("features")

@@ -1,10 +1,10 @@
 """Queries that train, tune and apply attrition models.
 
-They learn from all the rows but with compact models and short searches, so that they answer
-promptly. The command line runs the same jobs at full size.
+They learn from all the rows. Boosting, which takes a Spark job for each level of each tree, and the
+comparisons of all families use fewer trees and short searches here, so that they answer promptly.
+The command line runs the same jobs at full size.
 """
 
-from dataclasses import replace
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,15 @@ from rosterlens.analytics.updates import apply_updates
 from rosterlens.functions.bands import DEFAULT_THRESHOLD
 from rosterlens.jobs import refresh, scoring, training
 from rosterlens.jobs.attrition import publish_attrition_from_model, risk_list_rows
-from rosterlens.learning.families import BOOSTED, FAMILIES, WEIGHTED_LOGISTIC, Family, Settings
+from rosterlens.learning.families import (
+    BOOSTED,
+    FAMILIES,
+    FOREST,
+    LOGISTIC,
+    WEIGHTED_LOGISTIC,
+    Settings,
+)
+from rosterlens.learning.features import with_label
 from rosterlens.learning.model import read_model_report
 from rosterlens.learning.preparation import Recipe
 from rosterlens.learning.sampling import with_split
@@ -25,26 +33,17 @@ from rosterlens.plans.periods import REPORT_MONTH
 from rosterlens.session import literal_rows, new_work_folder
 from rosterlens.sources.tables import read_table
 
-RANDOM_FOREST = replace(FAMILIES["random_forest"].defaults, trees=30, depth=8)
-BALANCED_FOREST = replace(FAMILIES["balanced_forest"].defaults, trees=50, depth=8)
+RANDOM_FOREST = FAMILIES["random_forest"].defaults
+BALANCED_FOREST = FAMILIES["balanced_forest"].defaults
 BOOSTED_TREES = Settings(BOOSTED, trees=20, depth=4, learning_rate=0.1, column_sample=0.5)
 SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)
 
-FOREST_SCALE = 0.2
-# Puts the lowest bound, 50 trees, at the floor of ten. Any less would flatten the searched range.
-BOOSTED_TREE_SCALE = 0.2
 FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 
-
-def _compact(family: Family) -> Family:
-    """Boosted families keep their depths, and at least ten trees."""
-    if family.defaults.learner == BOOSTED:
-        return family.scaled(BOOSTED_TREE_SCALE)
-    return family.scaled(FOREST_SCALE, FOREST_SCALE)
-
-
-COMPACT_FAMILIES = tuple(map(_compact, FAMILIES.values()))
+# The share of its trees with which each learner is compared and tuned. Depths are never scaled.
+TREE_SCALES = {BOOSTED: 0.03, FOREST: 0.2, LOGISTIC: 1.0}
+COMPACT_FAMILIES = tuple(one.scaled(TREE_SCALES[one.defaults.learner]) for one in FAMILIES.values())
 
 
 def _train(
@@ -64,8 +63,8 @@ def _predictions(spark: SparkSession, data_dir: str, settings: Settings) -> Data
 def save_model_of_all_employees(spark: SparkSession, data_dir: str) -> str:
     """Fit a class-weighted logistic model with nobody held out, and return where it is saved."""
     path = new_work_folder(spark, "model")
-    labelled = training.load_labelled(spark, read_table(spark, data_dir, "employees"))
-    TrainingSet.of(labelled).fit(WEIGHTED_LOGISTIC).save(spark, path)
+    with training.labelled_copy(spark, read_table(spark, data_dir, "employees")) as labelled:
+        TrainingSet.of(labelled).fit(WEIGHTED_LOGISTIC).save(spark, path)
     return path
 
 
@@ -85,10 +84,31 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_balanced_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every employee, scored by a forest whose trees see class-balanced under-samples."""
+    """Every employee, scored by a forest in which each tree has its own class-balanced sample."""
     return _predictions(spark, data_dir, BALANCED_FOREST)
 
 
+def out_of_bag_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's risk from those trees of a balanced forest of all that never saw them."""
+    employees = read_table(spark, data_dir, "employees")
+    return training.train_out_of_bag(spark, employees, new_work_folder(spark, "model"))
+
+
+def employee_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers every employee's risk under a saved forest."""
+    path, _ = _train(spark, data_dir, BALANCED_FOREST)
+    explained = scoring.explain_people(spark, read_table(spark, data_dir, "employees"), path)
+    return with_label(explained).select(
+        "employee_id",
+        "label",
+        "engagement_score",
+        "probability",
+        "base_probability",
+        "contributions",
+        "main_reason",
+    )
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features that matter most to the balanced forest."""
     path, _ = _train(spark, data_dir, BALANCED_FOREST)
@@ -191,8 +211,9 @@ def validated_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oversampled logistic model's confusion counts and leaver F1 on each of five folds."""
-    labelled = training.load_labelled(spark, read_table(spark, data_dir, "employees"))
-    folds = CrossValidation(labelled).results(FAMILIES["logistic"].defaults)
+    employees = read_table(spark, data_dir, "employees")
+    with training.labelled_copy(spark, employees) as rows, CrossValidation(rows) as validation:
+        folds = validation.results(FAMILIES["logistic"].defaults)
     overall = (
         fmean(fold.f1 for fold in folds),
         sum(fold.tp + fold.fn for fold in folds),
@@ -217,7 +238,7 @@ def baseline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial of a swarm search for the balanced forest's size and depth."""
     employees = read_table(spark, data_dir, "employees")
-    path, families = new_work_folder(spark, "trials"), [_compact(FAMILIES["balanced_forest"])]
+    path, families = new_work_folder(spark, "trials"), [FAMILIES["balanced_forest"]]
     [search] = training.tune_families(spark, employees, path, families, budget=FOREST_SEARCH)
     history = search.history()
     trials = [
@@ -226,7 +247,7 @@ def swarm_tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
             trial.candidate,
             trial.position["trees"],
             trial.position["depth"],
-            FOREST_SCALE,
+            search.family.tree_scale,
             trial.cv_f1,
             history[trial.round_no],
             trial is search.best,
@@ -264,4 +285,33 @@ def attrition_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six families compared and tuned, with the best one refitted, saved and tested."""
     employees = read_table(spark, data_dir, "employees")
     path = new_work_folder(spark, "model")
-    return training.select_best_model(spark, employees, path, COMPACT_FAMILIES, budget=SHORT_SEARCH)
+    training.select_best_model(spark, employees, path, COMPACT_FAMILIES, budget=SHORT_SEARCH)
+    return read_model_report(spark, path, "selection")
+
+
+def full_budget_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial of a whole search for the logistic penalty; the winner is refitted and saved."""
+    employees, path = read_table(spark, data_dir, "employees"), new_work_folder(spark, "model")
+    [search] = training.select_best_model(spark, employees, path, [FAMILIES["logistic"]])
+    holdout_f1 = read_model_report(spark, path, "holdout_metrics").first().f1
+    history, best = search.history(), search.best
+    trials = [
+        (
+            trial.round_no,
+            trial.candidate,
+            trial.role,
+            trial.position["inverse_penalty"],
+            trial.fold_f1,
+            trial.cv_f1,
+            history[trial.round_no],
+            trial is best,
+            holdout_f1 if trial is best else None,
+        )
+        for trial in search.trials
+    ]
+    return literal_rows(
+        spark,
+        trials,
+        "round_no int, candidate int, role string, inverse_strength double, fold_f1 array<double>, "
+        "cv_f1 double, best_f1 double, is_best boolean, holdout_f1 double",
+    )

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterlens.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -22,6 +26,9 @@ _DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 Item = TypeVar("Item")
@@ -64,11 +71,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def copied(rows: DataFrame, purpose: str) -> DataFrame:
-    """``checkpointed`` as a Parquet table, for rows of which later passes need few columns."""
-    path = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``rows`` as a Parquet table in the shared folder, which is removed when the block ends."""
+    spark = rows.sparkSession
+    path = files.claim_new_folder(spark, *new_work_folder(spark, purpose).rsplit("/", 1))
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        files.remove_own(spark, path)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -112,3 +124,18 @@ def concurrently(
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """``concurrently`` for steps that take no argument."""
     return concurrently(spark, lambda step: step(), steps)
+
+
+class Shared:
+    """Values that several threads need, each built by the first that asks for it."""
+
+    def __init__(self) -> None:
+        self._values: dict[Hashable, Any] = {}
+        self._locks: dict[Hashable, Lock] = {}
+
+    def once(self, name: Hashable, build: Callable[[], Result]) -> Result:
+        """The value with this name."""
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._values:
+                self._values[name] = build()
+            return self._values[name]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from rosterlens.learning.families import FAMILIES
+from rosterlens.learning.model import REASONS
 from rosterlens.plans import models, streams
 from tests.comparison import run_sql
 
@@ -28,6 +29,11 @@ def f1(labels, flagged):
     return 2 * (labels * flagged).sum() / (labels.sum() + flagged.sum())
 
 
+def auc(labels, scores):
+    left = labels == 1
+    return (scores.rank()[left].mean() - (left.sum() + 1) / 2) / (~left).sum()
+
+
 def assert_good_on_held_out_rows(scored, employees, flagged):
     assert sorted(scored.employee_id) == sorted(employees.index)
     assert scored.probability.between(0, 1).all()
@@ -187,3 +193,41 @@ def test_the_best_of_four_recipes_is_chosen(run, employees, query):
     for fill, filler in {"zero": 0, "median": employees.age.median()}.items():
         means = recipes.fitted_means[fill, "serving"]
         assert len(means) == 20 and means[0] == pytest.approx(employees.age.fillna(filler).mean())
+
+
+@pytest.mark.parametrize("query", [models.full_budget_tuning])
+def test_the_whole_search_scores_all_its_trials(run, query):
+    trials = run(query)
+    assert list(zip(trials.round_no, trials.candidate)) == [divmod(n, 20) for n in range(1020)]
+    assert dict(trials.role.value_counts()) == {"start": 20, "forager": 700, "vigilant": 300}
+    assert trials.inverse_strength.between(1e-6, 10).all() and set(trials.fold_f1.map(len)) == {5}
+    np.testing.assert_allclose(trials.cv_f1, trials.fold_f1.map(np.mean))
+    assert trials.groupby("inverse_strength").cv_f1.nunique().max() == 1 < trials.cv_f1.nunique()
+    assert list(trials.best_f1) == list(trials.groupby("round_no").cv_f1.max().cummax().repeat(20))
+    [best] = trials[trials.is_best].itertuples()
+    assert best.Index == trials.cv_f1.idxmax() and trials.holdout_f1.count() == 1
+    assert min(best.cv_f1, best.holdout_f1) >= LOWEST_F1
+
+
+@pytest.mark.parametrize("query", [models.out_of_bag_risk])
+def test_out_of_bag_risks_are_good_but_not_flattered(run, employees, query):
+    risks = run(query)
+    assert sorted(risks.employee_id) == sorted(employees.index)
+    draws = risks.explode("drawn_by").groupby(["drawn_by", "label"]).size()
+    assert len(draws) == 200 and set(draws) == {risks.label.sum()}
+    flattering = auc(risks.label, risks.probability)
+    assert LOWEST_AUC <= auc(risks.label, risks.oob_probability) < flattering
+    assert f1(risks.label, risks.oob_probability > 0.5) >= LOWEST_F1
+
+
+@pytest.mark.parametrize("query", [models.employee_risk_reasons])
+def test_low_engagement_is_the_weightiest_reason(run, employees, query):
+    reasons = run(query)
+    credits = np.stack(reasons.contributions)
+    assert credits.shape == (len(employees), 29)
+    total = reasons.base_probability + credits.sum(axis=1)
+    np.testing.assert_allclose(total, reasons.probability, rtol=0, atol=1e-9)
+    weightiest = np.abs(credits).mean(axis=0).argmax()
+    assert REASONS[weightiest] == "engagement_score"
+    assert reasons.assign(credit=credits[:, weightiest]).credit.corr(reasons.engagement_score) < 0
+    assert auc(reasons.label, reasons.probability) >= LOWEST_AUC

@@ -27,8 +27,10 @@ from rosterlens.learning.sampling import with_folds
 from rosterlens.learning.training import ClassTooSmallError, TrainingSet
 from rosterlens.learning.tuning import Budget
 from rosterlens.learning.validation import CrossValidation
-from rosterlens.plans.models import BALANCED_FOREST, COMPACT_FAMILIES
+from rosterlens.plans.models import COMPACT_FAMILIES
 from rosterlens.schema import NEW_JOINERS, MissingColumnsError
+from rosterlens.session import shared_folder
+from rosterlens.sources import files
 from rosterlens.sources.store import NothingStoredError
 from rosterlens.sources.tables import read_table, stream_parquet
 from rosterlens.streaming.scoring import JoinerScoring
@@ -58,7 +60,7 @@ def test_the_logistic_fit_minimises_the_penalised_loss(training_set, staff):
     rows = model.preparation.transform(with_label(staff)).toPandas()
     vectors, labels = np.stack(rows.features), rows.label.to_numpy()
     weights = len(labels) / (2 * np.bincount(labels)[labels])
-    [classifier] = model.classifiers
+    classifier = model.classifier.fitted
     slopes = classifier.coefficients.toArray()
     errors = 1 / (1 + np.exp(-(vectors @ slopes + classifier.intercept))) - labels
     np.testing.assert_allclose(-inverse_penalty * (weights * errors) @ vectors, slopes, atol=0.02)
@@ -79,27 +81,37 @@ def test_held_out_rows_do_not_influence_the_model(spark, saved, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "settings, trees",
+    "settings",
     [
-        (Settings(FOREST, BAGS, bags=3, trees=7, depth=3), [3, 2, 2]),
-        (Settings(BOOSTED, boost_leavers=True, trees=2, depth=2, row_sample=0.7), [2]),
+        Settings(FOREST, BAGS, trees=7, depth=3),
+        Settings(BOOSTED, boost_leavers=True, trees=2, depth=2, row_sample=0.7),
     ],
 )
 def test_a_reloaded_tree_model_scores_as_before(
-    spark, training_set, awkward_dir, tmp_path, settings, trees
+    spark, training_set, awkward_dir, tmp_path, settings
 ):
     model = replace(training_set.fit(settings), threshold=0.4, notes={"owner": "people team"})
     model.save(spark, str(tmp_path))
     loaded = AttritionModel.load(spark, str(tmp_path))
     assert loaded.metadata() == model.metadata()
-    assert [classifier.getNumTrees for classifier in loaded.classifiers] == trees
+    forest = loaded.classifier
+    trees = forest.trees if settings.balancing == BAGS else forest.fitted.getNumTrees
+    assert trees == settings.trees
     joiners = read_table(spark, awkward_dir, "new_joiners")
     assert_same_rows(probabilities(loaded.score(joiners)), probabilities(model.score(joiners)))
     importances = loaded.top_features(spark, limit=1000).toPandas()
     assert importances.importance.sum() == pytest.approx(1) and importances.feature.is_unique
 
 
-@pytest.mark.parametrize("family", [name for name in FAMILIES if name != "logistic"])
+@pytest.mark.parametrize("family", ["random_forest", "balanced_forest"])
+def test_a_forest_grows_to_its_depth_from_a_sample_of_its_kind(training_set, family):
+    nodes = training_set.fit(replace(FAMILIES[family].defaults, trees=3, depth=9)).classifier.nodes
+    draws = (max if family == "random_forest" else min)(training_set.sizes)
+    assert nodes[["stayers", "leavers"]][:3].tolist() == [(draws, draws)] * 3
+    assert (nodes["depth"].max(), (nodes["stayers"] + nodes["leavers"]).min()) == (9, 1)
+
+
+@pytest.mark.parametrize("family", [name for name in FAMILIES if name.startswith("boosted")])
 def test_trees_and_depth_alone_set_the_size_of_a_model(spark, family):
     largest = {name: high for name, (_, high) in FAMILIES[family].bounds.items()}
     for settings in (FAMILIES[family].defaults, FAMILIES[family].settings(largest)):
@@ -108,21 +120,21 @@ def test_trees_and_depth_alone_set_the_size_of_a_model(spark, family):
         assert learner.getMaxDepth() == settings.depth
 
 
-def test_compact_families_keep_their_bags_boosted_depths_and_ten_trees():
+def test_compact_families_keep_their_depths():
     for family in COMPACT_FAMILIES:
-        assert family.defaults.bags == BALANCED_FOREST.bags
-        for corner in (0, 1) if family.defaults.learner == BOOSTED else ():
-            position = {name: ends[corner] for name, ends in family.bounds.items()}
-            assert min(family.settings().trees, family.settings(position).trees) >= 10
-            assert family.settings(position).depth == position["depth"]
+        assert family.settings().depth == family.defaults.depth
+        for depth in family.bounds.get("depth", ()):
+            assert family.settings({"depth": depth}).depth == depth
 
 
 def test_compact_boosted_families_vary_their_trees_over_the_whole_range():
     for family in COMPACT_FAMILIES:
         if family.defaults.learner == BOOSTED:
             fewest, most = family.bounds["trees"]
-            counts = [family.settings({"trees": at}).trees for at in range(fewest, most + 1, 10)]
-            assert counts[0] == 10 and counts == sorted(set(counts))
+            counts = {family.settings({"trees": at}).trees for at in range(fewest, most + 1)}
+            assert 1 < min(counts) == round(fewest * family.tree_scale)
+            assert max(counts) == round(most * family.tree_scale)
+            assert counts == set(range(min(counts), max(counts) + 1))
 
 
 def counting_scans(spark, rows):
@@ -140,10 +152,14 @@ def counting_scans(spark, rows):
 @pytest.mark.parametrize(
     "job", [training.train_model, partial(training.train_with_threshold, folds=2)]
 )
-def test_training_reads_its_source_once(spark, staff, tmp_path, job):
+def test_training_reads_its_source_once_and_leaves_no_copy(spark, staff, tmp_path, job):
     source, scans = counting_scans(spark, staff)
-    job(spark, source, str(tmp_path), Settings(FOREST, BAGS, bags=2, trees=2, depth=1))
+    work_folder = f"{shared_folder(spark)}/rosterlens"
+    before = files.matching_names(spark, work_folder, "labelled-*")
+    scored = job(spark, source, str(tmp_path), Settings(FOREST, BAGS, trees=2, depth=1))
     assert scans() == 1
+    assert set(files.matching_names(spark, work_folder, "labelled-*")) <= set(before)
+    assert len(probabilities(scored).collect()) == staff.count()
 
 
 def test_passes_do_not_grow_with_bags_or_folds(spark, staff, training_set):
@@ -154,7 +170,7 @@ def test_passes_do_not_grow_with_bags_or_folds(spark, staff, training_set):
 
     def fit_bags(rows):
         bagged = TrainingSet(rows, training_set.sizes, training_set.preparation, seed=1)
-        bagged.fit(Settings(FOREST, BAGS, bags=8, trees=8, depth=1))
+        bagged.fit(Settings(FOREST, BAGS, trees=8, depth=1))
 
     def prepare_folds(rows):
         dealt = rows.withColumn("fold", F.pmod(F.hash("employee_id"), F.lit(8)))
@@ -254,7 +270,8 @@ def test_the_validated_threshold_is_saved_with_the_model(spark, staff, tmp_path)
 def test_the_selected_model_is_saved_with_its_scores_and_reports(spark, staff, tmp_path):
     families = [FAMILIES["balanced_forest"].scaled(0.01, 0.1)]
     options = {"budget": Budget(candidates=1, rounds=0, folds=2), "recipe": Recipe("zero")}
-    [row] = training.select_best_model(spark, staff, tmp_path, families, **options).collect()
+    training.select_best_model(spark, staff, tmp_path, families, **options)
+    [row] = read_model_report(spark, tmp_path, "selection").collect()
     assert AttritionModel.load(spark, tmp_path).preparation.recipe == Recipe("zero")
     assert AttritionModel.load(spark, tmp_path).notes == {
         "family": "balanced_forest",

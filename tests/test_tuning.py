@@ -1,9 +1,14 @@
 """The swarm search, on a stand-in for cross-validation whose best settings are known."""
 
+from collections import Counter
+
 import pytest
 
+from rosterlens.learning import tuning
 from rosterlens.learning.families import FAMILIES
-from rosterlens.learning.tuning import Budget, SearchFailedError, tune
+from rosterlens.learning.fit_queue import after
+from rosterlens.learning.tuning import Budget, SearchFailedError
+from rosterlens.learning.validation import FoldResult
 
 FOREST = FAMILIES["random_forest"]
 
@@ -14,13 +19,22 @@ class Hill:
     def __init__(self, spark, seed=42, deepest=30):
         self.spark, self.seed, self.deepest = spark, seed, deepest
         self.fingerprint = f"hill {seed}"
-        self.scored = []
+        self.scored, self.batches = [], []
+
+    def start(self, candidates):
+        self.batches.append(candidates)
+        return [after([], lambda: self.results(settings)) for settings in candidates]
 
-    def mean_f1(self, settings):
+    def results(self, settings):
         self.scored.append(settings)
         if settings.depth > self.deepest:
             raise MemoryError("too deep")
-        return 1 - abs(settings.trees - 120) / 500 - abs(settings.depth - 9) / 60
+        height = 1 - abs(settings.trees - 120) / 500 - abs(settings.depth - 9) / 60
+        return [FoldResult(0, 0, 0, 0, 0, height)]
+
+
+def tune(validation, family, budget, path):
+    return tuning.tune(validation, [family], budget, path)[0]
 
 
 def test_the_swarm_climbs_in_short_moves_within_its_bounds(spark, tmp_path):
@@ -29,12 +43,21 @@ def test_the_swarm_climbs_in_short_moves_within_its_bounds(spark, tmp_path):
     assert len(history) == 11 and history == sorted(history)
     assert history[0] < history[-1] == search.best.cv_f1 > 0.99
     assert search.best is next(trial for trial in search.trials if trial.cv_f1 == history[-1])
+    roles = Counter(trial.role for trial in search.trials)
+    assert roles == {"start": 12, "forager": 10 * 8, "vigilant": 10 * 4}
     for earlier, later in zip(search.trials, search.trials[12:]):
         for name, (low, high) in FOREST.bounds.items():
             assert low <= later.position[name] <= high
             assert abs(later.position[name] - earlier.position[name]) <= 0.2 * (high - low) + 1e-9
 
 
+def test_families_are_enqueued_together_and_end_as_they_would_alone(spark, tmp_path):
+    families, hill = [FOREST, FAMILIES["boosted_slow"]], Hill(spark)
+    together = tuning.tune(hill, families, Budget(2, 1), tmp_path / "both", [FOREST.defaults])
+    assert len(hill.batches[0]) == 2 * 2 + 1
+    assert together == [tune(Hill(spark), one, Budget(2, 1), tmp_path / "own") for one in families]
+
+
 def test_a_resumed_search_repeats_no_trial_and_ends_the_same(spark, tmp_path):
     whole = tune(Hill(spark), FOREST, Budget(3, 4), tmp_path / "whole")
     tune(Hill(spark), FOREST, Budget(3, 2), tmp_path / "stopped")
