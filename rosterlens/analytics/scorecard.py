@@ -1,6 +1,8 @@
-"""A fixed logistic scorecard for the risk of leaving, which needs no training."""
+"""A logistic scorecard for the risk of leaving, whose fixed weights need no training."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.arithmetic import finite, log_odds, sigmoid
@@ -28,29 +30,41 @@ NUMBER_WEIGHTS = {
 }
 FLAG_WEIGHTS = {"overtime_done": ("Yes", 0.15), "contract_type": ("Contract", 0.4)}
 
+FIXED_WEIGHTS = {
+    "intercept": INTERCEPT,
+    **NUMBER_WEIGHTS,
+    **{name: weight for name, (_, weight) in FLAG_WEIGHTS.items()},
+}
+
 SCORECARD_COLUMNS = (*NUMBER_WEIGHTS, *FLAG_WEIGHTS, "manager_id")
 
 
-def with_logit(employees: DataFrame) -> DataFrame:
+def scorecard_terms() -> dict[str, Column]:
+    """What each weight multiplies. An unusable number is null; missing text is 0."""
+    terms = {"intercept": F.lit(1.0)} | {name: finite(name) for name in NUMBER_WEIGHTS}
+    terms["base_pay"] = F.log(1 + terms["base_pay"])
+    for name, (value, _) in FLAG_WEIGHTS.items():
+        terms[name] = F.col(name).eqNullSafe(value).cast("double")
+    return terms
+
+
+def with_logit(employees: DataFrame, weights: Mapping[str, float] = FIXED_WEIGHTS) -> DataFrame:
     """Add ``logit`` and ``probability`` to rows that carry a ``manager_offset``.
 
     Both are null if any number in the scorecard is unusable; missing text adds nothing.
     """
-    numbers = {name: finite(name) for name in NUMBER_WEIGHTS}
-    numbers["base_pay"] = F.log(1 + numbers["base_pay"])
-    logit = F.lit(INTERCEPT)
-    for name, weight in NUMBER_WEIGHTS.items():
-        logit += numbers[name] * weight
-    for name, (value, weight) in FLAG_WEIGHTS.items():
-        logit += F.when(F.col(name) == value, weight).otherwise(0.0)
+    logit = sum(term * weights[name] for name, term in scorecard_terms().items())
     scored = employees.withColumn("logit", logit + F.col("manager_offset"))
     return scored.withColumn("probability", sigmoid(F.col("logit")))
 
 
-def with_risk(employees: DataFrame, manager_offsets: DataFrame) -> DataFrame:
+def with_risk(
+    employees: DataFrame, manager_offsets: DataFrame, weights: Mapping[str, float] = FIXED_WEIGHTS
+) -> DataFrame:
     """Add ``manager_offset``, ``logit`` and ``probability``. An unusable offset counts as 0."""
     offsets = manager_offsets.select("manager_id", finite("risk_offset").alias("manager_offset"))
-    return with_logit(join_lookup(employees, offsets, "manager_id").fillna({"manager_offset": 0.0}))
+    joined = join_lookup(employees, offsets, "manager_id")
+    return with_logit(joined.fillna({"manager_offset": 0.0}), weights)
 
 
 def calibrate_base_rate(risks: DataFrame, target: float = TARGET_RATE) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Queries about the risk of leaving that need no trained model."""
+"""Queries about the risk of leaving by the scorecard or by supplied scores."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.analytics import risk_lists, scorecard
 from rosterlens.analytics.calibration import calibrate_departments
+from rosterlens.analytics.outcomes import outcomes_by_decile
+from rosterlens.jobs.scorecard import load_scorecard, refit_scorecard
 from rosterlens.plans import sql_parts as sql
+from rosterlens.session import literal_rows, new_work_folder
 from rosterlens.sources.tables import read_table
 
 _PERCENTAGE = f"{sql.half_even('p * 100')} AS attrition_probability"
@@ -47,6 +53,17 @@ def scorecard_sql(table: str) -> str:
 RISK_SCORECARD_SQL = scorecard_sql("employees")
 
 
+def risk_scorecard_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard's weights and the managers' offsets, learned from who left, as odds ratios."""
+    path = new_work_folder(spark, "scorecard")
+    refit_scorecard(spark, read_table(spark, data_dir, "employees"), path)
+    fit = load_scorecard(spark, path)
+    weights = [("weight", name, fit.employees, math.exp(x)) for name, x in fit.weights.items()]
+    managers = fit.offsets.select(F.lit("manager"), "manager_id", "employees", F.exp("risk_offset"))
+    ddl = "kind string, name string, employees bigint, odds_ratio double"
+    return literal_rows(spark, weights, ddl).union(managers)
+
+
 def calibrate_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scorecard risks, shifted once towards the target attrition rate."""
     calibrated = scorecard.calibrate_base_rate(_read_risks(spark, data_dir))
@@ -109,3 +126,31 @@ SELECT row_number() OVER (ORDER BY p, employee_id)::INT AS rank, employee_id, fu
 FROM (SELECT *, count(*) OVER () AS leavers FROM ({sql.SCORED}) WHERE leaver)
 WHERE p <= 5e-1 QUALIFY rank <= 5
 """
+
+
+def risk_outcome_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each department, how many of the later leavers each tenth of the risk ranking caught."""
+    updates = read_table(spark, data_dir, "employee_updates")
+    return outcomes_by_decile(read_scored(spark, data_dir), updates)
+
+
+RISK_OUTCOME_REVIEW_SQL = f"""
+WITH ranked AS (
+    SELECT employee_id, department, p,
+        (row_number() OVER (PARTITION BY department ORDER BY p DESC, employee_id) - 1) * 10
+            // count(*) OVER (PARTITION BY department) + 1 AS decile
+    FROM ({sql.SCORED}) WHERE attrition = 'No' AND department IS NOT NULL
+), latest AS (
+    SELECT employee_id, is_deleted, attrition FROM employee_updates
+    QUALIFY
+        row_number() OVER (PARTITION BY employee_id ORDER BY changed_at DESC, update_id DESC) = 1
+)
+SELECT department, decile::INT AS decile, count(*) AS employees, avg(p) AS mean_probability,
+    count(*) FILTER (is_deleted) AS erased,
+    count(*) FILTER (NOT is_deleted AND attrition = 'Yes') AS leavers,
+    leavers / nullif(count(*) - erased, 0) AS leave_rate,
+    leave_rate * sum(count(*) - erased) OVER own / nullif(sum(leavers) OVER own, 0) AS lift,
+    sum(leavers) OVER (own ORDER BY decile) / nullif(sum(leavers) OVER own, 0) AS captured_share
+FROM ranked LEFT JOIN latest USING (employee_id)
+GROUP BY department, decile WINDOW own AS (PARTITION BY department)
+"""
