@@ -8,19 +8,23 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from rosterlens.analytics.outcomes import outcomes_by_decile
 from rosterlens.analytics.risk_lists import with_scores
 from rosterlens.functions.draws import DEFAULT_SEED
 from rosterlens.jobs import attrition, diversity, exports, performance, scoring, training
 from rosterlens.jobs.dashboard import publish_dashboard
 from rosterlens.jobs.directory import refresh_directory
-from rosterlens.jobs.erasure import PURGED_STORES, purge_erased
+from rosterlens.jobs.erasure import PURGED_STORES, IncompleteErasureError, purge_erased
 from rosterlens.jobs.ingest import ingest_employees
 from rosterlens.jobs.monthly import REPORTS, MonthlyRun
 from rosterlens.jobs.refresh import refresh_model, train_first_model
+from rosterlens.jobs.scorecard import refit_scorecard, score_with_scorecard
 from rosterlens.learning.families import FAMILIES, Family, Settings
 from rosterlens.learning.features import RATIO_FORMULAS
+from rosterlens.learning.model import AttritionModel, read_model_report
 from rosterlens.learning.preparation import Recipe
 from rosterlens.learning.scaling import FILLS
+from rosterlens.learning.stages import as_pipeline
 from rosterlens.learning.tuning import Budget
 from rosterlens.plans.catalogue import all_queries
 from rosterlens.schema import EMPLOYEE_LINES, EMPLOYEE_UPDATES, NEW_JOINERS
@@ -205,6 +209,14 @@ def train(spark: SparkSession, given: Options) -> None:
         training.train_model(*job, _recipe(given), given.loss_curve)
 
 
+@_command("employees", "model", "output", "settings", "seed", "fill", "formulas")
+def out_of_bag(spark: SparkSession, given: Options) -> None:
+    """Save a balanced forest of everyone, and store each risk by the trees that never saw them."""
+    settings = replace(FAMILIES["balanced_forest"].defaults, **given.settings)
+    job = (spark, given.employees, given.model, settings, given.seed, _recipe(given))
+    Table(spark, given.output).replace(training.train_out_of_bag(*job))
+
+
 @_command(*_FIT_OPTIONS, "folds")
 def select_recipe(spark: SparkSession, given: Options) -> None:
     """Compare both fills and both sets of ratio formulas, and save the best model."""
@@ -245,7 +257,8 @@ def tune(spark: SparkSession, given: Options) -> None:
 def select(spark: SparkSession, given: Options) -> None:
     """Compare and tune model families, then refit, test and save the best."""
     job = (spark, given.employees, given.model, _families(given), given.seed)
-    training.select_best_model(*job, _budget(given), _recipe(given)).show(truncate=False)
+    training.select_best_model(*job, _budget(given), _recipe(given))
+    read_model_report(spark, given.model, "selection").show(truncate=False)
 
 
 @_command("employees", "model", "output")
@@ -261,6 +274,39 @@ def score(spark: SparkSession, given: Options) -> None:
     Table(spark, given.output).replace(scored)
 
 
+@_command("employees", "model", "output", "ids")
+def explain(spark: SparkSession, given: Options) -> None:
+    """Store how much each feature raises or lowers people's risk under a saved forest."""
+    explained = scoring.explain_people(spark, given.employees, given.model, given.ids)
+    Table(spark, given.output).replace(explained)
+
+
+@_command("model", "output")
+def export_pipeline(spark: SparkSession, given: Options) -> None:
+    """Write a saved model into the new folder OUTPUT, from which PipelineModel.load reads it."""
+    as_pipeline(AttritionModel.load(spark, given.model)).save(given.output)
+
+
+@_command("employees", "model")
+def fit_scorecard(spark: SparkSession, given: Options) -> None:
+    """Learn the scorecard's weights and the managers' offsets from who left, and save them."""
+    refit_scorecard(spark, given.employees, given.model)
+
+
+@_command("employees", "model", "output")
+def apply_scorecard(spark: SparkSession, given: Options) -> None:
+    """Store everyone's risk by a saved scorecard."""
+    Table(spark, given.output).replace(score_with_scorecard(spark, given.employees, given.model))
+
+
+@_command("employees", "scores", "updates", "output")
+def review_outcomes(spark: SparkSession, given: Options) -> None:
+    """Store how many of the later leavers each tenth of each department's ranking caught."""
+    scored = with_scores(load_employees(spark, given.employees), load_scores(spark, given.scores))
+    deciles = outcomes_by_decile(scored, spark.read.parquet(given.updates))
+    Table(spark, given.output).replace(deciles)
+
+
 @_command("name", "tables", "output")
 def query(spark: SparkSession, given: Options) -> None:
     """Store the result of a ready-made query, such as cohort_retention."""
@@ -269,10 +315,11 @@ def query(spark: SparkSession, given: Options) -> None:
 
 @_command("updates", "stores")
 def purge(spark: SparkSession, given: Options) -> None:
-    """Take erased people out of stores, and print the earlier folders that you must remove."""
-    for outcome in purge_erased(spark, spark.read.parquet(given.updates), given.stores).values():
-        for folder in outcome.left_to_remove:
-            print(folder)
+    """Take erased people out of stores; fails and prints the folders that you must still remove."""
+    outcomes = purge_erased(spark, spark.read.parquet(given.updates), given.stores).values()
+    if left := [folder for outcome in outcomes for folder in outcome.left_to_remove]:
+        print(*left, sep="\n")
+        raise IncompleteErasureError(f"{len(left)} folder(s) of earlier runs may still name them")
 
 
 @_command("store")

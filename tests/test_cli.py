@@ -3,6 +3,7 @@ import logging
 import shlex
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from rosterlens.analytics.risk_lists import with_scores
 from rosterlens.cli import main
@@ -54,6 +55,11 @@ def test_from_an_export_to_reports_and_scores(spark, run, small_dir, tmp_path, c
             "merge --employees {0}/employees.parquet --updates {0}/employee_updates.parquet",
             "changes",
         ),
+        (
+            "review-outcomes --employees {0}/employees.parquet"
+            " --scores {0}/outside_scores.parquet --updates {0}/employee_updates.parquet",
+            "",
+        ),
         ("query --name cohort_retention --tables {0}", ""),
         ("stream-ingest --lines {0}/employee_lines.parquet", "landing"),
         ("stream-activity --updates {0}/employee_updates.parquet", "counts"),
@@ -85,6 +91,33 @@ def test_updates_are_folded_and_erasures_purged(spark, run, small_dir, tmp_path)
     assert not erased.isEmpty() and named.join(erased, "employee_id").isEmpty()
 
 
+def test_a_purge_fails_while_folders_of_earlier_runs_remain(
+    run, small_dir, tmp_path, monkeypatch, capsys
+):
+    assert run(f"directory --employees {small_dir}/employees.parquet --output {tmp_path}") == 0
+    monkeypatch.setattr("rosterlens.sources.files._made_in_this_run", set())
+    stores = json.dumps({"directory": str(tmp_path)})
+    assert run(f"purge --updates {small_dir}/employee_updates.parquet --stores '{stores}'") == 1
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/v000001/data"]
+    assert (tmp_path / "v000001/data").exists()
+
+
+def test_a_forest_and_a_scorecard_are_saved_and_applied(spark, run, small_dir, staff, tmp_path):
+    source = f"--employees {small_dir}/employees.parquet"
+    forest, scorecard = f"--model {tmp_path}/forest", f"--model {tmp_path}/scorecard"
+    for command in (
+        f"""out-of-bag {source} {forest} --settings '{{"trees": 3}}' --output {tmp_path}/risks""",
+        f"explain {source} {forest} --output {tmp_path}/reasons",
+        f"export-pipeline {forest} --output {tmp_path}/pipeline",
+        f"fit-scorecard {source} {scorecard}",
+        f"apply-scorecard {source} {scorecard} --output {tmp_path}/logits",
+    ):
+        assert run(command) == 0
+    results = [Table(spark, tmp_path / name).read() for name in ("risks", "reasons", "logits")]
+    results.append(PipelineModel.load(f"{tmp_path}/pipeline").transform(staff))
+    assert {len(rows.select("probability").collect()) for rows in results} == {staff.count()}
+
+
 def test_bucketed_tables_join_without_a_shuffle_and_are_never_overwritten(
     spark, run, small_dir, tmp_path, capsys, nothing_fits_in_memory
 ):
