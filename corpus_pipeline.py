@@ -13,13 +13,14 @@ from rosterlens.llm.near_dedup import without_near_duplicates
 from rosterlens.llm.quality_rules import without_junk
 from rosterlens.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus_table
 from rosterlens.llm.sharding import assign_shards
-from rosterlens.llm.tables import stored
+from rosterlens.llm.tables import stored_alone
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule, as null and empty ones do, and blocked sources.
 
-    A null source is never blocked, and repeated rows stay or go together.
+    A null source is never blocked, and repeated rows stay or go together. Very long texts are
+    judged whole.
     """
     return without_junk(docs, host="source")
 
@@ -28,6 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one row, that with the smallest id, of each group linked by a similarity of 0.8.
 
     Repeated rows are such a group. Null ids come last, and texts without words are not linked.
+    Of texts that share the smallest id, a hash picks one. Very long texts are compared whole.
     """
     return without_near_duplicates(docs)
 
@@ -35,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half or more of an item of the folder's ``benchmark``.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, repeated rows stay or go together, and long texts are searched whole.
     """
     return decontaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -44,12 +46,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources reach their weights in words.
 
     Null is the last source, texts without words are not taken, and repeated rows each count.
+    Very long texts are taken whole or not at all. Texts of one size are drawn in a seeded order.
     """
     return mixed(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, ``shard`` and ``slot``. Every row gets its own slot, whatever it holds."""
+    """Add, or replace, ``shard`` and ``slot``. Every row gets its own slot.
+
+    That holds for null ids, repeated rows, and null, empty or very long texts alike.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -63,8 +69,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training set made from the folder's ``documents``."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """The training set made from the folder's ``documents``.
+
+    Once a stage's result is stored, its input and its own intermediate tables are removed.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        name, stage = STAGES[stages - 1]
+        return stored_alone(lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
