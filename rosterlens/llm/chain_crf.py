@@ -1,5 +1,6 @@
 """A linear-chain conditional random field with two labels, good and bad."""
 
+import warnings
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -7,10 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 
 _REMEMBERED_STEPS = 20
-_MOST_STEPS = 150
+_MOST_STEPS = 500
 _TOLERANCE = 1e-5
 
 
+class NotConvergedWarning(RuntimeWarning):
+    """A fit was stopped while it was still improving."""
+
+
 @dataclass(frozen=True)
 class ChainCrf:
     """A labelling scores ``inputs @ weights`` per good item and ``cohesion`` per equal neighbours.
@@ -86,11 +91,12 @@ def _minimise(
     for _ in range(_MOST_STEPS):
         step = _quasi_newton_step(gradient, history)
         if -gradient @ step <= _TOLERANCE * max(value, 1):
-            break
+            return point
         while (trial := objective(point + step))[0] > value + 1e-4 * gradient @ step:
             step = step / 2
         history.append((step, trial[1] - gradient))
         point, (value, gradient) = point + step, trial
+    warnings.warn(f"the fit has not converged in {_MOST_STEPS} steps", NotConvergedWarning, 2)
     return point
 
 

@@ -13,6 +13,7 @@ from rosterlens.llm.batches import lists, with_computed
 from rosterlens.llm.chain_crf import ChainCrf
 from rosterlens.llm.corpus import KEY
 from rosterlens.llm.line_features import describe_lines, design_matrix
+from rosterlens.session import checkpointed
 
 _LINES_PER_EXCERPT = 4
 _LINES_PER_CHAIN = 32
@@ -27,26 +28,34 @@ def fit_quality_model(
 ) -> ChainCrf:
     """Fit the line model to ``labels`` (``doc_id``, and ``label`` 1 for good or 0 for bad).
 
-    It is fitted on a seeded sample of at most ``max_documents`` labelled documents, and of at most
-    ``max_lines`` of their lines; only those lines' features are collected. Lines take their
-    document's label. Such labels never change within a document, so the training chains are spliced
-    from short excerpts of different documents, which teaches the model where good text turns bad.
+    It is fitted on a seeded sample of at most ``max_documents`` labelled documents. Each gives an
+    equal share of ``max_lines`` at most, in short excerpts drawn from its whole text, so a very
+    long one neither crowds out the others nor is known by its beginning alone. Only those lines'
+    features are collected.
+
+    Lines take their document's label. Such labels never change within a document, so the training
+    chains are spliced from the excerpts of different documents, which teaches the model where good
+    text turns bad. A fit that has not converged says so with a ``NotConvergedWarning``.
 
     Null ids and labels other than 0 and 1 are ignored. A document labelled several times takes the
-    majority, and is left out in a tie. Without usable labels, every line's probability is 0.5.
+    majority, and is left out in a tie. A null or blank text is one empty line, repeated rows count
+    once, and other columns are ignored. Without usable labels, every line's probability is 0.5.
     """
     votes = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     majority = votes.groupBy("doc_id").agg(F.avg("label").alias("share")).where("share != 0.5")
     present = majority.join(documents.select("doc_id"), "doc_id", "left_semi")
     drawn = ticket(F.col("doc_id"), seed, "quality sample").alias("ticket")
     sample = present.select("doc_id", drawn, (F.col("share") > 0.5).alias("good"))
-    sample = F.broadcast(sample.orderBy("ticket").limit(max_documents))
+    sample = checkpointed(sample.orderBy("ticket").limit(min(max_documents, max_lines)))
+    excerpts = partial(_excerpts, share=max_lines // max(sample.count(), 1))
 
-    texts = documents.select("doc_id", "text").join(sample, "doc_id")
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = texts.select("ticket", "good", corpus.document_key(), corpus.text_bytes()).distinct()
-    described = with_computed(texts, _line_features, "lines array<array<float>>")
-    lines = described.select("ticket", KEY, F.posexplode("lines").alias("at", "features"), "good")
-    return _fit_to_lines(lines.orderBy("ticket", KEY, "at").limit(max_lines).toArrow(), seed)
+    described = with_computed(texts, excerpts, "lines array<array<float>>", ("text", "ticket"))
+    lines = described.select(KEY, F.posexplode("lines").alias("at", "features"), "good")
+    # Different texts may share an id, and then all documents give up their last excerpts alike.
+    collected = lines.orderBy("at", KEY).limit(max_lines).toArrow()
+    return _fit_to_lines(collected.sort_by([(KEY, "ascending"), ("at", "ascending")]), seed)
 
 
 def quality_scores(documents: DataFrame, model: ChainCrf) -> DataFrame:
@@ -62,9 +71,18 @@ def quality_scores(documents: DataFrame, model: ChainCrf) -> DataFrame:
     return with_computed(texts, score, "score double, line_scores array<double>")
 
 
-def _line_features(texts: list[bytes]) -> list[pa.Array]:
-    lines = describe_lines(texts)
-    return [lists(pa.array(list(lines.features)), lines.owners, len(texts))]
+def _excerpts(texts: list[bytes], tickets: list[int], share: int) -> list[pa.Array]:
+    """The features of at most ``share`` lines of each text, drawn by the text's ticket."""
+    lines, chosen = describe_lines(texts), []
+    firsts = np.searchsorted(lines.owners, np.arange(1, len(texts)))
+    for own, drawn in zip(np.split(np.arange(len(lines.owners)), firsts), tickets, strict=True):
+        if len(own) > share:
+            excerpt = np.arange(len(own)) // _LINES_PER_EXCERPT
+            turns = np.random.default_rng(drawn % 2**64).permutation(excerpt[-1] + 1)
+            own = own[np.argsort(turns[excerpt], kind="stable")[:share]]
+        chosen.append(own)
+    rows = np.concatenate(chosen)
+    return [lists(pa.array(list(lines.features[rows])), lines.owners[rows], len(texts))]
 
 
 def _fit_to_lines(lines: pa.Table, seed: int) -> ChainCrf:

@@ -1,12 +1,15 @@
 """The junk in these tests is made up, by garbling invented prose."""
 
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterlens.llm.chain_crf import ChainCrf
+from rosterlens.llm import chain_crf, quality_classifier
+from rosterlens.llm.chain_crf import ChainCrf, NotConvergedWarning
+from rosterlens.llm.line_features import describe_lines
 from rosterlens.llm.quality_classifier import fit_quality_model, quality_scores
 from tests.llm.made_up import awkward_rows, prose, table, with_clashing_columns
 
@@ -82,3 +85,57 @@ def test_without_labels_the_model_is_undecided(spark):
     documents = table(spark, [(1, clean(1, 3))])
     model = fit_quality_model(documents, table(spark, [], LABELS))
     assert quality_scores(documents, model).first()["score"] == 0.5
+
+
+def sampled_lines(spark, rows, **bounds):
+    labels = table(spark, [(row[0], 1) for row in rows], LABELS)
+    with mock.patch.object(quality_classifier, "_fit_to_lines") as fit:
+        fit_quality_model(table(spark, rows), labels, **bounds)
+    return fit.call_args.args[0].to_pandas()
+
+
+@pytest.mark.parametrize(
+    "bounds, lines_by_document",
+    [
+        ({"max_documents": 7}, [10] * 7),
+        ({"max_lines": 125}, [6] * 20),
+        ({"max_documents": 50, "max_lines": 3}, [1] * 3),
+    ],
+)
+def test_both_bounds_hold_and_documents_share_the_lines_equally(spark, bounds, lines_by_document):
+    lines = sampled_lines(spark, [(n, clean(n, 10)) for n in range(20)], **bounds)
+    assert list(lines.doc_key.value_counts()) == lines_by_document
+
+
+def test_excerpts_come_from_the_whole_of_a_long_text(spark):
+    text = "first half\n" * 5000 + "Second half\n" * 5000
+    lines = sampled_lines(spark, [(1, text)], max_lines=800)
+    starts_in_lower_case = np.stack(lines.features)[:, -1]
+    assert len(lines) == 800 and 0.35 < starts_in_lower_case.mean() < 0.65
+
+
+def test_a_labelled_text_of_60_000_lines_does_not_crowd_out_the_others(spark):
+    rows = [(n, (clean if n % 3 else junk)(n, 1 + n % 7)) for n in range(340)]
+    rows[0] = (0, "\n".join(f"item {n}" for n in range(60_000)))
+    labels = table(spark, [(n, int(n % 3 > 0)) for n in range(240)], LABELS)
+    model = fit_quality_model(table(spark, rows), labels)
+    scores = quality_scores(table(spark, rows[240:]), model).collect()
+    assert sum((row["score"] >= 0.3) == (row["doc_id"] % 3 > 0) for row in scores) >= 95
+
+
+def test_a_fit_that_has_not_converged_says_so(monkeypatch):
+    monkeypatch.setattr(chain_crf, "_MOST_STEPS", 1)
+    with pytest.warns(NotConvergedWarning):
+        ChainCrf.fit(INPUTS, CHAINS, GOOD)
+
+
+def test_line_features_worked_by_hand():
+    lines = describe_lines(["go go É 7#!\n\n Two words. \nTwo words.".encode(), b"Two words."])
+    # Shares of other, space, lower, upper, digit, symbol, pause, exclamation and non-ASCII; words
+    # repeated at once, in the line and in passages; two sizes; seen twice, full stop, lower case.
+    first = [*np.array([0, 3, 4, 0, 1, 1, 0, 1, 1]) / 11, 1 / 4, 2 / 4, 0, np.log(5) / 8, 2 / 16]
+    other = [*np.array([0, 1, 7, 1, 0, 0, 1, 0, 0]) / 10, 0, 0, 0, np.log(3) / 8, 4.5 / 16]
+    first, twice, once = [*first, 0, 0, 1], [*other, 1, 1, 0], [*other, 0, 1, 0]
+    expected = [first + first + twice, twice + first + twice, twice * 3, once * 3]
+    np.testing.assert_allclose(lines.features, expected, atol=1e-7)
+    assert (lines.owners.tolist(), lines.lengths.tolist()) == ([0, 0, 0, 1], [12, 10, 10, 10])
