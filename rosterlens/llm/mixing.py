@@ -30,7 +30,7 @@ def mixing_plan(
     others by weight. Each document expects target / source size copies. These are summed up within
     the source, from one seeded random offset, and a document is taken once for every whole number
     that its stretch of the sum passes. The sum runs from short to long documents, so a source
-    misses its target by less than its longest one.
+    misses its target by less than its longest one; documents of one size go in a seeded order.
 
     Returns for every row ``doc_id``, ``size`` (words between ASCII white space), ``source_size``,
     ``target``, ``taken`` (words, repeats counted), ``copies``, ``source`` and ``doc_key``. Null is

@@ -1,20 +1,32 @@
-"""The ready-made corpus queries, on the sample tables and on empty ones."""
+"""The ready-made corpus queries, on sample tables with awkward rows added, and on empty ones."""
 
 import hashlib
+import math
 import re
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-
-from rosterlens.llm import queries
-from rosterlens.session import concurrently
-from tests.llm import test_mixing, test_near_dedup, test_quality_rules, test_suffix_dedup
-from tests.llm.made_up import ascii_lower, in_order
-from tests.llm.test_sharding import assert_gapless
+from pyspark.sql import functions as F
+
+from rosterlens.functions.draws import DEFAULT_SEED, ticket, uniform
+from rosterlens.llm import corpus, queries
+from rosterlens.llm.license_rules import RULES
+from tests.llm import (
+    test_mixing,
+    test_near_dedup,
+    test_quality_rules,
+    test_substring_dedup,
+    test_suffix_dedup,
+)
+from tests.llm.made_up import ascii_lower, awkward_rows, in_order
+from tests.llm.test_decontamination import slow_tiles
+from tests.llm.test_licenses import NOTICES
+from tests.llm.test_sharding import assert_gapless, slow_seats
 
 QUERIES = (
     queries.benchmark_contamination,
@@ -27,6 +39,7 @@ QUERIES = (
     queries.repeated_passages,
     queries.source_mix,
     queries.learned_quality,
+    queries.repeated_word_runs,
 )
 BASE_LABELS = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -38,16 +51,42 @@ def copy_tables(source, target, change):
     return str(target)
 
 
+class Outcomes:
+    """Runs all queries side by side; the failure of one reaches only the tests that ask for it."""
+
+    def __init__(self, work):
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {query: pool.submit(work, query) for query in QUERIES}
+
+    def __getitem__(self, query):
+        return self._futures[query].result()
+
+
+def license_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+
+@pytest.fixture(scope="module")
+def data_dir(small_dir, tmp_path_factory):
+    added = [row[1:] for row in awkward_rows()] + [(notice, "odd") for notice in NOTICES]
+    records = [{"doc_id": -n, "text": t, "source": s} for n, (t, s) in enumerate(added, start=1)]
+
+    def with_awkward_rows(name, table):
+        extra = pa.Table.from_pylist(records if name == "documents" else [], table.schema)
+        return pa.concat_tables([table, extra])
+
+    return copy_tables(small_dir, tmp_path_factory.mktemp("corpus"), with_awkward_rows)
+
+
 @pytest.fixture(scope="module")
-def rows(small_dir):
-    documents = pq.read_table(Path(small_dir, "documents.parquet"))
-    return [(row["doc_id"], row["text"], row["source"]) for row in documents.to_pylist()]
+def rows(data_dir):
+    documents = pq.read_table(Path(data_dir, "documents.parquet"))
+    return [(row["doc_id"], row["text"] or "", row["source"]) for row in documents.to_pylist()]
 
 
 @pytest.fixture(scope="module")
-def results(spark, small_dir):
-    collected = concurrently(spark, lambda query: query(spark, small_dir).collect(), QUERIES)
-    return dict(zip(QUERIES, collected, strict=True))
+def results(spark, data_dir):
+    return Outcomes(lambda query: query(spark, data_dir).collect())
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -57,8 +96,9 @@ def test_every_document_has_one_row(results, rows, query):
 
 def test_empty_tables_give_no_rows_of_the_same_columns(spark, small_dir, results, tmp_path):
     empty_dir = copy_tables(small_dir, tmp_path, lambda name, rows: rows.slice(0, 0))
-    found = concurrently(spark, lambda query: query(spark, empty_dir).toArrow(), QUERIES)
-    for query, empty in zip(QUERIES, found, strict=True):
+    found = Outcomes(lambda query: query(spark, empty_dir).toArrow())
+    for query in QUERIES:
+        empty = found[query]
         assert (empty.num_rows, empty.column_names) == (0, list(results[query][0].asDict()))
 
 
@@ -69,10 +109,50 @@ def test_documents_that_quote_an_item_are_contaminated(results, rows, small_dir)
     assert quoting and {row["doc_id"] for row in found if row["contaminated"]} == quoting
 
 
+def test_contamination_equals_tiling_every_pair(results, rows, data_dir):
+    def tokens_and_seeds(text):
+        tokens = re.findall(r"[^\W_]+", text.casefold())
+        return tokens, set(zip(*(tokens[at:] for at in range(5))))
+
+    items = pq.read_table(Path(data_dir, "benchmark.parquet")).to_pylist()
+    items = [(item["item_id"], *tokens_and_seeds(item["text"])) for item in items]
+    expected = {}
+    for doc_id, text, _ in rows:
+        tokens, seeds = tokens_and_seeds(text)
+        coverage = {
+            item_id: sum(tile[2] for tile in slow_tiles(item, tokens, 5)) / len(item)
+            for item_id, item, item_seeds in items
+            if seeds & item_seeds
+        }
+        matched = {item_id: share for item_id, share in coverage.items() if share >= 0.5}
+        expected[doc_id] = (max(matched.values(), default=0.0), sorted(matched))
+    assert {row[0]: row[2:4] for row in results[queries.benchmark_contamination]} == expected
+
+
+def test_labels_and_scores_equal_those_of_running_every_rule(results, rows):
+    found = {row["doc_id"]: row for row in results[queries.license_findings]}
+    for doc_id, text, _ in rows:
+        plain, standing = f" {' '.join(license_words(text))} ", []
+        matches = [
+            (-rule.priority, -match[0].count(" "), number, set(range(*match.span())))
+            for number, rule in enumerate(RULES)
+            for match in re.finditer(f" (?:{rule.pattern})(?= )", plain, re.ASCII)
+        ]
+        for *_, number, span in sorted(matches, key=lambda match: match[:3]):
+            rule = RULES[number]
+            beaten = (span <= at or span & at and r.priority > rule.priority for r, at in standing)
+            if not any(beaten):
+                standing.append((rule, span))
+        labelled = [rule for rule, _ in standing if rule.label]
+        labels = {rule.label for rule in labelled} | set(found[doc_id]["base_labels"].split(","))
+        assert found[doc_id]["labels"] == ",".join(sorted(labels - {""}))
+        assert found[doc_id]["score"] == max((rule.priority for rule in labelled), default=0) / 100
+
+
 def test_base_phrases_are_counted_wherever_they_stand(results, rows):
     expected = []
     for doc_id, text, _ in rows:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+        words = license_words(text)
         runs = {(at, " ".join(words[at : at + n])) for n in (2, 3) for at in range(len(words))}
         places = [at for at, run in runs if run in BASE_LABELS]
         labels = ",".join(sorted({BASE_LABELS[run] for _, run in runs if run in BASE_LABELS}))
@@ -85,14 +165,16 @@ def test_base_phrases_are_counted_wherever_they_stand(results, rows):
 
 
 def test_no_line_remains_twice(results):
-    texts = [row["text"] for row in results[queries.deduplicated_lines]]
+    texts = [row["text"] or "" for row in results[queries.deduplicated_lines]]
     lines = [line for text in texts for line in text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines))
 
 
-def test_heading_and_body_add_up(results):
+def test_heading_and_body_add_up(results, rows):
+    has_text = {row[0] for row in rows if row[1]}
     for row in results[queries.tokens_by_line]:
-        assert row["heading_tokens"] + row["body_tokens"] == sum(row["line_tokens"]) > 0
+        assert row["heading_tokens"] + row["body_tokens"] == sum(row["line_tokens"])
+        assert (row["n_tokens"] > 0) == (row["doc_id"] in has_text)
 
 
 def test_the_manifest_describes_equally_full_shards(results, rows):
@@ -103,6 +185,13 @@ def test_the_manifest_describes_equally_full_shards(results, rows):
     assert in_order(row[:3] for row in found) == in_order(expected)
 
 
+def test_shards_equal_a_walk_round_the_ring_key_by_key(spark, results, data_dir):
+    documents = queries.read_corpus_table(spark, data_dir)
+    positions = dict(documents.select("doc_id", F.xxhash64("doc_id")).collect())
+    found = {row["doc_id"]: (row["shard"], row["slot"]) for row in results[queries.document_shards]}
+    assert found == slow_seats(positions, queries.SHARDS)
+
+
 def test_near_duplicates_equal_brute_force(results, rows):
     expected = test_near_dedup.brute_force(rows, Fraction("0.85"))
     assert in_order(results[queries.near_duplicates]) == in_order(expected)
@@ -127,6 +216,26 @@ def test_repeated_passages_equal_brute_force(results, rows):
     assert in_order(results[queries.repeated_passages]) == in_order(expected)
 
 
+def test_repeated_word_runs_equal_brute_force(results, rows):
+    expected = [
+        (doc_id, words, words - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, words, _, kept in test_substring_dedup.brute_force(rows, 35)
+    ]
+    assert in_order(results[queries.repeated_word_runs]) == in_order(expected)
+
+
+def test_the_mix_takes_a_copy_at_every_whole_number_of_the_running_sum(spark, results, data_dir):
+    keyed = queries.read_corpus_table(spark, data_dir).select("*", corpus.document_key("source"))
+    turn = ticket(F.col(corpus.KEY), DEFAULT_SEED, "mixing order")
+    offset = uniform(F.struct("source"), DEFAULT_SEED, "mixing offset")
+    turns = dict(keyed.select("doc_id", turn).collect())
+    sums = dict(keyed.select("source", offset).collect())
+    for row in sorted(results[queries.source_mix], key=lambda row: (row[1], turns[row[0]])):
+        before = sums[row["source"]]
+        sums[row["source"]] += row["target"] / row["source_size"] if row["size"] else 0
+        assert row["copies"] == math.floor(sums[row["source"]]) - math.floor(before)
+
+
 def test_the_mix_reaches_its_targets(results, rows):
     test_mixing.assert_reaches_targets(results[queries.source_mix], rows)
 

@@ -1,3 +1,4 @@
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,6 +17,21 @@ def assert_gapless(rows):
     return [len(own) for own in slots.values()]
 
 
+def slow_seats(positions, shards):
+    """Each key's shard and slot: at home while there is room, and else by walking clockwise."""
+    ring, loads, seats = Ring.of(shards, 256), Counter(), {}
+    room = [len(positions) // shards + (shard < len(positions) % shards) for shard in range(shards)]
+    for most_steps in (1, len(ring.owners)):
+        for key in sorted(positions.keys() - seats.keys(), key=positions.get):
+            home = bisect_left(ring.positions, positions[key])
+            for shard in np.roll(ring.owners, -home)[:most_steps].tolist():
+                if loads[shard] < room[shard]:
+                    seats[key] = (shard, loads[shard])
+                    loads[shard] += 1
+                    break
+    return seats
+
+
 def test_keys_beyond_a_full_shard_continue_clockwise():
     ring = Ring(np.arange(4), owners=np.array([0, 1, 2, 1]))
     placements = ring.place(np.array([0, 1, 8, 3]), capacities=[4, 4, 4])
