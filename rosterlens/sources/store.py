@@ -252,4 +252,4 @@ class PeriodTable(KeyedTable):
 
     def _write(self, rows: DataFrame, label: str | None, keeping: Sequence[Part]) -> None:
         writers = self.spark.sparkContext.defaultParallelism
-        super()._write(rows.repartition(writers, *self.key), label, keeping)
+        super()._write(rows.repartition(writers, F.xxhash64(*self.key)), label, keeping)
