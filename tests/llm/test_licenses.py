@@ -48,6 +48,28 @@ def test_no_rule_can_match_without_its_keyword():
         assert f" {rule.keyword} " in f" {outside_groups} "
 
 
+def shortest_match(parts):
+    """A text for a parsed pattern: the first of all choices, as seldom as it may be repeated."""
+    spellings = {
+        "LITERAL": chr,
+        "RANGE": lambda ends: chr(ends[0]),
+        "CATEGORY": lambda _: "7",
+        "IN": lambda choices: shortest_match(choices[:1]),
+        "BRANCH": lambda branch: shortest_match(branch[1][0]),
+        "SUBPATTERN": lambda group: shortest_match(group[-1]),
+        "MAX_REPEAT": lambda repeat: shortest_match(repeat[2]) * repeat[0],
+        "MIN_REPEAT": lambda repeat: shortest_match(repeat[2]) * repeat[0],
+        "ASSERT_NOT": lambda _: "",
+    }
+    return "".join(spellings[kind.name](value) for kind, value in parts)
+
+
+def test_every_rule_is_reached_through_its_keyword():
+    for number, rule in enumerate(RULES):
+        _, found = SCANNER.scan(shortest_match(re._parser.parse(rule.pattern)).encode())
+        assert number in {one.rule for one in found}, rule.pattern
+
+
 def test_containment_and_priority_resolve_overlaps():
     spans = [(0, 5, 50), (1, 2, 50), (4, 8, 50), (8, 9, 40), (9, 12, 30)]
     spans += [(20, 21, 90), (19, 25, 10), (0, 5, 50)]
