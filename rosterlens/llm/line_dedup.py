@@ -1,35 +1,26 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on rows."""
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus."""
 
-import math
-import random
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import batched
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.functions.literals import constant
 from rosterlens.llm import corpus
-from rosterlens.llm.components import relabelled
+from rosterlens.llm.banding import bucket_members
+from rosterlens.llm.batches import lists, slices, with_computed
 from rosterlens.llm.corpus import KEY
-from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
-from rosterlens.llm.similarity_sketch import bands_needed
-from rosterlens.llm.tables import MEMBERS, join_groups, stored
-
-_FINGERPRINT = ["line_hash", "line_check"]
-# Updating an aggregate costs several times a comparison, so shingles reach it in handfuls. With
-# larger ones, the generated code would be too long for the JVM to compile.
-_HANDFUL = [f"hash{number}" for number in range(32)]
-# The first six bits of a hash are its cell, and a bin of the signature is one or more cells.
-_CELLS = 64
-_CELL_SHIFT = 58
-# An aggregate of many more bins is far slower, so a long signature comes from several hashings.
-_BINS_PER_DRAW = 32
-_EVERY_BYTE = 0x0101010101010101
-_PROBES = 16
+from rosterlens.llm.line_signatures import overlaps, shingle_hashes, signatures
+from rosterlens.llm.linking import Similarity, linked_components
+from rosterlens.llm.similarity_sketch import band_keys, bands_needed
+from rosterlens.llm.tables import stored, stored_alone
+from rosterlens.operators.lookup import only_ids
+
 _BLANKS = " \t\r"
+_PAIRS_AT_ONCE = 127
 
 
 def deduplicate_lines(
@@ -55,159 +46,93 @@ def deduplicate_lines(
     repeat both id and text are one document and get equal results. Long lines are used whole,
     other columns are ignored, and no documents give no rows.
     """
-    if not 0 < band_rows <= _CELLS:
-        raise ValueError(f"a band has 1 to {_CELLS} rows, not {band_rows}")
-    similarity = Similarity(partial(_shingled, chars=shingle_chars), threshold)
+    if band_rows < 1 or shingle_chars < 1:
+        raise ValueError("a band has at least one row, and a shingle at least one character")
+    shingled, overlap = (partial(how, chars=shingle_chars) for how in (_shingled, _overlap))
+    similarity = Similarity(shingled, threshold, overlap)
     bands = bands_needed(threshold, band_rows, miss_chance)
-    lines = _lines(documents)
-    signatures = stored(_signatures(lines, shingle_chars, bands, band_rows), "signatures")
-    members = shared_buckets(signatures)
-    suspects = stored(_suspects(lines, signatures, members), "lines")
 
-    texts = stored(suspects.select("node", "text").dropna().distinct(), "texts")
-    components = linked_components(members, texts, similarity)
-    grouped = relabelled(suspects.drop("text"), "node", components)
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", KEY, "line_no")
-    keepers = grouped.groupBy("node").agg(F.min(place).alias("first")).select("first.*")
-    removed = suspects.join(keepers, [KEY, "line_no"], "left_anti")
-    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
-    return _rebuilt(documents, stored(removed.groupBy(KEY).agg(numbers), "removals"))
+    def keys_of(lines: list[bytes]) -> np.ndarray:
+        return band_keys(signatures(lines, shingle_chars, bands * band_rows), band_rows)
+
+    def staying_lines() -> DataFrame:
+        firsts = _first_of_each(_lines(documents), F.xxhash64("text"), F.col("text"))
+        lines = stored(firsts.withColumn("node", F.monotonically_increasing_id()), "lines")
+        members = bucket_members(lines, keys_of, bands)
+        suspects = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
+        suspects = stored(only_ids(lines, stored(suspects, "nodes"), "node"), "lines")
+        components = linked_components(members, suspects.select("node", "text"), similarity)
+        linked = stored(suspects.drop("text").join(components, "node"), "lines")
+        later = linked.join(_first_of_each(linked, F.col("component")), "node", "left_anti")
+        both = lines.select(KEY, "line_no").unionByName(
+            later.select(KEY, F.col("line_no").alias("later")), allowMissingColumns=True
+        )
+        staying = F.array_except(F.collect_list("line_no"), F.collect_list("later"))
+        return both.groupBy(KEY).agg(staying.alias("staying"))
+
+    return _rebuilt(documents, stored_alone(staying_lines, "lines"))
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """The lines that are not blank, each with a fingerprint of 128 bits."""
+    """The lines that are not blank, as bytes."""
     keyed, text = documents.select("doc_id", corpus.document_key(), "text"), F.col("text")
     each_line = F.posexplode(F.split(text, "\n")).alias("line_no", "text")
     # Trimming reads the whole line, so it is left to the few lines that need it.
     is_padded = reduce(or_, (text.startswith(blank) | text.endswith(blank) for blank in _BLANKS))
     trimmed = F.when(is_padded, F.btrim(text, F.lit(_BLANKS))).otherwise(text)
     lines = keyed.select("doc_id", KEY, each_line).withColumn("text", trimmed).where(text != "")
-    return lines.withColumns({name: F.xxhash64(F.lit(name), text) for name in _FINGERPRINT})
-
+    return lines.withColumn("text", text.cast("binary"))
 
-def _handfuls(lines: DataFrame, chars: int, draw: int = 0) -> DataFrame:
-    """In place of each ``text``, rows of ``_HANDFUL`` shingle hashes, from a ``start`` of 1 on.
-
-    Shingles are cut from UTF-16, where a position is found without reading what precedes it. The
-    last row is filled up with the last shingle. Each ``draw`` hashes the shingles in another way.
-    """
-    others = lines.drop("text").columns
-    wide = lines.select(*others, F.encode("text", "UTF-16BE").alias("wide"))
-    wide = wide.withColumn("last", _last_start(F.col("wide"), chars))
-    starts = F.sequence(F.lit(1), "last", F.lit(2 * len(_HANDFUL)))
-    salt = f"{draw}, " if draw else ""
-    hashes = [
-        f"xxhash64({salt}substr(wide, least(start + {2 * at}, last), {2 * chars})) AS {name}"
-        for at, name in enumerate(_HANDFUL)
-    ]
-    return wide.withColumn("start", F.explode(starts)).selectExpr(*others, "start", *hashes)
-
-
-def _least_hashes(
-    lines: DataFrame, chars: int, first_cells: Sequence[int], draw: int = 0
-) -> DataFrame:
-    """Each distinct line's copies, and the upper half of its least hash from each given cell on.
-
-    A handful is sorted once. Its least hash from a cell on then stands right after those of the
-    lower cells, which are counted eight at a time: the cells are packed one to a byte, and
-    ``63 + limit - cell`` reaches 64 just where the cell lies below the limit.
-    """
-    words = {}
-    for number, names in enumerate(batched(_HANDFUL, 8)):
-        cells = " | ".join(f"({h} >>> {_CELL_SHIFT} << {8 * at})" for at, h in enumerate(names))
-        # Flipping the sign bit numbers the cells in the order of the signed hashes.
-        words[f"cells{number}"] = F.expr(f"({cells}) ^ {_CELLS // 2 * _EVERY_BYTE}L")
-    handfuls = _handfuls(lines.select(*_FINGERPRINT, "text"), chars, draw)
-    handfuls = handfuls.withColumns({"ordered": F.sort_array(F.array(*_HANDFUL)), **words})
-
-    def least_from(cell: int) -> Column:
-        limits, flags = (_CELLS - 1 + cell) * _EVERY_BYTE, _CELLS * _EVERY_BYTE
-        below = " + ".join(f"bit_count(({limits}L - {word}) & {flags}L)" for word in words)
-        return F.expr(f"min(get(ordered, {below}) >> 32)")
-
-    return handfuls.groupBy(*_FINGERPRINT).agg(
-        F.count_if(F.col("start") == 1).alias(MEMBERS),
-        F.array(*map(least_from, first_cells)).alias("least"),
-    )
-
-
-def _signatures(lines: DataFrame, chars: int, bands: int, band_rows: int) -> DataFrame:
-    """One numbered ``node`` per distinct line, with its number of copies and its band keys."""
-    draws = range(math.ceil(bands / max(1, _BINS_PER_DRAW // band_rows)))
-    shares = [len(range(draw, bands, len(draws))) for draw in draws]
-    parts = [_band_keys(lines, chars, shares[draw], band_rows, draw) for draw in draws]
-    joined = reduce(lambda one, other: one.join(other.drop(MEMBERS), _FINGERPRINT), parts)
-    return joined.select(
-        *_FINGERPRINT,
-        MEMBERS,
-        F.concat(*(f"buckets{draw}" for draw in draws)).alias("buckets"),
-        F.monotonically_increasing_id().alias("node"),
-    )
 
-
-def _band_keys(lines: DataFrame, chars: int, bands: int, band_rows: int, draw: int) -> DataFrame:
-    """A stored table of each distinct line's copies, and its band keys from one hashing.
-
-    This is one-permutation MinHash: a shingle is hashed once, into one of the signature's bins, and
-    each bin keeps its smallest hash. A bin that stays empty borrows from the first filled one of a
-    few drawn for it (Shrivastava, "Optimal densification", 2017), or else from the next one round
-    the circle. Neighbours may so borrow alike, and a band therefore takes bins that lie far apart.
-    """
-    bins = range(bands * band_rows)
-    edges = [number * _CELLS // len(bins) for number in range(len(bins) + 1)]
-    ends = [(edge - _CELLS // 2) << (_CELL_SHIFT - 32) for edge in edges[1:]]
-    probes = [[number, *random.Random(number).choices(bins, k=_PROBES)] for number in bins]
-    banded = constant([probes[band::bands] for band in range(bands)], "array<array<array<int>>>")
-    least, end = F.col("least"), constant(ends, "array<bigint>")
-
-    def value(tried: Column) -> Column:
-        places = [tried[at] for at in range(1 + _PROBES)]
-        in_own_bin = (F.when(least[place] < end[place], least[place]) for place in places)
-        return F.coalesce(*in_own_bin, least[places[0]], least[0])
-
-    def band_key(band: Column, number: Column) -> Column:
-        return F.xxhash64(F.lit(draw), number, F.transform(band, value))
-
-    keys = F.transform(banded, band_key).alias(f"buckets{draw}")
-    hashed = _least_hashes(lines, chars, edges[:-1], draw)
-    return stored(hashed.select(*_FINGERPRINT, MEMBERS, keys), "bands")
-
-
-def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
-    """The places of lines that have a copy or share a bucket; only the latter keep their text."""
-    in_buckets = members.select("node", F.lit(True).alias("shares_bucket")).distinct()
-    marked = signatures.drop("buckets").join(in_buckets, "node", "left")
-    wanted = stored(marked.where(F.col("shares_bucket") | (F.col(MEMBERS) > 1)), "fingerprints")
-    text = F.when(F.col("shares_bucket"), F.col("text")).alias("text")
-    found = join_groups(lines, wanted, _FINGERPRINT, [KEY, "line_no"], unsorted=True)
-    return found.select("doc_id", KEY, "line_no", "node", text)
+def _first_of_each(lines: DataFrame, *group: Column) -> DataFrame:
+    """Spark drops a partition's later lines before the shuffle, so a group may be of any size."""
+    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("doc_id"), KEY, "line_no")
+    return lines.withColumn("turn", F.row_number().over(in_order)).where("turn = 1").drop("turn")
 
 
 def _shingled(rows: DataFrame, names: Sequence[str], chars: int) -> DataFrame:
     """All shingles of the named lines, as 64-bit hashes."""
 
-    def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, chars), F.lit(2))
-        return F.transform(starts, lambda at: F.xxhash64(F.substr(wide, at, F.lit(2 * chars))))
+    @F.arrow_udf("array<bigint>")
+    def hashed(lines: pa.Array) -> pa.Array:
+        hashes, sizes = shingle_hashes(lines.to_pylist(), chars)
+        return lists(hashes.view(np.int64), np.arange(len(lines)).repeat(sizes), len(lines))
+
+    return rows.withColumns({name: hashed(name) for name in names})
 
-    encoded = rows.withColumns({name: F.encode(name, "UTF-16BE") for name in names})
-    return encoded.withColumns({name: hashes(F.col(name)) for name in names})
 
+def _overlap(left: Column, right: Column, chars: int) -> Column:
+    @F.arrow_udf("struct<shared: bigint, union: bigint>")
+    def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = slices([pa.record_batch([ones, others], ["ones", "others"])], _PAIRS_AT_ONCE)
+        found = np.hstack([overlaps(**few.to_pydict(), chars=chars) for few in pairs])
+        return pa.StructArray.from_arrays(list(found), ["shared", "union"])
 
-def _last_start(wide: Column, chars: int) -> Column:
-    """The byte, counted from 1, at which the last shingle of a UTF-16 line begins."""
-    return F.greatest(F.length(wide) - 2 * chars + 1, F.lit(1))
+    return overlap(left, right)
 
 
-def _rebuilt(documents: DataFrame, removals: DataFrame) -> DataFrame:
-    keyed = documents.select(corpus.document_key(), "doc_id", "text")
-    rows = corpus.join_documents(keyed, removals, "left").withColumn("lines", F.split("text", "\n"))
-    lines, removed = F.col("lines"), F.col("removed_lines")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+def _rebuilt(documents: DataFrame, staying: DataFrame) -> DataFrame:
+    has_text = F.col("text").isNotNull().alias("has_text")
+    keyed = documents.select(corpus.document_key(), "doc_id", has_text, corpus.text_bytes())
+    rows = with_computed(
+        corpus.join_documents(keyed, staying, "left").drop(KEY),
+        _shortened,
+        "kept binary, n_lines bigint, removed_lines array<int>",
+        inputs=("text", "staying"),
+    )
     return rows.select(
         "doc_id",
-        F.when(removed.isNull(), F.col("text")).otherwise(shortened).alias("text"),
-        F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"),
+        F.when(F.col("has_text"), F.col("kept").cast("string")).alias("text"),
+        F.when(F.col("has_text"), F.col("n_lines")).otherwise(0).alias("n_lines"),
+        "removed_lines",
     )
+
+
+def _shortened(texts: list[bytes], staying: list[list[int] | None]) -> list[tuple]:
+    results, blanks = [], _BLANKS.encode()
+    for text, numbers in zip(texts, staying, strict=True):
+        lines = text.split(b"\n")
+        removed = {at for at, line in enumerate(lines) if line.strip(blanks)} - set(numbers or ())
+        kept = b"\n".join(line for at, line in enumerate(lines) if at not in removed)
+        results.append((kept, len(lines), sorted(removed)))
+    return list(zip(*results, strict=True))

@@ -1,14 +1,16 @@
-"""From MinHash buckets to components of verified near duplicates, in DataFrame operations only.
+"""From MinHash buckets to components of verified near duplicates.
 
 The result is what verifying every pair in every bucket would give, but a bucket of near copies
 costs only one comparison per member:
 
 1. Each member is verified against its bucket's pivot, and the confirmed links are united.
-2. Members of one bucket that are still in different components are screened by a bitmap test that
-   never rejects a true link. The few pairs that pass are verified and united as well.
+2. Members of one bucket that are still in different components are screened by two tests that never
+   reject a true link. The few pairs that pass are verified and united as well.
 
-The second step is cheap per pair and evenly dealt, but its work is the number of members outside a
-bucket's largest component times the size of the bucket.
+The first test needs no pairs. As in prefix filtering, it looks at a node's rarest shingles: those
+that no other node has are differences from every partner. Of two linked nodes at least one has no
+more of them than its half of the differences allowed, so pages that fill one template with too much
+of their own never meet. Only the others are compared by bitmaps, in evenly dealt blocks.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,10 +34,12 @@ class Similarity:
     """Two texts are linked if the Jaccard index of their shingles is at least ``threshold``.
 
     ``shingled`` turns the named texts of distinct rows into arrays of shingles, repeats allowed.
+    ``overlap``, if given, is a faster way to the ``shared`` shingles and ``union`` of two texts.
     """
 
     shingled: Callable[[DataFrame, Sequence[str]], DataFrame]
     threshold: float
+    overlap: Callable[[Column, Column], Column] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -46,10 +50,10 @@ class Similarity:
         part, whole = self._ratio()
         return shared.cast("bigint") * whole >= union.cast("bigint") * part
 
-    def allows(self, differing: Column, sizes: Column) -> Column:
-        """Whether two sets with ``sizes`` shingles in all may differ in so many and be linked."""
+    def leeway(self, differing: Column, sizes: Column) -> Column:
+        """Negative if two sets with ``sizes`` shingles in all cannot differ in so many and link."""
         part, whole = self._ratio()
-        return differing.cast("bigint") * (whole + part) <= sizes.cast("bigint") * (whole - part)
+        return sizes.cast("bigint") * (whole - part) - differing.cast("bigint") * (whole + part)
 
     def _ratio(self) -> tuple[int, int]:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
@@ -77,10 +81,10 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
     unsettled = _in_mixed_buckets(stored(relabelled(labelled, "component", components), "members"))
     if unsettled.isEmpty():
         return components
-    bitmaps = _bitmaps(texts.join(unsettled, "node", "left_semi"), similarity)
-    own_buckets = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    described = stored(bitmaps.join(own_buckets, "node"), "bitmaps")
-    candidates = _screened_pairs(unsettled.join(described, "node"), similarity)
+    nodes = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    described = stored(_described(texts.join(nodes, "node"), similarity), "bitmaps")
+    hopeful = _in_blocks(unsettled.join(described.select("node", "leeway"), "node"))
+    candidates = _screened_pairs(hopeful.join(described, "node"), similarity)
     links = _verified(candidates, texts, similarity)
     return components if links.isEmpty() else united(components, links)
 
@@ -91,6 +95,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     for side in ("left", "right"):
         named = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_set"))
         pairs = pairs.join(named.hint("merge"), side)
+    if similarity.overlap:
+        overlap = similarity.overlap(F.col("left_set"), F.col("right_set"))
+        judged = pairs.withColumn("linked", similarity.reached(overlap["shared"], overlap["union"]))
+    else:
+        judged = _judged_as_arrays(pairs, similarity)
+    verdicts = stored(judged.select("left", "right", "linked"), "verdicts")
+    return verdicts.where("linked").drop("linked")
+
+
+def _judged_as_arrays(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = similarity.shingled(pairs, ["left_set", "right_set"])
     left_size, right_size = (F.size(F.array_distinct(name)) for name in ("left_set", "right_set"))
     sets = sets.withColumn("union", F.size(F.array_union("left_set", "right_set")))
@@ -98,8 +112,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     # Counting repeats can only overstate what is shared, and that already rules out most misses.
     may_link = similarity.reached(F.size("left_set") + F.size("right_set") - union, union)
     linked = F.when(may_link, similarity.reached(left_size + right_size - union, union))
-    verdicts = stored(sets.select("left", "right", linked.alias("linked")), "verdicts")
-    return verdicts.where("linked").drop("linked")
+    return sets.withColumn("linked", linked)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -109,25 +122,56 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         F.sum("count").alias(MEMBERS), F.max(F.struct("count", "component")).alias("largest")
     )
     mixed = stored(buckets.where(F.col("largest.count") < F.col(MEMBERS)), "buckets")
-    marked = join_groups(members, mixed, ["bucket"], ["node"]).select(
-        *members.columns,
-        (F.col("component") != F.col("largest.component")).alias("is_stray"),
-        F.ceil(F.col(MEMBERS) / BLOCK_MEMBERS).alias("blocks"),
-    )
+    is_stray = (F.col("component") != F.col("largest.component")).alias("is_stray")
+    marked = join_groups(members, mixed, ["bucket"], ["node"]).select(*members.columns, is_stray)
     return stored(marked, "members")
 
 
-def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's set size, and a bitmap in which each of its shingles flips one bit."""
+def _described(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """In place of each ``text``: its set's size, its leeway, and a bitmap of it.
+
+    Each shingle flips one bit of the bitmap. Only the shingles that no other of these nodes has
+    count against the ``leeway``, so two nodes can be linked only if theirs add up to 0 or more.
+    """
     shingle = F.explode(F.array_distinct("text")).alias("shingle")
-    place = F.pmod(F.xxhash64("shingle"), F.lit(64 * len(_BITMAP))).cast("int").alias("place")
-    flips = similarity.shingled(texts, ["text"]).select("node", shingle).select("node", place)
+    shingles = similarity.shingled(stored(nodes.select("node", "text"), "texts"), ["text"])
+    hashes = shingles.select("node", shingle).select("node", F.xxhash64("shingle").alias("hash"))
+    place = F.pmod("hash", F.lit(64 * len(_BITMAP))).cast("int").alias("place")
+    flips = hashes.select("node", place)
     flips = flips.selectExpr("node", "place >> 6 AS word", "shiftleft(1L, place & 63) AS bit")
     words = [
         F.bit_xor(F.when(F.col("word") == at, F.col("bit")).otherwise(0)).alias(name)
         for at, name in enumerate(_BITMAP)
     ]
-    return flips.groupBy("node").agg(F.count("*").alias("size"), *words)
+    bitmaps = flips.groupBy("node").agg(F.count("*").alias("size"), *words)
+    holders = hashes.groupBy("hash").agg(member_count(), F.min("node").alias("node"))
+    unique = holders.where(F.col(MEMBERS) == 1).groupBy("node").count()
+    leeway = similarity.leeway(F.coalesce("count", F.lit(0)), F.col("size"))
+    described = nodes.drop("text").join(bitmaps, "node").join(unique, "node", "left")
+    return described.withColumn("leeway", leeway).drop("count")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members that may still be linked, with their own ``block`` and the ``blocks`` to visit.
+
+    Those with leeway come first, in blocks of their own, and only they visit the other blocks.
+    """
+    has_leeway = F.col("leeway") >= 0
+    members = stored(members, "members")
+    buckets = members.groupBy("bucket").agg(
+        member_count(),
+        F.max("leeway").alias("most_leeway"),
+        F.ceil(F.count_if(has_leeway) / BLOCK_MEMBERS).alias("near"),
+        F.ceil(F.count_if(~has_leeway) / BLOCK_MEMBERS).alias("far"),
+    )
+    buckets = stored(buckets.where("near > 0"), "buckets")
+    joined = join_groups(members, buckets, ["bucket"], ["node"])
+    near, far, draw = F.col("near"), F.col("far"), F.xxhash64("node")
+    return joined.where(F.col("leeway") + F.col("most_leeway") >= 0).select(
+        *members.drop("leeway").columns,
+        F.when(has_leeway, F.pmod(draw, near)).otherwise(near + F.pmod(draw, far)).alias("block"),
+        F.when(has_leeway, near + far).otherwise(near).alias("blocks"),
+    )
 
 
 def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -137,21 +181,22 @@ def _screened_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     the sets differ in shingles (Sandes, Teodoro and Melo, "Bitmap filter"). The test is part of
     the join, so rejected pairs never become rows. A pair comes only from its first shared bucket.
     """
-    # Without tests for null, the join's generated code is short enough for the JVM to compile.
-    members = members.fillna(0, _BITMAP)
+    # In a struct without nulls, a bitmap is read only if need be, by code that the JVM can compile.
+    members = members.fillna(0, _BITMAP).withColumn("bits", F.struct(*_BITMAP)).drop(*_BITMAP)
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     earlier = F.filter("buckets", lambda bucket: bucket < F.col("bucket"))
     strays = members.where("is_stray").withColumn("earlier", earlier)
     strays = strays.withColumn("block", every_block).alias("stray")
-    others = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("other")
+    others = members.alias("other")
 
     is_new = F.expr(
         "stray.component != other.component AND (NOT other.is_stray OR stray.node < other.node)"
     )
-    flipped = F.expr(" + ".join(f"bit_count(stray.{word} ^ other.{word})" for word in _BITMAP))
+    flipped = F.expr(" + ".join(f"bit_count(stray.bits.{at} ^ other.bits.{at})" for at in _BITMAP))
     least_difference = F.greatest(flipped, F.expr("abs(stray.size - other.size)"))
-    may_link = similarity.allows(least_difference, F.expr("stray.size + other.size"))
+    may_link = similarity.leeway(least_difference, F.expr("stray.size + other.size")) >= 0
     met_before = F.arrays_overlap("stray.earlier", "other.buckets")
     pairs = strays.join(others.hint("merge"), ["bucket", "block"])
-    passed = pairs.where(is_new & may_link & ~met_before)
+    have_leeway = F.expr("stray.leeway + other.leeway >= 0")
+    passed = pairs.where(have_leeway & is_new & may_link & ~met_before)
     return passed.select(F.col("other.node").alias("left"), F.col("stray.node").alias("right"))

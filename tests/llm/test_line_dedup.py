@@ -1,9 +1,12 @@
 import random
 from itertools import combinations
 
-from rosterlens.llm import line_dedup
-from rosterlens.llm.line_dedup import _lines, _signatures, deduplicate_lines
-from rosterlens.llm.similarity_sketch import bands_needed
+import numpy as np
+import pytest
+
+from rosterlens.llm.line_dedup import deduplicate_lines
+from rosterlens.llm.line_signatures import overlaps, shingle_hashes, signatures
+from rosterlens.llm.similarity_sketch import band_keys, bands_needed
 from tests.llm import made_up
 from tests.llm.made_up import awkward_rows, edited, in_order, prose, table, with_clashing_columns
 
@@ -49,31 +52,37 @@ def test_texts_equal_those_of_comparing_all_lines(spark):
     assert removed[40] == list(range(1, 8))
 
 
-def test_least_hashes_equal_those_of_a_plain_search(spark):
-    lines = _lines(table(spark, [(size, prose(size, 200)[:size]) for size in range(1, 700, 3)]))
-    hashes = {}
-    for row in line_dedup._handfuls(lines, 8).collect():
-        hashes.setdefault(row["line_hash"], []).extend(row[name] for name in line_dedup._HANDFUL)
-    cells = [0, 1, 17, 31, 32, 33, 62, 63]
-    found = line_dedup._least_hashes(lines, 8, cells).collect()
-    assert len(found) == len(hashes)
-    for line_hash, _, copies, least in found:
-        starts = [-(2**63) + cell * 2**58 for cell in cells]
-        later = [[value >> 32 for value in hashes[line_hash] if value >= start] for start in starts]
-        assert (copies, least) == (1, [min(values, default=None) for values in later])
+@pytest.mark.parametrize("chars", [1, 3, 8, 13])
+def test_least_hashes_equal_those_of_a_plain_search(chars):
+    lines = [prose(size, 200)[:size] for size in range(1, 700, 3)]
+    for line, signature in zip(lines, signatures([line.encode() for line in lines], chars, 108)):
+        runs = list({line[at : at + chars].encode() for at in range(max(len(line) - chars, 0) + 1)})
+        hashes = sorted(set(shingle_hashes(runs, chars)[0].tolist()), reverse=True)
+        least = {(value >> 32) * 108 >> 32: value for value in hashes}
+        assert len(hashes) == len(runs) and set(signature.tolist()) == set(least.values())
+        assert signature[list(least)].tolist() == list(least.values())
+
+
+def test_overlaps_equal_those_of_sets():
+    draw = random.Random(1)
+    lines = ["".join(draw.choices("aé😀", [9, 1, 1], k=draw.randrange(1, 90))) for _ in range(200)]
+    sets = [shingles(line.encode("utf-16-be")) for line in lines]
+    encoded = [line.encode() for line in lines]
+    expected = [(len(one & other), len(one | other)) for one, other in zip(sets, sets[100:])]
+    assert list(zip(*overlaps(encoded[:100], encoded[100:], 8))) == expected
 
 
-def test_all_pairs_at_the_threshold_share_a_band(spark):
-    rows = []
+def test_all_pairs_at_the_threshold_share_a_band():
+    lines = []
     for pair in range(1500):
         # Nine shingles in ten from either end of a line have eight in common.
         line, tenth = prose(pair, 90).replace(" ", "_"), (1, 5, 40)[pair % 3]
-        rows += [(pair, line[: 9 * tenth + 7]), (pair, line[tenth : 10 * tenth + 7])]
-    lines, bands = _lines(table(spark, rows)), bands_needed(0.8, 4, 1e-6)
-    signed = lines.join(_signatures(lines, 8, bands, band_rows=4), ["line_hash", "line_check"])
-    assert signed.selectExpr("size(array_distinct(buckets))").distinct().collect() == [(bands,)]
-    buckets = signed.selectExpr("doc_id", "explode(buckets)").groupBy("doc_id", "col").count()
-    assert {row["doc_id"] for row in buckets.where("count = 2").collect()} == set(range(1500))
+        lines += [line[: 9 * tenth + 7].encode(), line[tenth : 10 * tenth + 7].encode()]
+    bands = bands_needed(0.8, 4, 1e-6)
+    keys = band_keys(signatures(lines, 8, 4 * bands), 4)
+    assert {len(np.unique(own)) for own in keys} == {bands}
+    agreeing = keys[0::2] == keys[1::2]
+    assert agreeing.any(axis=1).all() and agreeing.mean() == pytest.approx(0.8**4, abs=0.02)
 
 
 def test_every_only_copy_at_the_threshold_is_removed_however_short(spark):

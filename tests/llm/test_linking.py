@@ -1,12 +1,16 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from rosterlens.llm import linking
+from rosterlens.llm.banding import bucket_members
 from rosterlens.llm.components import connected_components, united
 from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
 from rosterlens.llm.tables import join_groups, member_count, stored
+from rosterlens.llm.text_arrays import scrambled
 from rosterlens.session import shared_folder
 from tests.llm.made_up import components, table
 
@@ -44,6 +48,45 @@ def test_members_unlike_the_pivot_are_still_linked_with_each_other(spark, monkey
     assert groups_of(found) == {frozenset({0, 1, 2}), frozenset({3, 4})}
 
 
+def test_pages_of_one_template_meet_only_the_few_that_they_could_be_linked_with(spark, monkeypatch):
+    def page(node):
+        own = {5: 0, 6: 1}.get(node, 15 if node % 2 else 25)
+        return " ".join([*map(str, range(80)), *(f"{node}:{word}" for word in range(own))])
+
+    screened, screen = [], linking._screened_pairs
+
+    def noting(members, similarity):
+        screened.extend(members.collect())
+        return screen(members, similarity)
+
+    monkeypatch.setattr(linking, "_screened_pairs", noting)
+    nodes = table(spark, [(node, page(node), [7]) for node in range(2000)], NODES)
+    words = Similarity(lambda rows, ns: rows.withColumns({n: F.split(n, " ") for n in ns}), 0.8)
+    found = linked_components(shared_buckets(nodes), nodes.select("node", "text"), words)
+    assert groups_of(found) == {frozenset({6, *range(1, 2000, 2)})}
+    assert sum(other["block"] < one["blocks"] for one in screened for other in screened) <= 2 * 2000
+
+
+def test_packed_keys_give_the_buckets_that_rows_of_keys_give(spark):
+    draw = random.Random(3)
+    keys = {n: [10**6 + n if n % 3 else 0, *draw.sample(range(1, 4000), 2)] for n in range(900)}
+    keys |= {2**40: [5001, 5002, 5003], 2**41: [5001, 5002, 5004]}
+    nodes = table(spark, [(node, " ".join(map(str, own))) for node, own in keys.items()], NODES)
+
+    def keys_of(texts):
+        return scrambled(np.array([text.split() for text in texts]).astype(int))
+
+    texts = nodes.select("node", F.col("text").cast("binary"))
+    found, expected = defaultdict(set), defaultdict(set)
+    for bucket, node, pivot in bucket_members(texts, keys_of, bands=3).collect():
+        found[bucket] |= {node, pivot}
+    for node, own in keys.items():
+        for key in own:
+            expected[key].add(node)
+    shared = {frozenset(members) for members in expected.values() if len(members) > 1}
+    assert set(map(frozenset, found.values())) == shared
+
+
 def test_a_crowded_group_is_joined_in_many_tasks(spark, nothing_fits_in_memory):
     rows = spark.range(6000).withColumn("key", F.expr("if(id % 3 > 0, 0, id)"))
     joined = join_groups(rows, rows.groupBy("key").agg(member_count()), ["key"], ["id"])
