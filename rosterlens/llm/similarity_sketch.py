@@ -20,7 +20,7 @@ def sketch_sets(elements: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarra
     lands in one bin per round, which keeps the number of agreements as concentrated as it is for
     independent MinHash values, and more so for small sets.
     """
-    sketches = np.full((len(sizes), bins), _EMPTY)
+    sketches = np.full((len(sizes), bins), _EMPTY, np.uint64)
     owners = np.repeat(np.arange(len(sizes)), sizes)
     for number, salt in enumerate(scrambled(np.arange(2 * bins))):
         if not len(elements):
