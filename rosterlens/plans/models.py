@@ -5,6 +5,7 @@ comparisons of all families use fewer trees and short searches here, so that the
 The command line runs the same jobs at full size.
 """
 
+from dataclasses import replace
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ from rosterlens.plans.periods import REPORT_MONTH
 from rosterlens.session import literal_rows, new_work_folder
 from rosterlens.sources.tables import read_table
 
-RANDOM_FOREST = FAMILIES["random_forest"].defaults
+# Deeper trees learn the synthetic rows by heart, and then flag few real leavers.
+RANDOM_FOREST = replace(FAMILIES["random_forest"].defaults, trees=30, depth=8)
 BALANCED_FOREST = FAMILIES["balanced_forest"].defaults
 BOOSTED_TREES = Settings(BOOSTED, trees=20, depth=4, learning_rate=0.1, column_sample=0.5)
 SLOW_BOOSTING = Settings(BOOSTED, trees=75, depth=3, learning_rate=0.0174)

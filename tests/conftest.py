@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from rosterlens.operators import lookup
-from rosterlens.session import get_session
+from rosterlens.session import checkpointed, get_session
 from rosterlens.sources.tables import read_table
 from tests.builders import awkward_tables, write_tables
 
@@ -97,3 +97,13 @@ def nothing_fits_in_memory(configure, monkeypatch):
     """Makes every join take the path meant for tables too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", -1)
+
+
+@pytest.fixture
+def own_work_folder(spark, tmp_path_factory, monkeypatch):
+    """Where one test's intermediate tables go. It already holds a folder of an earlier run."""
+    checkpointed(spark.range(1))
+    shared = tmp_path_factory.mktemp("shared")
+    (shared / "rosterlens" / "earlier").mkdir(parents=True)
+    monkeypatch.setattr("rosterlens.session.shared_folder", lambda _: str(shared))
+    return shared / "rosterlens"

@@ -29,8 +29,6 @@ from rosterlens.learning.tuning import Budget
 from rosterlens.learning.validation import CrossValidation
 from rosterlens.plans.models import COMPACT_FAMILIES
 from rosterlens.schema import NEW_JOINERS, MissingColumnsError
-from rosterlens.session import shared_folder
-from rosterlens.sources import files
 from rosterlens.sources.store import NothingStoredError
 from rosterlens.sources.tables import read_table, stream_parquet
 from rosterlens.streaming.scoring import JoinerScoring
@@ -152,13 +150,13 @@ def counting_scans(spark, rows):
 @pytest.mark.parametrize(
     "job", [training.train_model, partial(training.train_with_threshold, folds=2)]
 )
-def test_training_reads_its_source_once_and_leaves_no_copy(spark, staff, tmp_path, job):
+def test_training_reads_its_source_once_and_leaves_no_copy(
+    spark, staff, tmp_path, own_work_folder, job
+):
     source, scans = counting_scans(spark, staff)
-    work_folder = f"{shared_folder(spark)}/rosterlens"
-    before = files.matching_names(spark, work_folder, "labelled-*")
     scored = job(spark, source, str(tmp_path), Settings(FOREST, BAGS, trees=2, depth=1))
     assert scans() == 1
-    assert set(files.matching_names(spark, work_folder, "labelled-*")) <= set(before)
+    assert [path.name for path in own_work_folder.iterdir()] == ["earlier"]
     assert len(probabilities(scored).collect()) == staff.count()
 
 
