@@ -6,8 +6,6 @@ import pytest
 
 import corpus_pipeline
 from rosterlens.llm.tables import stored
-from rosterlens.session import shared_folder
-from rosterlens.sources import files
 from tests.llm.made_up import awkward_rows, edited, prose, table, with_clashing_columns
 from tests.llm.test_decontamination import ITEMS
 from tests.llm.test_sharding import assert_gapless
@@ -69,13 +67,12 @@ def test_the_mix_of_awkward_rows_leaves_out_only_what_has_no_words(spark, tmp_pa
     assert ids(mix) + Counter([9001, 9002, 9003, None]) == ids(documents)
 
 
-def test_a_run_over_awkward_rows_leaves_only_its_result(spark, tmp_path):
-    def work_tables():
-        return set(files.matching_names(spark, f"{shared_folder(spark)}/rosterlens", "*"))
-
-    earlier = work_tables()
+def test_a_run_over_awkward_rows_leaves_only_its_result(spark, tmp_path, own_work_folder):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, CLEAN + awkward_rows()))
-    assert work_tables() > earlier and len(work_tables() - earlier) == 1
+    assert sorted(path.name.partition("-")[0] for path in own_work_folder.iterdir()) == [
+        "earlier",
+        "sharding",
+    ]
     assert set() < ids(result).keys() - range(90) <= {None, 9004, 9005, 9006, 9008}
     assert_gapless(result.collect())
 
