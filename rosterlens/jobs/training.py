@@ -24,6 +24,7 @@ from rosterlens.learning.evaluation import (
 from rosterlens.learning.families import FAMILIES, WEIGHTED_LOGISTIC, Family, Settings
 from rosterlens.learning.features import RATIO_FORMULAS, with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
+from rosterlens.learning.nested_forests import rated_sizes
 from rosterlens.learning.preparation import DEFAULT_RECIPE, Recipe
 from rosterlens.learning.sampling import DEFAULT_FOLDS, split_rule, with_split
 from rosterlens.learning.scaling import FILLS
@@ -191,6 +192,32 @@ def compare_baselines(
     return leaderboard.read()
 
 
+def compare_forest_sizes(
+    spark: SparkSession,
+    source: EmployeeSource,
+    path: str,
+    family: Family = FAMILIES["balanced_forest"],
+    seed: int = DEFAULT_SEED,
+    folds: int = DEFAULT_FOLDS,
+    recipe: Recipe = DEFAULT_RECIPE,
+) -> DataFrame:
+    """Store the cross-validated F1 of every forest size up to the family's largest.
+
+    A row has the ``trees`` and ``depth``, ``fold_f1``, their mean ``cv_f1`` and its
+    ``standard_error``. ``is_best`` marks the highest mean. ``is_enough`` marks the cheapest forest
+    to apply, by trees times depth, that comes within one standard error of the best. Ties go to
+    the cheaper forest, and then to fewer trees.
+    """
+    with (
+        split_copy(spark, source, seed) as (train, _),
+        CrossValidation(train, folds, seed, recipe) as validation,
+    ):
+        by_fold = validation.forest_sizes(family.largest())
+    sizes = Table(spark, path)
+    sizes.replace(rated_sizes(by_fold))
+    return sizes.read()
+
+
 def tune_families(
     spark: SparkSession,
     source: EmployeeSource,

@@ -122,6 +122,10 @@ class Family:
             values["depth"] *= self.depth_scale
         return self.defaults.adjusted(values)
 
+    def largest(self) -> Settings:
+        """The settings at the upper end of all bounds."""
+        return self.settings({name: high for name, (_, high) in self.bounds.items()})
+
 
 _FOREST_BOUNDS = {"trees": (50, 300), "depth": (2, 30)}
 _RATE_BOUNDS = {"learning_rate": (0.01, 0.3)}

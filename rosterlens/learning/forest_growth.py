@@ -56,8 +56,8 @@ class ForestTooLargeError(ValueError):
 class BinnedRows:
     """Labelled vectors, as a byte per feature and numbered, from which any forest can be grown.
 
-    A tree makes so many ``draws`` from the classes, which have these ``sizes``. The samples depend
-    on the seed, the number of trees and the rows, but not on the rows' layout.
+    A tree makes so many ``draws`` from the classes, which have these ``sizes``. Its sample depends
+    on the seed, its number and the rows, but not on the rows' layout or on how many trees follow.
     """
 
     def __init__(self, vectors: DataFrame, sizes: ClassSizes, draws: ClassSizes, seed: int):
@@ -80,8 +80,6 @@ class BinnedRows:
             gathered, large = waiting[draws <= GATHERED_DRAWS], waiting[draws > GATHERED_DRAWS]
             counted = large[:COUNTED_NODES]
             nodes = self._one_pass(nodes, counted, gathered, np.array(weights), depth)
-            if nodes.nbytes > LARGEST_FOREST_BYTES:
-                raise ForestTooLargeError(f"{len(nodes)} nodes; choose fewer or shallower trees")
             lefts = nodes["left"][counted]
             children = np.ravel(lefts[lefts > 0, None] + [0, 1])
             waiting = np.append(large[COUNTED_NODES:], children[can_split(nodes[children], depth)])
@@ -162,11 +160,25 @@ class BinnedRows:
         parcels = self._rows.mapInArrow(survey, "node bigint, content binary")
         tasks = self._rows.sparkSession.sparkContext.defaultParallelism + len(gathered) // 128
         by_node = parcels.repartition(tasks, "node").groupBy("node")
-        found = by_node.applyInArrow(decide, parcels.schema).toArrow().sort_by("node").to_pydict()
+        decided = by_node.applyInArrow(decide, parcels.schema)
+        draws = nodes["stayers"][gathered] / weights[0] + nodes["leavers"][gathered] / weights[1]
+        most_nodes = len(nodes) + 2 * (len(counted) + draws.sum())
+        if most_nodes * NODE.itemsize > LARGEST_FOREST_BYTES:
+            decided = _measured(decided, len(nodes) - len(counted) - len(gathered))
+        found = decided.toArrow().sort_by("node").to_pydict()
         subtrees = (np.frombuffer(content, NODE) for content in found["content"])
         return grafted(nodes, [([node], own) for node, own in zip(found["node"], subtrees)])
 
 
+def _measured(subtrees: DataFrame, other_nodes: int) -> DataFrame:
+    """The subtrees, if they are small enough. Otherwise none of them reaches the driver."""
+    subtrees = checkpointed(subtrees)
+    size = other_nodes * NODE.itemsize + subtrees.agg(F.sum(F.length("content"))).first()[0]
+    if size > LARGEST_FOREST_BYTES:
+        raise ForestTooLargeError(f"{size // NODE.itemsize} nodes; choose fewer or shallower trees")
+    return subtrees
+
+
 def _edges(vectors: DataFrame, size: int, seed: int) -> list[list[float]]:
     """Edges lie midway between sampled values; a feature with few has one between each two."""
     drawn = vectors.where(uniform(F.col("employee_id"), seed, "edges") < EDGE_SAMPLE / size)

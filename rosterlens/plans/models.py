@@ -317,3 +317,39 @@ def full_budget_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
         "round_no int, candidate int, role string, inverse_strength double, fold_f1 array<double>, "
         "cv_f1 double, best_f1 double, is_best boolean, holdout_f1 double",
     )
+
+
+def full_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trial of a whole search for the balanced forest's size; the winner is saved."""
+    employees, path = read_table(spark, data_dir, "employees"), new_work_folder(spark, "model")
+    [search] = training.select_best_model(spark, employees, path, [FAMILIES["balanced_forest"]])
+    holdout_f1 = read_model_report(spark, path, "holdout_metrics").first().f1
+    history, best = search.history(), search.best
+    fitted = (search.family.settings(trial.position) for trial in search.trials)
+    trials = [
+        (
+            trial.round_no,
+            trial.candidate,
+            trial.role,
+            settings.trees,
+            settings.depth,
+            trial.fold_f1,
+            trial.cv_f1,
+            history[trial.round_no],
+            trial is best,
+            holdout_f1 if trial is best else None,
+        )
+        for trial, settings in zip(search.trials, fitted, strict=True)
+    ]
+    return literal_rows(
+        spark,
+        trials,
+        "round_no int, candidate int, role string, trees int, depth int, fold_f1 array<double>, "
+        "cv_f1 double, best_f1 double, is_best boolean, holdout_f1 double",
+    )
+
+
+def forest_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced forest's F1 on five folds at each of 1 to 300 trees and depths 1 to 30."""
+    employees = read_table(spark, data_dir, "employees")
+    return training.compare_forest_sizes(spark, employees, new_work_folder(spark, "sizes"))

@@ -21,7 +21,7 @@ class Hill:
         self.fingerprint = f"hill {seed}"
         self.scored, self.batches = [], []
 
-    def start(self, candidates):
+    def start(self, candidates, up_to):
         self.batches.append(candidates)
         return [after([], lambda: self.results(settings)) for settings in candidates]
 

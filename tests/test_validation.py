@@ -88,13 +88,14 @@ def test_shared_logistic_fits_judge_as_separate_mllib_fits_do(staff):
 def test_a_resumed_selection_refits_only_the_winner(spark, staff, tmp_path):
     def select(employees):
         job = (spark, employees, tmp_path, [SMALL_FOREST])
-        counting = mock.patch.object(TrainingSet, "fit", autospec=True, side_effect=TrainingSet.fit)
-        with counting as fit:
+        real = TrainingSet.classifier
+        with mock.patch.object(TrainingSet, "classifier", autospec=True, side_effect=real) as fit:
             training.select_best_model(*job, budget=Budget(candidates=1, rounds=0, folds=2))
         return fit.call_count, read_model_report(spark, tmp_path, "selection").collect()
 
     fits, selection = select(staff)
-    assert fits == 5
+    # Each fold's one forest serves the baseline and the trial; the third fit is the winner's.
+    assert fits == 3
     assert select(staff.repartition(3)) == (1, selection)
 
 
