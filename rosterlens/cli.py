@@ -19,7 +19,7 @@ from rosterlens.jobs.ingest import ingest_employees
 from rosterlens.jobs.monthly import REPORTS, MonthlyRun
 from rosterlens.jobs.refresh import refresh_model, train_first_model
 from rosterlens.jobs.scorecard import refit_scorecard, score_with_scorecard
-from rosterlens.learning.families import FAMILIES, Family, Settings
+from rosterlens.learning.families import FAMILIES, FOREST, Family, Settings
 from rosterlens.learning.features import RATIO_FORMULAS
 from rosterlens.learning.model import AttritionModel, read_model_report
 from rosterlens.learning.preparation import Recipe
@@ -245,6 +245,19 @@ def compare(spark: SparkSession, given: Options) -> None:
     leaderboard.drop("settings").show(truncate=False)
 
 
+@_command("employees", "output", *_FAMILY_OPTIONS)
+def forest_sizes(spark: SparkSession, given: Options) -> None:
+    """Score every size of each forest family, and show the best and the cheapest as good."""
+    forests = [family for family in _families(given) if family.defaults.learner == FOREST]
+    if not forests:
+        raise ValueError("only forests have sizes to compare")
+    for family in forests:
+        job = (spark, given.employees, f"{given.output}/{family.name}", family, given.seed)
+        sizes = training.compare_forest_sizes(*job, given.folds, _recipe(given))
+        print(family.name)
+        sizes.where("is_best OR is_enough").drop("fold_f1").show()
+
+
 @_command("employees", "output", *_FAMILY_OPTIONS, "candidates", "rounds")
 def tune(spark: SparkSession, given: Options) -> None:
     """Search the settings of model families, keeping every trial; resumes after a stop."""

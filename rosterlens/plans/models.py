@@ -1,7 +1,7 @@
 """Queries that train, tune and apply attrition models.
 
-They learn from all the rows. Boosting, which takes a Spark job for each level of each tree, and the
-comparisons of all families use fewer trees and short searches here, so that they answer promptly.
+They learn from all the rows. Boosting takes a Spark job for each level of each tree, so here it has
+fewer trees, and the searches that include it are short, so that they answer promptly.
 The command line runs the same jobs at full size.
 """
 
@@ -44,7 +44,7 @@ FOREST_SEARCH = Budget(candidates=3, rounds=2, folds=2)
 SHORT_SEARCH = Budget(candidates=2, rounds=1, folds=2)
 
 # The share of its trees with which each learner is compared and tuned. Depths are never scaled.
-TREE_SCALES = {BOOSTED: 0.03, FOREST: 0.2, LOGISTIC: 1.0}
+TREE_SCALES = {BOOSTED: 0.03, FOREST: 1.0, LOGISTIC: 1.0}
 COMPACT_FAMILIES = tuple(one.scaled(TREE_SCALES[one.defaults.learner]) for one in FAMILIES.values())
 
 

@@ -209,6 +209,26 @@ def test_the_whole_search_scores_all_its_trials(run, query):
     assert min(best.cv_f1, best.holdout_f1) >= LOWEST_F1
 
 
+@pytest.mark.parametrize("query", [models.full_forest_tuning])
+def test_the_whole_forest_search_scores_all_its_trials(run, query):
+    trials = run(query)
+    assert list(zip(trials.round_no, trials.candidate)) == [divmod(n, 20) for n in range(1020)]
+    assert trials.trees.between(50, 300).all() and trials.depth.between(2, 30).all()
+    assert set(trials.fold_f1.map(len)) == {5}
+    assert trials.groupby(["trees", "depth"]).cv_f1.nunique().max() == 1 < trials.cv_f1.nunique()
+    [best] = trials[trials.is_best].itertuples()
+    assert best.Index == trials.cv_f1.idxmax() and min(best.cv_f1, best.holdout_f1) >= LOWEST_F1
+
+
+@pytest.mark.parametrize("query", [models.forest_size_comparison])
+def test_a_cheaper_forest_is_as_good_as_the_best_of_all_sizes(run, query):
+    sizes = run(query)
+    assert len(set(zip(sizes.trees, sizes.depth))) == len(sizes) == 300 * 30
+    [best], [enough] = (sizes[sizes[mark]].itertuples() for mark in ("is_best", "is_enough"))
+    assert best.cv_f1 == sizes.cv_f1.max() and enough.trees * enough.depth < best.trees * best.depth
+    assert enough.cv_f1 >= max(best.cv_f1 - best.standard_error, LOWEST_F1)
+
+
 @pytest.mark.parametrize("query", [models.out_of_bag_risk])
 def test_out_of_bag_risks_are_good_but_not_flattered(run, employees, query):
     risks = run(query)
