@@ -1,10 +1,12 @@
 """Distributed union-find: the connected components of a table of links."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.llm.crowds import NO_CROWDS, Crowds
 from rosterlens.llm.tables import stored
 
 
@@ -16,44 +18,63 @@ def connected_components(links: DataFrame) -> DataFrame:
     anew every second round, which ends in a logarithmic number of rounds even on long chains
     (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via local contractions").
 
-    Neighbours are only ever aggregated, never gathered, and adaptive execution can split the joins,
-    so a node may have any number of links. ``links`` is read several times and should be stored.
+    Neighbours are only ever aggregated, never gathered, and the links of a hub and the children of
+    a giant parent are dealt over many tasks. ``links`` is read several times and should be stored.
     """
-    rounds = []
+    rounds, hubs = [], Crowds.of(links, "left", "right")
     for number in count():
         rounds.append(stored(_parents(links, draw=number // 2), "parents"))
-        links = stored(between_components(links, rounds[-1]), "links")
-        if links.isEmpty():
+        links = stored(between_components(links, rounds[-1], hubs), "links")
+        hubs = Crowds.of(links, "left", "right")
+        if not hubs.rows:
             break
     roots = rounds.pop()
     if not rounds:
         return roots
     for parents in reversed(rounds):
-        roots = relabelled(parents, "component", roots)
+        roots = _merged(parents, roots)
     return stored(roots, "components")
 
 
 def united(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components that result from adding further links to known ones."""
-    merges = connected_components(stored(between_components(links, components), "links"))
+    """The components that result from adding further links to known ones; both are stored."""
+    across = between_components(links, components, Crowds.of(links, "left", "right"))
+    merges = connected_components(stored(across, "links"))
     newcomers = merges.join(components, "node", "left_anti")
-    return stored(relabelled(components, "component", merges).unionByName(newcomers), "components")
+    return stored(_merged(components, merges).unionByName(newcomers), "components")
 
 
-def relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components; a node without one stands for itself."""
+def relabelled(
+    rows: DataFrame,
+    column: str,
+    components: DataFrame,
+    crowds: Crowds = NO_CROWDS,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the nodes in ``column`` by their components; a node without one stands for itself.
+
+    Where a node may have many rows, give the column's ``crowds`` and what tells those rows apart.
+    """
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = rows.join(labels, column, "left")
+    joined = crowds.join(rows, labels, column, spread_by, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def between_components(links: DataFrame, components: DataFrame) -> DataFrame:
+def between_components(links: DataFrame, components: DataFrame, hubs: Crowds) -> DataFrame:
     """The distinct links that remain once every node is replaced by its component."""
-    ends = relabelled(relabelled(links, "left", components), "right", components)
+    # Once one end is relabelled, a hub's links may all look alike, so they are told apart before.
+    ends = links.withColumn("link", F.xxhash64("left", "right"))
+    for end in ("left", "right"):
+        ends = relabelled(ends, end, components, hubs, ["link"])
     ordered = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     return ends.where(F.col("left") != F.col("right")).select(*ordered).distinct()
 
 
+def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
+    giants = Crowds.of(components, "component")
+    return relabelled(components, "component", merges, giants, ["node"])
+
+
 def _parents(links: DataFrame, draw: int) -> DataFrame:
     """The first draw is the nodes' own order, which at once closes stars around a smallest node."""
     ends = F.array("left", "right")

@@ -12,6 +12,7 @@ from rosterlens.llm import corpus
 from rosterlens.llm.batches import lists, with_computed
 from rosterlens.llm.bloom import BloomFilter
 from rosterlens.llm.corpus import KEY
+from rosterlens.llm.crowds import Crowds
 from rosterlens.llm.tables import MEMBERS, join_groups, member_count, stored
 from rosterlens.llm.text_arrays import ASCII_NON_ALPHANUMERIC, Texts, Words
 from rosterlens.llm.tiling import greedy_tiles
@@ -30,7 +31,8 @@ def contamination(
 
     The corpus is read once. Its seeds, the runs of ``min_tokens``, are sifted by a Bloom filter of
     bounded size and joined to those of ``benchmark`` (``item_id``, ``text``), which may be of any
-    size. Every pair that shares enough seeds to reach the coverage is then tiled.
+    size. Every pair that shares enough seeds to reach the coverage is then tiled. The documents
+    that have a very common seed, or quote one item, are dealt over many tasks.
 
     Returns for every row ``doc_id``, ``contaminated``, the highest ``coverage`` of a matched item
     or else 0, the ``matches`` with their tiles, and ``doc_key``. Items of equal text count once,
@@ -50,10 +52,11 @@ def contamination(
     sifted = stored(sifted, "sifted")
 
     passed = sifted.select(KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = passed.join(seeds, "seed").groupBy(KEY, "item", "seeds_needed").count()
-    pairs = shared.where(F.col("count") >= F.col("seeds_needed")).select(KEY, "item")
-    texts = sifted.select(KEY, "text").dropna().distinct()
-    pairs = corpus.join_documents(texts, pairs.join(items.drop("seeds"), "item"))
+    met = Crowds.of(passed, "seed").join(passed, seeds, "seed", [KEY])
+    shared = met.groupBy(KEY, "item", "seeds_needed").count()
+    pairs = stored(shared.where(F.col("count") >= F.col("seeds_needed"))[KEY, "item"], "pairs")
+    pairs = Crowds.of(pairs, "item").join(pairs, items.drop("seeds"), "item", [KEY])
+    pairs = corpus.join_documents(sifted.select(KEY, "text").dropna().distinct(), pairs)
     tile = partial(_tile, min_tokens=min_tokens)
     tiled = with_computed(pairs, tile, f"covered int, tiles {_TILES}", ("item_text", "text"))
 

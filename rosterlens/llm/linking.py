@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.components import connected_components, relabelled, united
+from rosterlens.llm.crowds import Crowds
 from rosterlens.llm.tables import MEMBERS, join_groups, member_count, stored
 
 # A bucket's members are screened in blocks of about this many, each block in a task of its own.
@@ -91,10 +92,12 @@ def linked_components(members: DataFrame, texts: DataFrame, similarity: Similari
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets of shingles reach the threshold."""
-    # A pivot is on the left of many pairs. Joining it first leaves the costly step evenly dealt.
-    for side in ("left", "right"):
+    sides = ("left", "right")
+    pairs = stored(pairs, "pairs")
+    hubs = Crowds.of(pairs, *sides)
+    for side in sides:
         named = texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_set"))
-        pairs = pairs.join(named.hint("merge"), side)
+        pairs = hubs.join(pairs, named, side, sides, hint="merge")
     if similarity.overlap:
         overlap = similarity.overlap(F.col("left_set"), F.col("right_set"))
         judged = pairs.withColumn("linked", similarity.reached(overlap["shared"], overlap["union"]))

@@ -13,6 +13,7 @@ from rosterlens.llm import corpus
 from rosterlens.llm.batches import lists, with_computed
 from rosterlens.llm.components import relabelled
 from rosterlens.llm.corpus import KEY
+from rosterlens.llm.crowds import Crowds
 from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
 from rosterlens.llm.similarity_sketch import band_keys, bands_needed, sketch_sets
 from rosterlens.llm.tables import MEMBERS, join_groups, member_count, stored
@@ -102,7 +103,8 @@ def _with_leaders(sets: DataFrame, components: DataFrame) -> DataFrame:
     """Each set with the first document of its whole component."""
     labelled = stored(relabelled(sets.drop("buckets"), "node", components), "sets")
     leaders = stored(labelled.groupBy("node").agg(F.min("first").alias("leader")), "leaders")
-    return labelled.join(leaders, "node").select("set_hash", MEMBERS, "leader")
+    led = Crowds.of(labelled, "node").join(labelled, leaders, "node", ["set_hash"])
+    return led.select("set_hash", MEMBERS, "leader")
 
 
 def _sketch(texts: list[bytes], shingle_words: int, bands: int, band_rows: int) -> tuple:

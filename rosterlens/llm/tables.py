@@ -58,6 +58,16 @@ def member_count() -> Column:
     return F.count("*").alias(MEMBERS)
 
 
+def part_count(spark: SparkSession) -> int:
+    """Into how many parts the rows of a join are thought of as divided: a few for each task."""
+    return _PARTS_PER_TASK * shuffle_partitions(spark)
+
+
+def part_size(spark: SparkSession, rows: int) -> float:
+    """How many of so many ``rows`` a key may have before they are dealt over several tasks."""
+    return max(rows / part_count(spark), _SMALLEST_PART)
+
+
 def join_groups(
     rows: DataFrame,
     groups: DataFrame,
@@ -83,9 +93,8 @@ def salted(
     with more than a quarter of a task's fair share is salted by ``spread_by``. Only the keys of
     those groups are broadcast, and there are fewer than four of them per shuffle partition.
     """
-    shares = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     all_members = groups.agg(F.sum(MEMBERS)).first()[0] or 0
-    parts = F.ceil(F.col(MEMBERS) / max(all_members / shares, _SMALLEST_PART))
+    parts = F.ceil(F.col(MEMBERS) / part_size(rows.sparkSession, all_members))
     crowded = groups.where(parts > 1).select(*key, parts.alias("_parts"))
     one_part = F.coalesce(F.pmod(F.xxhash64(*spread_by), F.col("_parts")), F.lit(0))
     dealt = rows.join(F.broadcast(crowded), list(key), "left").withColumn(SALT, one_part)
