@@ -7,7 +7,8 @@ word, the longest such run that ends there. Maximal runs that reach the threshol
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,8 @@ def _matches(documents: DataFrame, min_words: int) -> DataFrame:
     """Each document's maximal matches, which may overlap.
 
     The automata that most stretches need are broadcast, up to ``BROADCAST_BYTES``, and those
-    stretches stay where they are. Each of the others is sent only to the tasks that gather its own.
+    stretches stay where they are. Each of the others is sorted in ahead of its own stretches, so
+    that a task holds one batch of them at a time, however many there are.
     """
     stretches = stored_alone(lambda: routed_stretches(documents, min_words), "stretches")
     reference_words = stretches.where("is_reference").agg(F.sum("n_words")).first()[0] or 1
@@ -81,13 +83,12 @@ def _matches(documents: DataFrame, min_words: int) -> DataFrame:
     readers = stretches.select("shard", KEY, "first_word", "text")
     is_broadcast = F.col("shard").isin(*busiest)
     in_place = readers.where(is_broadcast).mapInArrow(stream_in_place, _SPANS)
-    sides = salted(
+    dealt, copied = salted(
         readers.where(~is_broadcast), automata.where(~is_broadcast), ["shard"], [KEY, "first_word"]
     )
-    dealt, copied = (side.groupBy("shard", SALT) for side in sides)
-    gathered = dealt.cogroup(copied).applyInArrow(
-        lambda own, automaton: _stream_gathered(own, automaton, min_words), _SPANS
-    )
+    both = dealt.unionByName(copied.select("shard", SALT, *_AUTOMATON), allowMissingColumns=True)
+    in_turn = both.repartition("shard", SALT).sortWithinPartitions("shard", F.isnotnull("text"))
+    gathered = in_turn.mapInArrow(partial(_stream_in_turn, min_words=min_words), _SPANS)
     spans = stored(in_place.unionByName(gathered), "spans")
     everywhere.destroy()
     return spans.groupBy(KEY).agg(F.collect_set(F.array("start", "stop")).alias("matches"))
@@ -122,11 +123,15 @@ def _busiest(automata: DataFrame) -> dict[int, list[bytes]]:
     return {row["shard"]: [row[name] for name in _AUTOMATON] for row in chosen}
 
 
-def _stream_gathered(stretches: pa.Table, automata: pa.Table, min_words: int) -> pa.Table:
-    automaton = RepeatAutomaton(*(automata[name][0].as_py() for name in _AUTOMATON))
-    schema = pa.schema([stretches.field(KEY), ("start", pa.int32()), ("stop", pa.int32())])
-    found = _stream(stretches.to_batches(), automaton, min_words)
-    return pa.Table.from_batches([batch.cast(schema) for batch in found], schema)
+def _stream_in_turn(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """A row without a text is an automaton, and serves the stretches up to the next such row."""
+    automaton = None
+    for batch in batches:
+        heads = pc.indices_nonzero(batch["text"].is_null()).to_pylist()
+        for head, stop in pairwise([-1, *heads, len(batch)]):
+            if head >= 0:
+                automaton = RepeatAutomaton(*(batch[name][head].as_py() for name in _AUTOMATON))
+            yield from _stream([batch[head + 1 : stop]], automaton, min_words)
 
 
 def _stream(

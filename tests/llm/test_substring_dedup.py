@@ -80,6 +80,14 @@ def test_texts_of_few_different_words_equal_brute_force(spark, monkeypatch, wind
     assert_equals_brute_force(spark, rows, window)
 
 
+def test_an_automaton_serves_stretches_that_arrive_in_many_batches(spark, monkeypatch, configure):
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 100)
+    monkeypatch.setattr(substring_dedup, "BROADCAST_BYTES", 0)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [(doc, f"{prose(doc, 5)} {prose(f'notice {doc % 9}', 40)} {doc}") for doc in range(300)]
+    assert_equals_brute_force(spark, rows, 35)
+
+
 def test_the_reference_does_not_grow_with_the_copies_of_a_passage(spark):
     notice = prose("notice", 80)
     rows = [(doc, f"{doc} {doc}a {notice} {doc}b {doc}c") for doc in range(2000)]
