@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.literals import constant
 from rosterlens.llm.batches import slices
 from rosterlens.llm.sliced_codebook import SlicedCodebook
+from rosterlens.sources import files
 
 MOST_ENTRIES = 256
 
@@ -47,6 +48,24 @@ class Codebooks:
         return whole.reshape(len(vectors), parts, part_width).transpose(1, 0, 2)
 
 
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Write a new JSON file, with which a later job can decode the codes or encode more vectors.
+
+    Codes mean nothing under other codebooks, so an existing file is an error and is left alone.
+    """
+    if files.exists(spark, path):
+        raise FileExistsError(path)
+    layout = {"width": codebooks.width, "scale": codebooks.scale, "shape": codebooks.entries.shape}
+    files.write_json(spark, path, layout | {"entries": codebooks.entries.ravel().tolist()})
+
+
+def load_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """Read what ``save_codebooks`` wrote."""
+    saved = files.read_json(spark, path)
+    entries = np.array(saved["entries"], np.int64).reshape(saved["shape"])
+    return Codebooks(entries, saved["width"], saved["scale"])
+
+
 def fit_codebooks(
     vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096
 ) -> Codebooks:

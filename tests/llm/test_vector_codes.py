@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.queries import vector_codes
 from rosterlens.llm.sliced_codebook import SlicedCodebook
-from rosterlens.llm.vector_codes import decoded, encode, fit_codebooks
+from rosterlens.llm.vector_codes import (
+    decoded,
+    encode,
+    fit_codebooks,
+    load_codebooks,
+    save_codebooks,
+)
 from tests.llm.made_up import CLASHING_NAMES, in_order, table, with_clashing_columns
 
 VECTORS = pa.struct(
@@ -105,6 +111,18 @@ def test_few_vectors_survive_the_round_trip_with_all_their_columns(spark):
         assert error == 0 and approximation == pytest.approx(original, abs=0.5 / 4096)
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_saved_codebooks_give_the_same_codes_and_are_never_replaced(spark, tmp_path, count):
+    vectors = table(spark, [(at, [at / 7, -at / 3, at % 4]) for at in range(count)], VECTORS)
+    fitted, path = fit_codebooks(vectors, 2, 5, rounds=1, scale=100), f"{tmp_path}/codebooks.json"
+    save_codebooks(spark, fitted, path)
+    loaded = load_codebooks(spark, path)
+    assert np.array_equal(loaded.entries, fitted.entries)
+    assert encode(vectors, loaded).collect() == encode(vectors, fitted).collect()
+    with pytest.raises(FileExistsError):
+        save_codebooks(spark, loaded, path)
+
+
 def test_huge_components_are_held_within_range(spark):
     vectors = table(spark, [(1, [3e38] * 8), (2, [-3e38] * 8)], VECTORS)
     errors = sorted(encode(vectors, fit_codebooks(vectors, entries=1, rounds=0)).collect())
