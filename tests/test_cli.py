@@ -149,3 +149,12 @@ def test_a_missing_option_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["dashboard", "--employees", "somewhere"])
     assert "--output" in capsys.readouterr().err
+
+
+def test_forest_sizes_are_stored_by_family(spark, run, small_dir, tmp_path, capsys):
+    command = f"forest-sizes --employees {small_dir}/employees.parquet --output {tmp_path}"
+    smaller = "--folds 2 --tree-scale 0.02 --depth-scale 0.1"
+    assert run(f"{command} --families logistic balanced_forest {smaller}") == 0
+    assert "is_enough" in capsys.readouterr().out
+    assert Table(spark, f"{tmp_path}/balanced_forest").read().count() == 6 * 3
+    assert run(f"{command} --families logistic") != 0
