@@ -21,13 +21,24 @@ from rosterlens.llm.batches import pieces, with_computed
 from rosterlens.llm.corpus import KEY
 from rosterlens.llm.reference_shards import routed_stretches
 from rosterlens.llm.suffix_automaton import RepeatAutomaton
-from rosterlens.llm.tables import MEMBERS, SALT, member_count, salted, stored, stored_alone
+from rosterlens.llm.tables import (
+    MEMBERS,
+    SALT,
+    default_setting,
+    member_count,
+    salted,
+    stored,
+    stored_alone,
+)
 from rosterlens.llm.text_arrays import Texts, Words, word_bounds
 
 # Building an automaton takes about 400 bytes a word, and the finished one at most about 60.
 SHARD_WORDS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A batch is held several times over between the JVM and Python, beside the automata.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
+
 _MOST_BROADCAST_SHARDS = 1024
 _SPANS = f"{KEY} binary, start int, stop int"
 _AUTOMATON = list(RepeatAutomaton._fields)
@@ -48,7 +59,8 @@ def remove_repeated_runs(documents: DataFrame, min_words: int = 35) -> DataFrame
     """
     if min_words < 1:
         raise ValueError(f"a run has at least one word, not {min_words}")
-    matches = stored_alone(lambda: _matches(documents, min_words), "matches")
+    with default_setting(documents.sparkSession, *_BATCH_LIMIT):
+        matches = stored_alone(lambda: _matches(documents, min_words), "matches")
     keyed = documents.select(corpus.document_key(), "doc_id", corpus.text_bytes())
     shortened = with_computed(
         corpus.join_documents(keyed, matches, "left").drop(KEY),

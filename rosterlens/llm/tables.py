@@ -1,5 +1,6 @@
 """Intermediate tables that outlive executors, and joins to groups of very uneven size."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,8 +21,8 @@ _PARTS_PER_TASK = 4
 _SMALLEST_PART = 64
 
 _stored_on_the_way: ContextVar[list[str]] = ContextVar("stored_on_the_way")
-_running_writes: WeakKeyDictionary[SparkSession, int] = WeakKeyDictionary()
-_counting_writes = Lock()
+_open_blocks: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+_counting_blocks = Lock()
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,7 +34,8 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = files.claim_new_folder(spark, *new_work_folder(spark, purpose).rsplit("/", 1))
     _stored_on_the_way.get([]).append(path)
-    with _releasing_shuffles(spark):
+    # Left alone, Spark keeps shuffle files until garbage collection.
+    with default_setting(spark, _SHUFFLE_CLEANUP, "true"):
         # Most columns are hashes or texts, for which building a dictionary is wasted work.
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -103,22 +105,22 @@ def salted(
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Left alone, Spark keeps shuffle files until garbage collection. A user's setting stands.
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session option this value for the length of a block. A user's own setting stands.
 
-    Queries may share a session, so the option stays on until the last of their writes has ended.
+    Queries may share a session, so the option stays until the last of their blocks has ended.
     """
-    with _counting_writes:
-        is_ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    with _counting_blocks:
+        blocks = _open_blocks.setdefault(spark, Counter())
+        is_ours = blocks[name] > 0 or spark.conf.get(name, None) is None
         if is_ours:
-            _running_writes[spark] = _running_writes.get(spark, 0) + 1
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            blocks[name] += 1
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _counting_writes:
+        with _counting_blocks:
             if is_ours:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(_SHUFFLE_CLEANUP)
+                blocks[name] -= 1
+                if not blocks[name]:
+                    spark.conf.unset(name)
