@@ -5,11 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rosterlens.learning import forest_growth
+from rosterlens.learning import branches, forest_growth
 from rosterlens.learning.bootstrap import Bootstrap
 from rosterlens.learning.families import BAGS, FOREST, WEIGHTED_LOGISTIC, Settings
 from rosterlens.learning.features import with_label
-from rosterlens.learning.forest_growth import BinnedRows, ForestTooLargeError
+from rosterlens.learning.forest_growth import BinnedRows
 from rosterlens.learning.model import REASONS, AttritionModel
 from rosterlens.learning.sampling import ClassSizes
 from rosterlens.learning.training import TrainingSet
@@ -122,10 +122,15 @@ def test_all_trees_share_their_passes(rows, monkeypatch):
     assert rows.forest(100, 30, WEIGHTS).trees == 100 and len(passes) == 1
 
 
-def test_a_forest_too_large_to_send_is_refused(rows, monkeypatch):
+def test_a_forest_too_large_to_send_is_refused(rows, forest, monkeypatch):
+    """It is refused a place on the driver: the same trees stay in a table."""
     monkeypatch.setattr(forest_growth, "LARGEST_FOREST_BYTES", 1000)
-    with pytest.raises(ForestTooLargeError, match="shallower"):
-        rows.forest(TREES, DEPTH, WEIGHTS)
+    large = rows.forest(TREES, DEPTH, WEIGHTS)
+    assert len(large.nodes) == TREES
+    kept = [one.content for grove in large.groves.collect() for one in grove.branches]
+    assert [as_tuples(branches.unpacked(content), 0) for content in kept] == [
+        as_tuples(forest.nodes, tree) for tree in range(TREES)
+    ]
 
 
 def test_out_of_bag_means_are_those_of_the_right_trees(forest, bags):
