@@ -52,3 +52,9 @@ def test_a_saved_large_forest_gives_the_same_reasons(spark, staff, small, large,
     columns = ["employee_id", "probability", "base_probability", "contributions", "main_reason"]
     assert found.columns == expected.columns
     assert found[columns].collect() == expected[columns].collect()
+
+
+def test_a_large_forest_gives_the_same_out_of_bag_risks(training_set, small, large):
+    with little_room():
+        found, expected = (sorted(training_set.out_of_bag(one).collect()) for one in (large, small))
+    assert len(found) == sum(training_set.sizes) and found == expected
