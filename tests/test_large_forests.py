@@ -58,3 +58,8 @@ def test_a_large_forest_gives_the_same_out_of_bag_risks(training_set, small, lar
     with little_room():
         found, expected = (sorted(training_set.out_of_bag(one).collect()) for one in (large, small))
     assert len(found) == sum(training_set.sizes) and found == expected
+
+
+def test_importances_count_the_branches_that_stay_in_the_table(small, large):
+    expected = small.classifier.importances()
+    assert large.classifier.importances() == pytest.approx(expected, rel=1e-12)
