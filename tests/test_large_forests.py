@@ -8,6 +8,7 @@ from rosterlens.learning import branches, forest_growth
 from rosterlens.learning.families import BAGS, FOREST, Settings
 from rosterlens.learning.features import with_label
 from rosterlens.learning.model import AttritionModel
+from rosterlens.learning.nested_forests import confusions_by_size
 from rosterlens.learning.training import TrainingSet
 
 SETTINGS = Settings(FOREST, BAGS, trees=4, depth=30)
@@ -63,3 +64,12 @@ def test_a_large_forest_gives_the_same_out_of_bag_risks(training_set, small, lar
 def test_importances_count_the_branches_that_stay_in_the_table(small, large):
     expected = small.classifier.importances()
     assert large.classifier.importances() == pytest.approx(expected, rel=1e-12)
+
+
+def test_every_size_of_a_large_forest_is_judged_alike(staff, small, large):
+    held_out = small.preparation.transform(with_label(staff))
+    found, expected = (
+        sorted(confusions_by_size(one.classifier, SETTINGS.depth, held_out).collect())
+        for one in (large, small)
+    )
+    assert len(found) == SETTINGS.trees * (SETTINGS.depth + 1) and found == expected
