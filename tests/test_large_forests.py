@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlens.learning import branches, forest_growth
 from rosterlens.learning.families import BAGS, FOREST, Settings
@@ -73,3 +74,12 @@ def test_every_size_of_a_large_forest_is_judged_alike(staff, small, large):
         for one in (large, small)
     )
     assert len(found) == SETTINGS.trees * (SETTINGS.depth + 1) and found == expected
+
+
+def test_a_large_forest_scores_repeated_rows_rows_without_a_key_and_no_rows(staff, small, large):
+    vectors = small.preparation.transform(staff)["employee_id", "features"].checkpoint()
+    keys = F.explode(F.array("employee_id", "employee_id", F.lit(None)))
+    rows = vectors.withColumn("employee_id", keys)
+    found, expected = (one.score_vectors(rows).collect() for one in (large, small))
+    assert len(found) == 3 * staff.count() and sorted(found, key=str) == sorted(expected, key=str)
+    assert large.score_vectors(rows.limit(0)).collect() == []
