@@ -83,3 +83,12 @@ def test_a_large_forest_scores_repeated_rows_rows_without_a_key_and_no_rows(staf
     found, expected = (one.score_vectors(rows).collect() for one in (large, small))
     assert len(found) == 3 * staff.count() and sorted(found, key=str) == sorted(expected, key=str)
     assert large.score_vectors(rows.limit(0)).collect() == []
+
+
+def test_a_large_oversampled_forest_stays_in_a_table_too(training_set):
+    settings = Settings(FOREST, trees=2, depth=30)
+    expected = training_set.classifier(settings).importances()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forest_growth, "LARGEST_FOREST_BYTES", 1000)
+        forest = training_set.classifier(settings)
+    assert len(forest.nodes) == 2 and forest.importances() == pytest.approx(expected, rel=1e-12)
