@@ -2,9 +2,11 @@
 
 from unittest import mock
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rosterlens.learning import training
+from rosterlens.learning import logistic_path, training
 from rosterlens.learning.families import FAMILIES
 from rosterlens.learning.features import with_label
 from rosterlens.learning.validation import CrossValidation
@@ -21,3 +23,25 @@ def test_large_folds_are_fitted_and_scored_without_copies_of_their_vectors(staff
     with mock.patch.object(training, "checkpointed_alone") as copies:
         assert probabilities() == pytest.approx(expected, abs=1e-6)
     copies.assert_not_called()
+
+
+@pytest.mark.parametrize("shape", [(1, 3), (7, 5), (300, 41)])
+def test_packed_rows_come_back_unchanged(shape):
+    rows = np.random.default_rng(2).choice([0, 0, 1, -1, 0.1, 1e-300, np.inf, np.nan], shape)
+    unpacked = logistic_path._columns(logistic_path._compressed(rows), *shape)
+    np.testing.assert_array_equal(unpacked.T, rows)
+
+
+def path_of_one_fold(spark):
+    features = F.array(F.sin("id"), F.cos(F.col("id") * 3))
+    label = (F.sin("id") + F.sin(F.col("id") * 7.3) * 2 > 0.5).cast("int")
+    rows = spark.range(20_000, numPartitions=2).withColumns({"features": features, "label": label})
+    return logistic_path.LogisticPath([(rows, rows)], [(1, 1)], [2], rows=40_000)
+
+
+def test_packed_rows_are_stored_once_and_removed_on_release(spark, own_work_folder):
+    path = path_of_one_fold(spark)
+    assert len(list(own_work_folder.glob("blocks-*"))) == 1
+    assert not path._blocks.getStorageLevel().useDisk
+    path.release()
+    assert [folder.name for folder in own_work_folder.iterdir()] == ["earlier"]
