@@ -1,11 +1,14 @@
 """Training on many rows: the same results from fewer copies on disk."""
 
+import time
+from contextlib import contextmanager
 from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlens.jobs import training as jobs
 from rosterlens.learning import logistic_path, training
 from rosterlens.learning.families import FAMILIES
 from rosterlens.learning.features import with_label
@@ -45,3 +48,19 @@ def test_packed_rows_are_stored_once_and_removed_on_release(spark, own_work_fold
     assert not path._blocks.getStorageLevel().useDisk
     path.release()
     assert [folder.name for folder in own_work_folder.iterdir()] == ["earlier"]
+
+
+def test_recipes_of_a_large_table_are_validated_one_at_a_time(spark, staff, tmp_path, monkeypatch):
+    events = []
+
+    @contextmanager
+    def validation(*_):
+        events.append("opened")
+        time.sleep(0.2)
+        yield mock.Mock(results=lambda _: [mock.Mock(f1=0.5)])
+        events.append("closed")
+
+    monkeypatch.setattr(jobs, "LARGE_ROWS", 0)
+    monkeypatch.setattr(jobs, "CrossValidation", validation)
+    assert jobs.select_recipe(spark, staff, tmp_path).count() == 4
+    assert events == ["opened", "closed"] * 4
