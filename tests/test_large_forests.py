@@ -5,12 +5,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlens.jobs import training
 from rosterlens.learning import branches, forest_growth
-from rosterlens.learning.families import BAGS, FOREST, Settings
+from rosterlens.learning.families import BAGS, FAMILIES, FOREST, Settings
 from rosterlens.learning.features import with_label
-from rosterlens.learning.model import AttritionModel
+from rosterlens.learning.model import AttritionModel, read_model_report
 from rosterlens.learning.nested_forests import confusions_by_size
 from rosterlens.learning.training import TrainingSet
+from rosterlens.learning.tuning import Budget
 
 SETTINGS = Settings(FOREST, BAGS, trees=4, depth=30)
 
@@ -92,3 +94,13 @@ def test_a_large_oversampled_forest_stays_in_a_table_too(training_set):
         patch.setattr(forest_growth, "LARGEST_FOREST_BYTES", 1000)
         forest = training_set.classifier(settings)
     assert len(forest.nodes) == 2 and forest.importances() == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_large_forest_can_be_selected_judged_and_saved(spark, staff, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest_growth, "LARGEST_FOREST_BYTES", 100)
+    family = FAMILIES["balanced_forest"].scaled(0.02)
+    training.select_best_model(spark, staff, tmp_path, [family], budget=Budget(1, 0, folds=2))
+    forest = AttritionModel.load(spark, tmp_path).classifier
+    assert len(forest.nodes) == forest.trees == len(forest.groves.first().branches)
+    outcomes = read_model_report(spark, tmp_path, "holdout_metrics")["tp", "fp", "fn", "tn"]
+    assert sum(outcomes.first()) == pytest.approx(staff.count() / 5, abs=1)
