@@ -104,3 +104,10 @@ def test_a_large_forest_can_be_selected_judged_and_saved(spark, staff, tmp_path,
     assert len(forest.nodes) == forest.trees == len(forest.groves.first().branches)
     outcomes = read_model_report(spark, tmp_path, "holdout_metrics")["tp", "fp", "fn", "tn"]
     assert sum(outcomes.first()) == pytest.approx(staff.count() / 5, abs=1)
+
+
+def test_sizes_are_compared_however_large_the_largest_is(spark, staff, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest_growth, "LARGEST_FOREST_BYTES", 100)
+    family = FAMILIES["balanced_forest"].scaled(0.01)
+    sizes = training.compare_forest_sizes(spark, staff, tmp_path, family, folds=2).collect()
+    assert len(sizes) == 3 * 30 and all(len(size.fold_f1) == 2 for size in sizes)
