@@ -64,3 +64,16 @@ def test_recipes_of_a_large_table_are_validated_one_at_a_time(spark, staff, tmp_
     monkeypatch.setattr(jobs, "CrossValidation", validation)
     assert jobs.select_recipe(spark, staff, tmp_path).count() == 4
     assert events == ["opened", "closed"] * 4
+
+
+def test_nearby_penalties_share_a_curvature_but_reach_their_own_minima(spark):
+    path, wanted = path_of_one_fold(spark), [(penalty, 0) for penalty in (1.0, 3.0, 9.0)]
+    with mock.patch.object(path, "_evaluate", wraps=path._evaluate) as passes:
+        fits = path.fit(wanted, most_passes=20)
+    for call in passes.call_args_list:
+        assert len(set(logistic_path._curvature_lenders(*call.args).values())) <= 1
+    reached = path._evaluate([(0, fit.coefficients, False) for fit in fits])
+    path.release()
+    for (inverse_penalty, _), (point, _) in zip(wanted, reached, strict=True):
+        pull = np.append(point.coefficients[:-1], 0) / inverse_penalty
+        np.testing.assert_allclose(point.gradient, -pull, atol=1e-3)
