@@ -2,11 +2,12 @@
 
 from contextlib import contextmanager
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.jobs import training
-from rosterlens.learning import branches, forest_growth
+from rosterlens.learning import branches, forest_growth, tree_nodes
 from rosterlens.learning.families import BAGS, FAMILIES, FOREST, Settings
 from rosterlens.learning.features import with_label
 from rosterlens.learning.model import AttritionModel, read_model_report
@@ -111,3 +112,12 @@ def test_sizes_are_compared_however_large_the_largest_is(spark, staff, tmp_path,
     family = FAMILIES["balanced_forest"].scaled(0.01)
     sizes = training.compare_forest_sizes(spark, staff, tmp_path, family, folds=2).collect()
     assert len(sizes) == 3 * 30 and all(len(size.fold_f1) == 2 for size in sizes)
+
+
+def test_small_nodes_are_counted_without_their_empty_cells(monkeypatch):
+    dice = np.random.default_rng(6)
+    bins, labels = dice.integers(0, tree_nodes.BINS, (900, 9), np.int8), dice.integers(0, 2, 900)
+    sample = bins, labels, np.arange(900), np.arange(900) // 3, dice.integers(0, 9, (300, 3))
+    expected = tree_nodes.filled(tree_nodes.histograms(*sample))
+    monkeypatch.delattr(tree_nodes, "histograms")
+    np.testing.assert_array_equal(tree_nodes._counted(*sample), expected)
