@@ -1,6 +1,7 @@
 """Forests that stay in a table, against the same forests held in memory."""
 
 from contextlib import contextmanager
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -121,3 +122,12 @@ def test_small_nodes_are_counted_without_their_empty_cells(monkeypatch):
     expected = tree_nodes.filled(tree_nodes.histograms(*sample))
     monkeypatch.delattr(tree_nodes, "histograms")
     np.testing.assert_array_equal(tree_nodes._counted(*sample), expected)
+
+
+def test_shallow_trees_of_large_samples_shuffle_no_rows(training_set):
+    settings, rows = Settings(FOREST, BAGS, trees=3, depth=4), forest_growth.BinnedRows
+    expected = training_set.classifier(settings).importances()
+    watched = mock.patch.object(rows, "_one_pass", autospec=True, side_effect=rows._one_pass)
+    with little_room(), watched as passes:
+        assert training_set.classifier(settings).importances() == pytest.approx(expected, rel=1e-12)
+    assert [call.args[3] for call in passes.call_args_list] == [False] * settings.depth
