@@ -1,8 +1,14 @@
 """Ruling out far pairs in single precision, against brute force in double precision."""
 
+import tracemalloc
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rosterlens.functions.matrices import to_bytes
+from rosterlens.operators import neighbours
 from rosterlens.operators.near_pairs import near_pairs
 
 COUNT = 6
@@ -22,3 +28,16 @@ def test_few_pairs_are_left_and_the_nearest_are_among_them(scale, shift):
     [pairs] = near_pairs(vectors, sides, COUNT, both_ways=False)
     assert_holds_the_nearest(pairs, vectors, *sides)
     assert len(pairs[0]) < 1.3 * COUNT * 601
+
+
+def test_comparing_a_tile_takes_few_copies_of_it():
+    vectors, tiles = np.random.default_rng(2).normal(size=(30_000, 76)), mock.MagicMock()
+    ids = np.arange(len(vectors))
+    tile = pa.table({"id": ids, "resides": ids < 1000, "vector": to_bytes(vectors)})
+    neighbours._compared(tiles, COUNT - 1, both_ways=True)
+    compare = tiles.groupBy().applyInArrow.call_args.args[0]
+    tracemalloc.start()
+    compare(tile)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * vectors.nbytes
