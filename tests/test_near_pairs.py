@@ -41,3 +41,12 @@ def test_comparing_a_tile_takes_few_copies_of_it():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 3 * vectors.nbytes
+
+
+def test_distances_that_single_precision_cannot_tell_apart_are_all_kept_both_ways():
+    dice = np.random.default_rng(3)
+    vectors = dice.integers(0, 2, (1500, 12)) + dice.normal(scale=1e-10, size=(1500, 12))
+    sides = np.arange(1100), np.arange(1100, 1500)
+    forth, back = near_pairs(vectors, sides, COUNT, both_ways=True)
+    assert_holds_the_nearest(forth, vectors, *sides)
+    assert_holds_the_nearest(back, vectors, *sides[::-1])
