@@ -50,3 +50,8 @@ def test_distances_that_single_precision_cannot_tell_apart_are_all_kept_both_way
     forth, back = near_pairs(vectors, sides, COUNT, both_ways=True)
     assert_holds_the_nearest(forth, vectors, *sides)
     assert_holds_the_nearest(back, vectors, *sides[::-1])
+
+
+def test_a_crowd_at_equal_distances_is_not_spelled_out_as_pairs():
+    sides = np.arange(1000), np.arange(1000, 2000)
+    assert near_pairs(np.ones((2000, 4)), sides, COUNT, both_ways=True) is None
