@@ -1,7 +1,6 @@
 """Distributed union-find: the connected components of a table of links."""
 
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,9 @@ from pyspark.sql import functions as F
 from rosterlens.llm.crowds import NO_CROWDS, Crowds
 from rosterlens.llm.tables import stored
 
+# Most rounds unite what little the first ones left. Up to so many links, they do without shuffles.
+FEW_LINKS = 10_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each bigint ``node`` of the ``(left, right)`` links a ``component``: one of its nodes.
@@ -21,25 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Neighbours are only ever aggregated, never gathered, and the links of a hub and the children of
     a giant parent are dealt over many tasks. ``links`` is read several times and should be stored.
     """
-    rounds, hubs = [], Crowds.of(links, "left", "right")
-    for number in count():
-        rounds.append(stored(_parents(links, draw=number // 2), "parents"))
-        links = stored(between_components(links, rounds[-1], hubs), "links")
-        hubs = Crowds.of(links, "left", "right")
-        if not hubs.rows:
-            break
-    roots = rounds.pop()
-    if not rounds:
-        return roots
-    for parents in reversed(rounds):
-        roots = _merged(parents, roots)
-    return stored(roots, "components")
+    return _contracted(links, number=0, are_few=False)
 
 
 def united(components: DataFrame, links: DataFrame) -> DataFrame:
     """The components that result from adding further links to known ones; both are stored."""
     across = between_components(links, components, Crowds.of(links, "left", "right"))
-    merges = connected_components(stored(across, "links"))
+    across = stored(across, "links")
+    merges = _contracted(across, number=0, are_few=across.count() <= FEW_LINKS)
     newcomers = merges.join(components, "node", "left_anti")
     return stored(_merged(components, merges).unionByName(newcomers), "components")
 
@@ -70,6 +61,22 @@ def between_components(links: DataFrame, components: DataFrame, hubs: Crowds) ->
     return ends.where(F.col("left") != F.col("right")).select(*ordered).distinct()
 
 
+def _contracted(links: DataFrame, number: int, are_few: bool) -> DataFrame:
+    """The components that the rounds from this ``number`` on make of the stored links."""
+    if are_few:
+        links, hubs, as_lookup = links.coalesce(1), NO_CROWDS, F.broadcast
+    else:
+        hubs, as_lookup = Crowds.of(links, "left", "right"), lambda rows: rows
+    parents = stored(_parents(links, draw=number // 2), "parents")
+    rest = stored(between_components(links, as_lookup(parents), hubs), "links")
+    if not (remaining := rest.count()):
+        return parents
+    merges = _contracted(rest, number + 1, remaining <= FEW_LINKS)
+    if are_few:
+        return stored(relabelled(parents, "component", as_lookup(merges)), "components")
+    return stored(_merged(parents, merges), "components")
+
+
 def _merged(components: DataFrame, merges: DataFrame) -> DataFrame:
     giants = Crowds.of(components, "component")
     return relabelled(components, "component", merges, giants, ["node"])

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterlens.llm import linking
 from rosterlens.llm.banding import bucket_members
 from rosterlens.llm.components import connected_components, united
+from rosterlens.llm.crowds import Crowds
 from rosterlens.llm.linking import Similarity, linked_components, shared_buckets
 from rosterlens.llm.tables import join_groups, member_count, stored
 from rosterlens.llm.text_arrays import scrambled
@@ -39,6 +41,30 @@ def test_components_of_a_chain_a_star_and_random_links(spark):
     assert groups_of(united(found, table(spark, more, LINKS))) == set(expected.values())
 
 
+def test_rounds_of_few_links_look_for_no_hubs_and_give_the_same_components(spark, monkeypatch):
+    links = table(spark, [(node, node + 1) for node in range(12) if node != 7], LINKS)
+    with mock.patch.object(Crowds, "of", wraps=Crowds.of) as counts:
+        found = sorted(connected_components(links).collect())
+    assert counts.call_count == 2
+    monkeypatch.setattr("rosterlens.llm.components.FEW_LINKS", 0)
+    assert found == sorted(connected_components(links).collect())
+
+
+def test_further_pairs_of_two_components_are_verified_only_if_the_likeliest_fails(spark):
+    texts = [(node, f"abcdefghi{node}") for node in range(10)]
+    texts += [(10, "abcdefghi"), (11, "bcdefghi7x")]
+    pairs = spark.range(20).selectExpr(
+        "id % 10 AS `left`",
+        "10 + id div 10 AS `right`",
+        "0L AS lower_component",
+        "10 + id div 10 AS upper_component",
+        "id AS flips",
+    )
+    letters = Similarity(lambda rows, ns: rows.withColumns({n: F.split(n, "") for n in ns}), 0.8)
+    links = linking._bridges(pairs, table(spark, texts, NODES), letters)
+    assert sorted(links.collect()) == [(0, 10), (7, 11)]
+
+
 def test_members_unlike_the_pivot_are_still_linked_with_each_other(spark, monkeypatch):
     monkeypatch.setattr("rosterlens.llm.linking.BLOCK_MEMBERS", 2)
     texts = ["abcdefghi", "abcdefghj", "abcdefgjk", "mnopqrstu", "mnopqrstv", "mnopqwxyz", "0123"]
