@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterlens.learning import boosting, training
 from rosterlens.learning.boosted_trees import BoostedTrees
 from rosterlens.learning.families import BOOSTED, WEIGHTS, Settings
+from rosterlens.learning.features import with_label
 from rosterlens.learning.sampling import class_sizes
 from rosterlens.session import checkpointed
 
@@ -56,3 +57,17 @@ def test_many_rows_are_boosted_in_blocks_to_the_same_model(rows, vectors, settin
     assert isinstance(found, BoostedTrees) and len(found.trees) == expected.fitted.getNumTrees
     np.testing.assert_allclose(*(probabilities(one, rows) for one in (found, expected)), atol=1e-6)
     np.testing.assert_allclose(found.importances(), expected.importances(), atol=1e-6)
+
+
+@pytest.fixture(scope="module")
+def training_set(staff):
+    return training.TrainingSet.of(with_label(staff))
+
+
+def test_blocks_give_the_same_loss_curve(training_set, monkeypatch):
+    settings = Settings(BOOSTED, trees=8, depth=3, learning_rate=0.05, leaver_weight=2.0)
+    expected = dict(training_set.loss_curve(training_set.fit(settings)).collect())
+    monkeypatch.setattr(training, "MOST_ROWS_BOOSTED_SINGLY", 0)
+    model = training_set.fit(settings)
+    for one in (model, replace(model, preparation=replace(model.preparation))):
+        assert dict(training_set.loss_curve(one).collect()) == pytest.approx(expected, abs=1e-6)
