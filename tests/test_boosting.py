@@ -10,6 +10,7 @@ from rosterlens.learning import boosting, training
 from rosterlens.learning.boosted_trees import BoostedTrees
 from rosterlens.learning.families import BOOSTED, WEIGHTS, Settings
 from rosterlens.learning.features import with_label
+from rosterlens.learning.model import AttritionModel
 from rosterlens.learning.sampling import class_sizes
 from rosterlens.session import checkpointed
 
@@ -71,3 +72,15 @@ def test_blocks_give_the_same_loss_curve(training_set, monkeypatch):
     model = training_set.fit(settings)
     for one in (model, replace(model, preparation=replace(model.preparation))):
         assert dict(training_set.loss_curve(one).collect()) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_saved_model_of_blocks_scores_alike(spark, staff, training_set, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "MOST_ROWS_BOOSTED_SINGLY", 0)
+    model = training_set.fit(replace(PLAIN, column_sample=0.5))
+    model.save(spark, tmp_path)
+    loaded = AttritionModel.load(spark, tmp_path)
+    found, expected = (one.score(staff)["employee_id", "probability"] for one in (loaded, model))
+    assert isinstance(loaded.classifier, BoostedTrees) and found.count() == staff.count()
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert loaded.top_features(spark).collect() == model.top_features(spark).collect()
+    assert loaded.score(staff.limit(0)).collect() == []
