@@ -84,6 +84,13 @@ def test_any_members_alone_get_the_draws_that_they_get_together():
     assert sorted(zip(chosen[positions], drawers)) == sorted(d for d in together if d[0] in chosen)
 
 
+def test_any_trees_alone_get_the_draws_that_they_get_together():
+    bootstrap, members = Bootstrap((3000, 700), (700, 700), trees=20, seed=5), np.arange(3700)
+    together = bootstrap.copies_of(members, np.arange(20))
+    for trees in map(np.array, ([0], [3, 4, 11], [19])):
+        np.testing.assert_array_equal(bootstrap.copies_of(members, trees), together[trees])
+
+
 def test_each_tree_takes_the_best_splits_of_its_own_sample(forest, bags):
     def check(at, sample):
         node = forest.nodes[at]

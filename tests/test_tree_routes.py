@@ -37,3 +37,13 @@ def test_histograms_count_every_draw_of_a_row(sample):
     for row, slot in zip(rows, slots, strict=True):
         expected[slot, range(3), bins[row, tried[slot]], labels[row]] += 1
     np.testing.assert_array_equal(tree_nodes.histograms(bins, labels, rows, slots, tried), expected)
+
+
+@pytest.mark.parametrize("most", [1, 4, 300])
+def test_a_row_with_its_number_of_copies_grows_the_tree_that_the_copies_grow(sample, most):
+    (bins, labels), root, weights = sample, np.zeros(1, NODE), np.array([1.0, 2.5])
+    copies = np.random.default_rng(most).integers(1, most + 1, len(bins))
+    root["stayers"], root["leavers"] = np.bincount(labels, copies) * weights
+    repeated = bins.repeat(copies, axis=0), labels.repeat(copies)
+    found = tree_nodes.grown(root, bins, labels, weights, 30, copies)
+    assert found.tolist() == tree_nodes.grown(root, *repeated, weights, 30).tolist()
