@@ -47,3 +47,12 @@ def test_a_row_with_its_number_of_copies_grows_the_tree_that_the_copies_grow(sam
     repeated = bins.repeat(copies, axis=0), labels.repeat(copies)
     found = tree_nodes.grown(root, bins, labels, weights, 30, copies)
     assert found.tolist() == tree_nodes.grown(root, *repeated, weights, 30).tolist()
+
+
+@pytest.mark.parametrize("width, tried", [(1, 1), (2, 2), (76, 9)])
+def test_a_node_tries_the_features_with_its_smallest_draws_unsorted(width, tried, monkeypatch):
+    nodes = np.zeros(500, NODE)
+    nodes["key"] = np.random.default_rng(3).integers(2**64, size=len(nodes), dtype=np.uint64)
+    expected = np.argsort(tree_nodes._draws(nodes["key"], 2 + width)[:, 2:])[:, :tried]
+    monkeypatch.delattr(np, "argsort")
+    assert tree_nodes.tried_features(nodes, width).tolist() == expected.tolist()
