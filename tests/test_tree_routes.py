@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from rosterlens.functions.matrices import to_lists
 from rosterlens.learning import tree_nodes
+from rosterlens.learning.forest import binned
 from rosterlens.learning.tree_nodes import BINS, NODE, Routes
 
 
@@ -56,3 +58,12 @@ def test_a_node_tries_the_features_with_its_smallest_draws_unsorted(width, tried
     expected = np.argsort(tree_nodes._draws(nodes["key"], 2 + width)[:, 2:])[:, :tried]
     monkeypatch.delattr(np, "argsort")
     assert tree_nodes.tried_features(nodes, width).tolist() == expected.tolist()
+
+
+def test_values_get_the_bins_of_a_binary_search_without_one(monkeypatch):
+    edges = [[], [0.5], [-1.0, 0.0, 0.25], np.linspace(-2, 1, BINS - 1).tolist()]
+    values = [-np.inf, -2, -1, -0.0, 0.1, 0.25, 0.5, 1, 7, np.inf, np.nan]
+    vectors = np.random.default_rng(4).choice(values, (6000, len(edges)))
+    expected = np.column_stack(list(map(np.searchsorted, edges, vectors.T)))
+    monkeypatch.delattr(np, "searchsorted")
+    assert binned(to_lists(vectors), edges).tolist() == expected.tolist()
