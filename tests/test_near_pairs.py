@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rosterlens.functions.matrices import to_bytes
+from rosterlens.functions.matrices import from_sparse_bytes, to_bytes, to_sparse_bytes
 from rosterlens.operators import neighbours
 from rosterlens.operators.near_pairs import near_pairs
+from rosterlens.session import literal_rows
 
 COUNT = 6
 
@@ -55,3 +56,20 @@ def test_distances_that_single_precision_cannot_tell_apart_are_all_kept_both_way
 def test_a_crowd_at_equal_distances_is_not_spelled_out_as_pairs():
     sides = np.arange(1000), np.arange(1000, 2000)
     assert near_pairs(np.ones((2000, 4)), sides, COUNT, both_ways=True) is None
+
+
+@pytest.mark.parametrize("width", [1, 31, 32, 33, 76])
+def test_sparse_bytes_give_back_every_bit(width):
+    values = [0, 0, 1, -0.0, -1, 0.1, 5e-324, np.inf, np.nan]
+    vectors = np.random.default_rng(width).choice(values, (50, width))
+    packed = to_sparse_bytes(vectors)
+    for some in (packed[7:], pa.chunked_array([packed[7:20], packed[20:]])):
+        assert from_sparse_bytes(some, width).tobytes() == vectors[7:].tobytes()
+
+
+def test_vectors_of_mostly_indicators_reach_a_tile_at_a_third_of_their_size(spark):
+    dice = np.random.default_rng(4)
+    vectors = np.hstack([dice.normal(size=(40, 21)), dice.integers(0, 2, (40, 55))])
+    points = literal_rows(spark, enumerate(vectors.tolist()), "id bigint, features array<double>")
+    placed = neighbours._with_cells(points, "id", vectors[:3], probes=2).collect()
+    assert sum(len(point.vector) for point in placed) < vectors.nbytes / 3
