@@ -1,6 +1,7 @@
 """Boosting on blocks of binned rows, against MLlib on the same rows."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -60,6 +61,17 @@ def test_many_rows_are_boosted_in_blocks_to_the_same_model(rows, vectors, settin
     np.testing.assert_allclose(found.importances(), expected.importances(), atol=1e-6)
 
 
+def test_vectors_are_binned_where_they_are_even_if_ids_repeat_or_are_null(rows, monkeypatch):
+    key = F.col("employee_id")
+    clashing = rows.withColumn("employee_id", F.when(key % 50 > 0, key % 20_011))
+    vectors = training.LabelledVectors(clashing, class_sizes(rows), seed=7)
+    expected = vectors.classifier(PLAIN)
+    monkeypatch.setattr(training, "MOST_ROWS_BOOSTED_SINGLY", 0)
+    with mock.patch.object(vectors, "_in_order", side_effect=AssertionError):
+        found = vectors.classifier(PLAIN)
+    np.testing.assert_allclose(*(probabilities(one, rows) for one in (found, expected)), atol=1e-6)
+
+
 @pytest.fixture(scope="module")
 def training_set(staff):
     return training.TrainingSet.of(with_label(staff))
