@@ -3,13 +3,16 @@
 import numpy as np
 import pytest
 
-from rosterlens.learning.boosted_trees import BOOSTED_NODE, Walker
+from rosterlens.learning import boosted_trees
+from rosterlens.learning.boosted_trees import BOOSTED_NODE, BoostedTrees, Walker
 from rosterlens.learning.boosting import _Residuals
 from rosterlens.learning.bundles import Bundles
 from rosterlens.learning.tree_nodes import BINS
+from rosterlens.session import literal_rows
 
 SIZES = [32, 2, 5, 1, 17, 3, 9, *[2] * 30]
-BUNDLES = Bundles([list(range(size - 1)) for size in SIZES])
+EDGES = [list(range(size - 1)) for size in SIZES]
+BUNDLES = Bundles(EDGES)
 ROWS = np.random.default_rng(1).integers(0, SIZES, (3000, len(SIZES))).astype(np.int8)
 
 
@@ -42,3 +45,14 @@ def test_a_task_sends_a_third_of_the_sums_and_loses_none(splits):
     sent = _Residuals(0, [], BUNDLES).sums(nodes, chosen, [block])
     np.testing.assert_array_equal(BUNDLES.by_feature(sent.swapaxes(0, 1)), expected[chosen])
     assert sent.nbytes < expected[chosen].nbytes / 3
+
+
+def test_losses_come_from_whole_columns_and_equal_those_of_walking_each_row(spark, monkeypatch):
+    trees, labels = [random_tree(splits) for splits in (3, 0, 7, 90)], np.arange(len(ROWS)) % 2
+    for nodes in trees:
+        nodes["value"] = np.cos(np.arange(len(nodes)))
+    margins = np.cumsum([Walker(nodes).values(ROWS) for nodes in trees], axis=0)
+    expected = np.average(np.logaddexp(0, (2 - 4 * labels) * margins), axis=1, weights=1 + labels)
+    rows = literal_rows(spark, zip(labels.tolist(), map(bytes, ROWS)), "label int, bins binary")
+    monkeypatch.delattr(boosted_trees, "Walker")
+    assert BoostedTrees(trees, EDGES).losses(rows, (1.0, 2.0)) == pytest.approx(expected, rel=1e-12)
