@@ -73,3 +73,13 @@ def test_vectors_of_mostly_indicators_reach_a_tile_at_a_third_of_their_size(spar
     points = literal_rows(spark, enumerate(vectors.tolist()), "id bigint, features array<double>")
     placed = neighbours._with_cells(points, "id", vectors[:3], probes=2).collect()
     assert sum(len(point.vector) for point in placed) < vectors.nbytes / 3
+
+
+def test_far_pairs_are_ruled_out_in_groups_across_all_blocks(monkeypatch):
+    vectors, tested, nonzero = np.random.default_rng(5).normal(size=(14_300, 3)), [], np.flatnonzero
+    sides = np.arange(10_000), np.arange(10_000, len(vectors))
+    monkeypatch.setattr(np, "flatnonzero", lambda mask: tested.append(mask.size) or nonzero(mask))
+    forth, back = near_pairs(vectors, sides, COUNT, both_ways=True)
+    assert sum(tested) < 0.7 * len(sides[0]) * len(sides[1])
+    assert_holds_the_nearest(forth, vectors, sides[0][::37], sides[1])
+    assert_holds_the_nearest(back, vectors, sides[1][::17], sides[0])
