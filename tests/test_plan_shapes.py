@@ -84,6 +84,10 @@ def test_synthetic_rows_are_spelled_out_after_the_last_shuffle(plan_of, nothing_
     assert "Exchange" in steps and "Exchange" not in steps[steps.index("Generate") :]
 
 
+def test_no_lambda_is_interpreted_for_the_values_of_synthetic_rows(plan_of):
+    assert "zip_with" not in plan_of(sampling.smote_oversample)
+
+
 def test_people_are_scored_only_on_the_scales_of_their_own_months(staff, capsys):
     top_performers_by_month(staff, "2024-01", "2024-11").explain()
     assert "Generate inline(filter(scales" in capsys.readouterr().out
