@@ -88,6 +88,11 @@ def test_no_lambda_is_interpreted_for_the_values_of_synthetic_rows(plan_of):
     assert "zip_with" not in plan_of(sampling.smote_oversample)
 
 
+def test_reading_the_balanced_set_only_fetches_the_two_ends(plan_of, nothing_fits_in_memory):
+    assert "Range" not in operators(plan_of(sampling.balanced_training_set))
+    assert operators(plan_of(sampling.smote_oversample)).count("SortMergeJoin") == 2
+
+
 def test_people_are_scored_only_on_the_scales_of_their_own_months(staff, capsys):
     top_performers_by_month(staff, "2024-01", "2024-11").explain()
     assert "Generate inline(filter(scales" in capsys.readouterr().out
