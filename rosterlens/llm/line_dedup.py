@@ -4,23 +4,19 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm import corpus
-from rosterlens.llm.banding import bucket_members
-from rosterlens.llm.batches import lists, slices, with_computed
 from rosterlens.llm.corpus import KEY
-from rosterlens.llm.line_signatures import overlaps, shingle_hashes, signatures
+from rosterlens.llm.line_buckets import bucket_spokes, numbered, shingles
 from rosterlens.llm.linking import Similarity, linked_components
-from rosterlens.llm.similarity_sketch import band_keys, bands_needed
+from rosterlens.llm.similarity_sketch import bands_needed
 from rosterlens.llm.tables import stored, stored_alone
 from rosterlens.operators.lookup import only_ids
 
 _BLANKS = " \t\r"
-_PAIRS_AT_ONCE = 127
+_LATIN_1 = "ISO-8859-1"
 
 
 def deduplicate_lines(
@@ -44,21 +40,16 @@ def deduplicate_lines(
     Returns for every row ``doc_id``, the remaining ``text``, ``n_lines`` and ``removed_lines``,
     numbered from 0. Blank lines always stay. A null text stays null and has no lines. Rows that
     repeat both id and text are one document and get equal results. Long lines are used whole,
-    other columns are ignored, and no documents give no rows.
+    other columns are ignored, and no documents give no rows. No Python runs on the executors.
     """
     if band_rows < 1 or shingle_chars < 1:
         raise ValueError("a band has at least one row, and a shingle at least one character")
-    shingled, overlap = (partial(how, chars=shingle_chars) for how in (_shingled, _overlap))
-    similarity = Similarity(shingled, threshold, overlap)
+    similarity = Similarity(partial(_shingled, chars=shingle_chars), threshold)
     bands = bands_needed(threshold, band_rows, miss_chance)
 
-    def keys_of(lines: list[bytes]) -> np.ndarray:
-        return band_keys(signatures(lines, shingle_chars, bands * band_rows), band_rows)
-
     def staying_lines() -> DataFrame:
-        firsts = _first_of_each(_lines(documents), F.xxhash64("text"), F.col("text"))
-        lines = stored(firsts.withColumn("node", F.monotonically_increasing_id()), "lines")
-        members = bucket_members(lines, keys_of, bands)
+        lines = numbered(_first_of_each(_lines(documents), F.xxhash64("text"), F.col("text")))
+        members = bucket_spokes(lines, shingle_chars, bands, band_rows)
         suspects = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
         suspects = stored(only_ids(lines, stored(suspects, "nodes"), "node"), "lines")
         components = linked_components(members, suspects.select("node", "text"), similarity)
@@ -77,11 +68,14 @@ def _lines(documents: DataFrame) -> DataFrame:
     """The lines that are not blank, as bytes."""
     keyed, text = documents.select("doc_id", corpus.document_key(), "text"), F.col("text")
     each_line = F.posexplode(F.split(text, "\n")).alias("line_no", "text")
-    # Trimming reads the whole line, so it is left to the few lines that need it.
-    is_padded = reduce(or_, (text.startswith(blank) | text.endswith(blank) for blank in _BLANKS))
-    trimmed = F.when(is_padded, F.btrim(text, F.lit(_BLANKS))).otherwise(text)
-    lines = keyed.select("doc_id", KEY, each_line).withColumn("text", trimmed).where(text != "")
-    return lines.withColumn("text", text.cast("binary"))
+    lines = keyed.select("doc_id", KEY, each_line).withColumn("text", _trimmed(text))
+    return lines.where(text != "").withColumn("text", text.cast("binary"))
+
+
+def _trimmed(line: Column) -> Column:
+    """Trimming reads the whole line, so it is left to the few lines that need it."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _first_of_each(lines: DataFrame, *group: Column) -> DataFrame:
@@ -91,48 +85,28 @@ def _first_of_each(lines: DataFrame, *group: Column) -> DataFrame:
 
 
 def _shingled(rows: DataFrame, names: Sequence[str], chars: int) -> DataFrame:
-    """All shingles of the named lines, as 64-bit hashes."""
-
-    @F.arrow_udf("array<bigint>")
-    def hashed(lines: pa.Array) -> pa.Array:
-        hashes, sizes = shingle_hashes(lines.to_pylist(), chars)
-        return lists(hashes.view(np.int64), np.arange(len(lines)).repeat(sizes), len(lines))
-
-    return rows.withColumns({name: hashed(name) for name in names})
-
-
-def _overlap(left: Column, right: Column, chars: int) -> Column:
-    @F.arrow_udf("struct<shared: bigint, union: bigint>")
-    def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = slices([pa.record_batch([ones, others], ["ones", "others"])], _PAIRS_AT_ONCE)
-        found = np.hstack([overlaps(**few.to_pydict(), chars=chars) for few in pairs])
-        return pa.StructArray.from_arrays(list(found), ["shared", "union"])
-
-    return overlap(left, right)
+    return rows.withColumns({name: shingles(F.col(name), chars) for name in names})
 
 
 def _rebuilt(documents: DataFrame, staying: DataFrame) -> DataFrame:
-    has_text = F.col("text").isNotNull().alias("has_text")
-    keyed = documents.select(corpus.document_key(), "doc_id", has_text, corpus.text_bytes())
-    rows = with_computed(
-        corpus.join_documents(keyed, staying, "left").drop(KEY),
-        _shortened,
-        "kept binary, n_lines bigint, removed_lines array<int>",
-        inputs=("text", "staying"),
-    )
+    text, is_valid, lines = F.col("text"), F.col("is_valid"), F.col("lines")
+    keyed = documents.select(corpus.document_key(), "doc_id", text)
+    rows = corpus.join_documents(keyed, staying, "left")
+    # Splitting would replace bytes that are not UTF-8, so such texts are split as Latin-1.
+    readable = F.when(is_valid, text).otherwise(F.decode(text.cast("binary"), _LATIN_1))
+    rows = rows.withColumn("is_valid", F.is_valid_utf8(text))
+    rows = rows.withColumn("lines", F.split(readable, "\n"))
+
+    numbers, nothing = F.sequence(F.lit(0), F.size(lines) - 1), F.array().cast("array<int>")
+    others = F.array_except(numbers, F.coalesce("staying", nothing))
+    removed = F.filter(others, lambda at: _trimmed(lines[at]) != "")
+    rows = rows.withColumn("removed_lines", F.when(text.isNull(), nothing).otherwise(removed))
+    kept_lines = F.transform(F.array_except(numbers, "removed_lines"), lambda at: lines[at])
+    kept = F.concat_ws("\n", kept_lines)
+    shortened = F.when(is_valid, kept).otherwise(F.encode(kept, _LATIN_1).cast("string"))
     return rows.select(
         "doc_id",
-        F.when(F.col("has_text"), F.col("kept").cast("string")).alias("text"),
-        F.when(F.col("has_text"), F.col("n_lines")).otherwise(0).alias("n_lines"),
+        F.when(F.size("removed_lines") > 0, shortened).otherwise(text).alias("text"),
+        F.when(text.isNull(), 0).otherwise(F.size(lines)).cast("bigint").alias("n_lines"),
         "removed_lines",
     )
-
-
-def _shortened(texts: list[bytes], staying: list[list[int] | None]) -> list[tuple]:
-    results, blanks = [], _BLANKS.encode()
-    for text, numbers in zip(texts, staying, strict=True):
-        lines = text.split(b"\n")
-        removed = {at for at, line in enumerate(lines) if line.strip(blanks)} - set(numbers or ())
-        kept = b"\n".join(line for at, line in enumerate(lines) if at not in removed)
-        results.append((kept, len(lines), sorted(removed)))
-    return list(zip(*results, strict=True))

@@ -1,8 +1,10 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlens.llm.line_dedup import deduplicate_lines
 from rosterlens.llm.line_signatures import overlaps, shingle_hashes, signatures
@@ -94,3 +96,25 @@ def test_every_only_copy_at_the_threshold_is_removed_however_short(spark):
         rows.append((pair, f"{line}\n{line[fifth:]}"))
     found = deduplicate_lines(table(spark, rows)).collect()
     assert sum(row["removed_lines"] == [1] for row in found) == 1500
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch, capsys):
+    kind = type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: rows.explain() or writer(rows)))
+    footer = prose("footer", 60)
+    rows = [(doc, f"{prose(doc, 12)}\n{edited(footer, doc, doc % 9)}") for doc in range(40)]
+    found = deduplicate_lines(table(spark, rows))
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "bit_xor" in plans and not re.findall(r"\w*(?:Python|Pandas|InArrow)\w*", plans)
+    assert found.where("doc_id = 9").first()["removed_lines"] == [1]
+
+
+def test_bytes_that_are_not_utf8_stay_as_they_are(spark):
+    # The text is corrupted on purpose, and made up for this test.
+    text = b"caf\xe9 \xc3\xa9\n\nMenu\n Menu\r\nend\xff"
+    documents = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    found = deduplicate_lines(documents.withColumn("text", F.col("text").cast("string")))
+    row = found.select(F.col("text").cast("binary"), "n_lines", "removed_lines").first()
+    assert tuple(row) == (text.replace(b" Menu\r\n", b""), 5, [3])
